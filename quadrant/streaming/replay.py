@@ -1,0 +1,51 @@
+"""Feed a stored table to a streaming job, for backfills and for trying a job out.
+
+The rows reach an inbox folder in several arrivals. The job stops after each and resumes from its
+checkpoint for the next, just as it does when a scheduler runs it on newly landed files.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quadrant.sources.text import write_lines
+from quadrant.sources.workspace import scratch_path
+from quadrant.streaming.job import StreamJob
+
+ARRIVALS = 2
+
+
+def by_hash(rows: DataFrame, *columns: str, count: int = ARRIVALS) -> list[DataFrame]:
+    """Arrivals in no particular order."""
+    return [rows.where(F.pmod(F.xxhash64(*columns), count) == part) for part in range(count)]
+
+
+def by_time(rows: DataFrame, column: str, count: int = ARRIVALS) -> list[DataFrame]:
+    """Arrivals that cover equally long, consecutive periods of a non-null timestamp."""
+    time = F.unix_micros(column)
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return [rows]
+    bounds = [first + (last + 1 - first) * part // count for part in range(count + 1)]
+    bounds = [F.timestamp_micros(F.lit(bound)) for bound in bounds]
+    return [
+        rows.where((F.col(column) >= start) & (F.col(column) < end))
+        for start, end in zip(bounds, bounds[1:])
+    ]
+
+
+def replay(arrivals: Sequence[DataFrame], job: StreamJob) -> None:
+    """Deliver each arrival as Parquet files."""
+    inbox = scratch_path(job.spark, "inbox")
+    for rows in arrivals:
+        rows.write.mode("append").parquet(inbox)
+        job.catch_up(job.spark.readStream.schema(rows.schema).parquet(inbox))
+
+
+def replay_text(arrivals: Sequence[DataFrame], job: StreamJob) -> None:
+    """Deliver each arrival's ``line`` column as text files."""
+    inbox = scratch_path(job.spark, "inbox")
+    for lines in arrivals:
+        write_lines(lines, inbox, mode="append")
+        job.catch_up(job.spark.readStream.schema("line string").text(inbox))

@@ -1,37 +1,119 @@
-"""The elastic-net path: which features a logistic regression keeps as its penalty grows."""
+"""The elastic-net path: which features a logistic regression keeps as its penalty grows.
+
+Spark ML's solver takes hundreds of passes per penalty to converge on correlated measurements. With
+few features, proximal Newton steps take about ten passes for all penalties together: Spark sums the
+loss, its gradient and its curvature, and the step from those depends only on the number of columns.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadrant.operators.classifiers import L1_SHARE, PENALTIES
+from quadrant.operators.moments import sum_over_rows
 from quadrant.operators.scaling import Scaler
-from quadrant.operators.training import TrainingSet, concurrently
 from quadrant.sources.tables import small_table
 
+MAX_PASSES = 200
+
 _PATH_SCHEMA = "penalty double, term string, coefficient double, objective double"
+_MAX_INNER_STEPS = 5000
 
 
 def coefficient_path(
     rows: DataFrame,
     features: Sequence[str],
     penalties: Sequence[float] = PENALTIES,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
 ) -> DataFrame:
-    """Fit to convergence at every penalty; there are no rows unless both labels occur."""
+    """``(penalty, term, coefficient, objective)`` on the standardised scale.
+
+    A fit ends when a further step would gain less than ``tolerance`` times its objective. There are
+    no rows unless both labels occur.
+    """
+    terms = [*features, "intercept"]
     scaled = Scaler.standard(rows, features).apply(rows)
-    with TrainingSet(scaled, features) as training:
-
-        def terms(penalty: float) -> list[tuple]:
-            estimator = LogisticRegression(
-                regParam=penalty, elasticNetParam=L1_SHARE, maxIter=2000, tol=tolerance
-            )
-            model = training.fit(estimator).model
-            objective = model.summary.objectiveHistory[-1]
-            print(penalty, model.summary.totalIterations, [ (i,round(o/objective-1,6)) for i,o in enumerate(model.summary.objectiveHistory) if i%20==0])
-            values = {**dict(zip(features, model.coefficients.toArray())), "intercept": model.intercept}
-            return [(penalty, term, float(value), objective) for term, value in values.items()]
-
-        fitted = concurrently(training.spark, terms, penalties if len(training.labels()) == 2 else [])
-    return small_table(rows.sparkSession, [row for fit in fitted for row in fit], _PATH_SCHEMA)
+    design = scaled.select(*features, F.lit(1.0).alias("intercept"), "label").persist()
+    try:
+        positive_share = design.agg(F.avg("label")).first()[0] or 0.0
+        fits = [_Fit(penalty, len(terms)) for penalty in penalties if 0 < positive_share < 1]
+        _converge(design, fits, tolerance)
+    finally:
+        design.unpersist()
+    path = [
+        (fit.penalty, term, weight, fit.objective)
+        for fit in fits
+        for term, weight in zip(terms, fit.weights)
+    ]
+    return small_table(rows.sparkSession, path, _PATH_SCHEMA)
+
+
+class _Fit:
+    """The best ``weights`` so far for one penalty, and the ``trial`` point to measure next."""
+
+    def __init__(self, penalty: float, n_terms: int):
+        self.penalty = penalty
+        penalised = np.append(np.full(n_terms - 1, penalty), 0.0)
+        self._l1, self._l2 = L1_SHARE * penalised, (1 - L1_SHARE) * penalised
+        self.weights = self.trial = np.zeros(n_terms)
+        self.objective = self.possible_gain = np.inf
+
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Accept the trial point and aim a Newton step from it, or halve a step that overshot."""
+        at = self.trial
+        objective = loss + self._l1 @ np.abs(at) + self._l2 @ at**2 / 2
+        if objective > self.objective:
+            self.trial = (self.weights + at) / 2
+            return
+        gradient, curvature = gradient + self._l2 * at, curvature + np.diag(self._l2)
+        self.weights, self.objective = at, objective
+        self.trial = _lasso_minimum(at, gradient, curvature, self._l1)
+        self.possible_gain = gradient @ (at - self.trial) + self._l1 @ (abs(at) - abs(self.trial))
+
+
+def _converge(design: DataFrame, fits: list[_Fit], tolerance: float) -> None:
+    for _ in range(MAX_PASSES):
+        fits = [fit for fit in fits if fit.possible_gain >= tolerance * fit.objective]
+        if not fits:
+            return
+        trials = np.array([fit.trial for fit in fits])
+        sums = sum_over_rows(design, design.columns, partial(_loss_sums, trials=trials))
+        for fit, totals in zip(fits, sums.reshape(len(fits), -1)):
+            means = totals[1:] / totals[0]
+            slopes = means[1:].reshape(-1, trials.shape[1])
+            fit.advance(loss=means[0], gradient=slopes[0], curvature=slopes[1:])
+    raise ArithmeticError(f"the elastic-net path did not converge in {MAX_PASSES} passes")
+
+
+def _loss_sums(block: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Per trial point: the number of rows, their log loss, its gradient and its curvature."""
+    x, label = block[:, :-1], block[:, -1]
+    sums = []
+    for log_odds in trials @ x.T:
+        softplus = np.logaddexp(0, log_odds)
+        probability = np.exp(log_odds - softplus)
+        curvature = x.T * (probability * (1 - probability)) @ x
+        loss = (softplus - label * log_odds).sum()
+        sums.append(np.hstack([len(x), loss, (probability - label) @ x, curvature.ravel()]))
+    return np.array(sums)
+
+
+def _lasso_minimum(
+    start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray
+) -> np.ndarray:
+    """Minimise a quadratic around ``start`` plus an L1 penalty, by accelerated proximal steps."""
+    scale = np.sqrt(np.diag(curvature))
+    flattest, *_, steepest = np.linalg.eigvalsh(curvature / np.outer(scale, scale))
+    rate = 1 / (steepest * scale**2)
+    momentum = 2 / (1 + np.sqrt(max(flattest, 0) / steepest)) - 1
+    point = ahead = start
+    for _ in range(_MAX_INNER_STEPS):
+        moved = ahead - rate * (gradient + curvature @ (ahead - start))
+        previous, point = point, moved - moved.clip(-rate * l1, rate * l1)
+        if np.abs(point - ahead).max() < 1e-10:
+            break
+        ahead = point + momentum * (point - previous)
+    return point

@@ -1,0 +1,76 @@
+"""The scores of smaller trees and forests, read off one large trained model.
+
+Trees grow level by level, so the tree with a lower depth limit is the top of the deeper one. A
+forest's trees are independent, so its first few are a smaller forest. One fit at the largest
+setting therefore answers for a whole grid of depths and sizes.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quadrant.operators.classifiers import Setting, TreeModel
+from quadrant.sources.workspace import scratch_path
+
+_NODE = (
+    "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int"
+)
+
+
+def with_nested_scores(rows: DataFrame, model: TreeModel, settings: Sequence[Setting]) -> DataFrame:
+    """Add ``scores``: per setting, the probability of class 1 at its ``depth`` and ``trees``."""
+    trees = _node_tables(rows.sparkSession, model)
+    shares = {
+        depth: [np.array(_leaf_shares(nodes, depth)[1]) for nodes in trees]
+        for depth in {setting["depth"] for setting in settings}
+    }
+    forests = [shares[setting["depth"]][: setting.get("trees")] for setting in settings]
+
+    def scores(leaf_lists: pa.Array) -> pa.Array:
+        leaves = leaf_lists.flatten().to_numpy().reshape(len(leaf_lists), -1).T
+        means = [np.mean(list(map(np.take, forest, leaves)), axis=0) for forest in forests]
+        offsets = np.arange(len(leaf_lists) + 1, dtype=np.int32) * len(forests)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(means).ravel())
+
+    is_forest = isinstance(model, RandomForestClassificationModel)
+    leaves = vector_to_array(F.col("leaf")) if is_forest else F.array("leaf")
+    scored = F.arrow_udf(scores, "array<double>")(leaves.cast("array<int>")).alias("scores")
+    return model.transform(rows, {model.leafCol: "leaf"}).select(*rows.columns, scored)
+
+
+def _node_tables(spark: SparkSession, model: TreeModel) -> list[dict[int, dict]]:
+    """Each tree's nodes by id. Spark ML shows a node's class counts only in the saved model."""
+    folder = scratch_path(spark, "trees")
+    model.save(folder)
+    if isinstance(model, RandomForestClassificationModel):
+        saved = spark.read.schema(f"treeID int, nodeData struct<{_NODE}>")
+        nodes = saved.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    else:
+        nodes = spark.read.schema(_NODE).parquet(f"{folder}/data").withColumn("treeID", F.lit(0))
+    trees: dict[int, dict[int, dict]] = {}
+    for node in nodes.toArrow().to_pylist():
+        trees.setdefault(node["treeID"], {})[node["id"]] = node
+    return [trees[number] for number in sorted(trees)]
+
+
+def _leaf_shares(nodes: dict[int, dict], depth: int, top: int = 0) -> tuple[set, list[float]]:
+    """Cut the tree below ``top`` to ``depth`` levels.
+
+    Returns the classes that the cut tree predicts, and for each original leaf from left to right
+    the probability that its rows get there.
+    """
+    node = nodes[top]
+    own_share = node["impurityStats"][1] / (sum(node["impurityStats"]) or 1)
+    if node["leftChild"] < 0:
+        return {node["prediction"]}, [own_share]
+    left_classes, left = _leaf_shares(nodes, depth - 1, node["leftChild"])
+    right_classes, right = _leaf_shares(nodes, depth - 1, node["rightChild"])
+    # Spark ML turns a branch that predicts one class throughout into a leaf.
+    if depth <= 0 or len(left_classes | right_classes) == 1:
+        return {node["prediction"]}, [own_share] * (len(left) + len(right))
+    return left_classes | right_classes, left + right

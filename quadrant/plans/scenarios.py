@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrant.concurrency import concurrently
 from quadrant.operators.cleaning import usable_rows, with_label
 from quadrant.operators.correlation import correlate
 from quadrant.operators.splitting import hash_split, held_out_rows, train_rows
-from quadrant.operators.training import TrainingSet, concurrently
+from quadrant.operators.training import TrainingSet
 from quadrant.plans.classification import SCENARIOS, TUNED_MODELS, held_out_metrics, scenario_named
 from quadrant.plans.features import uncorrelated_features
 from quadrant.schemas import SKY, CatalogLayout

@@ -44,8 +44,10 @@ def scale_detections_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 PIXEL_BOXES_SQL = """
     SELECT DISTINCT image_id, det_id, confidence,
-           trunc(x0::DOUBLE * width)::INT AS px0, trunc(y0::DOUBLE * height)::INT AS py0,
-           trunc(x1::DOUBLE * width)::INT AS px1, trunc(y1::DOUBLE * height)::INT AS py1
+           try_cast(trunc(x0::DOUBLE * width) AS INT) AS px0,
+           try_cast(trunc(y0::DOUBLE * height) AS INT) AS py0,
+           try_cast(trunc(x1::DOUBLE * width) AS INT) AS px1,
+           try_cast(trunc(y1::DOUBLE * height) AS INT) AS py1
     FROM face_candidates
     LEFT JOIN (SELECT * FROM image_files WHERE width IS NOT NULL AND height IS NOT NULL)
         USING (image_id)

@@ -1,4 +1,4 @@
-"""Exact arithmetic and searches on columns."""
+"""Exact arithmetic on columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,13 +13,3 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     """Whole-number division toward minus infinity, without a detour through doubles."""
     divisor = F.lit(divisor)
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
-
-
-def count_at_most(ascending: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)

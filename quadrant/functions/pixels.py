@@ -9,17 +9,54 @@ Colour = tuple[int, int, int]
 GREY_WEIGHTS = (299, 587, 114)
 CHANNEL_MEANS = (123, 177, 104)
 
+NETWORK_SIDE = 600
+SCALE_STEP = 1.1
+
 
 def to_grey(picture: np.ndarray) -> np.ndarray:
     return (picture @ np.array(GREY_WEIGHTS, np.int32) + 500) // 1000
 
 
 def measure(picture: np.ndarray) -> dict:
-    """Mean grey level, the sum of grey steps between adjacent pixels, and mean-subtracted colour."""
+    """Mean grey level, the sum of grey steps between neighbours, and mean-subtracted colour."""
     grey = to_grey(picture)
-    red, green, blue = (picture[..., k].mean() - mean for k, mean in enumerate(CHANNEL_MEANS))
     edge_sum = sum(np.abs(np.diff(grey, axis=axis)).sum(dtype=np.int64) for axis in (0, 1))
-    return {"mean_grey": grey.mean(), "edge_sum": edge_sum, "blue": blue, "green": green, "red": red}
+    colour = (picture[..., k].mean() - mean for k, mean in enumerate(CHANNEL_MEANS))
+    return dict(zip(("red", "green", "blue"), colour), mean_grey=grey.mean(), edge_sum=edge_sum)
+
+
+def network_input(picture: np.ndarray, side: int = NETWORK_SIDE) -> np.ndarray:
+    """The 1 x 3 x side x side floats that the face network reads: BGR minus the training means."""
+    planes = (picture - np.float32(CHANNEL_MEANS)).transpose(2, 0, 1)[::-1]
+    # Bilinear resizing stretches the rows of the transposed picture, twice.
+    for _ in range(2):
+        planes = np.ascontiguousarray(planes.transpose(0, 2, 1))
+        source = ((np.arange(side) + 0.5) * planes.shape[1] / side - 0.5).clip(0)
+        row = source.astype(int)
+        slopes = np.diff(planes, axis=1, append=planes[:, -1:]).take(row, axis=1)
+        slopes *= np.float32(source - row)[:, None]
+        planes = np.add(slopes, planes.take(row, axis=1), out=slopes)
+    return planes[None]
+
+
+def sliding_windows(
+    height: int, width: int, smallest: tuple[float, float], stride: float = 0.1
+) -> np.ndarray:
+    """Rows of ``x, y, w, h`` at sizes ``SCALE_STEP`` apart, moving by ``stride`` of their width."""
+    windows, size = [np.empty((4, 0), int)], np.array(smallest, float)
+    while (size.round() <= (width, height)).all():
+        w, h = size.round().astype(int)
+        step = max(int(w * stride), 1)
+        y, x = step * np.indices(((height - h) // step + 1, (width - w) // step + 1)).reshape(2, -1)
+        windows.append([x, y, np.full_like(x, w), np.full_like(x, h)])
+        size *= SCALE_STEP
+    return np.hstack(windows).T
+
+
+def mask_spans(mask: np.ndarray) -> list[tuple[int, int, int]]:
+    """A boolean array as ``(y, x0, x1)`` for each horizontal run of true values."""
+    y, x = np.nonzero(np.diff(mask, axis=1, prepend=False, append=False))
+    return list(zip(y[::2].tolist(), x[::2].tolist(), x[1::2].tolist()))
 
 
 def paint_strokes(picture: np.ndarray, strokes: pa.Array | None, colour: Colour) -> dict:

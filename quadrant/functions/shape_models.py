@@ -1,0 +1,73 @@
+"""Stand-in picture models that need no weights.
+
+They know only flat-coloured shapes: a face is an upright oval, an object is a patch of one colour.
+Photographs need trained models, which plug in at the same places; see ``operators.inference``.
+"""
+
+import numpy as np
+
+from quadrant.functions.pixels import sliding_windows
+from quadrant.functions.sets import unite
+
+# Parts of a window as fractions for left, top, right and bottom: its middle and spots on its oval.
+_MIDDLE = (0.22, 0.22, 0.78, 0.78)
+_OUTLINE = [
+    0.5 + 0.5 * np.tile([np.cos(angle), np.sin(angle)], 2) + (-0.08, -0.08, 0.08, 0.08)
+    for angle in np.arange(16) * 5 * np.pi / 8
+]
+
+
+def oval_cascade(grey: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The windows with an edge all around their oval and hardly any in their middle."""
+    ovals, roughness = _outlined(_edges(grey[None], contrast=2), windows)
+    return ovals[roughness < 0.06]
+
+
+def oval_network(blob: np.ndarray) -> np.ndarray:
+    """Outlined boxes of three proportions, the more confident the flatter their middle is."""
+    cells = blob[0, :, 4::8, 4::8]
+    side = cells.shape[-1]
+    priors = [sliding_windows(side, side, (14, height), stride=0.15) for height in (12, 17, 23)]
+    ovals, roughness = _outlined(_edges(cells, contrast=4), np.vstack(priors))
+    corners = np.hstack([ovals[:, :2], ovals[:, :2] + ovals[:, 2:]]) / side
+    return np.column_stack([np.ones(len(ovals)), (1 - roughness) ** 2, corners])[roughness < 0.25]
+
+
+def colour_patches(picture: np.ndarray, step: int, min_cells: int = 8) -> list[np.ndarray]:
+    """A mask for each connected patch of nearly one colour, looking at every ``step``-th pixel."""
+    cells = picture[::step, ::step].transpose(2, 0, 1).astype(np.int16, order="C")
+    starts_run = abs(np.diff(cells, axis=2, prepend=-99)).max(axis=0) > 6
+    runs = starts_run.cumsum().reshape(starts_run.shape) - 1
+    joins_next_row = abs(np.diff(cells, axis=1)).max(axis=0) <= 6
+    joins_next_row &= starts_run[:-1] | starts_run[1:]
+    links = runs[:-1][joins_next_row], runs[1:][joins_next_row]
+    patches = unite(np.arange(runs.max() + 1), *links)[runs]
+    large_enough = np.flatnonzero(np.bincount(patches.ravel()) >= min_cells)
+    height, width, _ = picture.shape
+    owners = patches.repeat(step, axis=0).repeat(step, axis=1)[:height, :width]
+    return [owners == patch for patch in large_enough]
+
+
+def _edges(channels: np.ndarray, contrast: float) -> np.ndarray:
+    """Where a channel bends by more than ``contrast``; an even gradient is no edge."""
+    found = np.zeros(channels.shape[1:], bool)
+    found[1:-1] |= (abs(np.diff(channels, 2, axis=1)) > contrast).any(axis=0)
+    found[:, 1:-1] |= (abs(np.diff(channels, 2, axis=2)) > contrast).any(axis=0)
+    return found
+
+
+def _outlined(edges: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reject windows spot by spot; returns the rest and the share of edges in their middles."""
+    height, width = edges.shape
+    sums = np.pad(edges, (1, 0)).cumsum(axis=0).cumsum(axis=1)
+
+    def edge_share(part: np.ndarray) -> np.ndarray:
+        x, y, w, h = windows.T
+        x0, x1 = ((x + w * share + 0.5).astype(int).clip(0, width) for share in part[0::2])
+        y0, y1 = ((y + h * share + 0.5).astype(int).clip(0, height) for share in part[1::2])
+        count = sums[y1, x1] - sums[y0, x1] - sums[y1, x0] + sums[y0, x0]
+        return count / np.maximum((x1 - x0) * (y1 - y0), 1)
+
+    for spot in _OUTLINE:
+        windows = windows[edge_share(spot) > 0]
+    return windows, edge_share(_MIDDLE)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrant.functions.boxes import EDGES, box_of, height, width
+from quadrant.operators.skew import spread
 
 LEVEL_RATIO = 1.5
 
@@ -59,7 +60,8 @@ class BoxGrid:
             {"tile_x": tile("b", "x"), "tile_y": tile("b", "y")}
         )
         probes = (
-            cells.select(F.struct("*").alias("a"), "cell.image_id", "cell.level")
+            spread(cells, "cell")
+            .select(F.struct("*").alias("a"), "cell.image_id", "cell.level")
             .withColumn("level", F.explode(F.sequence(level - self.levels, level + self.levels)))
             .withColumn("tile_x", F.explode(F.sequence(tile("a", "x", -0.5), tile("a", "x", 0.5))))
             .withColumn("tile_y", F.explode(F.sequence(tile("a", "y", -0.5), tile("a", "y", 0.5))))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.boxes import EDGES, corners, height, width, window_box
 from quadrant.functions.numbers import floor_div
+from quadrant.functions.sets import unite
 from quadrant.operators.box_grid import BoxGrid
-from quadrant.operators.components import connected_components, relabel, unite
+from quadrant.operators.components import connected_components, relabel
 from quadrant.operators.skew import lookup_join, split_crowded
 from quadrant.sources.workspace import checkpointed
 

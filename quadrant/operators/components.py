@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrant.functions.sets import unite
 from quadrant.operators.skew import lookup_join
 from quadrant.sources.workspace import checkpointed
 
@@ -43,16 +44,6 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Union-find on arrays: ``labels`` gives each index its set's lowest, also after the links."""
-    while (apart := labels[a] != labels[b]).any():
-        a, b = labels[a[apart]], labels[b[apart]]
-        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(shortened := labels[labels], labels):
-            labels = shortened
-    return labels
-
-
 def _label_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.column_stack([batch["a"], batch["b"]]).ravel() for batch in batches]
     if ends:

@@ -16,6 +16,7 @@ from quadrant.operators.classifiers import L1_SHARE, PENALTIES
 from quadrant.operators.moments import sum_over_rows
 from quadrant.operators.scaling import Scaler
 from quadrant.sources.tables import small_table
+from quadrant.sources.workspace import cached
 
 MAX_PASSES = 200
 
@@ -36,13 +37,10 @@ def coefficient_path(
     """
     terms = [*features, "intercept"]
     scaled = Scaler.standard(rows, features).apply(rows)
-    design = scaled.select(*features, F.lit(1.0).alias("intercept"), "label").persist()
-    try:
+    with cached(scaled.select(*features, F.lit(1.0).alias("intercept"), "label")) as design:
         positive_share = design.agg(F.avg("label")).first()[0] or 0.0
         fits = [_Fit(penalty, len(terms)) for penalty in penalties if 0 < positive_share < 1]
         _converge(design, fits, tolerance)
-    finally:
-        design.unpersist()
     path = [
         (fit.penalty, term, weight, fit.objective)
         for fit in fits

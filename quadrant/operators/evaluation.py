@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.functions import metrics
-from quadrant.functions.numbers import count_at_most, is_finite
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.functions.numbers import is_finite
+from quadrant.operators.ordering import OrderedGroups, with_cuts_passed
 from quadrant.operators.skew import broadcast_if_small
 
 SCORE_BINS = 512
@@ -97,9 +97,9 @@ def approximate_roc_area(predictions: DataFrame, by: Sequence[str]) -> DataFrame
     cuts = rows.groupBy(*by).agg(
         F.percentile_approx(positive_score, shares, _QUANTILE_ACCURACY).alias("cuts")
     )
+    rows = rows.join(broadcast_if_small(cuts, _BROADCAST_MODELS), list(by))
     bins = (
-        rows.join(broadcast_if_small(cuts, _BROADCAST_MODELS), list(by))
-        .withColumn("passed", count_at_most(F.col("cuts"), F.col("score"), SCORE_BINS - 1))
+        with_cuts_passed(rows, "passed", "score", "cuts", SCORE_BINS - 1)
         .groupBy(*by, F.expr("2 * passed - int(get(cuts, passed - 1) <=> score)").alias("bin"))
         .agg(*metrics.confusion_counts())
         .withColumns(_class_counts())

@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrant.concurrency import concurrently
 from quadrant.functions.boxes import EDGES, box_of, shared_area
 from quadrant.functions.spans import visible_parts
-from quadrant.operators.skew import lookup_join, split_crowded
-from quadrant.sources.workspace import checkpointed
+from quadrant.operators.skew import lookup_join, split_crowded, spread
+from quadrant.sources.workspace import checkpointed, stored
 
-MASKS_PER_PICTURE = 300
+MASKS_PER_PICTURE = 500
 
-_OUTLINE_STEPS = [1 << power for power in range(10)]
-_FIRST_GUESSES = 3
+# The overlaps that the searches in a crowded picture ask for, one after another.
+_FALLING_BARS = (0.9, 0.75, 0.5, 0.0)
+_SIZE_CLASS_RATIO = 1.2
 
 
 def best_matches(
@@ -21,7 +23,7 @@ def best_matches(
 
     The match has the highest intersection over union, and the lowest id among equals; it is null if
     no mask shares a pixel. In a picture with up to ``max_masks`` masks, those whose bounding boxes
-    meet are compared. In a more crowded one, only those that can still beat a first guess are.
+    meet are compared. A more crowded one is searched through an index. Both ways are exact.
     """
     masks = masks.where(F.col("model").isin(model, other_model))
     ordinary, crowded = split_crowded(masks, ["image_id"], max_masks)
@@ -29,18 +31,20 @@ def best_matches(
     overlaps = _overlaps(pairs.where(shared_area(F.col("a.box"), F.col("b.box")) > 0))
     if crowded is not None:
         shapes, others = _shapes(crowded, model, "a"), _shapes(crowded, other_model, "b")
-        overlaps = overlaps.union(_overlaps(_contenders(shapes, others)))
+        overlaps = overlaps.union(_search(shapes, others))
+    return _best(overlaps.union(_unmatched(masks.where(F.col("model") == model))))
 
-    all_masks = masks.where(F.col("model") == model).selectExpr(
-        "image_id", "mask_id", "NULL", "0 AS shared_pixels", "0D AS iou"
+
+def _unmatched(masks: DataFrame) -> DataFrame:
+    return masks.selectExpr(
+        "image_id", "mask_id", "bigint(NULL) AS match_id", "0L AS shared_pixels", "0D AS iou"
     )
+
+
+def _best(overlaps: DataFrame) -> DataFrame:
     best = F.expr("max(struct(iou, ~match_id, match_id, shared_pixels)) AS best")
-    return (
-        overlaps.union(all_masks)
-        .groupBy("image_id", "mask_id")
-        .agg(best)
-        .select("image_id", "mask_id", "best.match_id", "best.shared_pixels", "best.iou")
-    )
+    found = overlaps.groupBy("image_id", "mask_id").agg(best)
+    return found.select("image_id", "mask_id", "best.match_id", "best.shared_pixels", "best.iou")
 
 
 def _shapes(masks: DataFrame, model: str, name: str) -> DataFrame:
@@ -66,49 +70,51 @@ def _overlaps(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(shapes: DataFrame, others: DataFrame) -> DataFrame:
-    """The pairs that may reach the overlap of the first guess, by prefix filtering.
+def _search(shapes: DataFrame, others: DataFrame) -> DataFrame:
+    """Each shape's best overlap, by asking for a high one first and lowering the bar step by step.
 
-    Take pixels in reading order. From the first spans in which two masks meet, they can share no
-    more than either has left. To reach a high overlap they must therefore meet early and be of
-    similar size, so only a mask's first spans probe, and only the size classes around its own.
+    Few masks can reach a high bar, so that search is cheap, and it settles every shape that has a
+    close partner. Only the rest go on, and need no partner worse than the best they have seen.
     """
-    shapes = checkpointed(shapes.distinct())
-    others = checkpointed(others.groupBy("image_id", "b.spans").agg(F.min("b").alias("b")).drop("spans"))
-    guessed = _overlaps(_pair_up(_first_guesses(shapes, others), shapes, others))
-    to_beat = guessed.groupBy("image_id", F.col("mask_id").alias("a_id")).agg(F.max("iou").alias("bar"))
-
-    bar, size = F.coalesce("bar", F.lit(0.0)), F.col("a_size")
-    largest = F.lit(others.agg(F.max("b.n_pixels")).first()[0] or 1)
-    sizes = F.greatest(size * bar - 1, F.lit(1)), F.least(F.try_divide(size, bar) + 1, largest)
-    probes = (
-        _remaining_spans(shapes, "a")
-        .join(to_beat, ["image_id", "a_id"], "left")
-        .where(F.col("a_left") / size >= bar)
-        .withColumn("size_class", F.explode(F.sequence(*map(_size_class, sizes))))
+    others = others.groupBy("image_id", "b.spans").agg(F.min("b").alias("b")).drop("spans")
+    shapes, others = concurrently(shapes.sparkSession, checkpointed, [shapes.distinct(), others])
+    probes, index = concurrently(
+        shapes.sparkSession, stored, [_remaining_spans(shapes, "a"), _remaining_spans(others, "b")]
     )
-    index = _remaining_spans(others, "b").withColumn("size_class", _size_class(F.col("b_size")))
-    at_most = F.expr("least(a_left, b_left) / (a_size + b_size - least(a_left, b_left))")
-    meetings = probes.join(index, ["image_id", "y", "size_class"]).where(
-        F.expr("a_x0 < b_x1 AND b_x0 < a_x1") & (at_most >= bar)
-    )
-    return _pair_up(meetings, shapes, others)
+    largest = index.agg(F.max("b_size")).first()[0] or 1
 
+    best = _unmatched(shapes.withColumn("mask_id", F.col("a.id")))
+    unsettled = best
+    for bar in _FALLING_BARS:
+        if unsettled.isEmpty():
+            break
+        bars = unsettled.selectExpr("image_id", "mask_id AS a_id", f"greatest(iou, {bar}D) AS bar")
+        searching = spread(probes.join(bars, ["image_id", "a_id"]), "image_id", "a_id")
+        ids = _contenders(searching, index.where(F.expr("b_left / b_size") >= bar), largest)
+        best = checkpointed(_best(best.union(_overlaps(_pair_up(ids, shapes, others)))))
+        unsettled = best.where(F.col("iou") < bar)
+    return best
 
-def _first_guesses(shapes: DataFrame, others: DataFrame) -> DataFrame:
-    """For each shape a few others that look alike, on the finest grids where there are any."""
 
-    def outlines(rows: DataFrame, side: str) -> DataFrame:
-        measures = [f"{side}.box.{edge}" for edge in EDGES] + [f"sqrt({side}.n_pixels)"]
-        coarse = ", ".join(f"floor({measure} / step)" for measure in measures)
-        return rows.withColumn("step", F.explode(F.lit(_OUTLINE_STEPS))).selectExpr(
-            "image_id", f"{side}.id AS {side}_id", "step", f"xxhash64(image_id, step, {coarse}) AS outline"
-        )
+def _contenders(probes: DataFrame, index: DataFrame, largest: int) -> DataFrame:
+    """The pairs that may reach a probe's ``bar``, by prefix filtering.
 
-    one_each = outlines(others, "b").groupBy("outline").agg(F.min("b_id").alias("b_id"))
-    alike = lookup_join(outlines(shapes, "a"), one_each, "outline", spread_by=["a_id"])
-    place = F.row_number().over(Window.partitionBy("image_id", "a_id").orderBy("step"))
-    return alike.withColumn("place", place).where(F.col("place") <= _FIRST_GUESSES)
+    Take pixels in reading order. From the first spans in which two masks meet, they can share no
+    more than either has left. To reach a high overlap they must therefore meet early and be of
+    similar size, so only a mask's first spans probe, and only the size classes around its own.
+    Their centres must be close as well: only the pixels that differ can pull those apart.
+    """
+    bar, size = F.col("bar"), F.col("a_size")
+    smallest_partner = F.greatest(size * bar - 1, F.lit(1))
+    largest_partner = F.least(F.try_divide(size, bar) + 1, F.lit(largest))
+    classes = F.sequence(_size_class(smallest_partner), _size_class(largest_partner))
+    probes = probes.where(F.col("a_left") / size >= bar).withColumn("class", F.explode(classes))
+    index = index.withColumn("class", _size_class(F.col("b_size")))
+
+    shared = F.least("a_left", "b_left", _shared_at_most("x"), _shared_at_most("y"))
+    return probes.join(index, ["image_id", "y", "class"]).where(
+        F.expr("a_x0 < b_x1 AND b_x0 < a_x1") & (shared / (size + F.col("b_size") - shared) >= bar)
+    )
 
 
 def _pair_up(ids: DataFrame, shapes: DataFrame, others: DataFrame) -> DataFrame:
@@ -121,13 +127,29 @@ def _pair_up(ids: DataFrame, shapes: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _remaining_spans(shapes: DataFrame, side: str) -> DataFrame:
-    """One row per span, with its mask's size and the pixels that are left from this span on."""
-    spans = shapes.select("image_id", f"{side}.id", f"{side}.n_pixels", F.inline(f"{side}.spans"))
-    backwards = Window.partitionBy("image_id", "id").orderBy(F.desc("y"), F.desc("x0"))
-    spans = spans.withColumn("left", F.sum(F.expr("bigint(x1) - x0")).over(backwards))
-    names = {name: f"{side}_{name}" for name in ("id", "x0", "x1", "left")}
-    return spans.withColumnsRenamed(names | {"n_pixels": f"{side}_size"})
+    """One row per span with the pixels left from it on, and its mask's size, box and centre."""
+    spans = shapes.select("image_id", f"{side}.*").selectExpr(
+        "image_id", "id", "n_pixels AS size", "box", "inline(spans)"
+    )
+    mask = Window.partitionBy("image_id", "id")
+    length = F.expr("bigint(x1) - x0")
+    spans = spans.withColumns(
+        {
+            "left": F.sum(length).over(mask.orderBy(F.desc("y"), F.desc("x0"))),
+            "centre_x": F.sum(length * F.expr("(double(x0) + x1) / 2 / size")).over(mask),
+            "centre_y": F.sum(length * F.expr("y / size")).over(mask),
+        }
+    )
+    own_columns = [name for name in spans.columns if name not in ("image_id", "y")]
+    return spans.withColumnsRenamed({name: f"{side}_{name}" for name in own_columns})
+
+
+def _shared_at_most(axis: str) -> Column:
+    """A bound on the shared pixels from the distance of two centres, rounded up for safety."""
+    extent = f"greatest(a_box.{axis}1, b_box.{axis}1) - least(a_box.{axis}0, b_box.{axis}0)"
+    differing_share = f"(abs(a_centre_{axis} - b_centre_{axis}) - 0.001) / ({extent})"
+    return F.expr(f"greatest(a_size, b_size) * (1 - {differing_share})")
 
 
 def _size_class(n_pixels: Column) -> Column:
-    return F.floor(F.log2(n_pixels))
+    return F.floor(F.log(_SIZE_CLASS_RATIO, n_pixels))

@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.operators.classifiers import Setting, TreeModel
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import temporary_path
 
-_NODE = (
-    "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int"
-)
+_NODE = "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int"
 
 
 def with_nested_scores(rows: DataFrame, model: TreeModel, settings: Sequence[Setting]) -> DataFrame:
@@ -45,15 +43,14 @@ def with_nested_scores(rows: DataFrame, model: TreeModel, settings: Sequence[Set
 
 def _node_tables(spark: SparkSession, model: TreeModel) -> list[dict[int, dict]]:
     """Each tree's nodes by id. Spark ML shows a node's class counts only in the saved model."""
-    folder = scratch_path(spark, "trees")
-    model.save(folder)
-    if isinstance(model, RandomForestClassificationModel):
-        saved = spark.read.schema(f"treeID int, nodeData struct<{_NODE}>")
-        nodes = saved.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    else:
-        nodes = spark.read.schema(_NODE).parquet(f"{folder}/data").withColumn("treeID", F.lit(0))
+    is_forest = isinstance(model, RandomForestClassificationModel)
+    schema = f"treeID int, nodeData struct<{_NODE}>" if is_forest else _NODE
+    columns = ("treeID", "nodeData.*") if is_forest else ("0 AS treeID", "*")
+    with temporary_path(spark, "trees") as folder:
+        model.save(folder)
+        nodes = spark.read.schema(schema).parquet(f"{folder}/data").selectExpr(*columns).toArrow()
     trees: dict[int, dict[int, dict]] = {}
-    for node in nodes.toArrow().to_pylist():
+    for node in nodes.to_pylist():
         trees.setdefault(node["treeID"], {})[node["id"]] = node
     return [trees[number] for number in sorted(trees)]
 

@@ -2,8 +2,8 @@
 
 A plain window sorts each group in one task. Here a large group is cut into pieces along its order,
 every piece gets its own window, and what a piece needs from the others arrives in one carry row.
-The cut points are literals, so a recomputed task puts every row in the same piece again. Without
-large groups the plan is the plain window.
+The cut points are fixed beforehand, so a recomputed task puts every row in the same piece again.
+Without large groups the plan is the plain window.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from quadrant.functions.numbers import count_at_most
 from quadrant.operators.skew import broadcast_if_small, sample_pieces
 
 _IS_CUT = "_is_cut"
@@ -25,11 +25,6 @@ _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-_MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 _Windowed = Callable[[Column, WindowSpec], Column]
 
 
@@ -56,16 +51,22 @@ class OrderedGroups:
         Cut points are sampled from ``like`` if given: rows with a similar spread of ``by`` and
         ``order`` that are cheaper to read, such as the input of the aggregation behind ``rows``.
         """
-        group = F.xxhash64(F.lit(0), *by)
-        key = F.struct(group.alias("group"), _order_key(order).alias("order"))
-        keys = (rows if like is None else like).select(key.alias("key"))
-        found = _cut_points(keys, min_pieces=1 if by else 2)
-        if found is not None:
-            cuts, n_cuts, cut_groups = found
-            is_cut = group.isin(cut_groups)
-            piece = F.when(is_cut, count_at_most(cuts, key, n_cuts)).otherwise(0)
-            rows = rows.withColumns({_IS_CUT: is_cut, _PIECE: piece})
-        return cls(rows, tuple(by), tuple(order), found is not None)
+        keys = {"_group": F.xxhash64(F.lit(0), *by), "_key": _order_key(order)}
+        sampled = (rows if like is None else like).withColumns(keys).select(*keys)
+        cuts = _cut_points(sampled, min_pieces=1 if by else 2)
+        if not cuts:
+            return cls(rows, tuple(by), tuple(order), _has_cuts=False)
+
+        most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
+        cuts, keyed = rows.sparkSession.createDataFrame(cuts), rows.withColumns(keys)
+        if by:
+            keyed = keyed.join(F.broadcast(cuts), "_group", "left")
+        else:
+            keyed = keyed.withColumn("_cuts", cuts.select("_cuts").scalar())
+        pieces = with_cuts_passed(keyed, _PIECE, "_key", "_cuts", most_cuts).select(
+            *rows.columns, _PIECE, F.isnotnull("_cuts").alias(_IS_CUT)
+        )
+        return cls(pieces, tuple(by), tuple(order), _has_cuts=True)
 
     def rows(self) -> DataFrame:
         return self._rows.drop(_IS_CUT, _PIECE)
@@ -165,6 +166,20 @@ class OrderedGroups:
         return replace(self, _rows=rows)
 
 
+def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
+    """Add ``name``: how many elements of the sorted array ``cuts`` are at most ``value``.
+
+    This is a binary search with one projection per step. Unlike a lambda over the array it stays
+    in generated code, which reads a joined array in place instead of copying it into every row.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_cuts.bit_length())):
+        further = f"{name} + {1 << bit}"
+        step = F.expr(f"if(get({cuts}, {further} - 1) <= {value}, {further}, {name})")
+        rows = rows.withColumn(name, step)
+    return rows
+
+
 def _add_carry(own: Column, carry: Column) -> Column:
     return own + F.coalesce(carry, F.lit(0))
 
@@ -176,23 +191,12 @@ def _order_key(order: Sequence[Column | str]) -> Column:
     return F.struct(*(column.alias(f"k{place}") for place, column in enumerate(columns)))
 
 
-def _cut_points(keys: DataFrame, min_pieces: int) -> tuple[Column, int, list[int]] | None:
-    """Keys one piece apart inside the large groups: as an array, their number and their groups."""
+def _cut_points(keys: DataFrame, min_pieces: int) -> pa.Table | None:
+    """Per large ``_group``, its ``_cuts``: keys one piece apart. There is one cut per piece at most."""
     plan = sample_pieces(keys, min_pieces)
     if plan is None:
         return None
     sample, per_piece = plan
-
-    def ends_a_full_piece(key: Column, place: Column) -> Column:
-        return (place % per_piece == 0) & (F.get("keys", place - per_piece).group == key.group)
-
-    text, groups = (
-        sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .select(F.filter("keys", ends_a_full_piece).alias("cuts"))
-        .select(F.to_json("cuts", _MICROSECONDS), "cuts.group")
-        .first()
-    )
-    if not groups:
-        return None
-    cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _MICROSECONDS)
-    return F.sort_array(cuts), len(groups), sorted(set(groups))
+    cuts = f"filter(sort_array(collect_list(_key)), (key, n) -> n > 0 AND n % {per_piece} = 0)"
+    found = sample.groupBy("_group").agg(F.expr(cuts).alias("_cuts"))
+    return found.where("size(_cuts) > 0").toArrow()

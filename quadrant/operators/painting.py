@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.pixels import Colour, paint_strokes, tint_spans
 from quadrant.operators.pictures import map_pictures
-from quadrant.operators.skew import lookup_join
+from quadrant.operators.skew import lookup_join, spread
 
 RED = (255, 0, 0)
 GREEN = (0, 255, 0)
@@ -53,7 +53,7 @@ def frame_boxes(pictures: DataFrame, boxes: DataFrame, box: Column, colour: Colo
         .agg(F.flatten(F.collect_list("stroke")).alias("strokes"))
     )
     return map_pictures(
-        pictures.join(strokes, "image_id", "left"),
+        spread(pictures, "image_id").join(strokes, "image_id", "left"),
         lambda: partial(paint_strokes, colour=colour),
         "pixels binary, n_painted bigint",
         arguments=["strokes"],
@@ -79,9 +79,11 @@ def tint_masks(pictures: DataFrame, visible: DataFrame, models: Sequence[str]) -
         F.map_from_entries(F.collect_list(F.struct("model", "spans"))).alias("tints")
     )
     expected = F.lit(list(models))
+    all_models = F.array_union(expected, F.coalesce(F.map_keys("tints"), expected))
     layers = (
-        pictures.join(by_model, "image_id", "left")
-        .withColumn("model", F.explode(F.array_union(expected, F.coalesce(F.map_keys("tints"), expected))))
+        spread(pictures, "image_id")
+        .join(by_model, "image_id", "left")
+        .withColumn("model", F.explode(all_models))
         .withColumn("spans", F.expr("tints[model]"))
         .drop("tints")
     )

@@ -15,6 +15,7 @@ from quadrant.functions.pixels import measure
 # A binary PPM header: the magic number, a positive width and height, and the largest value.
 _HEADER = r"\AP6\n0*([1-9][0-9]{0,8}) 0*([1-9][0-9]{0,8})\n255\n"
 _MAX_HEADER_BYTES = 256
+_IS_WHOLE = "length(content) - length(header) >= 3L * width * height"
 
 PictureFunction = Callable[..., Mapping]
 
@@ -24,30 +25,37 @@ def decode(files: DataFrame) -> DataFrame:
 
     ``pixels`` is null if the content is no PPM picture or is cut short.
     """
+    return _split_content(_with_header(files))
+
+
+def decodable(files: DataFrame) -> DataFrame:
+    """Like ``decode``, without the pictures that have no pixels."""
+    return _split_content(_with_header(files).where(_IS_WHOLE))
+
+
+def _with_header(files: DataFrame) -> DataFrame:
     start = F.decode(F.substring("content", 1, _MAX_HEADER_BYTES), "ISO-8859-1")
-    headers = files.select("image_id", "content", F.regexp_extract(start, _HEADER, 0).alias("header"))
-    sized = headers.withColumns(
-        {
-            "width": F.regexp_extract("header", _HEADER, 1).try_cast("int"),
-            "height": F.regexp_extract("header", _HEADER, 2).try_cast("int"),
-        }
+    header = F.struct(
+        F.regexp_extract(start, _HEADER, 1).try_cast("int").alias("width"),
+        F.regexp_extract(start, _HEADER, 2).try_cast("int").alias("height"),
+        F.regexp_extract(start, _HEADER, 0).cast("binary").alias("header"),
     )
-    n_bytes = "3L * width * height"
-    n_bytes = f"if(length(content) - length(header) >= {n_bytes}, try_cast({n_bytes} AS INT), NULL)"
-    return sized.withColumn("n_bytes", F.expr(n_bytes)).selectExpr(
+    # Behind a generator the header is parsed once, and not again in every filter on its fields.
+    return files.select("image_id", "content", F.inline(F.array(header)))
+
+
+def _split_content(files: DataFrame) -> DataFrame:
+    n_bytes = f"if({_IS_WHOLE}, try_cast(3L * width * height AS INT), NULL)"
+    return files.withColumn("n_bytes", F.expr(n_bytes)).selectExpr(
         "image_id",
         "width",
         "height",
-        "binary(header) AS header",
+        "header",
         "substring(content, length(header) + 1, n_bytes) AS pixels",
         "substring(content, length(header) + 1 + n_bytes) AS trailer",
     )
 
 
-def decodable(files: DataFrame) -> DataFrame:
-    return decode(files).where("pixels IS NOT NULL")
-
-
 def file_content() -> Column:
     """A decoded picture as a PPM file again."""
     return F.concat("header", "pixels", "trailer")

@@ -8,8 +8,13 @@ from pyspark.sql.types import FractionalType, NumericType
 
 from quadrant.functions.sql import double, double_array, finite, quoted
 from quadrant.operators.cleaning import has_no_sentinel, label
+from quadrant.operators.skew import merger
 from quadrant.schemas import SKY, CatalogLayout
 
+# Keeps the rank error of a quantile below 0.04 percent, with 99 percent confidence.
+_SKETCH_SIZE = 8192
+_KEYS_PER_LOOK = 32
+
 
 def values_by_column(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``(*keep, column_no, value)`` for every cell.
@@ -80,21 +85,28 @@ def class_balance(catalog: DataFrame, layout: CatalogLayout = SKY) -> DataFrame:
 def preview(table: DataFrame, key: str, limit: int = 5) -> DataFrame:
     """The rows with the ``limit`` lowest keys, where rows with equal keys are copies.
 
-    The keys are found first, from that column alone, and then pushed into the scan as a filter.
+    The keys are found first, from that column alone and without a shuffle, and then pushed into
+    the scan as a filter. Only keys with very many copies make that take more than one look.
     """
-    lowest = table.select(key).distinct().orderBy(key).limit(limit).collect()
-    return table.where(F.col(key).isin([row[0] for row in lowest])).dropDuplicates([key])
+    lowest, keys = [], table.select(key).orderBy(key)
+    while len(lowest) < limit and (found := keys.take(_KEYS_PER_LOOK)):
+        lowest += dict.fromkeys(row[0] for row in found)
+        keys = keys.where(F.col(key) > lowest[-1])
+    return table.where(F.col(key).isin(lowest[:limit])).dropDuplicates([key])
+
 
+def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int = 32) -> DataFrame:
+    """``(feature, k, cut, n_rows)``: values that divide each column into equally filled bins.
 
-def quantile_cuts(
-    rows: DataFrame, columns: Sequence[str], bins: int = 32, rank_error: float = 0.0005
-) -> DataFrame:
-    """``(feature, k, cut, n_rows)``: values that divide each column into equally filled bins."""
+    Every task keeps one KLL sketch per column, and the sketches are merged in two steps.
+    """
+    sketches = values_by_column(rows, columns).groupBy("column_no", merger())
+    partial = sketches.agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+    merged = partial.groupBy("column_no").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
     shares = ", ".join(double(k / bins) for k in range(1, bins))
-    cuts = F.expr(f"percentile_approx(value, array({shares}), {round(1 / rank_error)})")
-    summary = values_by_column(rows, columns).groupBy("column_no")
-    return (
-        summary.agg(cuts.alias("cuts"), F.count("*").alias("n_rows"))
-        .select(column_name(columns).alias("feature"), F.posexplode("cuts"), "n_rows")
-        .selectExpr("feature", "pos + 1 AS k", "col AS cut", "n_rows")
+    cuts = merged.select(
+        column_name(columns).alias("feature"),
+        F.posexplode(F.expr(f"kll_sketch_get_quantile_double(sketch, array({shares}))")),
+        F.kll_sketch_get_n_double("sketch").alias("n_rows"),
     )
+    return cuts.selectExpr("feature", "pos + 1 AS k", "col AS cut", "n_rows")

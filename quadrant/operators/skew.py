@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from quadrant.sources.workspace import checkpointed
 
 PIECE_ROWS_SETTING = "spark.quadrant.minPieceRows"
-DEFAULT_PIECE_ROWS = 60_000
+DEFAULT_PIECE_ROWS = 250_000
 PIECES_PER_PARTITION = 8
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 20
 
 BROADCAST_ROWS = 500_000
+TASKS_PER_MERGER = 1024
 
 
 def sample_pieces(keys: DataFrame, min_pieces: int = 1) -> tuple[DataFrame, int] | None:
@@ -73,6 +74,18 @@ def _salts_of_hot_keys(rows: DataFrame, key: str) -> Column | None:
     return F.coalesce(*hot, F.lit(1))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are small but costly over all cores; by their size Spark would use only one."""
+    session = rows.sparkSession
+    tasks = int(session.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, session.sparkContext.defaultParallelism), *keys)
+
+
+def merger() -> Column:
+    """A grouping key for a first merge of sketches, so that no task gets those of all others."""
+    return F.expr(f"spark_partition_id() div {TASKS_PER_MERGER}").alias("merger")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute and count ``rows``; mark them for broadcast only if they are few."""
     rows = checkpointed(rows)

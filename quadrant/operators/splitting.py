@@ -34,9 +34,8 @@ def hash_split(
 
 def stratified_split(rows: DataFrame, key: str, seed: int = SEED, test_every: int = 5) -> DataFrame:
     """Deal each label's distinct keys in hash order: every fifth to test, the rest to the folds."""
-    objects = rows.select(key, "label").distinct().withColumn("_digest", _digest(key, seed))
-    like = rows.withColumn("_digest", _digest(key, seed))
-    ordered = OrderedGroups.of(objects, ["label"], ["_digest", key], like=like)
+    keys = rows.select(key, "label", F.unhex(_digest(key, seed)).alias("_digest"))
+    ordered = OrderedGroups.of(keys.distinct(), ["label"], ["_digest", key], like=keys)
     numbered = ordered.running_sum(place=F.lit(1)).rows()
     fold = F.expr(f"(place - place div {test_every:d} - 1) % {FOLDS}")
     return _with_sides(numbered, F.col("place") % test_every != 0, fold).drop("_digest", "place")

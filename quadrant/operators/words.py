@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.text import ASCII_WHITE_SPACE, TokenRule, lines_of
 from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.skew import merger
 
 # A count is a whole number short enough that sums of many stay within 64 bits.
 _COUNT = r"\A[+-]?[0-9]{1,15}\z"
 
 # 2^14 registers give a standard error of 0.8 percent.
 _VOCABULARY_SKETCH_BITS = 14
-_SKETCH_MERGERS = 256
 
 
 def split_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,7 +126,7 @@ def frequent_words(lines: DataFrame, rule: TokenRule, one_in: int = 1000) -> Dat
     counters = 16 * one_in
     sketches = (
         words(lines, rule)
-        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(merger())
         .agg(
             F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
             F.count("*").alias("n"),

@@ -1,13 +1,18 @@
-"""From stored model output to annotated pictures.
+"""From stored model output, or from pixels and a model, to annotated pictures.
 
-Each job writes a table with one row per decodable picture, whether or not anything was found in it.
+Each job writes a table with a row per decodable picture, whether or not anything was found in it.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrant.functions.boxes import corner_box, scaled_box
 from quadrant.functions.payloads import encode_payload
+from quadrant.functions.shape_models import colour_patches, oval_cascade, oval_network
+from quadrant.operators import inference
 from quadrant.operators.cascade import group_windows
 from quadrant.operators.detections import confident_faces, detect_faces
 from quadrant.operators.masks import MODELS, paint_report, visible_spans
@@ -15,6 +20,12 @@ from quadrant.operators.painting import GREEN, RED, frame_boxes, tint_masks
 from quadrant.operators.pictures import decodable, file_content
 from quadrant.sources.workspace import checkpointed, stored
 
+# The stand-in segmenters by name. The light one looks at a quarter of the pixels.
+SEGMENTERS = {
+    "large": lambda: partial(colour_patches, step=1),
+    "light": lambda: partial(colour_patches, step=2),
+}
+
 
 def annotate_network_faces(candidates: DataFrame, files: DataFrame, output_folder: str) -> DataFrame:
     """Write ``(image_id, payload)`` with the network's faces framed in red; return the faces."""
@@ -39,6 +50,41 @@ def annotate_segments(
     return paint_report(masks, visible)
 
 
+def annotate_with_network(
+    files: DataFrame,
+    output_folder: str,
+    load: Callable[[], inference.Network] = lambda: oval_network,
+) -> DataFrame:
+    """Run a face network over the pictures' ``content``, then as ``annotate_network_faces``."""
+    pictures = decodable(files)
+    sized = pictures.select("image_id", "width", "height", file_content().alias("content"))
+    return annotate_network_faces(inference.run_network(pictures, load), sized, output_folder)
+
+
+def annotate_with_cascade(
+    files: DataFrame,
+    output_folder: str,
+    load: Callable[[], inference.Cascade] = lambda: oval_cascade,
+) -> DataFrame:
+    """Scan the pictures' ``content`` with a cascade, then as ``annotate_cascade_faces``."""
+    windows = checkpointed(inference.run_cascade(decodable(files), load))
+    return annotate_cascade_faces(windows, files, output_folder)
+
+
+def annotate_with_segmenter(
+    files: DataFrame,
+    output_folder: str,
+    model: str = "large",
+    load: Callable[[], inference.Segmenter] | None = None,
+) -> DataFrame:
+    """Segment the pictures' ``content``, then as ``annotate_segments``.
+
+    ``model`` names the result and, without ``load``, chooses one of the ``SEGMENTERS``.
+    """
+    masks = stored(inference.run_segmenter(decodable(files), load or SEGMENTERS[model], model))
+    return annotate_segments(masks, files, output_folder, models=(model,))
+
+
 def draw_confident_boxes(candidates: DataFrame, files: DataFrame, output_folder: str) -> DataFrame:
     """Frame every confident face box, unsuppressed, and store the pictures as PPM ``content``.
 

@@ -8,7 +8,7 @@ from quadrant.functions.text import TokenRule, tab_line, tuple_line
 from quadrant.operators.words import count_words, number_words, sum_pairs, words
 from quadrant.sources.storage import Location
 from quadrant.sources.text import merge_folder, merge_lines, read_lines, write_lines
-from quadrant.sources.workspace import checkpointed, scratch_path
+from quadrant.sources.workspace import checkpointed, temporary_path
 
 
 def count_single_space(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
@@ -38,21 +38,24 @@ def map_words(spark: SparkSession, input_path: str, output_folder: str) -> None:
 
 
 def reduce_pairs(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
-    """The reducer: add up pair lines in any order; write sorted files of ``word<TAB>n`` lines."""
-    Location(spark, output_folder).require_absent()
-    sums = checkpointed(sum_pairs(read_lines(spark, input_path, line_end="\n")))
+    """The reducer, over files of pair lines. As in a pipe, only a line feed ends a line."""
+    return reduce_lines(read_lines(spark, input_path, line_end="\n"), output_folder)
+
+
+def reduce_lines(lines: DataFrame, output_folder: str) -> DataFrame:
+    """Add up pair lines in any order; write sorted files of ``word<TAB>n`` lines."""
+    Location(lines.sparkSession, output_folder).require_absent()
+    sums = checkpointed(sum_pairs(lines))
     _write_counts(sums.sortWithinPartitions("word"), output_folder)
     return sums
 
 
-def count_in_two_stages(
-    spark: SparkSession, input_path: str, output_folder: str, pairs_folder: str | None = None
-) -> DataFrame:
-    """Run the mapper and then the reducer, handing over through ``pairs_folder``."""
+def count_in_two_stages(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+    """Run the mapper and then the reducer, handing over through a folder of pair lines."""
     Location(spark, output_folder).require_absent()
-    pairs_folder = pairs_folder or scratch_path(spark, "pairs")
-    map_words(spark, input_path, pairs_folder)
-    return reduce_pairs(spark, pairs_folder, output_folder).select("word", "n")
+    with temporary_path(spark, "pairs") as pairs:
+        map_words(spark, input_path, pairs)
+        return reduce_pairs(spark, pairs, output_folder).select("word", "n")
 
 
 def count_in_key_order(lines: DataFrame, output_folder: str) -> DataFrame:

@@ -3,3 +3,21 @@
 Where SQL can state a result, the DuckDB statement stands beside the query and the tests compare
 the two. Files that a query has to write go to a fresh scratch folder.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules that take ``(spark, tables)``."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, member in vars(importlib.import_module(entry.name)).items():
+            is_own = inspect.isfunction(member) and member.__module__ == entry.name
+            if is_own and name[0] != "_" and "tables" in inspect.signature(member).parameters:
+                found[name] = member
+    return found

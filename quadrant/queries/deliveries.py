@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrant.operators.deliveries import infer_types
 from quadrant.plans.deliveries import CatalogTable, ingest
 from quadrant.schemas import SKY
-from quadrant.sources.staging import through_text_files
-from quadrant.sources.tables import read_table
+from quadrant.sources.staging import through_named_files
+from quadrant.sources.tables import read_table, stream_table
 from quadrant.sources.workspace import scratch_path
 from quadrant.streaming.deliveries import DeliveryClassifier, DeliveryIngest
-from quadrant.streaming.replay import by_time, replay
 
 _NUMBER = "NaN|[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
 _VALUES = ", ".join(
@@ -34,7 +33,7 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalog_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load delivery files against the declared schema and quarantine what does not fit."""
-    return ingest(through_text_files(_lines(spark, tables)), scratch_path(spark, "ingest"))
+    return ingest(through_named_files(_lines(spark, tables)), scratch_path(spark, "ingest"))
 
 
 PARSED_LINES_SQL = f"SELECT * EXCLUDE (arrived_at) FROM ({_PARSED})"
@@ -92,9 +91,9 @@ MERGED_CATALOG_SQL = f"""
 
 def catalog_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest deliveries as they arrive, keeping class and missing-value counts per run."""
-    stream = DeliveryIngest(spark, scratch_path(spark, "ingest"))
-    replay(by_time(_lines(spark, tables), "arrived_at"), stream)
-    return stream.read()
+    job = DeliveryIngest(spark, scratch_path(spark, "ingest"))
+    job.catch_up(stream_table(spark, tables, "sky_csv_lines"))
+    return job.read()
 
 
 RUN_COUNTS_SQL = f"""
@@ -107,7 +106,7 @@ RUN_COUNTS_SQL = f"""
 
 def classify_deliveries_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save a forest on the catalog, then classify delivered objects as they arrive."""
-    stream = DeliveryClassifier(spark, scratch_path(spark, "classified"))
-    stream.train_once(read_table(spark, tables, "sky_objects"))
-    replay(by_time(_lines(spark, tables), "arrived_at"), stream)
-    return stream.read()
+    job = DeliveryClassifier(spark, scratch_path(spark, "classified"))
+    job.train_once(read_table(spark, tables, "sky_objects"))
+    job.catch_up(stream_table(spark, tables, "sky_csv_lines"))
+    return job.read()

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators import evaluation
 from quadrant.plans.evaluation import evaluate_models, leaderboard
-from quadrant.sources.tables import read_table
+from quadrant.sources.tables import read_table, stream_table
 from quadrant.sources.workspace import scratch_path
 from quadrant.streaming.counters import ConfusionCounter
-from quadrant.streaming.replay import by_hash, replay
 
 MODEL = ("scenario", "model")
 
@@ -78,7 +77,7 @@ LEADERBOARD_SQL = f"""
 def confusion_matrix_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Keep every model's confusion matrix and accuracy current while predictions stream in."""
     counter = ConfusionCounter(spark, scratch_path(spark, "confusion-counter"))
-    replay(by_hash(_predictions(spark, tables).drop("run", "score"), "objid"), counter)
+    counter.catch_up(stream_table(spark, tables, "scored_objects"))
     return counter.read()
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrant.operators.detections import suppress_overlaps
 from quadrant.operators.findings import compare_detectors
 from quadrant.plans import annotation
-from quadrant.sources.tables import read_table, read_tables
+from quadrant.sources.tables import read_table, read_tables, stream_table
 from quadrant.sources.workspace import scratch_path
 from quadrant.streaming.detections import DetectionStream
-from quadrant.streaming.replay import by_hash, replay
 
 
 def suppress_overlapping_boxes(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,6 +27,18 @@ def detect_faces_cascade(spark: SparkSession, tables: str) -> DataFrame:
     return annotation.annotate_cascade_faces(windows, files, scratch_path(spark, "annotated"))
 
 
+def annotate_faces_network_from_pixels(spark: SparkSession, tables: str) -> DataFrame:
+    """The network job from pixels, with the stand-in model that takes upright ovals for faces."""
+    files = read_table(spark, tables, "image_files")
+    return annotation.annotate_with_network(files, scratch_path(spark, "annotated"))
+
+
+def annotate_faces_cascade_from_pixels(spark: SparkSession, tables: str) -> DataFrame:
+    """The cascade job from pixels, with the stand-in model that takes upright ovals for faces."""
+    files = read_table(spark, tables, "image_files")
+    return annotation.annotate_with_cascade(files, scratch_path(spark, "annotated"))
+
+
 def draw_face_boxes(spark: SparkSession, tables: str) -> DataFrame:
     """Draw every confident face box onto its picture and store the annotated pictures."""
     candidates, files = read_tables(spark, tables, "face_candidates", "image_files")
@@ -36,10 +47,10 @@ def draw_face_boxes(spark: SparkSession, tables: str) -> DataFrame:
 
 def scale_detections_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Turn streaming confident boxes into pixel boxes, delivering each once."""
-    candidates, files = read_tables(spark, tables, "face_candidates", "image_files")
-    stream = DetectionStream(spark, scratch_path(spark, "detections"), sizes=files)
-    replay(by_hash(candidates, "image_id", "det_id"), stream)
-    return stream.read()
+    files = read_table(spark, tables, "image_files")
+    job = DetectionStream(spark, scratch_path(spark, "detections"), sizes=files)
+    job.catch_up(stream_table(spark, tables, "face_candidates"))
+    return job.read()
 
 
 PIXEL_BOXES_SQL = """

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators import health
 from quadrant.operators.health import HealthRule
-from quadrant.sources.tables import read_table
+from quadrant.sources.tables import read_table, stream_table
 from quadrant.sources.workspace import scratch_path
 from quadrant.streaming.health import HealthStream
-from quadrant.streaming.replay import by_time, replay
 
 COMPARED_RULES = tuple(HealthRule(fall, rise) for fall in (1, 2, 3) for rise in (1, 2, 3))
 
@@ -50,10 +49,10 @@ HEALTH_TRANSITIONS_SQL = f"""
 
 def server_health_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each server's current state in a table while its checks stream in out of order."""
-    stream = HealthStream(spark, scratch_path(spark, "health"))
-    replay(by_time(_checks(spark, tables), "received_at"), stream)
-    stream.close()
-    return stream.read()
+    job = HealthStream(spark, scratch_path(spark, "health"))
+    job.catch_up(stream_table(spark, tables, "health_checks"))
+    job.close()
+    return job.read()
 
 
 CURRENT_STATES_SQL = f"""

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.operators.hits import number_hits
-from quadrant.sources.tables import read_table
+from quadrant.sources.tables import read_table, stream_table
 from quadrant.sources.workspace import scratch_path
 from quadrant.streaming.counters import HitCounter
-from quadrant.streaming.replay import by_hash, replay
 
 
 def hit_counter_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Count a stream of hits per type into counters that survive a stop."""
-    hits = read_table(spark, tables, "events").select("event_id", "event_type")
     counter = HitCounter(spark, scratch_path(spark, "hit-counter"))
-    replay(by_hash(hits, "event_id"), counter)
+    counter.catch_up(stream_table(spark, tables, "events"))
     return counter.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators.mask_matching import best_matches
 from quadrant.operators.masks import owner_spans
-from quadrant.plans.annotation import annotate_segments
+from quadrant.plans.annotation import annotate_segments, annotate_with_segmenter
 from quadrant.sources.tables import read_table, read_tables
 from quadrant.sources.workspace import scratch_path
 
@@ -33,6 +33,14 @@ VISIBLE_PIXELS_SQL = f"""
         USING (image_id, model, mask_id)"""
 
 
+def annotate_segments_from_pixels(
+    spark: SparkSession, tables: str, model: str = "large"
+) -> DataFrame:
+    """The segmentation job from pixels, with a stand-in model that finds patches of one colour."""
+    files = read_table(spark, tables, "image_files")
+    return annotate_with_segmenter(files, scratch_path(spark, "annotated"), model)
+
+
 def mask_owner_spans(spark: SparkSession, tables: str) -> DataFrame:
     """The label map in which the smallest covering mask owns each pixel, as row spans."""
     return owner_spans(read_table(spark, tables, "segment_masks"))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators import alerts, series
 from quadrant.operators.alerts import AlertRule
-from quadrant.sources.tables import read_table
+from quadrant.sources.tables import read_table, stream_table
 from quadrant.sources.workspace import scratch_path
 from quadrant.streaming.alerts import AlertStream
 from quadrant.streaming.grid import GridStream
-from quadrant.streaming.replay import by_time, replay
 
 _SERVICES = "job = 'services'"
 _ON_TIME = "epoch_us(received_at) - epoch_us(ts) <= 600000000"
@@ -65,10 +64,10 @@ SAMPLE_GRID_SQL = f"""
 
 def sample_grid_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Put streaming samples on the 30-second grid, waiting ten minutes for late ones."""
-    grid = GridStream(spark, scratch_path(spark, "grid"))
-    replay(by_time(_scrapes(spark, tables), "received_at"), grid)
-    grid.close()
-    return grid.read()
+    job = GridStream(spark, scratch_path(spark, "grid"))
+    job.catch_up(stream_table(spark, tables, "up_samples"))
+    job.close()
+    return job.read()
 
 
 ON_TIME_GRID_SQL = f"""
@@ -101,10 +100,10 @@ DOWN_EPISODES_SQL = _episodes(_SERVICES)
 
 def instance_down_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Raise and resolve the five-minute alert on samples that stream in out of order."""
-    stream = AlertStream(spark, scratch_path(spark, "alerts"))
-    replay(by_time(_scrapes(spark, tables), "received_at"), stream)
-    stream.close()
-    return stream.read()
+    job = AlertStream(spark, scratch_path(spark, "alerts"))
+    job.catch_up(stream_table(spark, tables, "up_samples"))
+    job.close()
+    return job.read()
 
 
 ON_TIME_ALERTS_SQL = f"""

@@ -6,11 +6,11 @@ from quadrant.functions.text import TokenRule
 from quadrant.operators import words
 from quadrant.plans import word_counts
 from quadrant.plans.word_table import WordCountTable
-from quadrant.sources.staging import stage_text
+from quadrant.sources.staging import as_text_files, through_text_files
 from quadrant.sources.tables import read_table
+from quadrant.sources.text import stream_lines
 from quadrant.sources.workspace import scratch_path
 from quadrant.streaming.counters import WordCounter
-from quadrant.streaming.replay import by_hash, replay_text
 
 TOP_WORDS = 20
 
@@ -30,8 +30,8 @@ _PAIRS = f"""
 
 def word_count_single_space(spark: SparkSession, tables: str) -> DataFrame:
     """Count the pieces between single spaces, from text files to one merged result file."""
-    books = stage_text(read_table(spark, tables, "book_lines"))
-    return word_counts.count_single_space(spark, books, scratch_path(spark, "counts"))
+    with as_text_files(read_table(spark, tables, "book_lines")) as books:
+        return word_counts.count_single_space(spark, books, scratch_path(spark, "counts"))
 
 
 SINGLE_SPACE_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_SPACE_PIECES}) GROUP BY word"
@@ -39,15 +39,15 @@ SINGLE_SPACE_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_SPACE_PIECES}) GR
 
 def word_count_tokenized(spark: SparkSession, tables: str) -> DataFrame:
     """Count the words between runs of blanks, from text files to sorted count files."""
-    books = stage_text(read_table(spark, tables, "book_lines"))
-    return word_counts.count_tokenized(spark, books, scratch_path(spark, "counts"))
+    with as_text_files(read_table(spark, tables, "book_lines")) as books:
+        return word_counts.count_tokenized(spark, books, scratch_path(spark, "counts"))
 
 
 def word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Keep the same counts current while text files arrive, with a stop between arrivals."""
-    lines = read_table(spark, tables, "book_lines")
+    """Keep the same counts current while text files arrive."""
     counter = WordCounter(spark, scratch_path(spark, "word-counter"))
-    replay_text(by_hash(lines, "book_id", "line_no"), counter)
+    with as_text_files(read_table(spark, tables, "book_lines")) as books:
+        counter.catch_up(stream_lines(spark, books))
     return counter.read()
 
 
@@ -56,8 +56,8 @@ TOKEN_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_TOKENS}) GROUP BY word"
 
 def word_count_map_reduce(spark: SparkSession, tables: str) -> DataFrame:
     """Count words in two stages that hand over through a folder of ``word<TAB>1`` lines."""
-    books = stage_text(read_table(spark, tables, "book_lines"))
-    return word_counts.count_in_two_stages(spark, books, scratch_path(spark, "counts"))
+    with as_text_files(read_table(spark, tables, "book_lines")) as books:
+        return word_counts.count_in_two_stages(spark, books, scratch_path(spark, "counts"))
 
 
 WHITESPACE_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_WHITESPACE_WORDS}) GROUP BY word"
@@ -65,8 +65,8 @@ WHITESPACE_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_WHITESPACE_WORDS})
 
 def sum_pair_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Add up the pair lines of other mappers, discarding those without a whole-number count."""
-    pairs = stage_text(read_table(spark, tables, "pair_lines"))
-    return word_counts.reduce_pairs(spark, pairs, scratch_path(spark, "counts"))
+    pairs = through_text_files(read_table(spark, tables, "pair_lines"))
+    return word_counts.reduce_lines(pairs, scratch_path(spark, "counts"))
 
 
 PAIR_SUMS_SQL = f"SELECT word, sum(n)::BIGINT AS n, count(*) AS n_lines FROM ({_PAIRS}) GROUP BY word"

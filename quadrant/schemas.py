@@ -57,6 +57,8 @@ TABLE_SCHEMAS = {
         "objid bigint, run bigint, scenario string, model string, "
         "actual double, score double, prediction double"
     ),
+    "documents": "doc_id bigint, text string",
+    "events": "event_id bigint, ts timestamp_ntz, event_type string",
     "book_lines": "book_id bigint, line_no bigint, line string",
     "pair_lines": "folder string, file_name string, line_no bigint, line string",
     "image_files": (

@@ -22,6 +22,12 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables, name) for name in names]
 
 
+def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """The table as a file stream: its present files first, then those that are added."""
+    # A file stream refuses the path of a single file, but accepts a pattern that matches one.
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{tables}/{{{name}}}.parquet")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few local rows. Passed as Arrow, it is read without a Python worker."""
     fields = StructType.fromDDL(schema)

@@ -9,7 +9,8 @@ from quadrant.functions.paths import source_segment
 from quadrant.operators.skew import broadcast_if_small
 from quadrant.sources.files import write_files
 from quadrant.sources.storage import Location
-from quadrant.sources.workspace import stored
+from quadrant.sources.tables import small_table
+from quadrant.sources.workspace import checkpointed
 
 LINES_PER_CHUNK = 8192
 
@@ -23,21 +24,36 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_no, line, arrived_at)``, with the file's modification time as arrival."""
-    lines = read_lines(spark, path).withColumns(
+    """``(line, file_name, arrived_at, line_no)``, with the file's modification time as arrival."""
+    return number_lines(_with_origin(read_lines(spark, path)))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of text files as they land in ``folder``; ``number_lines`` can number each batch."""
+    return _with_origin(spark.readStream.schema("line string").text(folder))
+
+
+def _with_origin(scanned: DataFrame) -> DataFrame:
+    return with_split(scanned).withColumns(
         {"file_name": source_segment(1), "arrived_at": F.col("_metadata.file_modification_time")}
     )
-    return number_lines(lines).select("file_name", "line_no", "line", "arrived_at")
+
+
+def with_split(scanned: DataFrame) -> DataFrame:
+    """Note which file, and which split of it, each row of a file scan comes from."""
+    return scanned.withColumns(
+        {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
+    )
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, to rows that come straight from a file scan.
+    """Add ``line_no``, from 1 in each file, to rows from ``with_split`` that are in scan order.
 
     A large file is read as many splits. Each numbers its own rows and is then shifted by the rows
     of the splits before it, so the lines themselves are not sorted.
     """
     split = ["_file", "_offset"]
-    rows = stored(_with_scan_position(scanned))
+    rows = checkpointed(scanned.withColumn("_row", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("_file").orderBy("_offset")
     shifts = (
         rows.groupBy(*split)
@@ -45,17 +61,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .select(*split, (F.sum("n").over(earlier) - F.col("n") - F.col("first")).alias("_shift"))
     )
     numbered = rows.join(broadcast_if_small(shifts), split)
-    return numbered.select(*scanned.columns, F.expr("_row + _shift + 1").alias("line_no"))
-
-
-def _with_scan_position(scanned: DataFrame) -> DataFrame:
-    return scanned.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_offset": F.col("_metadata.file_block_start"),
-            "_row": F.monotonically_increasing_id(),
-        }
-    )
+    return numbered.withColumn("line_no", F.expr("_row + _shift + 1")).drop(*split, "_row", "_shift")
 
 
 def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -94,7 +100,8 @@ def file_text(lines: Column) -> Column:
 def merge_folder(spark: SparkSession, folder: str, target: str) -> None:
     """Join the text files of ``folder`` into the file ``target``, in name and line order."""
     target_folder, _, name = str(Location(spark, target)).rpartition("/")
-    lines = _with_scan_position(read_lines(spark, folder, line_end="\n"))
+    lines = with_split(read_lines(spark, folder, line_end="\n"))
+    lines = lines.withColumn("_row", F.monotonically_increasing_id())
     if merge_lines(lines, target_folder, F.lit(name), ["_file", "_offset"], "_row").isEmpty():
-        empty_file = spark.createDataFrame([(name, "")], "file string, content string")
+        empty_file = small_table(spark, [(name, "")], "file string, content string")
         write_files(empty_file, target_folder)

@@ -23,7 +23,7 @@ class VersionedTable:
     version, a stream delivers exactly once. One job may write to a table at a time.
 
     With ``keys``, written rows replace the stored rows with the same key; without, they are
-    appended. Only the changed rows are written, and folded into a new snapshot now and then.
+    appended. Only the changed rows are written, and many small writes are folded together.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
@@ -49,8 +49,10 @@ class VersionedTable:
         changes = [*changes, self._save(rows, version)]
         if version == 0:
             snapshot, changes = changes, []
-        elif self.keys and len(changes) > MAX_CHANGE_FOLDERS:
+        elif len(changes) > MAX_CHANGE_FOLDERS and self.keys:
             snapshot, changes = [self._save(self._combine(snapshot, changes), version)], []
+        elif len(changes) > MAX_CHANGE_FOLDERS:
+            snapshot, changes = [*snapshot, self._save(self._scan(changes), version)], []
         self._commit(version, snapshot, changes)
 
     def replace(self, rows: DataFrame, version: int) -> None:

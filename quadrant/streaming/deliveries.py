@@ -1,13 +1,22 @@
-"""Ingesting and classifying catalog deliveries, as streams of ``(file_name, line_no, line)``."""
+"""Ingesting and classifying catalog deliveries as they arrive.
+
+The input is a stream of ``(file_name, line_no, line)``, or raw text files from ``stream_lines``.
+"""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrant.concurrency import side_by_side
+from quadrant.operators.classifiers import Classifier
 from quadrant.operators.cleaning import has_no_sentinel, usable_rows, with_label
 from quadrant.operators.deliveries import accepted, parse_lines
 from quadrant.operators.training import TrainingSet
 from quadrant.schemas import SKY
 from quadrant.sources.models import has_classifier, load_classifier, save_classifier
+from quadrant.sources.text import number_lines
+from quadrant.sources.workspace import cached
 from quadrant.streaming.job import StreamJob
 
 _LINE_KEY = "file_name string, line_no bigint"
@@ -25,12 +34,18 @@ class DeliveryIngest(StreamJob):
         self._runs = self.table("runs", counts, keys=["run"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
-        self.accepted.write(accepted(parsed), batch_id)
-        self.quarantine.write(parsed.where("line_status IN ('field_count', 'bad_value')"), batch_id)
-
+        with cached(parse_lines(_numbered(batch))) as parsed:
+            faulty = parsed.where("line_status IN ('field_count', 'bad_value')")
+            side_by_side(
+                self.spark,
+                lambda: self.accepted.write(accepted(parsed), batch_id),
+                lambda: self.quarantine.write(faulty, batch_id),
+                lambda: self._add_to_counts(accepted(parsed), batch_id),
+            )
+
+    def _add_to_counts(self, objects: DataFrame, batch_id: int) -> None:
         kind = F.col(SKY.class_column)
-        added = accepted(parsed).groupBy("run").agg(
+        added = objects.groupBy("run").agg(
             F.count("*").alias("n_rows"),
             F.count_if(kind == SKY.negative_class).alias("n_galaxy"),
             F.count_if(kind == SKY.positive_class).alias("n_star"),
@@ -64,13 +79,17 @@ class DeliveryClassifier(StreamJob):
             with TrainingSet(with_label(usable_rows(catalog)), SKY.measurements) as training:
                 save_classifier(self.spark, training.train(model), self._model_folder)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        classifier = load_classifier(self.spark, self._model_folder)
-        scored = classifier.score(usable_rows(accepted(parse_lines(stream))))
-        return scored.select(*self._predictions.schema.names)
+    @cached_property
+    def _classifier(self) -> Classifier:
+        return load_classifier(self.spark, self._model_folder)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._predictions.write(batch, batch_id)
+        objects = usable_rows(accepted(parse_lines(_numbered(batch))))
+        self._predictions.write(self._classifier.score(objects), batch_id)
 
     def read(self) -> DataFrame:
         return self._predictions.read()
+
+
+def _numbered(batch: DataFrame) -> DataFrame:
+    return batch if "line_no" in batch.columns else number_lines(batch)

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrant.concurrency import side_by_side
 from quadrant.functions.times import is_on_time, micros
 from quadrant.streaming.job import StreamJob
 
@@ -50,8 +51,11 @@ class SettlingJob(StreamJob):
         if old_mark is not None:
             rows = rows.where(time >= old_mark)
 
-        self.apply_settled(rows.where(time < F.lit(new_mark)), batch_id)
-        self._waiting.replace(rows.where(time >= F.lit(new_mark)), batch_id)
+        side_by_side(
+            self.spark,
+            lambda: self.apply_settled(rows.where(time < F.lit(new_mark)), batch_id),
+            lambda: self._waiting.replace(rows.where(time >= F.lit(new_mark)), batch_id),
+        )
 
     def flush(self, version: int) -> None:
         self.apply_settled(self._waiting.read(before=version), version)

@@ -1,10 +1,13 @@
 """Comparing DataFrames with DuckDB results and with plain Python rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -40,6 +43,25 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, tables: str) -> N
     assert_rows(found, rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def roc_area(actual: Sequence[float], scores: Sequence[float]) -> float:
+    """The share of (positive, negative) pairs in the right order, ties counting half."""
+    positives, negatives = (np.asarray(scores)[np.asarray(actual) == label] for label in (1, 0))
+    return np.mean([np.sign(score - negatives).mean() for score in positives]) / 2 + 0.5
+
+
+def overlap(a: Sequence[float], b: Sequence[float]) -> float:
+    """Intersection over union of two boxes given by left, top, right and bottom edge."""
+    across, down = (max(min(a[k + 2], b[k + 2]) - max(a[k], b[k]), 0) for k in (0, 1))
+    areas = (a[2] - a[0]) * (a[3] - a[1]) + (b[2] - b[0]) * (b[3] - b[1])
+    return across * down and across * down / (areas - across * down)
+
+
 def _sort_key(row: Sequence) -> list:
     return [_comparable(value) for value in row]
 

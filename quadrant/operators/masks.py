@@ -6,7 +6,7 @@ equals, by ``mask_id``. A pixel belongs to the last mask painted on it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.functions.spans import visible_parts
@@ -68,19 +68,22 @@ def _resolve_by_row(masks: DataFrame, max_stack: int) -> DataFrame:
     number of masks.
     """
     spans = masks.select(*LAYER, "mask_id", "area", F.inline("spans"))
-    top = F.expr(f"max(struct({', '.join(_PAINT_ORDER)}, area)) AS top")
+    top_first = Window.partitionBy(*LAYER, "y", "x0", "x1").orderBy("area", F.desc("mask_id"))
     parts = checkpointed(
-        spans.groupBy(*LAYER, "y", "x0", "x1")
-        .agg(top)
-        .selectExpr(*LAYER, "y", "top.mask_id", "top.area", "array(struct(y, x0, x1)) AS spans")
+        spans.withColumn("place", F.row_number().over(top_first))
+        .where("place = 1")
+        .selectExpr(*LAYER, "y", "mask_id", "area", "array(struct(y, x0, x1)) AS spans")
     )
     fullest_row = parts.groupBy(*LAYER, "y").count().agg(F.max("count")).first()[0] or 0
     stacks_per_row = [1]
     while stacks_per_row[0] * max_stack < fullest_row:
         stacks_per_row.insert(0, stacks_per_row[0] * _STACKS_PER_MERGE)
 
+    stack = [*LAYER, "y", "stack_no"]
     parts = parts.withColumn("stack_no", F.hash("spans"))
     for count in stacks_per_row:
-        stacked = parts.withColumn("stack_no", F.pmod("stack_no", F.lit(count)))
-        parts = _resolve(stacked, [*LAYER, "y", "stack_no"])
+        stacked = parts.withColumn("stack_no", F.pmod("stack_no", F.lit(count))).repartition(*stack)
+        # A mask enters a stack in one piece, so that its touching spans are merged.
+        by_mask = stacked.groupBy(*stack, "mask_id", "area")
+        parts = _resolve(by_mask.agg(F.flatten(F.collect_list("spans")).alias("spans")), stack)
     return parts.drop("y", "stack_no")

@@ -53,17 +53,16 @@ def scale_detections_stream(spark: SparkSession, tables: str) -> DataFrame:
     return job.read()
 
 
+# DuckDB skips a range test that the Parquet statistics satisfy, although those leave out NaN.
 PIXEL_BOXES_SQL = """
     SELECT DISTINCT image_id, det_id, confidence,
-           try_cast(trunc(x0::DOUBLE * width) AS INT) AS px0,
-           try_cast(trunc(y0::DOUBLE * height) AS INT) AS py0,
-           try_cast(trunc(x1::DOUBLE * width) AS INT) AS px1,
-           try_cast(trunc(y1::DOUBLE * height) AS INT) AS py1
+           trunc(x0::DOUBLE * width)::INT AS px0, trunc(y0::DOUBLE * height)::INT AS py0,
+           trunc(x1::DOUBLE * width)::INT AS px1, trunc(y1::DOUBLE * height)::INT AS py1
     FROM face_candidates
     LEFT JOIN (SELECT * FROM image_files WHERE width IS NOT NULL AND height IS NOT NULL)
         USING (image_id)
     WHERE class_id = 1 AND isfinite(confidence) AND confidence::DOUBLE >= 0.85
-      AND abs(x0) <= 10 AND abs(y0) <= 10 AND abs(x1) <= 10 AND abs(y1) <= 10"""
+      AND isfinite(x0 + y0 + x1 + y1) AND greatest(abs(x0), abs(y0), abs(x1), abs(y1)) <= 10"""
 
 
 def detector_agreement(spark: SparkSession, tables: str) -> DataFrame:

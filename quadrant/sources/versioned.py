@@ -36,6 +36,9 @@ class VersionedTable:
     def next_version(self) -> int:
         return Location(self.spark, f"{self.path}/commits").next_number()
 
+    def has_version(self, version: int) -> bool:
+        return self._commit_file(version).exists()
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
         version = self.next_version() if before is None else before
@@ -43,7 +46,7 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Upsert or append ``rows``, which hold each key at most once."""
-        if self._commit_file(version).exists():
+        if self.has_version(version):
             return
         snapshot, changes = self._folders(version - 1)
         changes = [*changes, self._save(rows, version)]
@@ -57,7 +60,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the table."""
-        if not self._commit_file(version).exists():
+        if not self.has_version(version):
             self._commit(version, [self._save(rows, version)], [])
 
     def _combine(self, snapshot: list[str], changes: list[str]) -> DataFrame:

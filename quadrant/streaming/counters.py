@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadrant.functions.metrics import accuracy, confusion_counts
 from quadrant.functions.text import TokenRule
 from quadrant.operators.words import count_words
-from quadrant.streaming.job import StreamJob
+from quadrant.streaming.job import StreamJob, write_stateful
 
 
 class _Counter(StreamJob):
@@ -23,7 +23,7 @@ class _Counter(StreamJob):
         self._counts = self.table("counts", self.schema, self.keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.write(batch, batch_id)
+        write_stateful(self._counts, batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()

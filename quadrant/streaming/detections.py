@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators.detections import confident_faces, to_pixels
-from quadrant.sources.workspace import cached
+from quadrant.sources.workspace import checkpointed
 from quadrant.streaming.job import StreamJob
 
 _SCHEMA = "image_id bigint, det_id bigint, confidence float, px0 int, py0 int, px1 int, py1 int"
@@ -25,8 +25,8 @@ class DetectionStream(StreamJob):
         return confident_faces(stream).dropDuplicates(["image_id", "det_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._boxes.write(to_pixels(batch, self.sizes), batch_id)
+        # The checkpoint runs the stateful plan exactly once, also for a replayed batch.
+        self._boxes.write(to_pixels(checkpointed(batch), self.sizes), batch_id)
 
     def read(self) -> DataFrame:
         return self._boxes.read()

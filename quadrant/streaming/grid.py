@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.times import is_on_time, micros
 from quadrant.operators.series import SCRAPE_INTERVAL, SERIES, select_series
-from quadrant.streaming.job import StreamJob
+from quadrant.streaming.job import StreamJob, write_stateful
 from quadrant.streaming.settling import ALLOWED_LATENESS
 
 _SLOT_SCHEMA = "job string, instance string, slot_start timestamp, last_ts timestamp, up double"
@@ -52,7 +52,7 @@ class GridStream(StreamJob):
             "timestamp_micros(sample.time) AS last_ts",
             "-sample.minus_up AS up",
         )
-        self._slots.write(slots.where("up IS NOT NULL"), batch_id)
+        write_stateful(self._slots, slots.where("up IS NOT NULL"), batch_id)
 
     def flush(self, version: int) -> None:
         open_slots = self.spark.read.format("statestore").load(self.checkpoint)

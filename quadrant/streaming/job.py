@@ -10,6 +10,17 @@ from quadrant.sources.storage import Location
 from quadrant.sources.versioned import VersionedTable
 
 
+def write_stateful(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Write the output of a stateful streaming plan.
+
+    Spark saves a batch's state only while its rows are read. A replayed batch that the table
+    already has must therefore still be run to its end.
+    """
+    if table.has_version(batch_id):
+        batch.write.format("noop").mode("append").save()
+    table.write(batch, batch_id)
+
+
 class StreamJob(ABC):
     """A stream into tables below ``folder``. Starting it on the same folder again resumes it.
 

@@ -89,7 +89,7 @@ def test_window_groups_in_lists_and_on_the_grid(spark, tables, max_list):
 @pytest.mark.usefixtures("tiny_pieces")
 def test_the_grid_finds_links_that_only_one_pair_of_windows_makes(spark):
     rng = random.Random(0)
-    windows = [(1, *(rng.randrange(100, 250) for _ in range(4))) for _ in range(300)]
+    windows = [(1, *(rng.randrange(100, end) for end in (400, 400, 250, 250))) for _ in range(300)]
     windows += [(1, *(value + rng.randint(-6, 6) for value in row[1:])) for row in windows * 2]
     table = small_table(spark, windows, TABLE_SCHEMAS["cascade_windows"])
     expected = group_by_flooding(windows)

@@ -124,9 +124,9 @@ def test_each_mask_tints_its_own_pixels_in_one_colour(spark, odd_tables, files,
                 owner[span.y, max(span.x0, 0) : max(span.x1, 0)] = span.mask_id
         assert np.array_equal(tinted[owner < 0], picture[owner < 0])
         for mask_id in set(owner.ravel()) - {-1}:
-            added = (tinted - 0.65 * picture)[owner == mask_id]
-            assert np.ptp(added, axis=0).max() <= 1
-            assert -0.5 <= added.min() and added.max() <= 0.35 * 255 + 0.5
+            added = (100 * tinted.astype(int) - 65 * picture.astype(int))[owner == mask_id]
+            assert np.ptp(added, axis=0).max() <= 100
+            assert -50 <= added.min() and added.max() <= 35 * 255 + 50
 
 
 def test_requests_are_queued_by_handler_or_set_aside(spark, odd_tables, files, tmp_path):

@@ -28,11 +28,6 @@ def corners(box: Column) -> list[Column]:
     return [box[edge].try_cast("int").alias(f"p{edge}") for edge in EDGES]
 
 
-def corner_box() -> Column:
-    """From the columns that ``corners`` gives."""
-    return box_of(*(f"p{edge}" for edge in EDGES))
-
-
 def width(box: Column) -> Column:
     return box["x1"] - box["x0"]
 

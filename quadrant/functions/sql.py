@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
@@ -26,3 +27,12 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     """``withColumns`` for SQL text: every expression sees the columns as they were."""
     outputs = {name: quoted(name) for name in rows.columns} | dict(expressions)
     return rows.selectExpr(*(f"{text} AS {quoted(name)}" for name, text in outputs.items()))
+
+
+def computed_once(*columns: Column) -> Column:
+    """Select costly ``columns`` from behind a generator.
+
+    The optimiser copies a plain column's expression into every later filter that uses it. It does
+    not move a filter past the generator that produces the column.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -7,7 +7,7 @@ rejected line needs a reason, so the lines are checked and split as text.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.functions.sql import with_expressions
+from quadrant.functions.sql import computed_once, quoted
 from quadrant.operators.skew import lookup_join
 from quadrant.schemas import SKY, CatalogLayout
 
@@ -33,16 +33,17 @@ def parse_lines(lines: DataFrame, layout: CatalogLayout = SKY) -> DataFrame:
         .when(F.size(F.split(line, ",")) != len(forms), "field_count")
         .otherwise("bad_value")
     )
-    # Behind a generator the line is checked and split once. As a plain column, that work would be
-    # copied into every later filter on a parsed value.
-    checked = lines.withColumn("line_status", F.explode(F.array(status)))
     fields = F.when(F.col("line_status") == "ok", F.split(line, ","))
-    split = checked.withColumn("_fields", F.explode(F.array(fields)))
-    values = {
-        name: f"CAST(nullif(_fields[{place}], '') AS {kind})"
+    values = (
+        F.expr(f"CAST(nullif(get(_fields, {place}), '') AS {kind}) AS {quoted(name)}")
         for place, (name, kind) in enumerate(layout.types.items())
-    }
-    return with_expressions(split, values).drop("_fields")
+    )
+    return (
+        lines.select("*", computed_once(status.alias("line_status")))
+        .select("*", computed_once(fields.alias("_fields")))
+        .select("*", computed_once(*values))
+        .drop("_fields")
+    )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .otherwise(2)
     )
     type_rank = (
-        F.when(field.rlike(_whole(_INTEGER)), integer_rank)
+        F.when(~field.contains(".") & field.rlike(_whole(_INTEGER)), integer_rank)
         .when(field.rlike(_whole(_NUMBER)), 2)
         .when(field != "", 3)
     )

@@ -179,7 +179,7 @@ def _totals(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _add_up(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    half_wins = F.expr(f"sum({metrics.wide('negatives')} * (2 * positives_reached - positives))")
+    half_wins = F.expr("sum(double(negatives) * (2 * positives_reached - positives))")
     return ranked.groupBy(*by).agg(*_cell_sums(), half_wins.alias("half_wins"))
 
 

@@ -1,38 +1,68 @@
 """Frames and tints on decoded pictures.
 
-A picture is painted in one task. What is to be painted is first clipped and merged by Spark, so the
-list that reaches the task is bounded by the picture's size, however many boxes or masks there are.
+A picture is painted in one task, from a list of what belongs on it. For a crowded picture Spark
+first clips and merges that list, which bounds it by the picture's size however long it was.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.functions.pixels import Colour, paint_strokes, tint_spans
+from quadrant.functions.boxes import EDGES, box_of
+from quadrant.functions.pixels import FRAME_WIDTH, Colour, draw_frames, tint_spans
 from quadrant.operators.pictures import map_pictures
-from quadrant.operators.skew import lookup_join, spread
+from quadrant.operators.skew import lookup_join, split_crowded, spread
 
 RED = (255, 0, 0)
 GREEN = (0, 255, 0)
-FRAME_WIDTH = 2
 TINT_OPACITY = 0.35
+SHAPES_PER_LIST = 2000
 
 
-def frame_boxes(pictures: DataFrame, boxes: DataFrame, box: Column, colour: Colour) -> DataFrame:
-    """Draw a frame just inside each ``box``, whose edges are inclusive, and add ``n_painted``.
+def frame_boxes(
+    pictures: DataFrame,
+    boxes: DataFrame,
+    colour: Colour,
+    relative: bool = False,
+    max_list: int = SHAPES_PER_LIST,
+) -> DataFrame:
+    """Draw a frame just inside each box, whose edges are inclusive, and add ``n_painted``.
 
-    ``box`` is computed from a row of ``boxes`` and may use its picture's ``width`` and ``height``.
+    Boxes are the pixels ``px0, py0, px1, py1`` or, if ``relative``, the fractions ``x0, y0, x1, y1``
+    of the decoded size.
     """
+    given = (F.col(edge if relative else f"p{edge}").cast("double").alias(edge) for edge in EDGES)
+    boxes = boxes.select("image_id", F.struct(*given, F.lit(relative).alias("relative")).alias("b"))
+    listed, crowded = split_crowded(boxes, ["image_id"], max_list)
+    if crowded is not None:
+        listed = listed.union(_merged_strokes(_with_size(crowded, pictures, spread_by="b")))
+
+    lists = listed.groupBy("image_id").agg(F.collect_list("b").alias("boxes"))
+    in_pixels = F.expr(f"flatten(transform(boxes, b -> array({', '.join(_pixel_edges())})))")
+    return map_pictures(
+        _with_lists(pictures, lists).withColumn("boxes", in_pixels),
+        lambda: partial(draw_frames, colour=colour),
+        "pixels binary, n_painted bigint",
+        arguments=["boxes"],
+    )
+
+
+def _pixel_edges() -> list[str]:
+    sizes = ("width", "height") * 2
+    return [f"bigint(b.{edge} * if(b.relative, {size}, 1))" for edge, size in zip(EDGES, sizes)]
+
+
+def _merged_strokes(boxes: DataFrame) -> DataFrame:
+    """The sides of the frames inside the picture, as boxes so thin that they are all frame."""
     inset = FRAME_WIDTH - 1
     sides = f"""stack(4,
-        true, x0, y0, x1, least(y0 + {inset}, y1),    true, x0, greatest(y1 - {inset}, y0), x1, y1,
-        false, x0, y0, least(x0 + {inset}, x1), y1,   false, greatest(x1 - {inset}, x0), y0, x1, y1
+        true, x0, y0, x1, least(y0 + {inset}, y1),   true, x0, greatest(y1 - {inset}, y0), x1, y1,
+        false, x0, y0, least(x0 + {inset}, x1), y1,  false, greatest(x1 - {inset}, x0), y0, x1, y1
     ) AS (is_level, x0, y0, x1, y1)"""
     clipped = (
-        _with_size(boxes, pictures, spread_by=boxes.columns)
-        .select("image_id", "width", "height", box.alias("box"))
+        boxes.withColumn("box", box_of(*_pixel_edges()))
         .select("image_id", "width", "height", "box.*")
         .selectExpr("image_id", "width", "height", sides)
         .selectExpr(
@@ -45,52 +75,44 @@ def frame_boxes(pictures: DataFrame, boxes: DataFrame, box: Column, colour: Colo
         )
         .where("x0 <= x1 AND y0 <= y1")
     )
-    # Of the strokes that start at one pixel with one direction and thickness, the longest is enough.
-    strokes = (
-        clipped.groupBy("image_id", "is_level", "x0", "y0", F.expr("if(is_level, y1, x1)"))
-        .agg(F.array("x0", "y0", F.max("x1"), F.max("y1")).alias("stroke"))
-        .groupBy("image_id")
-        .agg(F.flatten(F.collect_list("stroke")).alias("strokes"))
-    )
-    return map_pictures(
-        spread(pictures, "image_id").join(strokes, "image_id", "left"),
-        lambda: partial(paint_strokes, colour=colour),
-        "pixels binary, n_painted bigint",
-        arguments=["strokes"],
-    )
+    # Of the strokes with one start, direction and thickness, the longest covers the others.
+    longest = F.expr("struct(x0, y0, max(x1) AS x1, max(y1) AS y1, false AS relative)")
+    starts = clipped.groupBy("image_id", "is_level", "x0", "y0", F.expr("if(is_level, y1, x1)"))
+    return starts.agg(longest.alias("b")).select("image_id", "b")
 
 
-def tint_masks(pictures: DataFrame, visible: DataFrame, models: Sequence[str]) -> DataFrame:
+def tint_masks(
+    pictures: DataFrame, visible: DataFrame, models: Sequence[str], max_list: int = SHAPES_PER_LIST
+) -> DataFrame:
     """One picture per ``model`` with each mask's visible ``spans`` tinted in a colour of its own.
 
     Every picture appears for each of ``models``, unchanged where it has no masks. Colours come from
     a hash of the mask's key: they look random, yet a retried task paints the same.
     """
-    clip = """transform(
-        filter(spans, s -> s.y >= 0 AND s.y < height AND s.x1 > 0 AND s.x0 < width),
-        s -> array(s.y * width + greatest(s.x0, 0), least(s.x1, width) - greatest(s.x0, 0), colour))"""
-    clipped = (
-        _with_size(visible, pictures, spread_by=["spans"])
-        .withColumn("colour", F.hash("image_id", "model", "mask_id").bitwiseAND(0xFFFFFF))
-        .selectExpr("image_id", "model", f"nullif(flatten({clip}), array()) AS spans")
-    )
-    tints = clipped.groupBy("image_id", "model").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    by_model = tints.groupBy("image_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("model", "spans"))).alias("tints")
+    colour = F.hash("image_id", "model", "mask_id").bitwiseAND(0xFFFFFF).alias("colour")
+    tints = visible.select("image_id", "model", colour, "spans")
+    listed, crowded = split_crowded(tints, ["image_id"], max_list)
+    if crowded is not None:
+        inside = F.expr("filter(spans, s -> s.y >= 0 AND s.y < height AND s.x1 > 0 AND s.x0 < width)")
+        clipped = _with_size(crowded, pictures, spread_by="spans").withColumn("spans", inside)
+        listed = listed.union(clipped.where("size(spans) > 0").select(*tints.columns))
+
+    lists = listed.groupBy("image_id").agg(
+        F.collect_list(F.struct("model", "colour", "spans")).alias("tints")
     )
     expected = F.lit(list(models))
-    all_models = F.array_union(expected, F.coalesce(F.map_keys("tints"), expected))
     layers = (
-        spread(pictures, "image_id")
-        .join(by_model, "image_id", "left")
-        .withColumn("model", F.explode(all_models))
-        .withColumn("spans", F.expr("tints[model]"))
-        .drop("tints")
-    )
-    return map_pictures(
-        layers, lambda: partial(tint_spans, opacity=TINT_OPACITY), "pixels binary", arguments=["spans"]
+        _with_lists(pictures, lists)
+        .withColumn("model", F.explode(F.array_union(expected, F.coalesce("tints.model", expected))))
+        .withColumn("tints", F.expr("filter(tints, tint -> tint.model = model)"))
     )
+    tint = partial(tint_spans, opacity=TINT_OPACITY)
+    return map_pictures(layers, lambda: tint, "pixels binary", arguments=["tints"])
+
+
+def _with_lists(pictures: DataFrame, lists: DataFrame) -> DataFrame:
+    return spread(pictures, "image_id").join(lists, "image_id", "left")
 
 
-def _with_size(rows: DataFrame, pictures: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return lookup_join(rows, pictures.select("image_id", "width", "height"), "image_id", spread_by)
+def _with_size(rows: DataFrame, pictures: DataFrame, spread_by: str) -> DataFrame:
+    return lookup_join(rows, pictures.select("image_id", "width", "height"), "image_id", [spread_by])

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quadrant.functions.pixels import measure
+from quadrant.functions.sql import computed_once
 
 # A binary PPM header: the magic number, a positive width and height, and the largest value.
 _HEADER = r"\AP6\n0*([1-9][0-9]{0,8}) 0*([1-9][0-9]{0,8})\n255\n"
@@ -35,13 +36,12 @@ def decodable(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     start = F.decode(F.substring("content", 1, _MAX_HEADER_BYTES), "ISO-8859-1")
-    header = F.struct(
+    header = computed_once(
         F.regexp_extract(start, _HEADER, 1).try_cast("int").alias("width"),
         F.regexp_extract(start, _HEADER, 2).try_cast("int").alias("height"),
         F.regexp_extract(start, _HEADER, 0).cast("binary").alias("header"),
     )
-    # Behind a generator the header is parsed once, and not again in every filter on its fields.
-    return files.select("image_id", "content", F.inline(F.array(header)))
+    return files.select("image_id", "content", header)
 
 
 def _split_content(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrant.functions.sql import computed_once
 from quadrant.functions.text import ASCII_WHITE_SPACE, TokenRule, lines_of
 from quadrant.operators.ordering import OrderedGroups
 from quadrant.operators.skew import merger
@@ -33,22 +34,27 @@ def count_words(lines: DataFrame, rule: TokenRule, by: Sequence[str] = ()) -> Da
     return words(lines, rule, by).groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
-def parse_pairs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``(*keep, word, n)`` of the ``word<TAB>count`` lines; other lines are discarded."""
+def sum_pairs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, word, n, n_lines)``: the sum and number of each word's ``word<TAB>count`` lines.
+
+    Other lines are discarded. Most pair lines are copies, so they are counted before being parsed.
+    """
     white_space = F.lit(ASCII_WHITE_SPACE)
-    halves = lines.select(*keep, F.split(F.btrim("line", white_space), "\t", 2).alias("halves"))
+    halves = F.split(F.btrim("line", white_space), "\t", 2).alias("halves")
     count = F.btrim(F.get("halves", 1), white_space)
-    return halves.where(count.rlike(_COUNT)).select(
-        *keep, F.get("halves", 0).alias("word"), count.try_cast("bigint").alias("n")
+    return (
+        lines.groupBy(*by, "line")
+        .agg(F.count("*").alias("copies"))
+        .select(*by, "copies", computed_once(halves))
+        .where(count.rlike(_COUNT))
+        .groupBy(*by, F.get("halves", 0).alias("word"))
+        .agg(
+            F.sum(count.try_cast("bigint") * F.col("copies")).alias("n"),
+            F.sum("copies").alias("n_lines"),
+        )
     )
 
 
-def sum_pairs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, word, n, n_lines)``: the sum and number of each word's accepted pair lines."""
-    pairs = parse_pairs(lines, by)
-    return pairs.groupBy(*by, "word").agg(F.sum("n").alias("n"), F.count("*").alias("n_lines"))
-
-
 def number_words(counts: DataFrame) -> DataFrame:
     """Add each word's place in byte order, ``word_no``, and the total up to it, ``running_n``."""
     ordered = OrderedGroups.of(counts, by=[], order=["word"])

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.functions.boxes import corner_box, scaled_box
 from quadrant.functions.payloads import encode_payload
 from quadrant.functions.shape_models import colour_patches, oval_cascade, oval_network
 from quadrant.operators import inference
@@ -30,14 +29,14 @@ SEGMENTERS = {
 def annotate_network_faces(candidates: DataFrame, files: DataFrame, output_folder: str) -> DataFrame:
     """Write ``(image_id, payload)`` with the network's faces framed in red; return the faces."""
     faces = checkpointed(detect_faces(candidates, files))
-    _write_payloads(frame_boxes(decodable(files), faces, corner_box(), RED), output_folder)
+    _write_payloads(frame_boxes(decodable(files), faces.dropna(), RED), output_folder)
     return faces
 
 
 def annotate_cascade_faces(windows: DataFrame, files: DataFrame, output_folder: str) -> DataFrame:
     """Write ``(image_id, payload)`` with the cascade's faces framed in green; return the faces."""
     faces = checkpointed(group_windows(windows))
-    _write_payloads(frame_boxes(decodable(files), faces, corner_box(), GREEN), output_folder)
+    _write_payloads(frame_boxes(decodable(files), faces.dropna(), GREEN), output_folder)
     return faces
 
 
@@ -91,7 +90,7 @@ def draw_confident_boxes(candidates: DataFrame, files: DataFrame, output_folder:
     Returns per picture ``n_boxes``, ``n_painted`` and the ``checksum`` of its pixels.
     """
     boxes = confident_faces(candidates)
-    framed = frame_boxes(decodable(files), boxes, scaled_box(), RED).select(
+    framed = frame_boxes(decodable(files), boxes, RED, relative=True).select(
         "image_id", "n_painted", F.md5("pixels").alias("checksum"), file_content().alias("content")
     )
     counts = boxes.groupBy("image_id").agg(F.count_distinct("det_id").alias("n_boxes"))

@@ -5,13 +5,15 @@ import hashlib
 import itertools
 import math
 import re
+from functools import partial
 
 import numpy as np
 import pytest
 
-from quadrant.operators.masks import owner_spans
-from quadrant.operators.painting import GREEN, RED
-from quadrant.operators.pictures import Scorer, score_pictures
+from quadrant.operators.detections import confident_faces
+from quadrant.operators.masks import MODELS, owner_spans, visible_spans
+from quadrant.operators.painting import GREEN, RED, frame_boxes, tint_masks
+from quadrant.operators.pictures import Scorer, decodable, score_pictures
 from quadrant.plans import annotation
 from quadrant.plans.requests import dispatch_requests, save_answers
 from quadrant.queries.pictures import score_images_batch
@@ -70,12 +72,12 @@ def test_a_scorer_is_chosen_by_name_and_loaded_once_per_task(files):
 
 @pytest.mark.usefixtures("tiny_pieces")
 def test_confident_boxes_are_drawn_at_the_decoded_size(spark, odd_tables, files, tmp_path):
+    candidates = read_table(spark, odd_tables, "face_candidates")
     confident = {
         row
-        for row in rows_of(read_table(spark, odd_tables, "face_candidates"))
+        for row in rows_of(candidates)
         if row[2] == 1 and 0.85 <= row[3] < math.inf and all(abs(edge) <= 10 for edge in row[4:])
     }
-    candidates = read_table(spark, odd_tables, "face_candidates")
     report = annotation.draw_confident_boxes(candidates, files, f"{tmp_path}/out")
     written = dict(rows_of(spark.read.parquet(f"{tmp_path}/out").select("image_id", "content")))
 
@@ -129,6 +131,17 @@ def test_each_mask_tints_its_own_pixels_in_one_colour(spark, odd_tables, files,
             assert -50 <= added.min() and added.max() <= 35 * 255 + 50
 
 
+@pytest.mark.usefixtures("tiny_pieces")
+def test_crowded_pictures_are_painted_like_ordinary_ones(spark, odd_tables, files):
+    boxes = confident_faces(read_table(spark, odd_tables, "face_candidates")).where("det_id < 60")
+    visible = visible_spans(read_table(spark, odd_tables, "segment_masks"))
+    for paint in (
+        partial(frame_boxes, decodable(files), boxes, RED, relative=True),
+        partial(tint_masks, decodable(files), visible, MODELS),
+    ):
+        assert_rows(paint(max_list=1), rows_of(paint()))
+
+
 def test_requests_are_queued_by_handler_or_set_aside(spark, odd_tables, files, tmp_path):
     requests = read_table(spark, odd_tables, "image_requests")
     routed = dispatch_requests(requests, files, f"{tmp_path}/out")

@@ -20,6 +20,34 @@ def visible_parts(stack: Column) -> Column:
     return F.arrow_udf(_visible_parts, f"array<struct<spans: {SPANS}, n_pixels: bigint>>")(stack)
 
 
+def shared_pixels(a: Column, b: Column) -> Column:
+    """How many pixels two masks have in common, given as non-empty results of ``visible_parts``."""
+    return F.arrow_udf(_shared_pixels, "bigint")(a, b)
+
+
+def _shared_pixels(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Count the pixels of ``b`` before both ends of each span of ``a``, and take the difference."""
+
+    def ends(masks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Complex numbers sort like pairs: by mask and row first, and then by column.
+        y, x0, x1 = (field.to_numpy() for field in masks.flatten().flatten())
+        row = (pc.list_parent_indices(masks).to_numpy() << 32) + y
+        return row + 1j * x0, row + 1j * x1
+
+    start, end = ends(b)
+    length = (end - start).imag
+    total = np.append(0, length.cumsum(dtype=np.int64))
+
+    def pixels_before(point: np.ndarray) -> np.ndarray:
+        passed = np.searchsorted(end, point, side="right")
+        next_start = np.append(start, np.inf)[passed]
+        return total[passed] + np.where(next_start < point, point - next_start, 0).imag.astype(int)
+
+    opens, closes = map(pixels_before, ends(a))
+    sizes = a.value_lengths().to_numpy()
+    return pa.array(np.add.reduceat(closes - opens, sizes.cumsum() - sizes))
+
+
 def _visible_parts(stacks: pa.Array) -> pa.Array:
     masks = stacks.flatten()
     y, x0, x1 = masks.flatten().flatten()

@@ -80,7 +80,7 @@ def backfill(
         .where(F.expr("down AND stale_tick > first_tick"))
         .latest(since_tick=F.when(~continues, F.col("first_tick")))
         .rows()
-        .withColumn("tick", F.expr("explode(sequence(first_tick, least(stale_tick, next_tick) - 1))"))
+        .selectExpr("*", "explode(sequence(first_tick, least(stale_tick, next_tick) - 1)) AS tick")
     )
     return active.select(
         "instance",

@@ -39,7 +39,7 @@ class BoxGrid:
 
     @staticmethod
     def cells(boxes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Per ``cell``: one ``sample`` box, the ``inner`` box inside all and the ``outer`` around all."""
+        """Per ``cell``: a ``sample`` box, an ``inner`` one inside all and an ``outer`` around."""
         return boxes.groupBy("cell", *by).agg(
             F.min("box").alias("sample"),
             box_of("max(box.x0)", "max(box.y0)", "min(box.x1)", "min(box.y1)").alias("inner"),
@@ -56,15 +56,19 @@ class BoxGrid:
             centre = F.expr(f"({side}.sample.{axis}0 + {side}.sample.{axis}1) / 2")
             return F.floor(centre / (2 * distance) + shift)
 
-        homes = others.select(F.struct("*").alias("b"), "cell.image_id", "cell.level").withColumns(
-            {"tile_x": tile("b", "x"), "tile_y": tile("b", "y")}
-        )
+        def packed(rows: DataFrame, side: str) -> DataFrame:
+            whole = F.struct("*").alias(side)
+            return spread(rows, "cell").select(whole, "cell.image_id", "cell.level")
+
+        def tiles_around(axis: str) -> Column:
+            return F.explode(F.sequence(tile("a", axis, -0.5), tile("a", axis, 0.5)))
+
+        homes = packed(others, "b").withColumns({f"tile_{axis}": tile("b", axis) for axis in "xy"})
         probes = (
-            spread(cells, "cell")
-            .select(F.struct("*").alias("a"), "cell.image_id", "cell.level")
+            packed(cells, "a")
             .withColumn("level", F.explode(F.sequence(level - self.levels, level + self.levels)))
-            .withColumn("tile_x", F.explode(F.sequence(tile("a", "x", -0.5), tile("a", "x", 0.5))))
-            .withColumn("tile_y", F.explode(F.sequence(tile("a", "y", -0.5), tile("a", "y", 0.5))))
+            .withColumn("tile_x", tiles_around("x"))
+            .withColumn("tile_y", tiles_around("y"))
         )
         pairs = probes.join(homes, ["image_id", "level", "tile_x", "tile_y"])
         return pairs.where(condition).select("a", "b")

@@ -104,7 +104,8 @@ def _group_on_grid(boxes: DataFrame) -> DataFrame:
     touch = (b == F.col("partner")) & _are_neighbours(F.col("box"), F.col("partner_box"))
     links = doubtful.join(members.selectExpr("id AS a", "box"), "a").join(partners, touch, "semi")
     merged = connected_components(links.selectExpr("group_a AS a", "group_b AS b"))
-    return lookup_join(members, relabel(groups, "group", merged), "id", spread_by=["box"]).drop("id")
+    groups = relabel(groups, "group", merged)
+    return lookup_join(members, groups, "id", spread_by=["box"]).drop("id")
 
 
 def _are_neighbours(a: Column, b: Column) -> Column:

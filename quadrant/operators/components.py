@@ -14,7 +14,9 @@ from quadrant.sources.workspace import checkpointed
 EDGES_PER_TASK = 2_000_000
 
 
-def connected_components(edges: DataFrame, max_edges: int = EDGES_PER_TASK, seed: int = 0) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges: int = EDGES_PER_TASK, seed: int = 0
+) -> DataFrame:
     """``(node, component)`` for the nodes with an edge; a component is named by one of its nodes.
 
     Randomised contraction: every node merges into its neighbour with the lowest hash, or stays if
@@ -28,10 +30,13 @@ def connected_components(edges: DataFrame, max_edges: int = EDGES_PER_TASK, seed
         return checkpointed(labels)
 
     choices = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice"
+        "explode(array(a, b)) AS node",
+        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice",
     )
     merged = checkpointed(
-        choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
+        choices.groupBy("node").agg(
+            F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component")
+        )
     )
     contracted = relabel(relabel(edges, "a", merged), "b", merged)
     return relabel(merged, "component", connected_components(contracted, max_edges, seed + 1))

@@ -1,4 +1,4 @@
-"""A detection network's boxes: rows of ``(image_id, det_id, class_id, confidence, x0, y0, x1, y1)``.
+"""A network's boxes: rows of ``(image_id, det_id, class_id, confidence, x0, y0, x1, y1)``.
 
 Edges are fractions of the picture's size. They are stored as floats and compared as doubles.
 """
@@ -56,16 +56,16 @@ def suppress_overlaps(candidates: DataFrame, settings: Suppression = Suppression
         & (F.col("confidence").cast("double") > settings.min_confidence)
         & has_sane_edges()
     )
-    best = _most_confident(eligible.distinct(), ["image_id", "class_id"], settings.candidates_per_class)
-    lists = best.groupBy("image_id", "class_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "det_id", "confidence", *EDGES))).alias("boxes")
-    )
+    per_class = ["image_id", "class_id"]
+    best = _most_confident(eligible.distinct(), per_class, settings.candidates_per_class)
+    box = F.struct("place", "det_id", "confidence", *EDGES)
+    lists = best.groupBy(*per_class).agg(F.sort_array(F.collect_list(box)).alias("boxes"))
 
+    @F.arrow_udf(lists.schema["boxes"].dataType)
     def survivors(boxes: pa.Array) -> pa.Array:
         return _survivors(boxes, settings.max_overlap)
 
-    kept = lists.withColumn("boxes", F.arrow_udf(survivors, lists.schema["boxes"].dataType)("boxes"))
-    kept = kept.select("image_id", "class_id", F.inline("boxes"))
+    kept = lists.select(*per_class, F.inline(survivors("boxes")))
     return _most_confident(kept, ["image_id"], settings.boxes_per_image).select(
         "image_id", "det_id", "place", "class_id", "confidence", *EDGES
     )
@@ -87,12 +87,13 @@ def detect_faces(
 
 def to_pixels(detections: DataFrame, sizes: DataFrame) -> DataFrame:
     """``image_id, det_id, confidence`` and the corners in pixels, null if the size is unknown."""
-    sized = lookup_join(detections, known_sizes(sizes), "image_id", spread_by=["det_id"], how="left")
+    sized = lookup_join(detections, known_sizes(sizes), "image_id", ["det_id"], how="left")
     return sized.select("image_id", "det_id", "confidence", *corners(scaled_box()))
 
 
 def known_sizes(files: DataFrame) -> DataFrame:
-    return files.select("image_id", "width", "height").where("width IS NOT NULL AND height IS NOT NULL")
+    known = files.where("width IS NOT NULL AND height IS NOT NULL")
+    return known.select("image_id", "width", "height")
 
 
 def _most_confident(boxes: DataFrame, by: list[str], limit: int) -> DataFrame:

@@ -72,7 +72,8 @@ def best_threshold(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The highest threshold with the best F1, beside the F1 of the present predictions."""
     ranked = _ranked(predictions, by).total(n_positive=F.col("positives")).rows()
     candidate = F.expr(
-        """struct(2 * positives_reached / (positives_reached + negatives_reached + n_positive) AS f1,
+        """struct(2 * positives_reached / (positives_reached + negatives_reached + n_positive)
+                      AS f1,
                   score AS threshold, positives_reached AS tp, negatives_reached AS fp,
                   n_positive - positives_reached AS fn)"""
     )

@@ -41,7 +41,7 @@ def without_findings(
 def compare_detectors(
     files: DataFrame, candidates: DataFrame, windows: DataFrame, max_boxes: int = BOXES_PER_PICTURE
 ) -> DataFrame:
-    """Per picture of known size: its confident boxes and windows, and how many of each are confirmed.
+    """Per picture of known size: its confident boxes and its windows, and how many are confirmed.
 
     A box and a window confirm each other if they share at least half their union. No pair is ever
     produced: semi-joins stop at the first partner. In a picture with more than ``max_boxes`` boxes
@@ -50,9 +50,8 @@ def compare_detectors(
     sizes = known_sizes(files)
     faces = confident_faces(candidates)
     faces = lookup_join(faces.distinct(), sizes, "image_id", spread_by=["det_id"], like=faces)
-    shapes = faces.select("image_id", F.lit(True).alias("is_face"), scaled_box().alias("box")).union(
-        windows.select("image_id", F.lit(False), window_box())
-    )
+    boxes = faces.select("image_id", F.lit(True).alias("is_face"), scaled_box().alias("box"))
+    shapes = boxes.union(windows.select("image_id", F.lit(False), window_box()))
     shapes = checkpointed(
         shapes.groupBy("image_id", "is_face", "box").agg(F.expr("if(is_face, count(*), 1) AS n"))
     )
@@ -90,11 +89,8 @@ def _confirmed_on_grid(shapes: DataFrame) -> DataFrame:
         cells.where("NOT is_face"),
         _may_match(a["inner"], a["outer"], b["inner"], b["outer"]),
     )
-    near = checkpointed(
-        near.selectExpr("stack(2, a, b, b, a) AS (own, other)").selectExpr(
-            "own.cell", "own.is_face", "other"
-        )
-    )
+    both_ways = near.selectExpr("stack(2, a, b, b, a) AS (own, other)")
+    near = checkpointed(both_ways.select("own.cell", "own.is_face", "other"))
 
     samples = near.selectExpr("cell", "other.is_face", "other.sample AS box")
     by_sample = _with_partner(members, samples, F.col("cell"), "cell")
@@ -111,8 +107,9 @@ def _confirmed_on_grid(shapes: DataFrame) -> DataFrame:
 def _with_partner(
     shapes: DataFrame, partners: DataFrame, place: Column, partner_place: str, how: str = "semi"
 ) -> DataFrame:
-    """The shapes with a matching box of the other detector in the same place; "anti" for the rest."""
-    partners = partners.selectExpr(f"{partner_place} AS _place", "NOT is_face AS _for", "box AS _box")
+    """The shapes that the other detector matches in the same place; with "anti", the rest."""
+    partners = partners.select(partner_place, ~F.col("is_face"), "box")
+    partners = partners.toDF("_place", "_for", "_box")
     box, partner = F.col("box"), F.col("_box")
     together = (place == F.col("_place")) & (F.col("is_face") == F.col("_for"))
     return shapes.join(partners, together & _may_match(box, box, partner, partner), how)

@@ -23,7 +23,7 @@ STATE_SCHEMA = (
 
 @dataclass(frozen=True)
 class HealthRule:
-    """A server starts up, goes down after ``fall`` failures in a row and up after ``rise`` passes."""
+    """A server starts up; ``fall`` failures in a row take it down, ``rise`` passes bring it up."""
 
     fall: int = 2
     rise: int = 1
@@ -78,7 +78,7 @@ def compare_rules(rows: DataFrame, rules: Sequence[HealthRule]) -> DataFrame:
     """
     was_down = {f"was_down_{place}": rule for place, rule in enumerate(rules)}
     checks = (
-        _with_streaks(_distinct_checks(rows), like=rows)
+        _with_streaks(_distinct_checks(rows), rules, like=rows)
         .previous(previous_ts=F.col("ts"), **{name: r.verdict() for name, r in was_down.items()})
         .rows()
         .withColumn("elapsed", micros_between("previous_ts", "ts"))
@@ -99,7 +99,9 @@ def compare_rules(rows: DataFrame, rules: Sequence[HealthRule]) -> DataFrame:
     return checks.groupBy(*SERVER).agg(summaries.alias("rules")).select(*SERVER, F.inline("rules"))
 
 
-def advance_states(states: DataFrame, rows: DataFrame, rule: HealthRule = HealthRule()) -> DataFrame:
+def advance_states(
+    states: DataFrame, rows: DataFrame, rule: HealthRule = HealthRule()
+) -> DataFrame:
     """The new ``STATE_SCHEMA`` row of every server that has checks in ``rows``.
 
     The checks must be later than the server's row in ``states``, if it has one. That row takes
@@ -116,13 +118,13 @@ def advance_states(states: DataFrame, rows: DataFrame, rule: HealthRule = Health
     )
     checks = known.unionByName(_distinct_checks(rows), allowMissingColumns=True)
     tracked = _with_states(
-        _with_streaks(checks, like=rows, weight=F.coalesce("weight", F.lit(1))),
+        _with_streaks(checks, [rule], like=rows, weight=F.coalesce("weight", F.lit(1))),
         rule,
         known_down=F.col("known_down"),
     )
     servers = tracked.rows().groupBy(*SERVER).agg(
         _state_name(F.max_by("down", "ts")).alias("current_state"),
-        F.expr("coalesce(max(if(down != was_down, ts, known_since)), min(ts))").alias("state_since"),
+        F.expr("coalesce(max(if(down != was_down, ts, known_since)), min(ts)) AS state_since"),
         F.expr("coalesce(max(known_falls), 0) + count_if(down AND NOT was_down)").alias("n_falls"),
         F.max("ts").alias("last_check_at"),
         F.max_by("ok", "ts").alias("last_ok"),
@@ -137,15 +139,24 @@ def _distinct_checks(rows: DataFrame) -> DataFrame:
     return rows.where("ok IS NOT NULL").groupBy(*SERVER, "ts").agg(F.bool_and("ok").alias("ok"))
 
 
-def _with_streaks(checks: DataFrame, like: DataFrame, weight: Column | int = 1) -> OrderedGroups:
-    """Add ``check_no``, and ``streak``: how many checks in a row have had this result."""
+def _with_streaks(
+    checks: DataFrame, rules: Sequence[HealthRule], like: DataFrame, weight: Column | int = 1
+) -> OrderedGroups:
+    """Add ``check_no``, and ``streak``: how many checks in a row have had this result.
+
+    Checks too deep in a streak to change anything under ``rules`` are left out, but for a server's
+    first and last. In a healthy pool that is nearly all of them.
+    """
+    longest = max(max(rule.fall, rule.rise) for rule in rules)
     return (
         OrderedGroups.of(checks, SERVER, ["ts"], like=like)
         .running_sum(check_no=F.lit(weight))
         .latest(
-            last_pass=F.expr("if(ok, check_no, NULL)"), last_failure=F.expr("if(ok, NULL, check_no)")
+            last_pass=F.expr("if(ok, check_no, NULL)"),
+            last_failure=F.expr("if(ok, NULL, check_no)"),
         )
         .assign(streak=F.expr("check_no - coalesce(if(ok, last_failure, last_pass), 0)"))
+        .where_or_last((F.col("streak") <= longest) | (F.col("check_no") == weight))
     )
 
 
@@ -161,7 +172,7 @@ def _with_states(
 
 
 def _first_checks_and_changes(rows: DataFrame, rule: HealthRule) -> OrderedGroups:
-    checks = _with_states(_with_streaks(_distinct_checks(rows), like=rows), rule)
+    checks = _with_states(_with_streaks(_distinct_checks(rows), [rule], like=rows), rule)
     return checks.where(F.expr("check_no = 1 OR down != was_down"))
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.concurrency import concurrently
-from quadrant.functions.boxes import EDGES, box_of, shared_area
-from quadrant.functions.spans import visible_parts
+from quadrant.functions.boxes import box_of, shared_area
+from quadrant.functions.spans import shared_pixels, visible_parts
 from quadrant.operators.skew import lookup_join, split_crowded, spread
 from quadrant.sources.workspace import checkpointed, stored
 
@@ -48,19 +48,23 @@ def _best(overlaps: DataFrame) -> DataFrame:
 
 
 def _shapes(masks: DataFrame, model: str, name: str) -> DataFrame:
-    """A model's non-empty masks as a struct of ``id``, disjoint ``spans``, ``n_pixels`` and ``box``."""
+    """A model's non-empty masks as structs of ``id``, disjoint ``spans``, ``n_pixels``, ``box``."""
     merged = masks.where(F.col("model") == model).select(
         "image_id", F.col("mask_id").alias("id"), F.inline(visible_parts(F.array("spans")))
     )
-    box = box_of("array_min(spans.x0)", "array_min(spans.y)", "array_max(spans.x1)", "array_max(spans.y) + 1L")
+    box = box_of(
+        "array_min(spans.x0)",
+        "array_min(spans.y)",
+        "array_max(spans.x1)",
+        "array_max(spans.y) + 1L",
+    )
     shape = F.struct("id", "spans", "n_pixels", box.alias("box"))
     return merged.where("n_pixels > 0").select("image_id", shape.alias(name))
 
 
 def _overlaps(pairs: DataFrame) -> DataFrame:
-    """The pairs that share pixels: those of ``a`` that are hidden when ``b`` lies on top."""
-    uncovered = visible_parts(F.array("a.spans", "b.spans"))[0]["n_pixels"]
-    shared = pairs.withColumn("shared_pixels", F.col("a.n_pixels") - uncovered)
+    """The exact overlap of pairs of shapes; ``match_id`` is null where they share no pixel."""
+    shared = pairs.withColumn("shared_pixels", shared_pixels(F.col("a.spans"), F.col("b.spans")))
     return shared.selectExpr(
         "image_id",
         "a.id AS mask_id",

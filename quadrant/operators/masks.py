@@ -39,7 +39,7 @@ def owner_spans(masks: DataFrame) -> DataFrame:
 
 
 def paint_report(masks: DataFrame, visible: DataFrame) -> DataFrame:
-    """Every mask's ``paint_order`` and ``visible_pixels``, given the result of ``visible_spans``."""
+    """Every mask's ``paint_order`` and ``visible_pixels``, given its ``visible_spans``."""
     key = (*LAYER, "mask_id", "area")
     parts = visible.select(*key, "n_pixels").union(masks.select(*key, F.lit(0)))
     totals = parts.groupBy(*key).agg(F.sum("n_pixels").alias("visible_pixels"))

@@ -33,7 +33,7 @@ def fit(train: DataFrame, features: Sequence[str], smoothings: Sequence[float])
 
 
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``probability`` and ``prediction`` by one model from ``fit``; an empty one gives no rows."""
+    """Add ``probability`` and ``prediction`` by one model from ``fit``; no rows if it is empty."""
     parameters = model.collect()
     priors = {row.label: row.log_prior for row in parameters}
     if len(priors) < 2:

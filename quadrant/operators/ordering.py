@@ -30,7 +30,7 @@ _Windowed = Callable[[Column, WindowSpec], Column]
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups with an ascending order. Each method adds the columns named by its keywords."""
+    """Rows in groups with an ascending order. Methods add the columns named by their keywords."""
 
     _rows: DataFrame
     _by: tuple[str, ...]
@@ -77,8 +77,13 @@ class OrderedGroups:
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
+    def where_or_last(self, condition: Column) -> OrderedGroups:
+        """Like ``where``, but also keeps the last row of every piece, and so of every group."""
+        marked = self._rows.withColumn("_is_last", F.lead(F.lit(1)).over(self._window).isNull())
+        return replace(self, _rows=marked.where(condition | F.col("_is_last")).drop("_is_last"))
+
     def subgroups(self, by: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        """Divide the groups further without a shuffle. ``order`` may only refine the present one."""
+        """Divide the groups without a shuffle. ``order`` may only refine the present one."""
         return replace(self, _by=(*self._by, *by), _order=tuple(order), _has_subgroups=True)
 
     def running_sum(self, **values: Column) -> OrderedGroups:
@@ -123,6 +128,14 @@ class OrderedGroups:
             combine=F.coalesce,
         )
 
+    @property
+    def _piece(self) -> tuple[str, ...]:
+        return (*self._by, _PIECE, _IS_CUT) if self._has_cuts else self._by
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._piece).orderBy(*self._order)
+
     def _last(self, values: dict[str, Column], frame: tuple[int, int]) -> OrderedGroups:
         key = _order_key(self._order)
         return self._scan(
@@ -142,8 +155,7 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
         """Apply ``inside`` per piece and ``across`` to the pieces' summaries, then combine both."""
-        piece = (*self._by, _PIECE, _IS_CUT) if self._has_cuts else self._by
-        window = Window.partitionBy(*piece).orderBy(*self._order)
+        piece, window = self._piece, self._window
         rows = self._rows.withColumns({name: inside(v, window) for name, v in values.items()})
         if not self._has_cuts:
             return replace(self, _rows=rows)
@@ -192,7 +204,7 @@ def _order_key(order: Sequence[Column | str]) -> Column:
 
 
 def _cut_points(keys: DataFrame, min_pieces: int) -> pa.Table | None:
-    """Per large ``_group``, its ``_cuts``: keys one piece apart. There is one cut per piece at most."""
+    """Per large ``_group``, its ``_cuts``: keys one piece apart, so no more of them than pieces."""
     plan = sample_pieces(keys, min_pieces)
     if plan is None:
         return None

@@ -30,7 +30,7 @@ def frame_boxes(
 ) -> DataFrame:
     """Draw a frame just inside each box, whose edges are inclusive, and add ``n_painted``.
 
-    Boxes are the pixels ``px0, py0, px1, py1`` or, if ``relative``, the fractions ``x0, y0, x1, y1``
+    Boxes are the pixels ``px0, py0, px1, py1`` or, if ``relative``, ``x0, y0, x1, y1`` as fractions
     of the decoded size.
     """
     given = (F.col(edge if relative else f"p{edge}").cast("double").alias(edge) for edge in EDGES)
@@ -93,17 +93,18 @@ def tint_masks(
     tints = visible.select("image_id", "model", colour, "spans")
     listed, crowded = split_crowded(tints, ["image_id"], max_list)
     if crowded is not None:
-        inside = F.expr("filter(spans, s -> s.y >= 0 AND s.y < height AND s.x1 > 0 AND s.x0 < width)")
-        clipped = _with_size(crowded, pictures, spread_by="spans").withColumn("spans", inside)
+        inside = "filter(spans, s -> s.y >= 0 AND s.y < height AND s.x1 > 0 AND s.x0 < width)"
+        clipped = _with_size(crowded, pictures, "spans").withColumn("spans", F.expr(inside))
         listed = listed.union(clipped.where("size(spans) > 0").select(*tints.columns))
 
     lists = listed.groupBy("image_id").agg(
         F.collect_list(F.struct("model", "colour", "spans")).alias("tints")
     )
     expected = F.lit(list(models))
+    all_models = F.array_union(expected, F.coalesce("tints.model", expected))
     layers = (
         _with_lists(pictures, lists)
-        .withColumn("model", F.explode(F.array_union(expected, F.coalesce("tints.model", expected))))
+        .withColumn("model", F.explode(all_models))
         .withColumn("tints", F.expr("filter(tints, tint -> tint.model = model)"))
     )
     tint = partial(tint_spans, opacity=TINT_OPACITY)
@@ -115,4 +116,5 @@ def _with_lists(pictures: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def _with_size(rows: DataFrame, pictures: DataFrame, spread_by: str) -> DataFrame:
-    return lookup_join(rows, pictures.select("image_id", "width", "height"), "image_id", [spread_by])
+    sizes = pictures.select("image_id", "width", "height")
+    return lookup_join(rows, sizes, "image_id", [spread_by])

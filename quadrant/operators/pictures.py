@@ -88,7 +88,7 @@ def map_pictures(
 
         for batch in batches:
             sizes = batch["height"].to_pylist(), batch["width"].to_pylist()
-            results = list(map(apply, batch["pixels"], *sizes, *(batch[name] for name in arguments)))
+            results = list(map(apply, batch["pixels"], *sizes, *batch.select(arguments).columns))
             columns = [*batch.select(kept.names).columns, *pa.array(results, result_type).flatten()]
             yield pa.RecordBatch.from_arrays(columns, kept.names + fields.names)
 
@@ -110,7 +110,9 @@ SCORERS = {
 }
 
 
-def score_pictures(files: DataFrame, name: str, scorers: Mapping[str, Scorer] = SCORERS) -> DataFrame:
+def score_pictures(
+    files: DataFrame, name: str, scorers: Mapping[str, Scorer] = SCORERS
+) -> DataFrame:
     """``image_id``, whether the picture was ``decoded``, and the named scorer's fields."""
     if name not in scorers:
         raise ValueError(f"unknown scorer {name!r}; choose from {', '.join(scorers)}")

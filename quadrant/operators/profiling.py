@@ -16,7 +16,9 @@ _SKETCH_SIZE = 8192
 _KEYS_PER_LOOK = 32
 
 
-def values_by_column(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def values_by_column(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """``(*keep, column_no, value)`` for every cell.
 
     Aggregating this by ``column_no`` takes one scan and compiles to one small loop, however many
@@ -39,7 +41,8 @@ def profile(table: DataFrame, sentinel: float = SKY.sentinel) -> DataFrame:
         name = quoted(field.name)
         number = name if isinstance(field.dataType, NumericType) else "NULL"
         measured = isinstance(field.dataType, FractionalType)
-        cells.append(f"struct(isnull({name}) AS absent, double({number}) AS x, {measured} AS measured)")
+        fields = f"isnull({name}) AS absent, double({number}) AS x, {measured} AS measured"
+        cells.append(f"struct({fields})")
     valid = f"if(measured AND {finite('x')} AND x != {double(sentinel)}, x, NULL)"
     counts = {
         "n_rows": "count(*)",

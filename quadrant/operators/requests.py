@@ -77,7 +77,7 @@ def outcomes_by_size(requests: DataFrame, files: DataFrame) -> DataFrame:
     """
     group = ["menu_option", "n_pixels"]
     calls = _with_picture(
-        _calls(requests).select("request_id", "menu_option", "image_url", "status_code", "duration_ms"),
+        _calls(requests).drop("requested_at", "output_name", "payload"),
         files,
         n_pixels=F.expr("bigint(width) * height"),
     )
@@ -103,7 +103,8 @@ def _calls(requests: DataFrame) -> DataFrame:
 
 def _with_picture(requests: DataFrame, files: DataFrame, **details: Column) -> DataFrame:
     """The distinct requests with ``image_id`` and ``details`` of their URL's latest fetch."""
-    fetch = F.struct("fetched_at", "image_id", *(value.alias(name) for name, value in details.items()))
+    named = (value.alias(name) for name, value in details.items())
+    fetch = F.struct("fetched_at", "image_id", *named)
     latest = files.groupBy(F.col("url").alias("image_url")).agg(F.max(fetch).alias("fetch"))
     return lookup_join(
         requests.distinct(),

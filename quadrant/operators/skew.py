@@ -75,7 +75,7 @@ def _salts_of_hot_keys(rows: DataFrame, key: str) -> Column | None:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are small but costly over all cores; by their size Spark would use only one."""
+    """Deal small but costly rows over all cores; going by their size, Spark would use only one."""
     session = rows.sparkSession
     tasks = int(session.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(tasks, session.sparkContext.defaultParallelism), *keys)

@@ -114,7 +114,7 @@ def estimate_vocabulary(lines: DataFrame, by: str, rule: TokenRule) -> DataFrame
         F.count(word).alias("n_words"),
         F.hll_sketch_agg(word, _VOCABULARY_SKETCH_BITS).alias("sketch"),
     )
-    overall = groups.agg(F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch"))
+    overall = groups.selectExpr("sum(n_words) AS n_words", "hll_union_agg(sketch) AS sketch")
     return groups.unionByName(overall, allowMissingColumns=True).select(
         by,
         F.coalesce("n_words", F.lit(0)).alias("n_words"),

@@ -26,7 +26,9 @@ SEGMENTERS = {
 }
 
 
-def annotate_network_faces(candidates: DataFrame, files: DataFrame, output_folder: str) -> DataFrame:
+def annotate_network_faces(
+    candidates: DataFrame, files: DataFrame, output_folder: str
+) -> DataFrame:
     """Write ``(image_id, payload)`` with the network's faces framed in red; return the faces."""
     faces = checkpointed(detect_faces(candidates, files))
     _write_payloads(frame_boxes(decodable(files), faces.dropna(), RED), output_folder)
@@ -43,7 +45,7 @@ def annotate_cascade_faces(windows: DataFrame, files: DataFrame, output_folder:
 def annotate_segments(
     masks: DataFrame, files: DataFrame, output_folder: str, models: tuple[str, ...] = MODELS
 ) -> DataFrame:
-    """Write ``(image_id, model, payload)`` with the objects tinted; return what shows of each mask."""
+    """Write ``(image_id, model, payload)`` with objects tinted; return what shows of each mask."""
     visible = stored(visible_spans(masks))
     _write_payloads(tint_masks(decodable(files), visible, models), output_folder, "model")
     return paint_report(masks, visible)

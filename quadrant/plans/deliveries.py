@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadrant.concurrency import side_by_side
 from quadrant.operators.deliveries import accepted, parse_lines
 from quadrant.schemas import SKY, CatalogLayout
 from quadrant.sources.versioned import VersionedTable
@@ -15,9 +16,12 @@ def ingest(lines: DataFrame, output_folder: str, layout: CatalogLayout = SKY) ->
     Returns every line's ``file_name, line_no, line_status`` and catalog columns.
     """
     parsed = parse_lines(lines.select("file_name", "line_no", "line"), layout)
-    rows = stored(accepted(parsed), f"{output_folder}/accepted")
     rejected = parsed.where("line_status != 'ok'").drop(*layout.columns)
-    quarantine = stored(rejected, f"{output_folder}/quarantine")
+    rows, quarantine = side_by_side(
+        lines.sparkSession,
+        lambda: stored(accepted(parsed), f"{output_folder}/accepted"),
+        lambda: stored(rejected, f"{output_folder}/quarantine"),
+    )
     return quarantine.drop("line").unionByName(
         rows.withColumn("line_status", F.lit("ok")), allowMissingColumns=True
     )

@@ -8,7 +8,9 @@ from quadrant.operators.health import HealthRule, transitions
 from quadrant.sources.workspace import stored
 
 
-def record_alerts(samples: DataFrame, output_folder: str, rule: AlertRule = AlertRule()) -> DataFrame:
+def record_alerts(
+    samples: DataFrame, output_folder: str, rule: AlertRule = AlertRule()
+) -> DataFrame:
     """Store the rule's episodes as a table, each labelled with the rule's name as ``alert``."""
     return stored(episodes(samples, rule).withColumn("alert", F.lit(rule.name)), output_folder)
 

@@ -127,7 +127,8 @@ def correlation_matrix_export(spark: SparkSession, tables: str) -> DataFrame:
 
 CORRELATION_MATRIX_SQL = f"""
     WITH names AS (
-        SELECT unnest(range({len(SKY.numeric)}))::INT AS place, unnest({list(SKY.numeric)}) AS name),
+        SELECT unnest(range({len(SKY.numeric)}))::INT AS place,
+               unnest({list(SKY.numeric)}) AS name),
     cells AS MATERIALIZED (
         SELECT row_no, unnest(range({len(SKY.numeric)})) AS place,
                unnest([{", ".join(SKY.numeric)}]) AS x
@@ -179,7 +180,8 @@ def minmax_scale(spark: SparkSession, tables: str) -> DataFrame:
 
 
 MIN_MAX_SCALED = each_measurement(
-    "coalesce(({x} - min({x}) OVER ()) / nullif(max({x}) OVER () - min({x}) OVER (), 0), 0.5) AS {x}"
+    "coalesce(({x} - min({x}) OVER ()) / nullif(max({x}) OVER () - min({x}) OVER (), 0), 0.5) "
+    "AS {x}"
 )
 MIN_MAX_SCALED_SQL = f"SELECT objid, {MIN_MAX_SCALED} FROM ({USABLE_ROWS})"
 

@@ -21,8 +21,8 @@ _PARSED = f"""
                  CASE WHEN line = '' THEN 'blank'
                       WHEN line = '{",".join(SKY.columns)}' THEN 'header'
                       WHEN len(fields) <> 25 THEN 'field_count'
-                      WHEN regexp_full_match(line, '([0-9]{{1,18}},){{4}}(({_NUMBER})?,){{20}}[^,]*')
-                          THEN 'ok'
+                      WHEN regexp_full_match(
+                          line, '([0-9]{{1,18}},){{4}}(({_NUMBER})?,){{20}}[^,]*') THEN 'ok'
                       ELSE 'bad_value' END AS line_status
           FROM sky_csv_lines)"""
 
@@ -58,7 +58,8 @@ INFERRED_TYPES_SQL = f"""
                     THEN 'int'
                 WHEN bool_and(whole AND try_cast(text AS BIGINT) IS NOT NULL) FILTER (text <> '')
                     THEN 'bigint'
-                WHEN bool_and(regexp_full_match(text, '{_NUMBER}')) FILTER (text <> '') THEN 'double'
+                WHEN bool_and(regexp_full_match(text, '{_NUMBER}')) FILTER (text <> '')
+                    THEN 'double'
                 ELSE 'string' END AS inferred_type,
            count(*) FILTER (text <> '') AS n_values, count(*) FILTER (text = '') AS n_empty
     FROM (SELECT file_name, generate_subscripts(names, 1) AS place, unnest(names) AS column_name

@@ -32,7 +32,8 @@ def _rank_sums(keys: str) -> str:
 
 
 def _percent(top: str, bottom: str) -> str:
-    return f"sign({top}) * ((200000 * abs({top})::HUGEINT + {bottom}) // nullif(2 * ({bottom}), 0)) / 1000"
+    thousandths = f"(200000 * abs({top})::HUGEINT + {bottom}) // nullif(2 * ({bottom}), 0)"
+    return f"sign({top}) * ({thousandths}) / 1000"
 
 
 def _predictions(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +49,8 @@ MODEL_METRICS_SQL = f"""
     SELECT scenario, model, tn, fp, fn, tp,
            {_percent("double_u", "2 * (tp + fn) * (tn + fp)")} AS roc,
            {_percent("tp + tn", "tn + fp + fn + tp")} AS accuracy,
-           {_percent("2 * (tp * tn - fp * fn)", "(tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)")} AS kappa,
+           {_percent("2 * (tp * tn - fp * fn)", "(tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)")}
+               AS kappa,
            {_percent("tp", "tp + fn")} AS recall,
            {_percent("2 * tp", "2 * tp + fp + fn")} AS f1
     FROM ({_rank_sums("scenario, model")})"""

@@ -73,7 +73,8 @@ def detector_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 DETECTOR_AGREEMENT_SQL = f"""
     WITH boxes AS ({PIXEL_BOXES_SQL}),
-    windows AS (SELECT DISTINCT image_id, x::HUGEINT AS x, y::HUGEINT AS y, w, h FROM cascade_windows),
+    windows AS (
+        SELECT DISTINCT image_id, x::HUGEINT AS x, y::HUGEINT AS y, w, h FROM cascade_windows),
     matches AS (
         SELECT image_id, count(DISTINCT det_id) AS boxes, count(DISTINCT (x, y, w, h)) AS windows
         FROM (SELECT *, greatest(least(px1, x + w) - greatest(px0, x), 0)

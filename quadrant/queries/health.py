@@ -42,7 +42,8 @@ def server_health_transitions(
 
 HEALTH_TRANSITIONS_SQL = f"""
     SELECT backend, server_name, ts, if(down, 'DOWN', 'UP') AS new_state,
-           (epoch_us(ts) - epoch_us(coalesce(lag(ts) OVER server, first_ts))) / 1e6 AS seconds_before
+           (epoch_us(ts) - epoch_us(coalesce(lag(ts) OVER server, first_ts))) / 1e6
+               AS seconds_before
     FROM ({_states()}) WHERE down <> was_down
     WINDOW server AS (PARTITION BY backend, server_name ORDER BY ts)"""
 

@@ -14,7 +14,8 @@ _PIXELS = """
     WHERE span.y IS NOT NULL"""
 _OWNED_PIXELS = f"""
     SELECT * FROM ({_PIXELS})
-    QUALIFY row_number() OVER (PARTITION BY image_id, model, y, x ORDER BY area, mask_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY image_id, model, y, x ORDER BY area, mask_id DESC) = 1"""
 
 
 def segment_overlay(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +49,8 @@ def mask_owner_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 OWNER_SPANS_SQL = f"""
     SELECT image_id, model, y, min(x)::INT AS x0, (max(x) + 1)::INT AS x1, mask_id
-    FROM (SELECT *, x - row_number() OVER (PARTITION BY image_id, model, y, mask_id ORDER BY x) AS run
+    FROM (SELECT *,
+                 x - row_number() OVER (PARTITION BY image_id, model, y, mask_id ORDER BY x) AS run
           FROM ({_OWNED_PIXELS}))
     GROUP BY image_id, model, y, mask_id, run"""
 

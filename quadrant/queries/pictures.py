@@ -37,7 +37,9 @@ PAYLOADS_SQL = """
     SELECT image_id, to_base64(content) AS payload, length(payload) AS n_chars FROM image_files"""
 
 
-def score_images_batch(spark: SparkSession, tables: str, scorer: str = "pixel_statistics") -> DataFrame:
+def score_images_batch(
+    spark: SparkSession, tables: str, scorer: str = "pixel_statistics"
+) -> DataFrame:
     """Apply a per-picture scorer to all pictures; by default grey level, edges and colour."""
     return score_pictures(read_table(spark, tables, "image_files"), scorer)
 
@@ -49,8 +51,8 @@ def images_without_detections(spark: SparkSession, tables: str) -> DataFrame:
 
 
 EMPTY_ANALYSES_SQL = """
-    SELECT * FROM (SELECT image_id, unnest(['network', 'cascade', 'large', 'light']) AS analysis, url
-                   FROM image_files)
+    SELECT image_id, analysis, url
+    FROM (SELECT *, unnest(['network', 'cascade', 'large', 'light']) AS analysis FROM image_files)
     ANTI JOIN (
         SELECT image_id, 'network' AS analysis FROM face_candidates
         WHERE class_id = 1 AND isfinite(confidence) AND confidence::DOUBLE >= 0.85

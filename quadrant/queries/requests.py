@@ -26,7 +26,8 @@ ROUTED_REQUESTS_SQL = f"""
                             WHEN 4 THEN 'network' WHEN 5 THEN 'segment_large'
                             WHEN 6 THEN 'segment_light' END AS handler,
            image_id,
-           CASE WHEN handler IS NULL THEN 'invalid_option' WHEN image_id IS NULL THEN 'unknown_image'
+           CASE WHEN handler IS NULL THEN 'invalid_option'
+                WHEN image_id IS NULL THEN 'unknown_image'
                 WHEN octet_length(content) > 0 THEN 'queued' ELSE 'no_content' END AS outcome
     FROM {_WITH_PICTURES}"""
 
@@ -48,7 +49,8 @@ SAVED_ANSWERS_SQL = r"""
                CASE WHEN status_code IS DISTINCT FROM 200 THEN 'server_error'
                     WHEN coalesce(output_name, '') = '' THEN 'bad_name'
                     WHEN octet_length(picture) > 0 THEN 'saved' ELSE 'bad_payload' END AS outcome,
-               menu_option <= 2 OR regexp_matches(output_name, '[.][jJ][pP][eE]?[gG]$') AS keeps_name
+               menu_option <= 2 OR regexp_matches(output_name, '[.][jJ][pP][eE]?[gG]$')
+                   AS keeps_name
         FROM texts)
     SELECT request_id, outcome,
            if(outcome = 'saved', output_name || if(keeps_name, '', '.jpg'), NULL) AS file_name,

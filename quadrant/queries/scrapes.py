@@ -90,7 +90,9 @@ HOURLY_AVAILABILITY_SQL = f"""
     GROUP BY ALL"""
 
 
-def instance_down_alerts(spark: SparkSession, tables: str, rule: AlertRule = AlertRule()) -> DataFrame:
+def instance_down_alerts(
+    spark: SparkSession, tables: str, rule: AlertRule = AlertRule()
+) -> DataFrame:
     """Each time that a service instance was down, and whether that lasted long enough to fire."""
     return alerts.episodes(_scrapes(spark, tables), rule)
 

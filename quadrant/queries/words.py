@@ -69,7 +69,8 @@ def sum_pair_lines(spark: SparkSession, tables: str) -> DataFrame:
     return word_counts.reduce_lines(pairs, scratch_path(spark, "counts"))
 
 
-PAIR_SUMS_SQL = f"SELECT word, sum(n)::BIGINT AS n, count(*) AS n_lines FROM ({_PAIRS}) GROUP BY word"
+PAIR_SUMS_SQL = f"""
+    SELECT word, sum(n)::BIGINT AS n, count(*) AS n_lines FROM ({_PAIRS}) GROUP BY word"""
 
 
 def merge_part_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,7 +94,8 @@ def split_document_lines(spark: SparkSession, tables: str) -> DataFrame:
 DOCUMENT_LINES_SQL = r"""
     SELECT doc_id, generate_subscripts(lines, 1)::BIGINT AS line_no, unnest(lines) AS line
     FROM (SELECT doc_id,
-                 regexp_split_to_array(regexp_replace(text, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r') lines
+                 regexp_split_to_array(regexp_replace(text, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r')
+                     AS lines
           FROM documents WHERE text <> '')"""
 
 

@@ -14,7 +14,7 @@ def has_classifier(spark: SparkSession, folder: str) -> bool:
 
 
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> None:
-    """Save into a new subfolder and then publish it, so that an interrupted save leaves no model."""
+    """Save into a new subfolder and then publish it, so an interrupted save leaves no model."""
     model = classifier.model
     if not isinstance(model, float):
         model = f"model-{uuid.uuid4().hex[:12]}"

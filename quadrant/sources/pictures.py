@@ -14,7 +14,8 @@ def write_pictures(files: DataFrame, folder: str) -> None:
     """Write each fetch with content as ``.ppm`` if its URL ends so, and as ``.bin`` otherwise."""
     Location(files.sparkSession, folder).make_folder()
     extension = F.when(F.col("url").rlike(r"(?i)\.ppm\z"), "ppm").otherwise("bin")
-    path = F.format_string("%d/%d.%s", F.expr(f"image_id div {IDS_PER_FOLDER}"), "image_id", extension)
+    subfolder = F.expr(f"image_id div {IDS_PER_FOLDER}")
+    path = F.format_string("%d/%d.%s", subfolder, "image_id", extension)
     write_files(files.where(F.length("content") > 0).withColumn("file", path), folder)
 
 
@@ -26,4 +27,5 @@ def scan_pictures(spark: SparkSession, folder: str, pattern: str = "*.ppm") -> D
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     named = files.withColumn("file_name", source_segment(1))
     number = F.regexp_extract("file_name", r"\A(-?[0-9]+)\.[^.]*\z", 1).try_cast("bigint")
-    return named.select(F.coalesce(number, F.xxhash64("path")).alias("image_id"), "file_name", "content")
+    image_id = F.coalesce(number, F.xxhash64("path"))
+    return named.select(image_id.alias("image_id"), "file_name", "content")

@@ -29,7 +29,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of text files as they land in ``folder``; ``number_lines`` can number each batch."""
+    """The lines of text files as they land in ``folder``; ``number_lines`` can number a batch."""
     return _with_origin(spark.readStream.schema("line string").text(folder))
 
 
@@ -61,7 +61,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .select(*split, (F.sum("n").over(earlier) - F.col("n") - F.col("first")).alias("_shift"))
     )
     numbered = rows.join(broadcast_if_small(shifts), split)
-    return numbered.withColumn("line_no", F.expr("_row + _shift + 1")).drop(*split, "_row", "_shift")
+    numbered = numbered.withColumn("line_no", F.expr("_row + _shift + 1"))
+    return numbered.drop(*split, "_row", "_shift")
 
 
 def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:

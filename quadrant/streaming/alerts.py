@@ -45,7 +45,7 @@ class AlertStream(SettlingJob):
         )
         current = episodes(remembered.unionByName(rows.drop("received_at")), self.rule)
         announced = still_open.selectExpr("instance", "started_at", "fired_at AS announced_at")
-        is_news = F.expr("fired_at IS NOT NULL AND (announced_at IS NULL OR resolved_at IS NOT NULL)")
+        is_news = F.isnotnull("fired_at") & (F.isnull("announced_at") | F.isnotnull("resolved_at"))
         current = current.join(announced, ["instance", "started_at"], "left")
         self._recent.replace(current.withColumn("is_news", is_news), version)
         self._alerts.write(self._recent.read(before=version + 1).where("is_news"), version)

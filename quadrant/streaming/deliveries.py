@@ -24,7 +24,7 @@ _RUN_COUNTS = ("n_rows", "n_galaxy", "n_star", "n_unlabelled", "n_sentinel")
 
 
 class DeliveryIngest(StreamJob):
-    """Appends well-formed lines to ``accepted``, faulty ones to ``quarantine``, and counts per run."""
+    """Appends well-formed lines to ``accepted`` and faulty ones to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -54,7 +54,7 @@ class DeliveryIngest(StreamJob):
         )
         earlier = self._runs.read(before=batch_id)
         totals = earlier.alias("earlier").join(added.alias("added"), "run", "right").selectExpr(
-            "run", *(f"coalesce(earlier.{name}, 0) + added.{name} AS {name}" for name in _RUN_COUNTS)
+            "run", *(f"coalesce(earlier.{n}, 0) + added.{n} AS {n}" for n in _RUN_COUNTS)
         )
         self._runs.write(totals, batch_id)
 
@@ -74,7 +74,7 @@ class DeliveryClassifier(StreamJob):
         )
 
     def train_once(self, catalog: DataFrame, model: str = "random_forest") -> None:
-        """Train on all usable rows of ``catalog`` and save the model, unless one is saved already."""
+        """Train on all usable rows of ``catalog`` and save the model, unless one is saved."""
         if not has_classifier(self.spark, self._model_folder):
             with TrainingSet(with_label(usable_rows(catalog)), SKY.measurements) as training:
                 save_classifier(self.spark, training.train(model), self._model_folder)

@@ -18,8 +18,8 @@ START = datetime(2024, 3, 30, 23, 40, tzinfo=UTC)
 HEADER = ",".join(SKY.columns)
 
 WORDS = ["the"] * 8 + [
-    *("The", "it's", '"so"', "'\"", "a\\b", "café", "café", "￿", "\U0001f600"),
-    *("﻿mark", "no break", "nul\0", "x\u0085y z", "\x1f"),
+    *("The", "it's", '"so"', "'\"", "a\\b", "caf\u00e9", "cafe\u0301", "\uffff", "\U0001f600"),
+    *("\ufeffmark", "no\u00a0break", "nul\0", "x\u0085y\u2028z", "\x1f"),
 ]
 SEPARATORS = [" "] * 8 + ["  ", "\t", "\f", "\v", "\r", "\n", "\r\n"]
 
@@ -72,13 +72,14 @@ def _sky_csv_lines(rng: random.Random) -> list[tuple]:
         fields += [round(rng.gauss(0, 2), 3) for _ in SKY.measurements]
         fields.append(rng.choice(["galaxy", "star", "", " star", '"star"', "star\r", "st\nar"]))
         if rng.random() < 0.5:
-            odd = ["", "NaN", "-9999", "-9.999e3", "+1E+2", " 1", "1.", ".5", "nan", "9" * 19, "٣"]
+            odd = ["", "NaN", "-9999", "-9.999e3", "+1E+2", " 1", "1.", ".5", "nan", "9" * 19]
+            odd.append("\N{ARABIC-INDIC DIGIT THREE}")
             fields[rng.randrange(8)] = rng.choice(odd)
         whole = ",".join(map(str, fields))
-        return rng.choice([whole] * 9 + ["", HEADER, whole[:40], whole + ",", "﻿" + whole])
+        return rng.choice([whole] * 9 + ["", HEADER, whole[:40], whole + ",", "\ufeff" + whole])
 
-    files = {"a.csv": (70, 60), "b/c d.csv": (20, 0), "ñ%.csv": (20, 60), "only.csv": (0, 9)}
-    rows = [("headless.csv", 4, "﻿x,,y", at(5)), ("headless.csv", 9, "1,,2.5", at(5))]
+    files = {"a.csv": (70, 60), "b/c d.csv": (20, 0), "\u00f1%.csv": (20, 60), "only.csv": (0, 9)}
+    rows = [("headless.csv", 4, "\ufeffx,,y", at(5)), ("headless.csv", 9, "1,,2.5", at(5))]
     for name, (n_lines, arrival) in files.items():
         numbers = sorted(rng.sample(range(2, n_lines + 6), n_lines))
         rows += [(name, 1, HEADER, at(arrival))] + [(name, n, line(), at(arrival)) for n in numbers]
@@ -88,9 +89,9 @@ def _sky_csv_lines(rng: random.Random) -> list[tuple]:
 def _scored_objects(rng: random.Random) -> list[tuple]:
     scorers = {
         ("standard", "smooth"): lambda actual: rng.gauss(actual, 1) * 10.0 ** rng.choice([0, 0, 9]),
-        ("standard", "_tied/.."): lambda actual: rng.choice([0.0, -0.0, 0.5, actual, NAN, INF, None]),
+        ("standard", "_tied/.."): lambda actual: rng.choice([0, -0.0, 0.5, actual, NAN, INF, None]),
         ("standard", "Constant"): lambda actual: 0.5,
-        ("", "inversé + 100%"): lambda actual: rng.random() - actual,
+        ("", "invers\u00e9 + 100%"): lambda actual: rng.random() - actual,
     }
     rows = [(1, 1, "one class", "smooth", 1.0, 0.9, 1.0), (1, 1, "no stars", "m", 0.0, 0.1, 0.0)]
     rows.append((1, 1, "unusable", "m", None, 0.1, 0.0))
@@ -106,18 +107,18 @@ def _scored_objects(rng: random.Random) -> list[tuple]:
 
 def _book_lines(rng: random.Random) -> list[tuple]:
     rows = [(rng.choice([1, 1, 2, 3]), number, _text(rng)) for number in range(2, 200)]
-    return [(1, 1, "﻿mark"), *rows, (4, 1, ""), (4, 2, " \t"), (5, 1, "long" * 3000)]
+    return [(1, 1, "\ufeffmark"), *rows, (4, 1, ""), (4, 2, " \t"), (5, 1, "long" * 3000)]
 
 
 def _pair_lines(rng: random.Random) -> list[tuple]:
     counts = ["1"] * 6 + ["+5", "-7", "0", " 3 ", "\r4", "\n6", "9" * 15]
-    counts += ["9" * 16, "5.0", "1e3", "1_0", "", "2\t2", "٣"]
+    counts += ["9" * 16, "5.0", "1e3", "1_0", "", "2\t2", "\u0663"]
 
     def line() -> str:
         word = rng.choice([*WORDS, "", "new", "new ", " padded", "two\nlines", "in\rside"])
         return word + rng.choice(["\t"] * 9 + [" ", "\t\t"]) + rng.choice(counts)
 
-    folders = ["out/a", "out/a", "out/b", "../up", "_hidden", "é" * 200]
+    folders = ["out/a", "out/a", "out/b", "../up", "_hidden", "\u00e9" * 200]
     names = ["part-10", "part-2", "Part-3"]
     return [(rng.choice(folders), rng.choice(names), n * 70, line()) for n in range(250, 0, -1)]
 
@@ -152,7 +153,8 @@ def _face_candidates(rng: random.Random) -> list[tuple]:
     rows = []
     for det_id in range(700):
         x, y = (rng.randrange(-2, 16) / 16 for _ in range(2))
-        box = [x, y, *(start + rng.choice([0.25, 0.25, 0.3, 0.5, 0.03, 0, -0.2]) for start in (x, y))]
+        sizes = [0.25, 0.25, 0.3, 0.5, 0.03, 0, -0.2]
+        box = [x, y, x + rng.choice(sizes), y + rng.choice(sizes)]
         if det_id % 40 == 39:
             box[rng.randrange(4)] = rng.choice([NAN, INF, -10.0, 10.5])
         confidence = rng.choice([0.85, 0.9, 0.9, rng.random(), rng.random()] * 5 + [0.01, NAN, INF])
@@ -191,7 +193,7 @@ def _segment_masks(rng: random.Random) -> list[tuple]:
 
 
 def _readings(rng: random.Random, series: list[tuple], good: list, bad: list) -> list[tuple]:
-    """``(ts, *series, value, received_at)`` in order of arrival, with runs of good and bad values."""
+    """``(ts, *series, value, received_at)`` in order of arrival, in runs of good and bad values."""
     rows, clocks, states = [], dict.fromkeys(series, 0.0), dict.fromkeys(series, False)
     for key in rng.choices(series, k=600):
         clocks[key] += rng.choice([30, 30, 30, 60, 60, 10, 0, 29.999999, 0.000001, 300])

@@ -124,7 +124,7 @@ def test_quantile_cuts_of_odd_rows(spark, odd_tables, objects):
 
 
 def test_quantile_cuts_of_more_rows_than_a_sketch_holds(spark):
-    rows = spark.range(400_000).selectExpr("double(id) AS rising", "floor(exp(id % 97 / 9)) AS tied")
+    rows = spark.range(400_000).selectExpr("id AS rising", "floor(exp(id % 97 / 9)) AS tied")
     assert_near_their_quantiles(quantile_cuts(rows, rows.columns), rows)
 
 

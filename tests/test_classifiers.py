@@ -184,7 +184,7 @@ def test_the_whole_job_from_csv_to_metrics(spark, larger_tables, tmp_path, scena
     report = json.loads((tmp_path / "report.json").read_text())
     assert (report["n_rows"], report["schema"]) == (catalog.count(), SKY.types)
     assert report["sentinel_counts"]["rowv"] == catalog.where("rowv = -9999").count()
-    assert all(model["search_seconds"] > 0 < model["training_seconds"] for model in report["models"])
+    assert all(each["search_seconds"] > 0 < each["training_seconds"] for each in report["models"])
     has_matrix = (tmp_path / "correlation_matrix.txt").exists()
     assert has_matrix == bool(report["removed_features"]) == (scenario == "decorrelated")
 

@@ -9,7 +9,7 @@ from tests.odd_rows import HEADER, csv_line, ppm
 
 @pytest.fixture
 def run(spark, tmp_path, odd_tables, capsys):
-    """Run a command, with ``~`` for the test's folder and ``@`` for the tables; return its cells."""
+    """Run a command, with ``~`` for the test's folder and ``@`` for the tables; gives its cells."""
 
     def run_command(line: str) -> list[list[str]]:
         main(line.replace("~", str(tmp_path)).replace("@", odd_tables).split())

@@ -52,7 +52,9 @@ def test_a_mask_becomes_its_runs():
     assert mask_spans(mask) == [(0, 0, 2), (0, 3, 4), (2, 1, 4)]
 
 
-@pytest.mark.parametrize("job", [annotation.annotate_with_network, annotation.annotate_with_cascade])
+@pytest.mark.parametrize(
+    "job", [annotation.annotate_with_network, annotation.annotate_with_cascade]
+)
 def test_the_oval_is_found_and_every_decodable_picture_written(spark, files, tmp_path, job):
     (face,) = job(files, f"{tmp_path}/out").collect()
     assert face.image_id == 0 and overlap(corners(face), OVAL) > 0.6
@@ -74,11 +76,11 @@ def test_background_oval_and_bar_are_segmented(files, tmp_path, model):
         (faces.annotate_faces_network_from_pixels, 0.35),
     ],
 )
-def test_stand_in_models_find_faces_that_were_detected_before(spark, larger_tables, query, min_share):
+def test_stand_in_models_find_faces_detected_before(spark, larger_tables, query, min_share):
     candidates, pictures = read_tables(spark, larger_tables, "face_candidates", "image_files")
     known = to_pixels(confident_faces(candidates), pictures).dropna().collect()
     confirmed = [
-        any(k.image_id == face.image_id and overlap(corners(k), corners(face)) >= 0.5 for k in known)
+        any(overlap(corners(box), corners(face)) >= 0.5 for box in known if box[0] == face[0])
         for face in query(spark, larger_tables).collect()
     ]
     assert len(confirmed) > 40 and np.mean(confirmed) >= min_share

@@ -31,4 +31,5 @@ def test_crowded_pictures_are_resolved_exactly_row_by_row(spark, odd_tables):
 @pytest.mark.usefixtures("tiny_pieces")
 def test_crowded_pictures_are_matched_exactly_through_the_index(spark, tables):
     found = best_matches(read_table(spark, tables, "segment_masks"), "large", "light", max_masks=2)
-    assert_matches_sql(found.withColumnRenamed("match_id", "light_mask_id"), BEST_MATCHES_SQL, tables)
+    found = found.withColumnRenamed("match_id", "light_mask_id")
+    assert_matches_sql(found, BEST_MATCHES_SQL, tables)

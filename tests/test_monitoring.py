@@ -76,5 +76,6 @@ def test_a_pool_stays_up_when_one_server_rises_as_the_other_falls(spark):
         for server, checks in results.items()
         for n, ok in enumerate(checks)
     ]
-    checks = small_table(spark, rows, "ts timestamp, backend string, server_name string, ok boolean")
+    schema = "ts timestamp, backend string, server_name string, ok boolean"
+    checks = small_table(spark, rows, schema)
     assert_rows(outages(checks), [("web", at(40), at(50), 2)])

@@ -84,7 +84,8 @@ def test_confident_boxes_are_drawn_at_the_decoded_size(spark, odd_tables, files,
     expected = []
     for image_id, picture in PICTURES.items():
         scale = picture.shape[1::-1] * 2
-        boxes = [np.multiply(r[4:], scale).astype(int).tolist() for r in confident if r[0] == image_id]
+        own = [row[4:] for row in confident if row[0] == image_id]
+        boxes = [np.multiply(box, scale).astype(int).tolist() for box in own]
         drawn, n_painted = framed(picture, boxes, RED)
         assert np.array_equal(read_ppm(written[image_id]), drawn)
         expected.append((image_id, len(boxes), n_painted, hashlib.md5(drawn).hexdigest()))

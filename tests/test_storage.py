@@ -47,7 +47,7 @@ def test_many_small_writes_are_folded_together(spark, tmp_path, monkeypatch, key
 
 
 def test_any_name_becomes_one_visible_path_segment_and_back(spark):
-    names = ["plain-name.1", "", "~", "..", "../up", "_hidden", "a b+c%2F*", "é\U0001f600"]
+    names = ["plain-name.1", "", "~", "..", "../up", "_hidden", "a b+c%2F*", "\u00e9\U0001f600"]
     rows = small_table(spark, [(name,) for name in names], "name string")
     rows = rows.withColumn("segment", file_safe(F.col("name")))
     for name, segment, back in rows.withColumn("back", original_name(F.col("segment"))).collect():
@@ -71,6 +71,6 @@ def cluster_session(settings: dict) -> SimpleNamespace:
 
 
 def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
-    assert shared_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///all"})) == "hdfs:///all"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))

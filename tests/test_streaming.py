@@ -124,6 +124,6 @@ def test_a_restarted_classifier_keeps_its_saved_model(spark, odd_tables, tmp_pat
 def test_delivered_objects_are_classified_well(spark, larger_tables):
     scored = deliveries.classify_deliveries_stream(spark, larger_tables).toPandas()
     lines = run_sql(deliveries.PARSED_LINES_SQL, larger_tables).to_pandas()
-    known = scored.merge(lines[lines.obj_type.isin(["galaxy", "star"])], on=["file_name", "line_no"])
+    known = scored.merge(lines[lines.obj_type.isin(["galaxy", "star"])])
     assert len(known) > 400
     assert (known.prediction == (known.obj_type == "star")).mean() >= 0.86

@@ -21,6 +21,7 @@ from quadrant.schemas import TABLE_SCHEMAS
 from quadrant.session import build_session
 from quadrant.sources.catalog import read_catalog
 from quadrant.sources.pictures import scan_pictures
+from quadrant.sources.tables import stream_files
 from quadrant.sources.text import merge_folder, read_numbered_lines, stream_lines
 from quadrant.sources.workspace import stored
 from quadrant.streaming.alerts import AlertStream
@@ -107,13 +108,15 @@ def health(spark: SparkSession, checks: str, output: str, fall: int, rise: int)
     return monitoring.record_transitions(spark.read.parquet(checks), output, HealthRule(fall, rise))
 
 
-def watch(spark: SparkSession, inbox: str, folder: str, kind: str, every: str | None) -> DataFrame:
+def watch(
+    spark: SparkSession, inbox: str, folder: str, kind: str, every: str | None, files: int | None
+) -> DataFrame:
     """Keep a job's tables current with the files that land in an inbox; resumes after a stop."""
     job_type, table = STREAMS[kind]
     if table:
-        stream = spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(inbox)
+        stream = stream_files(spark, inbox, TABLE_SCHEMAS[table], files_per_batch=files)
     else:
-        stream = stream_lines(spark, inbox)
+        stream = stream_lines(spark, inbox, files_per_batch=files)
     job = job_type(spark, folder)
     job.start(stream, every).awaitTermination()
     return job.read()
@@ -175,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("watch", watch, "inbox", "folder")
     option("--kind", choices=STREAMS, required=True)
     option("--every", help='keep running at this interval, such as "1 minute"')
+    option("--files", type=int, help="the most files to take into one batch")
 
     option = command("query", query, "tables")
     option("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")

@@ -30,7 +30,7 @@ def episodes(rows: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     ts, down, was_down = F.col("ts"), F.col("down"), F.col("was_down").eqNullSafe(True)
     # The sample that resolves an episode still carries its start, and so joins its group.
     samples = (
-        samples_in_order(select_series(rows, job=rule.job), ["instance"])
+        samples_in_order(rows, ["instance"], job=rule.job)
         .assign(down=F.col("up") < rule.threshold)
         .previous(was_down=down)
         .where(down | was_down)
@@ -64,9 +64,8 @@ def backfill(
     def first_tick_from(time: Column) -> Column:
         return floor_div(time + (step - 1), step)
 
-    selected = select_series(rows, job=rule.job).withColumn(
-        "first_tick", first_tick_from(F.unix_micros("ts"))
-    )
+    rows = rows.withColumn("first_tick", first_tick_from(F.unix_micros("ts")))
+    selected = select_series(rows, job=rule.job)
     last_low_ts = F.max(F.when(F.col("up") < rule.threshold, F.col("ts")))
     readings = selected.groupBy("instance", "first_tick").agg(
         last_low_ts.eqNullSafe(F.max("ts")).alias("down"),
@@ -74,7 +73,7 @@ def backfill(
     )
     continues = F.expr("(was_down AND previous_stale_tick >= first_tick) <=> true")
     active = (
-        OrderedGroups.of(readings, ["instance"], ["first_tick"], like=selected)
+        OrderedGroups.of(readings, ["instance"], ["first_tick"], like=rows)
         .previous(was_down=F.col("down"), previous_stale_tick=F.col("stale_tick"))
         .following(next_tick=F.col("first_tick"))
         .where(F.expr("down AND stale_tick > first_tick"))

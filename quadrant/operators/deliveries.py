@@ -7,7 +7,7 @@ rejected line needs a reason, so the lines are checked and split as text.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.functions.sql import computed_once, quoted
+from quadrant.functions.sql import computed_once, with_expressions
 from quadrant.operators.skew import lookup_join
 from quadrant.schemas import SKY, CatalogLayout
 
@@ -34,16 +34,18 @@ def parse_lines(lines: DataFrame, layout: CatalogLayout = SKY) -> DataFrame:
         .otherwise("bad_value")
     )
     fields = F.when(F.col("line_status") == "ok", F.split(line, ","))
-    values = (
-        F.expr(f"CAST(nullif(get(_fields, {place}), '') AS {kind}) AS {quoted(name)}")
-        for place, (name, kind) in enumerate(layout.types.items())
-    )
-    return (
+    # A loop over the measurements keeps the generated code small enough to be compiled.
+    texts = F.slice("_fields", len(layout.ids) + 1, len(layout.measurements))
+    numbers = F.transform(texts, lambda text: F.when(text != "", text.cast("double")))
+    values = {name: f"bigint(_fields[{place}])" for place, name in enumerate(layout.ids)}
+    values |= {name: f"get(_numbers, {place})" for place, name in enumerate(layout.measurements)}
+    values[layout.class_column] = "nullif(element_at(_fields, -1), '')"
+    split = (
         lines.select("*", computed_once(status.alias("line_status")))
         .select("*", computed_once(fields.alias("_fields")))
-        .select("*", computed_once(*values))
-        .drop("_fields")
+        .select("*", computed_once(numbers.alias("_numbers")))
     )
+    return with_expressions(split, values).drop("_fields", "_numbers")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

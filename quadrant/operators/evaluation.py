@@ -167,9 +167,8 @@ def rank_models(results: DataFrame, metric_names: Sequence[str]) -> DataFrame:
 
 def _ranked(predictions: DataFrame, by: Sequence[str]) -> OrderedGroups:
     """Tallies per score, with how many positives and negatives have that score or a higher one."""
-    rows = usable(predictions)
-    tallies = rows.groupBy(*by, "score").agg(*metrics.confusion_counts())
-    ordered = OrderedGroups.of(tallies, by, order=[-F.col("score")], like=rows)
+    tallies = usable(predictions).groupBy(*by, "score").agg(*metrics.confusion_counts())
+    ordered = OrderedGroups.of(tallies, by, order=[-F.col("score")], like=predictions)
     return ordered.assign(**_class_counts()).running_sum(
         positives_reached=F.col("positives"), negatives_reached=F.col("negatives")
     )

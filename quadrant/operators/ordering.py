@@ -49,7 +49,8 @@ class OrderedGroups:
         """Group ``rows``; an empty ``by`` gives one total order.
 
         Cut points are sampled from ``like`` if given: rows with a similar spread of ``by`` and
-        ``order`` that are cheaper to read, such as the input of the aggregation behind ``rows``.
+        ``order`` that are cheaper to read. Best is the unfiltered table behind ``rows``, which
+        Parquet can count without reading it.
         """
         keys = {"_group": F.xxhash64(F.lit(0), *by), "_key": _order_key(order)}
         sampled = (rows if like is None else like).withColumns(keys).select(*keys)

@@ -30,8 +30,9 @@ def distinct_samples(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     return select_series(rows).groupBy(*series, "ts").agg(F.min("up").alias("up"))
 
 
-def samples_in_order(rows: DataFrame, series: Sequence[str]) -> OrderedGroups:
-    return OrderedGroups.of(distinct_samples(rows, series), series, ["ts"], like=rows)
+def samples_in_order(rows: DataFrame, series: Sequence[str], **labels: str) -> OrderedGroups:
+    samples = distinct_samples(select_series(rows, **labels), series)
+    return OrderedGroups.of(samples, series, ["ts"], like=rows)
 
 
 def latest_readings(rows: DataFrame, job: str) -> DataFrame:

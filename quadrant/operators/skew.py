@@ -102,10 +102,9 @@ def split_crowded(
     keys = list(keys)
     sizes = rows.groupBy(*keys).count()
     crowded = sizes.where(F.col("count") > max_rows).select(*keys)
-    n_crowded = crowded.count()
-    if n_crowded == 0:
+    found = crowded.limit(BROADCAST_ROWS + 1).toArrow()
+    if not found:
         return rows, None
-    crowded = checkpointed(crowded)
-    if n_crowded <= BROADCAST_ROWS:
-        crowded = F.broadcast(crowded)
+    if len(found) <= BROADCAST_ROWS:
+        crowded = F.broadcast(rows.sparkSession.createDataFrame(found))
     return rows.join(crowded, keys, "anti"), rows.join(crowded, keys, "semi")

@@ -25,7 +25,19 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The table as a file stream: its present files first, then those that are added."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{tables}/{{{name}}}.parquet")
+    return stream_files(spark, f"{tables}/{{{name}}}.parquet", TABLE_SCHEMAS[name])
+
+
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The files of ``folder`` as they land. A limit divides a backlog, oldest files first."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(folder, file_format, schema, **options)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrant.functions.paths import source_segment
+from quadrant.functions.paths import path_segment
 from quadrant.operators.skew import broadcast_if_small
 from quadrant.sources.files import write_files
 from quadrant.sources.storage import Location
-from quadrant.sources.tables import small_table
+from quadrant.sources.tables import small_table, stream_files
 from quadrant.sources.workspace import checkpointed
 
 LINES_PER_CHUNK = 8192
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROW_IDS_PER_PARTITION = 1 << 33
+_SPLIT = ("file_path", "file_block_start", "file_modification_time")
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -23,46 +24,38 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return spark.read.text(path, lineSep=line_end).withColumnRenamed("value", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line, file_name, arrived_at, line_no)``, with the file's modification time as arrival."""
-    return number_lines(_with_origin(read_lines(spark, path)))
+def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """``(file_name, line_no, line, arrived_at)``, with the file's modification time as arrival."""
+    return number_lines(_with_split(read_lines(spark, path, line_end)))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of text files as they land in ``folder``; ``number_lines`` can number a batch."""
-    return _with_origin(spark.readStream.schema("line string").text(folder))
+    return _with_split(stream_files(spark, folder, "line string", "text", files_per_batch))
 
 
-def _with_origin(scanned: DataFrame) -> DataFrame:
-    return with_split(scanned).withColumns(
-        {"file_name": source_segment(1), "arrived_at": F.col("_metadata.file_modification_time")}
-    )
-
-
-def with_split(scanned: DataFrame) -> DataFrame:
-    """Note which file, and which split of it, each row of a file scan comes from."""
-    return scanned.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-    )
+def _with_split(scanned: DataFrame) -> DataFrame:
+    """Note which file, and which split of it, each line comes from."""
+    return scanned.select("line", *(f"_metadata.{field}" for field in _SPLIT))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, to rows from ``with_split`` that are in scan order.
+    """Give lines that are still in the order of their scan their file's name and their numbers.
 
     A large file is read as many splits. Each numbers its own rows and is then shifted by the rows
     of the splits before it, so the lines themselves are not sorted.
     """
-    split = ["_file", "_offset"]
-    rows = checkpointed(scanned.withColumn("_row", F.monotonically_increasing_id()))
-    earlier = Window.partitionBy("_file").orderBy("_offset")
-    shifts = (
-        rows.groupBy(*split)
-        .agg(F.count("*").alias("n"), F.min("_row").alias("first"))
-        .select(*split, (F.sum("n").over(earlier) - F.col("n") - F.col("first")).alias("_shift"))
+    rows = checkpointed(scanned.withColumn("row", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    splits = (
+        rows.groupBy(*_SPLIT)
+        .agg(F.count("*").alias("n"), F.max("row").alias("last_row"))
+        .withColumn("shift", F.sum("n").over(so_far) - F.col("last_row"))
+        .withColumn("file_name", path_segment(F.col("file_path"), 1))
+    )
+    return rows.join(broadcast_if_small(splits), list(_SPLIT)).selectExpr(
+        "file_name", "row + shift AS line_no", "line", "file_modification_time AS arrived_at"
     )
-    numbered = rows.join(broadcast_if_small(shifts), split)
-    numbered = numbered.withColumn("line_no", F.expr("_row + _shift + 1"))
-    return numbered.drop(*split, "_row", "_shift")
 
 
 def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -101,8 +94,8 @@ def file_text(lines: Column) -> Column:
 def merge_folder(spark: SparkSession, folder: str, target: str) -> None:
     """Join the text files of ``folder`` into the file ``target``, in name and line order."""
     target_folder, _, name = str(Location(spark, target)).rpartition("/")
-    lines = with_split(read_lines(spark, folder, line_end="\n"))
-    lines = lines.withColumn("_row", F.monotonically_increasing_id())
-    if merge_lines(lines, target_folder, F.lit(name), ["_file", "_offset"], "_row").isEmpty():
+    lines = _with_split(read_lines(spark, folder, line_end="\n"))
+    lines = lines.withColumn("row", F.monotonically_increasing_id())
+    if merge_lines(lines, target_folder, F.lit(name), _SPLIT, "row").isEmpty():
         empty_file = small_table(spark, [(name, "")], "file string, content string")
         write_files(empty_file, target_folder)

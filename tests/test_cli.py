@@ -21,10 +21,12 @@ def run(spark, tmp_path, odd_tables, capsys):
 
 def test_word_counts(run, tmp_path):
     (tmp_path / "books").mkdir()
-    (tmp_path / "books/one.txt").write_text("b a\tb\n")
+    (tmp_path / "books/one.txt").write_text("a\tb\n")
+    (tmp_path / "books/two.txt").write_text("b")
     counts = [["a", "1"], ["b", "2"]]
     assert run("count-tokenized ~/books ~/counts") == counts
-    assert run("watch ~/books ~/counter --kind words") == counts
+    assert run("watch ~/books ~/counter --kind words --files 1") == counts
+    assert (tmp_path / "counter/counts/commits/1").exists()
     run("map-words ~/books ~/pairs")
     run("reduce-pairs ~/pairs ~/sums")
     run("merge-parts ~/sums ~/merged.txt")

@@ -28,16 +28,17 @@ def measure(picture: np.ndarray) -> dict:
 
 def network_input(picture: np.ndarray, side: int = NETWORK_SIDE) -> np.ndarray:
     """The 1 x 3 x side x side floats that the face network reads: BGR minus the training means."""
-    planes = (picture - np.float32(CHANNEL_MEANS)).transpose(2, 0, 1)[::-1]
-    # Bilinear resizing stretches the rows of the transposed picture, twice.
-    for _ in range(2):
-        planes = np.ascontiguousarray(planes.transpose(0, 2, 1))
-        source = ((np.arange(side) + 0.5) * planes.shape[1] / side - 0.5).clip(0)
-        row = source.astype(int)
-        slopes = np.diff(planes, axis=1, append=planes[:, -1:]).take(row, axis=1)
-        slopes *= np.float32(source - row)[:, None]
-        planes = np.add(slopes, planes.take(row, axis=1), out=slopes)
-    return planes[None]
+    (rows, down), (columns, across) = (_bilinear(size, side) for size in picture.shape[:2])
+    centred = picture.take(rows, axis=0).take(columns, axis=1) - np.float32(CHANNEL_MEANS)
+    planes = np.ascontiguousarray(centred.transpose(2, 0, 1)[::-1])
+    return (down @ (planes @ across.T))[None]
+
+
+def _bilinear(size: int, new_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that resizing reads, and the weight of each in every new position."""
+    source = ((np.arange(new_size) + 0.5) * size / new_size - 0.5).clip(0, size - 1)
+    read = np.union1d(np.floor(source), np.ceil(source))
+    return read.astype(int), np.float32(1 - abs(source[:, None] - read)).clip(0)
 
 
 def sliding_windows(

@@ -58,16 +58,17 @@ def _edges(channels: np.ndarray, contrast: float) -> np.ndarray:
 
 def _outlined(edges: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reject windows spot by spot; returns the rest and the share of edges in their middles."""
-    height, width = edges.shape
-    sums = np.pad(edges, (1, 0)).cumsum(axis=0).cumsum(axis=1)
+    margin = max(edges.shape) // 10 + 2
+    sums = np.pad(edges, margin).cumsum(axis=0).cumsum(axis=1)
+    remaining = windows.T.astype(np.float32)
 
-    def edge_share(part: np.ndarray) -> np.ndarray:
-        x, y, w, h = windows.T
-        x0, x1 = ((x + w * share + 0.5).astype(int).clip(0, width) for share in part[0::2])
-        y0, y1 = ((y + h * share + 0.5).astype(int).clip(0, height) for share in part[1::2])
-        count = sums[y1, x1] - sums[y0, x1] - sums[y1, x0] + sums[y0, x0]
-        return count / np.maximum((x1 - x0) * (y1 - y0), 1)
+    def edges_and_area(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        start, size = remaining[:2] + (margin - 0.5), remaining[2:]
+        (x0, y0), (x1, y1) = (start + size * np.float32(part).reshape(2, 2, 1)).astype(int)
+        top, bottom = y0 * sums.shape[1], y1 * sums.shape[1]
+        left, right = (sums.take(bottom + x) - sums.take(top + x) for x in (x0, x1))
+        return right - left, (x1 - x0) * (y1 - y0)
 
     for spot in _OUTLINE:
-        windows = windows[edge_share(spot) > 0]
-    return windows, edge_share(_MIDDLE)
+        remaining = remaining.compress(edges_and_area(spot)[0] > 0, axis=1)
+    return remaining.T.astype(int), np.divide(*edges_and_area(_MIDDLE))

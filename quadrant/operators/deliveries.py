@@ -4,7 +4,7 @@ Spark's CSV reader trims, unquotes and forgives. Deliveries are held to a strict
 rejected line needs a reason, so the lines are checked and split as text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.functions.sql import computed_once, with_expressions
@@ -58,9 +58,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
     A file's first line is its header. Repeats of it, and lines with another number of fields, are
     not data.
     """
-    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    headers = lines.join(first_lines, ["file_name", "line_no"], "semi").select(
-        "file_name", F.col("line").alias("header"), F.size(F.split("line", ",")).alias("width")
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    headers = (
+        lines.withColumn("place", place)
+        .where("place = 1")
+        .selectExpr("file_name", "line AS header", "size(split(line, ',')) AS width")
     )
     fields = (
         lookup_join(lines, headers, "file_name", spread_by=["line_no"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrant.session import task_count
 from quadrant.sources.workspace import checkpointed
 
 PIECE_ROWS_SETTING = "spark.quadrant.minPieceRows"
@@ -27,7 +28,7 @@ def sample_pieces(keys: DataFrame, min_pieces: int = 1) -> tuple[DataFrame, int]
     total = keys.count()
     pieces = min(
         total // int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS))),
-        PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+        PIECES_PER_PARTITION * task_count(keys.sparkSession),
         MAX_PIECES,
     )
     pieces = min(max(pieces, min_pieces), total)
@@ -76,9 +77,7 @@ def _salts_of_hot_keys(rows: DataFrame, key: str) -> Column | None:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal small but costly rows over all cores; going by their size, Spark would use only one."""
-    session = rows.sparkSession
-    tasks = int(session.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, session.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def merger() -> Column:

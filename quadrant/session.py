@@ -1,9 +1,12 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use, and how wide a session is."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,3 +30,32 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of partitions for work that Spark does not merge into fewer tasks by itself.
+
+    On a single machine, Spark's default of 200 would only multiply small tasks and files.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_untuned_local(spark):
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
+
+
+@contextmanager
+def fitted_partitions(spark: SparkSession) -> Iterator[None]:
+    """For starting a stream, whose state keeps for good the number of partitions it starts with."""
+    if not _is_untuned_local(spark):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+def _is_untuned_local(spark: SparkSession) -> bool:
+    is_local = spark.sparkContext.master.startswith("local")
+    return is_local and spark.conf.get(SHUFFLE_PARTITIONS, None) is None

@@ -24,6 +24,7 @@ class VersionedTable:
 
     With ``keys``, written rows replace the stored rows with the same key; without, they are
     appended. Only the changed rows are written, and many small writes are folded together.
+    Folders that an earlier run left unused are not removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):

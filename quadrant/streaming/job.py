@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quadrant.session import fitted_partitions
 from quadrant.sources.storage import Location
 from quadrant.sources.versioned import VersionedTable
 
@@ -40,14 +41,15 @@ class StreamJob(ABC):
         if self._closed_marker().exists():
             raise RuntimeError(f"the stream in {self.folder} was closed and cannot resume")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .start()
         )
+        with fitted_partitions(self.spark):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -44,7 +44,7 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
     before = spark.conf.getAll
     yield spark.conf.set
-    for name, _ in spark.conf.getAll.items() - before.items():
+    for name, _ in spark.conf.getAll.items() ^ before.items():
         if name in before:
             spark.conf.set(name, before[name])
         else:

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from quadrant.queries import deliveries, evaluation, faces, health, hits, scrapes, words
 from quadrant.schemas import TABLE_SCHEMAS
+from quadrant.session import SHUFFLE_PARTITIONS
 from quadrant.sources.tables import read_table, small_table, stream_table
 from quadrant.sources.text import stream_lines
 from quadrant.sources.versioned import VersionedTable
@@ -68,6 +69,15 @@ def test_stops_and_a_crash_change_nothing(
     assert_matches_sql(job.read(), sql, odd_tables)
 
 
+@pytest.mark.usefixtures("setting")
+def test_state_on_one_machine_has_a_partition_per_core_by_default(spark, tmp_path):
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    deliver(spark, tmp_path, HitCounter, "events", ODD_ROWS["events"])
+    partitions = list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
 def test_a_pending_alert_survives_a_stop_then_fires_and_resolves(spark, tmp_path):
     def arrive(*samples: tuple) -> StreamJob:
         rows = [(at(ts), "services", "a", up, at(received)) for ts, up, received in samples]

@@ -15,6 +15,7 @@ from quadrant.plans import annotation, monitoring, word_counts
 from quadrant.plans.classification import SCENARIOS, TUNED_MODELS, classify_catalog
 from quadrant.plans.deliveries import CatalogTable, ingest
 from quadrant.plans.evaluation import evaluate_models, leaderboard
+from quadrant.plans.requests import dispatch_requests, save_answers
 from quadrant.plans.scenarios import run_scenarios
 from quadrant.queries import named_queries
 from quadrant.schemas import TABLE_SCHEMAS
@@ -26,7 +27,7 @@ from quadrant.sources.text import merge_folder, read_numbered_lines, stream_line
 from quadrant.sources.workspace import stored
 from quadrant.streaming.alerts import AlertStream
 from quadrant.streaming.counters import ConfusionCounter, HitCounter, WordCounter
-from quadrant.streaming.deliveries import DeliveryIngest
+from quadrant.streaming.deliveries import DeliveryClassifier, DeliveryIngest
 from quadrant.streaming.grid import GridStream
 from quadrant.streaming.health import HealthStream
 
@@ -37,6 +38,11 @@ WORD_COUNTS = {
     "single-space": word_counts.count_single_space,
     "two-stage": word_counts.count_in_two_stages,
 }
+STORED_OUTPUTS = {
+    "candidates": annotation.annotate_network_faces,
+    "windows": annotation.annotate_cascade_faces,
+    "masks": annotation.annotate_segments,
+}
 # Each streaming job, and the table whose schema its Parquet files have; None means text files.
 STREAMS = {
     "words": (WordCounter, None),
@@ -97,6 +103,22 @@ def annotate(
     return annotation.annotate_with_segmenter(files, output, model)
 
 
+def paint(spark: SparkSession, found: str, pictures: str, output: str, kind: str) -> DataFrame:
+    """Annotate a Parquet table of pictures from the stored raw output of a model."""
+    return STORED_OUTPUTS[kind](spark.read.parquet(found), spark.read.parquet(pictures), output)
+
+
+def route_requests(spark: SparkSession, requests: str, pictures: str, output: str) -> DataFrame:
+    """Queue a Parquet table of picture requests by function, and set the others aside."""
+    routed = dispatch_requests(spark.read.parquet(requests), spark.read.parquet(pictures), output)
+    return routed.groupBy("outcome").count()
+
+
+def store_answers(spark: SparkSession, requests: str, output: str) -> DataFrame:
+    """Decode and store the pictures that the functions answered with, and their error texts."""
+    return save_answers(spark.read.parquet(requests), output).groupBy("outcome").count()
+
+
 def alerts(spark: SparkSession, samples: str, output: str, minutes: float, **rule) -> DataFrame:
     """Apply an alert rule to a Parquet table of scrape samples."""
     chosen = AlertRule(duration=timedelta(minutes=minutes), **rule)
@@ -109,7 +131,13 @@ def health(spark: SparkSession, checks: str, output: str, fall: int, rise: int)
 
 
 def watch(
-    spark: SparkSession, inbox: str, folder: str, kind: str, every: str | None, files: int | None
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    kind: str,
+    every: str | None,
+    files: int | None,
+    close: bool,
 ) -> DataFrame:
     """Keep a job's tables current with the files that land in an inbox; resumes after a stop."""
     job_type, table = STREAMS[kind]
@@ -119,6 +147,18 @@ def watch(
         stream = stream_lines(spark, inbox, files_per_batch=files)
     job = job_type(spark, folder)
     job.start(stream, every).awaitTermination()
+    if close:
+        job.close()
+    return job.read()
+
+
+def classify_deliveries(
+    spark: SparkSession, catalog: str, inbox: str, folder: str, every: str | None
+) -> DataFrame:
+    """Train a forest on a CSV catalog once, then classify the deliveries that land in an inbox."""
+    job = DeliveryClassifier(spark, folder)
+    job.train_once(read_catalog(spark, catalog))
+    job.start(stream_lines(spark, inbox), every).awaitTermination()
     return job.read()
 
 
@@ -165,6 +205,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--model", choices=["network", "cascade", *annotation.SEGMENTERS], default="network")
     option("--onnx", help="a trained face network to run instead of a built-in model")
 
+    option = command("paint", paint, "found", "pictures", "output")
+    option("--kind", choices=STORED_OUTPUTS, required=True)
+
+    command("route-requests", route_requests, "requests", "pictures", "output")
+    command("store-answers", store_answers, "requests", "output")
+
     option = command("alerts", alerts, "samples", "output")
     option("--name", default=AlertRule.name)
     option("--job", default=AlertRule.job)
@@ -179,6 +225,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--kind", choices=STREAMS, required=True)
     option("--every", help='keep running at this interval, such as "1 minute"')
     option("--files", type=int, help="the most files to take into one batch")
+    option("--close", action="store_true", help="the input has ended: wait for no more late rows")
+
+    option = command("classify-deliveries", classify_deliveries, "catalog", "inbox", "folder")
+    option("--every", help='keep running at this interval, such as "1 minute"')
 
     option = command("query", query, "tables")
     option("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.functions.sql import computed_once, with_expressions
-from quadrant.operators.skew import lookup_join
 from quadrant.schemas import SKY, CatalogLayout
 
 # The accepted forms of a field. Possessive quantifiers keep matching linear on very long lines.
@@ -59,18 +58,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
     not data.
     """
     place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
-    headers = (
-        lines.withColumn("place", place)
-        .where("place = 1")
-        .selectExpr("file_name", "line AS header", "size(split(line, ',')) AS width")
-    )
-    fields = (
-        lookup_join(lines, headers, "file_name", spread_by=["line_no"])
-        .where("line != header")
-        .withColumn("fields", F.split("line", ","))
-        .selectExpr("file_name", "posexplode(if(size(fields) = width, fields, NULL))")
-        .toDF("file_name", "column_no", "field")
-    )
+    headers = lines.withColumn("place", place).where("place = 1").select("file_name", "line")
+    # Lines meet their header by their text and not only by their file, which spreads a huge file.
+    distinct_lines = lines.groupBy("file_name", "line").agg(F.count("*").alias("copies"))
+    fields = _fields_of(distinct_lines.join(headers, ["file_name", "line"], "anti"))
     field = F.col("field")
     integer_rank = (
         F.when(field.try_cast("int").isNotNull(), 0)
@@ -82,18 +73,27 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .when(field.rlike(_whole(_NUMBER)), 2)
         .when(field != "", 3)
     )
-    found = fields.groupBy("file_name", "column_no").agg(
+    column = ["file_name", "width", "column_no"]
+    found = fields.groupBy(*column).agg(
         F.get(F.lit(_TYPES_NARROW_TO_WIDE), F.max(type_rank)).alias("inferred_type"),
-        F.count_if(field != "").alias("n_values"),
-        F.count_if(field == "").alias("n_empty"),
-    )
-    columns = headers.select(
-        "file_name", F.posexplode(F.split("header", ",")).alias("column_no", "column_name")
+        F.expr("sum(if(field = '', 0, copies))").alias("n_values"),
+        F.expr("sum(if(field = '', copies, 0))").alias("n_empty"),
     )
-    return columns.join(found, ["file_name", "column_no"], "left").fillna(
-        {"inferred_type": "string", "n_values": 0, "n_empty": 0}
+    return (
+        _fields_of(headers)
+        .withColumnRenamed("field", "column_name")
+        .join(found, column, "left")
+        .drop("width")
+        .fillna({"inferred_type": "string", "n_values": 0, "n_empty": 0})
     )
 
 
+def _fields_of(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` with its ``width`` in fields, and a row per ``column_no`` and ``field``."""
+    split = lines.withColumn("fields", F.split("line", ",")).withColumn("width", F.size("fields"))
+    fields = split.select("*", F.posexplode("fields").alias("column_no", "field"))
+    return fields.drop("line", "fields")
+
+
 def _whole(pattern: str) -> str:
     return rf"\A{pattern}\z"

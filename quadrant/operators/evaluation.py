@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from quadrant.functions import metrics
 from quadrant.functions.numbers import is_finite
 from quadrant.operators.ordering import OrderedGroups, with_cuts_passed
+from quadrant.operators.quantiles import bin_edges
 from quadrant.operators.skew import broadcast_if_small
 
 SCORE_BINS = 512
-_QUANTILE_ACCURACY = 2500
 _BROADCAST_MODELS = 5000
 
 
@@ -90,15 +90,11 @@ def approximate_roc_area(predictions: DataFrame, by: Sequence[str]) -> DataFrame
 
     The bins follow quantiles of the positives' scores. A cut value is a bin of its own, where ties
     are real. Only pairs that share a bin between two cuts are guessed, at one half, and such a bin
-    holds under 0.3 percent of the positives. So the error stays below 0.0015 for any scores.
+    holds about 0.2 percent of the positives. So the error stays below 0.002 for any scores.
     """
     rows = usable(predictions)
-    shares = F.expr(f"array({', '.join(f'{k / SCORE_BINS}D' for k in range(1, SCORE_BINS))})")
-    positive_score = F.when(F.col("actual") == 1, F.col("score"))
-    cuts = rows.groupBy(*by).agg(
-        F.percentile_approx(positive_score, shares, _QUANTILE_ACCURACY).alias("cuts")
-    )
-    rows = rows.join(broadcast_if_small(cuts, _BROADCAST_MODELS), list(by))
+    cuts = bin_edges(rows.where("actual = 1"), by, "score", SCORE_BINS)
+    rows = rows.join(broadcast_if_small(cuts, _BROADCAST_MODELS), list(by), "left")
     bins = (
         with_cuts_passed(rows, "passed", "score", "cuts", SCORE_BINS - 1)
         .groupBy(*by, F.expr("2 * passed - int(get(cuts, passed - 1) <=> score)").alias("bin"))

@@ -7,7 +7,7 @@ decides the state whatever came before. So a server's state is its latest such v
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quadrant.functions.times import MICROS_PER_SECOND, micros_between
@@ -144,19 +144,24 @@ def _with_streaks(
 ) -> OrderedGroups:
     """Add ``check_no``, and ``streak``: how many checks in a row have had this result.
 
-    Checks too deep in a streak to change anything under ``rules`` are left out, but for a server's
-    first and last. In a healthy pool that is nearly all of them.
+    Checks too deep inside a streak to change anything under ``rules`` are left out, and are not
+    counted. In a healthy pool that is nearly all of them.
     """
     longest = max(max(rule.fall, rule.rise) for rule in rules)
+
+    def is_near_a_change(server: WindowSpec) -> Column:
+        votes = F.sum(F.expr("if(ok, 1, -1)")).over(server.rowsBetween(-longest, 1))
+        return F.abs(votes) < longest + 2
+
     return (
         OrderedGroups.of(checks, SERVER, ["ts"], like=like)
+        .thin(is_near_a_change)
         .running_sum(check_no=F.lit(weight))
         .latest(
             last_pass=F.expr("if(ok, check_no, NULL)"),
             last_failure=F.expr("if(ok, NULL, check_no)"),
         )
         .assign(streak=F.expr("check_no - coalesce(if(ok, last_failure, last_pass), 0)"))
-        .where_or_last((F.col("streak") <= longest) | (F.col("check_no") == weight))
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadrant.operators.skew import broadcast_if_small, sample_pieces
+from quadrant.sources.workspace import checkpointed
 
 _IS_CUT = "_is_cut"
 _PIECE = "_piece"
@@ -54,7 +55,7 @@ class OrderedGroups:
         """
         keys = {"_group": F.xxhash64(F.lit(0), *by), "_key": _order_key(order)}
         sampled = (rows if like is None else like).withColumns(keys).select(*keys)
-        cuts = _cut_points(sampled, min_pieces=1 if by else 2)
+        cuts = _cut_points(sampled, always_divide=not by)
         if not cuts:
             return cls(rows, tuple(by), tuple(order), _has_cuts=False)
 
@@ -78,10 +79,16 @@ class OrderedGroups:
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
-    def where_or_last(self, condition: Column) -> OrderedGroups:
-        """Like ``where``, but also keeps the last row of every piece, and so of every group."""
-        marked = self._rows.withColumn("_is_last", F.lead(F.lit(1)).over(self._window).isNull())
-        return replace(self, _rows=marked.where(condition | F.col("_is_last")).drop("_is_last"))
+    def thin(self, is_needed: Callable[[WindowSpec], Column]) -> OrderedGroups:
+        """Drop the rows that their neighbours make redundant. The window ends with the piece.
+
+        What is left of large groups is stored and cut anew, so later steps do not repeat the work.
+        """
+        needed = self._rows.withColumn("_needed", is_needed(self._window)).where("_needed")
+        thinned = replace(self, _rows=needed.drop("_needed"))
+        if not self._has_cuts:
+            return thinned
+        return OrderedGroups.of(checkpointed(thinned.rows()), self._by, self._order)
 
     def subgroups(self, by: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
         """Divide the groups without a shuffle. ``order`` may only refine the present one."""
@@ -204,12 +211,11 @@ def _order_key(order: Sequence[Column | str]) -> Column:
     return F.struct(*(column.alias(f"k{place}") for place, column in enumerate(columns)))
 
 
-def _cut_points(keys: DataFrame, min_pieces: int) -> pa.Table | None:
+def _cut_points(keys: DataFrame, always_divide: bool) -> pa.Table | None:
     """Per large ``_group``, its ``_cuts``: keys one piece apart, so no more of them than pieces."""
-    plan = sample_pieces(keys, min_pieces)
-    if plan is None:
+    sample = sample_pieces(keys, always_divide)
+    if sample is None:
         return None
-    sample, per_piece = plan
-    cuts = f"filter(sort_array(collect_list(_key)), (key, n) -> n > 0 AND n % {per_piece} = 0)"
-    found = sample.groupBy("_group").agg(F.expr(cuts).alias("_cuts"))
-    return found.where("size(_cuts) > 0").toArrow()
+    groups = sample.rows.groupBy("_group").agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    cuts = f"filter(keys, (key, n) -> n > 0 AND n % {sample.per_piece} = 0) AS _cuts"
+    return groups.where(F.size("keys") > sample.hot_above).selectExpr("_group", cuts).toArrow()

@@ -8,11 +8,9 @@ from pyspark.sql.types import FractionalType, NumericType
 
 from quadrant.functions.sql import double, double_array, finite, quoted
 from quadrant.operators.cleaning import has_no_sentinel, label
-from quadrant.operators.skew import merger
+from quadrant.operators.quantiles import bin_edges
 from quadrant.schemas import SKY, CatalogLayout
 
-# Keeps the rank error of a quantile below 0.04 percent, with 99 percent confidence.
-_SKETCH_SIZE = 8192
 _KEYS_PER_LOOK = 32
 
 
@@ -99,17 +97,7 @@ def preview(table: DataFrame, key: str, limit: int = 5) -> DataFrame:
 
 
 def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int = 32) -> DataFrame:
-    """``(feature, k, cut, n_rows)``: values that divide each column into equally filled bins.
-
-    Every task keeps one KLL sketch per column, and the sketches are merged in two steps.
-    """
-    sketches = values_by_column(rows, columns).groupBy("column_no", merger())
-    partial = sketches.agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
-    merged = partial.groupBy("column_no").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
-    shares = ", ".join(double(k / bins) for k in range(1, bins))
-    cuts = merged.select(
-        column_name(columns).alias("feature"),
-        F.posexplode(F.expr(f"kll_sketch_get_quantile_double(sketch, array({shares}))")),
-        F.kll_sketch_get_n_double("sketch").alias("n_rows"),
-    )
+    """``(feature, k, cut, n_rows)``: values that divide each column into equally filled bins."""
+    edges = bin_edges(values_by_column(rows, columns), ["column_no"], "value", bins)
+    cuts = edges.select(column_name(columns).alias("feature"), F.posexplode("cuts"), "n_rows")
     return cuts.selectExpr("feature", "pos + 1 AS k", "col AS cut", "n_rows")

@@ -1,6 +1,7 @@
 """Joins and groupings that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from quadrant.session import task_count
 from quadrant.sources.workspace import checkpointed
 
-PIECE_ROWS_SETTING = "spark.quadrant.minPieceRows"
-DEFAULT_PIECE_ROWS = 250_000
-PIECES_PER_PARTITION = 8
+HOT_ROWS_SETTING = "spark.quadrant.hotKeyRows"
+DEFAULT_HOT_ROWS = 250_000
+# Several pieces per task even out the luck of which pieces hash to the same one.
+PIECES_PER_TASK = 8
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 20
 
@@ -18,24 +20,30 @@ BROADCAST_ROWS = 500_000
 TASKS_PER_MERGER = 1024
 
 
-def sample_pieces(keys: DataFrame, min_pieces: int = 1) -> tuple[DataFrame, int] | None:
-    """Sample ``keys`` to plan their division into pieces of about one task's worth of rows.
+class KeySample(NamedTuple):
+    """A sample, how many of its rows stand for one piece, and how many make a key hot."""
 
-    Returns the sample and how many of its rows stand for one piece, or None if the input is a
-    single piece. The sample has about ``MAX_PIECES * SAMPLES_PER_PIECE`` rows at most.
+    rows: DataFrame
+    per_piece: int
+    hot_above: float
+
+
+def sample_pieces(keys: DataFrame, always_divide: bool = False) -> KeySample | None:
+    """Sample ``keys`` to plan the division of hot keys into pieces; None if the input is small.
+
+    The sample has about ``MAX_PIECES * SAMPLES_PER_PIECE`` rows at most.
     """
-    settings = keys.sparkSession.conf
+    spark = keys.sparkSession
+    hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     total = keys.count()
-    pieces = min(
-        total // int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS))),
-        PIECES_PER_PARTITION * task_count(keys.sparkSession),
-        MAX_PIECES,
-    )
-    pieces = min(max(pieces, min_pieces), total)
-    if pieces < 2:
+    tasks = min(total // hot_rows, task_count(spark))
+    if total < 2 or (tasks < 2 and not always_divide):
         return None
+    pieces = min(PIECES_PER_TASK * max(tasks, 1), MAX_PIECES, total)
     per_piece = min(SAMPLES_PER_PIECE, total // pieces)
-    return keys.sample(per_piece * pieces / total, seed=0), per_piece
+    fraction = per_piece * pieces / total
+    hot_above = per_piece if always_divide else max(per_piece, fraction * hot_rows)
+    return KeySample(keys.sample(fraction, seed=0), per_piece, hot_above)
 
 
 def lookup_join(
@@ -62,13 +70,13 @@ def lookup_join(
 
 def _salts_of_hot_keys(rows: DataFrame, key: str) -> Column | None:
     """How many ways each row's key is split: by powers of two, about once per piece it fills."""
-    plan = sample_pieces(rows.select(F.xxhash64(key).alias("key")))
-    if plan is None:
+    sample = sample_pieces(rows.select(F.xxhash64(key).alias("key")))
+    if sample is None:
         return None
-    sample, per_piece = plan
+    hot_keys = sample.rows.groupBy("key").count().where(F.col("count") > sample.hot_above)
     tiers: dict[int, list[int]] = {}
-    for hashed, count in sample.groupBy("key").count().where(F.col("count") > per_piece).collect():
-        tiers.setdefault(1 << (count // per_piece).bit_length(), []).append(hashed)
+    for hashed, count in hot_keys.collect():
+        tiers.setdefault(1 << (count // sample.per_piece).bit_length(), []).append(hashed)
     if not tiers:
         return None
     hot = [F.when(F.xxhash64(key).isin(keys), salts) for salts, keys in tiers.items()]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quadrant.operators.skew import PIECE_ROWS_SETTING
+from quadrant.operators.skew import HOT_ROWS_SETTING
 from quadrant.session import build_session
 from tests.odd_rows import ODD_ROWS, write_tables
 
@@ -54,4 +54,4 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def tiny_pieces(setting: Callable[[str, str], None]) -> None:
     """Treat a few dozen rows as a large group, so that small tests take the paths for hot keys."""
-    setting(PIECE_ROWS_SETTING, "25")
+    setting(HOT_ROWS_SETTING, "25")

@@ -189,7 +189,7 @@ def test_the_whole_job_from_csv_to_metrics(spark, larger_tables, tmp_path, scena
     assert has_matrix == bool(report["removed_features"]) == (scenario == "decorrelated")
 
 
-@pytest.mark.parametrize("model", ["naive_bayes", "oracle"])
+@pytest.mark.parametrize("model", ["naive_bayes", "unheard_of"])
 def test_an_unsuitable_model_is_refused_before_any_reading(spark, tmp_path, model):
     with pytest.raises(ValueError, match=model):
         classify_catalog(spark, f"{tmp_path}/absent", str(tmp_path), models=[model])

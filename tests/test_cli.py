@@ -1,10 +1,11 @@
 import pytest
 
 from quadrant.cli import main
-from quadrant.queries.health import HEALTH_TRANSITIONS_SQL
+from quadrant.queries.health import CURRENT_STATES_SQL, HEALTH_TRANSITIONS_SQL
 from quadrant.queries.scrapes import DOWN_EPISODES_SQL
+from quadrant.streaming.health import HealthStream
 from tests.compare import assert_matches_sql, assert_rows
-from tests.odd_rows import HEADER, csv_line, ppm
+from tests.odd_rows import HEADER, ODD_ROWS, csv_line, ppm
 
 
 @pytest.fixture
@@ -51,6 +52,8 @@ def test_deliveries_and_scenarios(run, tmp_path):
     assert origins == [["catalog", "39"], ["inserted", "1"], ["updated", "1"]]
     (result,) = run("compare ~/catalog.csv ~/results --scenarios minmax --models decision_tree")
     assert result[:3] == ["minmax", "decision_tree", "20"]
+    predictions = run("classify-deliveries ~/catalog.csv ~/late*.csv ~/classified")
+    assert [(row[2], row[4]) for row in predictions] == [("39", "1.0"), ("40", "1.0")]
 
 
 def test_evaluation_and_leaderboard(run):
@@ -66,6 +69,19 @@ def test_monitoring(run, spark, odd_tables, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/health"), HEALTH_TRANSITIONS_SQL, odd_tables)
 
 
+def test_closing_a_stream_settles_its_last_rows(run, spark, odd_tables, tmp_path):
+    run("watch @/health_checks* ~/job --kind health --close")
+    assert_matches_sql(HealthStream(spark, tmp_path / "job").read(), CURRENT_STATES_SQL, odd_tables)
+
+
+def test_requests_and_stored_model_output(run, spark, tmp_path):
+    routed = dict(run("route-requests @/image_requests.parquet @/image_files.parquet ~/queues"))
+    assert sum(map(int, routed.values())) == len({row[0] for row in ODD_ROWS["image_requests"]})
+    answers = dict(run("store-answers @/image_requests.parquet ~/answers"))
+    assert int(answers["saved"]) == spark.read.parquet(f"{tmp_path}/answers/outcome=saved").count()
+    assert run("paint @/cascade_windows.parquet @/image_files.parquet ~/framed --kind windows")
+
+
 def test_annotating_a_folder_of_pictures(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/12.ppm").write_bytes(ppm(8, 8, bytes(192)))

@@ -13,7 +13,7 @@ from quadrant.functions import metrics
 from quadrant.functions.numbers import is_finite
 from quadrant.operators.ordering import OrderedGroups, with_cuts_passed
 from quadrant.operators.quantiles import bin_edges
-from quadrant.operators.skew import broadcast_if_small
+from quadrant.operators.skew import broadcast_or_salt
 
 SCORE_BINS = 512
 _BROADCAST_MODELS = 5000
@@ -94,7 +94,7 @@ def approximate_roc_area(predictions: DataFrame, by: Sequence[str]) -> DataFrame
     """
     rows = usable(predictions)
     cuts = bin_edges(rows.where("actual = 1"), by, "score", SCORE_BINS)
-    rows = rows.join(broadcast_if_small(cuts, _BROADCAST_MODELS), list(by), "left")
+    rows = broadcast_or_salt(rows, cuts, by, rows.columns, "left", _BROADCAST_MODELS)
     bins = (
         with_cuts_passed(rows, "passed", "score", "cuts", SCORE_BINS - 1)
         .groupBy(*by, F.expr("2 * passed - int(get(cuts, passed - 1) <=> score)").alias("bin"))

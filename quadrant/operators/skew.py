@@ -49,28 +49,29 @@ def sample_pieces(keys: DataFrame, always_divide: bool = False) -> KeySample | N
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``; ``how`` is "inner" or "left".
+    """Join ``rows`` to a table with one row per ``key``: "inner", "left", "semi" or "anti".
 
     The rows of a hot key are dealt over several tasks by the hash of ``spread_by``, and only that
     key's lookup row is repeated. Hot keys are found in a sample, which decides the speed but never
     the result. It is taken from ``like``, if given: similar rows that are cheaper to read.
     """
-    salts = _salts_of_hot_keys(rows if like is None else like, key)
+    columns = [key] if isinstance(key, str) else list(key)
+    salts = _salts_of_hot_keys(rows if like is None else like, F.xxhash64(*columns))
     if salts is None:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, columns, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*columns, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, key: str) -> Column | None:
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> Column | None:
     """How many ways each row's key is split: by powers of two, about once per piece it fills."""
-    sample = sample_pieces(rows.select(F.xxhash64(key).alias("key")))
+    sample = sample_pieces(rows.select(key_hash.alias("key")))
     if sample is None:
         return None
     hot_keys = sample.rows.groupBy("key").count().where(F.col("count") > sample.hot_above)
@@ -79,10 +80,25 @@ def _salts_of_hot_keys(rows: DataFrame, key: str) -> Column | None:
         tiers.setdefault(1 << (count // sample.per_piece).bit_length(), []).append(hashed)
     if not tiers:
         return None
-    hot = [F.when(F.xxhash64(key).isin(keys), salts) for salts, keys in tiers.items()]
+    hot = [F.when(key_hash.isin(keys), salts) for salts, keys in tiers.items()]
     return F.coalesce(*hot, F.lit(1))
 
 
+def broadcast_or_salt(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Compute and count ``lookup``. Broadcast it if it is small; otherwise use ``lookup_join``."""
+    lookup = checkpointed(lookup)
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return lookup_join(rows, lookup, key, spread_by, how)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal small but costly rows over all cores; going by their size, Spark would use only one."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
@@ -94,7 +110,7 @@ def merger() -> Column:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute and count ``rows``; mark them for broadcast only if they are few."""
+    """Compute and count ``rows``, for a join without hot keys; broadcast them if they are few."""
     rows = checkpointed(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
@@ -112,6 +128,10 @@ def split_crowded(
     found = crowded.limit(BROADCAST_ROWS + 1).toArrow()
     if not found:
         return rows, None
-    if len(found) <= BROADCAST_ROWS:
-        crowded = F.broadcast(rows.sparkSession.createDataFrame(found))
-    return rows.join(crowded, keys, "anti"), rows.join(crowded, keys, "semi")
+
+    def part(how: str) -> DataFrame:
+        if len(found) <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(rows.sparkSession.createDataFrame(found)), keys, how)
+        return lookup_join(rows, crowded, keys, spread_by=rows.columns, how=how)
+
+    return part("anti"), part("semi")

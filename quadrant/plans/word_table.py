@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrant.operators.skew import lookup_join
 from quadrant.operators.words import sum_pairs
 from quadrant.sources.versioned import VersionedTable
 from quadrant.sources.workspace import checkpointed
@@ -35,10 +36,9 @@ class WordCountTable:
         if new_batches.isEmpty():
             return
 
-        # Lines are summed before the join, so a huge batch is spread over the tasks by word.
+        sums = sum_pairs(lines, by=[batch])
         additions = (
-            sum_pairs(lines, by=[batch])
-            .join(new_batches, batch)
+            lookup_join(sums, new_batches, batch, spread_by=["word"], like=lines)
             .groupBy(F.col("word").alias("name"))
             .agg(F.sum("n").alias("added"), F.count("*").alias("added_batches"))
         )

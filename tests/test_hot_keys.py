@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quadrant.operators.components import connected_components
 from quadrant.operators.ordering import OrderedGroups, with_cuts_passed
-from quadrant.operators.skew import broadcast_if_small, lookup_join, split_crowded
+from quadrant.operators.skew import broadcast_if_small, broadcast_or_salt, split_crowded
 from quadrant.sources.tables import small_table
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -70,21 +70,25 @@ def test_cuts_passed_is_a_binary_search(spark, n_cuts):
     assert_rows(found, [(value, bisect.bisect(cuts, value)) for value in range(-1, 13)])
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_lookup_equals_a_plain_join(spark, how):
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize(("max_rows", "is_salted"), [(3, False), (2, True)])
+def test_a_broadcast_or_salted_lookup_equals_a_plain_join(spark, how, max_rows, is_salted):
     rows = small_table(spark, skewed_rows(), SCHEMA)
     lookup = small_table(spark, [("hot", 1), ("a", 2), ("unused", 3)], "key string, found int")
-    joined = lookup_join(rows, lookup, "key", spread_by=["position"], how=how)
-    assert "_salt" in plan_of(joined)
+    joined = broadcast_or_salt(rows, lookup, ["key"], ["position"], how, max_rows)
+    assert ("_salt" in plan_of(joined)) == is_salted
     assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
 
 
-def test_crowded_groups_are_separated_by_exact_count(spark):
-    rows = small_table(spark, [("a",)] * 4 + [("b",)] * 3, "key string")
+@pytest.mark.parametrize("broadcast_rows", [2, 1])
+def test_crowded_groups_are_separated_by_exact_count(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("quadrant.operators.skew.BROADCAST_ROWS", broadcast_rows)
+    few, many = [("b",)] * 3, [("a",)] * 4 + [("hot",)] * 100
+    rows = small_table(spark, few + many, "key string")
     ordinary, crowded = split_crowded(rows, ["key"], max_rows=3)
-    assert_rows(ordinary, [("b",)] * 3)
-    assert_rows(crowded, [("a",)] * 4)
-    assert split_crowded(rows, ["key"], max_rows=4)[1] is None
+    assert_rows(ordinary, few)
+    assert_rows(crowded, many)
+    assert split_crowded(rows, ["key"], max_rows=100)[1] is None
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])

@@ -60,7 +60,10 @@ class OrderedGroups:
             return cls(rows, tuple(by), tuple(order), _has_cuts=False)
 
         most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-        cuts, keyed = rows.sparkSession.createDataFrame(cuts), rows.withColumns(keys)
+        cuts = rows.sparkSession.createDataFrame(cuts)
+        # Unless the types agree even in nullability, every comparison would cast the key again.
+        keys["_key"] = keys["_key"].cast(cuts.schema["_cuts"].dataType.elementType)
+        keyed = rows.withColumns(keys)
         if by:
             keyed = keyed.join(F.broadcast(cuts), "_group", "left")
         else:

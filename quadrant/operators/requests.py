@@ -105,7 +105,9 @@ def _with_picture(requests: DataFrame, files: DataFrame, **details: Column) -> D
     """The distinct requests with ``image_id`` and ``details`` of their URL's latest fetch."""
     named = (value.alias(name) for name, value in details.items())
     fetch = F.struct("fetched_at", "image_id", *named)
-    latest = files.groupBy(F.col("url").alias("image_url")).agg(F.max(fetch).alias("fetch"))
+    # Selecting first keeps the pictures' bytes out of the sort that this aggregate needs.
+    fetches = files.select(F.col("url").alias("image_url"), fetch.alias("fetch"))
+    latest = fetches.groupBy("image_url").agg(F.max("fetch").alias("fetch"))
     return lookup_join(
         requests.distinct(),
         latest.select("image_url", "fetch.*"),

@@ -12,7 +12,7 @@ from quadrant.sources.workspace import checkpointed, stored
 MASKS_PER_PICTURE = 500
 
 # The overlaps that the searches in a crowded picture ask for, one after another.
-_FALLING_BARS = (0.9, 0.75, 0.5, 0.0)
+_FALLING_BARS = (0.9, 0.75, 0.5, 0.2, 0.0)
 _SIZE_CLASS_RATIO = 1.2
 
 
@@ -124,9 +124,8 @@ def _contenders(probes: DataFrame, index: DataFrame, largest: int) -> DataFrame:
 def _pair_up(ids: DataFrame, shapes: DataFrame, others: DataFrame) -> DataFrame:
     """The shapes ``a`` and ``b`` of the distinct ``(image_id, a_id, b_id)``."""
     pairs = checkpointed(ids.select("image_id", "a_id", "b_id").distinct())
-    pairs = pairs.withColumn("key", F.struct("image_id", "b_id"))
-    others = others.selectExpr("struct(image_id, b.id AS b_id) AS key", "b")
-    pairs = lookup_join(pairs, others, "key", spread_by=["a_id"])
+    others = others.withColumn("b_id", F.col("b.id"))
+    pairs = lookup_join(pairs, others, ["image_id", "b_id"], spread_by=["a_id"])
     return pairs.join(shapes.withColumn("a_id", F.col("a.id")), ["image_id", "a_id"])
 
 

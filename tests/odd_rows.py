@@ -79,6 +79,7 @@ def _sky_csv_lines(rng: random.Random) -> list[tuple]:
         return rng.choice([whole] * 9 + ["", HEADER, whole[:40], whole + ",", "\ufeff" + whole])
 
     files = {"a.csv": (70, 60), "b/c d.csv": (20, 0), "\u00f1%.csv": (20, 60), "only.csv": (0, 9)}
+    files["long" * 100] = (3, 0)
     rows = [("headless.csv", 4, "\ufeffx,,y", at(5)), ("headless.csv", 9, "1,,2.5", at(5))]
     for name, (n_lines, arrival) in files.items():
         numbers = sorted(rng.sample(range(2, n_lines + 6), n_lines))

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrant.functions.paths import file_safe, original_name
+from quadrant.queries import words
 from quadrant.sources import versioned
 from quadrant.sources.tables import small_table
 from quadrant.sources.versioned import VersionedTable
 from quadrant.sources.workspace import CHECKPOINT_SETTING, shared_folder, stored, temporary_path
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 SCHEMA = "key string, n bigint"
 
@@ -62,6 +63,16 @@ def test_a_temporary_path_lies_in_the_shared_folder_and_goes_away(spark):
     assert not Path(path.removeprefix("file:")).exists()
 
 
+def test_a_result_outlives_the_executors_shuffle_files_and_caches(spark, odd_tables):
+    result = words.sorted_word_counts(spark, odd_tables)
+    result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, words.NUMBERED_COUNTS_SQL, odd_tables)
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     chosen = [None]
     context = SimpleNamespace(

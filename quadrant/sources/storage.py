@@ -28,6 +28,10 @@ class Location:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

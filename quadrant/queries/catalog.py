@@ -8,7 +8,7 @@ from quadrant.operators.scaling import Scaler
 from quadrant.plans import features
 from quadrant.schemas import SKY
 from quadrant.sources.tables import read_table
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import output_path
 
 
 def each_measurement(template: str, separator: str = ", ") -> str:
@@ -77,7 +77,7 @@ def measurement_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Store the catalog with a numeric label and without the rows that lack a motion value."""
-    return features.clean(_catalog(spark, tables), scratch_path(spark, "cleaned"))
+    return features.clean(_catalog(spark, tables), output_path(spark, "cleaned"))
 
 
 CLEANED_CATALOG_SQL = f"""
@@ -112,7 +112,7 @@ FILLED_MEASUREMENTS_SQL = f"""
 
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
     """Store the training table: a label and a vector of the measurements per usable row."""
-    return features.write_training_table(_catalog(spark, tables), scratch_path(spark, "training"))
+    return features.write_training_table(_catalog(spark, tables), output_path(spark, "training"))
 
 
 TRAINING_TABLE_SQL = f"""
@@ -121,7 +121,7 @@ TRAINING_TABLE_SQL = f"""
 
 def correlation_matrix_export(spark: SparkSession, tables: str) -> DataFrame:
     """Save the feature correlations as one text file and read it back as heat-map cells."""
-    path = f"{scratch_path(spark, 'correlations')}/correlation_matrix.txt"
+    path = f"{output_path(spark, 'correlations')}/correlation_matrix.txt"
     return features.export_correlations(_catalog(spark, tables), path)
 
 
@@ -153,7 +153,7 @@ STRONG_PAIRS_SQL = f"SELECT * FROM ({CORRELATION_MATRIX_SQL}) WHERE i < j AND ab
 
 def prune_correlated_features(spark: SparkSession, tables: str) -> DataFrame:
     """Which correlated features to remove, by the greedy rule and by the cautious one."""
-    return features.prune_features(_catalog(spark, tables), scratch_path(spark, "training"))
+    return features.prune_features(_catalog(spark, tables), output_path(spark, "training"))
 
 
 def standard_scale(spark: SparkSession, tables: str) -> DataFrame:
@@ -188,7 +188,7 @@ MIN_MAX_SCALED_SQL = f"SELECT objid, {MIN_MAX_SCALED} FROM ({USABLE_ROWS})"
 
 def scale_fit_on_train(spark: SparkSession, tables: str) -> DataFrame:
     """Standardise without leakage: with saved statistics of the training rows only."""
-    path = f"{scratch_path(spark, 'scaler')}/scaler.json"
+    path = f"{output_path(spark, 'scaler')}/scaler.json"
     scaled = features.scale_without_leakage(_catalog(spark, tables), path)
     return scaled.select(SKY.key, "split_name", *SKY.measurements)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrant.operators import evaluation
 from quadrant.plans.evaluation import evaluate_models, leaderboard
 from quadrant.sources.tables import read_table, stream_table
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import output_path
 from quadrant.streaming.counters import ConfusionCounter
 
 MODEL = ("scenario", "model")
@@ -42,7 +42,7 @@ def _predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 def evaluate_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Every model's confusion counts and metrics, each also written to its own metrics file."""
-    return evaluate_models(_predictions(spark, tables), scratch_path(spark, "results"))
+    return evaluate_models(_predictions(spark, tables), output_path(spark, "results"))
 
 
 MODEL_METRICS_SQL = f"""
@@ -58,7 +58,7 @@ MODEL_METRICS_SQL = f"""
 
 def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Write the metrics files, read them all back and rank the models on every metric."""
-    folder = scratch_path(spark, "results")
+    folder = output_path(spark, "results")
     evaluate_models(_predictions(spark, tables), folder)
     return leaderboard(spark, folder)
 
@@ -78,7 +78,7 @@ LEADERBOARD_SQL = f"""
 
 def confusion_matrix_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Keep every model's confusion matrix and accuracy current while predictions stream in."""
-    counter = ConfusionCounter(spark, scratch_path(spark, "confusion-counter"))
+    counter = ConfusionCounter(spark, output_path(spark, "confusion-counter"))
     counter.catch_up(stream_table(spark, tables, "scored_objects"))
     return counter.read()
 

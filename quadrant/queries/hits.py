@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from quadrant.operators.hits import number_hits
 from quadrant.sources.tables import read_table, stream_table
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import output_path
 from quadrant.streaming.counters import HitCounter
 
 
 def hit_counter_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Count a stream of hits per type into counters that survive a stop."""
-    counter = HitCounter(spark, scratch_path(spark, "hit-counter"))
+    counter = HitCounter(spark, output_path(spark, "hit-counter"))
     counter.catch_up(stream_table(spark, tables, "events"))
     return counter.read()
 

@@ -8,12 +8,12 @@ from quadrant.operators.findings import without_findings
 from quadrant.operators.pictures import score_pictures
 from quadrant.sources.pictures import scan_pictures, write_pictures
 from quadrant.sources.tables import read_table, read_tables
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import output_path
 
 
 def scan_image_folder(spark: SparkSession, tables: str) -> DataFrame:
     """Stage the fetched pictures as files and list the picture files that a scan finds."""
-    folder = scratch_path(spark, "pictures")
+    folder = output_path(spark, "pictures")
     write_pictures(read_table(spark, tables, "image_files"), folder)
     return scan_pictures(spark, folder).selectExpr(
         "image_id", "file_name", "bigint(length(content)) AS n_bytes", "md5(content) AS checksum"

@@ -1,12 +1,11 @@
 """Saved classifiers. A model counts as saved once its ``classifier.json`` exists."""
 
-import uuid
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from quadrant.operators.classifiers import Classifier
 from quadrant.sources.storage import Location
+from quadrant.sources.workspace import fresh_name
 
 
 def has_classifier(spark: SparkSession, folder: str) -> bool:
@@ -17,7 +16,7 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
     """Save into a new subfolder and then publish it, so an interrupted save leaves no model."""
     model = classifier.model
     if not isinstance(model, float):
-        model = f"model-{uuid.uuid4().hex[:12]}"
+        model = fresh_name("model")
         PipelineModel([classifier.model]).save(f"{folder}/{model}")
     _description(spark, folder).publish_json({"features": classifier.features, "model": model})
 

@@ -23,6 +23,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def require_absent(self) -> None:
         """Refuse an existing output before any work is spent on it."""
         if self.exists():
@@ -52,24 +55,35 @@ class Location:
         finally:
             stream.close()
 
-    def write_json(self, value: Any) -> None:
+    def write_text(self, text: str) -> None:
         """Write this file in place, replacing its content."""
-        self._write(self._path, value)
+        self._write(self._path, text)
+
+    def write_json(self, value: Any) -> None:
+        self.write_text(_json_text(value))
 
     def publish_json(self, value: Any) -> None:
         """Create this file all at once, so that it can serve as a commit marker."""
         self.require_absent()
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        self._write(draft, value)
+        self._write(draft, _json_text(value))
         if not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer created {self} first")
 
+    def move_to(self, target: "Location") -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
-    def _write(self, path: Any, value: Any) -> None:
+    def _write(self, path: Any, text: str) -> None:
         stream = self._fs.create(path, True)
         try:
-            stream.write(json.dumps(value, indent=1).encode() + b"\n")
+            stream.write(text.encode())
         finally:
             stream.close()
+
+
+def _json_text(value: Any) -> str:
+    return json.dumps(value, indent=1) + "\n"

@@ -1,6 +1,5 @@
 """Parquet tables that change atomically, for merges and streaming sinks."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quadrant.sources.storage import Location
+from quadrant.sources.workspace import fresh_name
 
 MAX_CHANGE_FOLDERS = 16
 READABLE_VERSIONS = 32
@@ -16,7 +16,7 @@ _VERSION = "commit_version"
 
 
 class VersionedTable:
-    """A table whose versions are numbered from 0, each published by one small commit file.
+    """A table whose versions have rising numbers, each published by one small commit file.
 
     Every write goes to a new folder and counts only once its commit file exists, so an interrupted
     write changes nothing. Writing a version that exists is skipped: with the micro-batch id as
@@ -24,7 +24,7 @@ class VersionedTable:
 
     With ``keys``, written rows replace the stored rows with the same key; without, they are
     appended. Only the changed rows are written, and many small writes are folded together.
-    Folders that an earlier run left unused are not removed.
+    A run removes only folders that it wrote itself; ``unused_folders`` lists what others left.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
@@ -32,7 +32,7 @@ class VersionedTable:
         self.path = str(path)
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self._own_folders: dict[str, int] = {}
+        self._commits_unused: dict[str, int] = {}
 
     def next_version(self) -> int:
         return Location(self.spark, f"{self.path}/commits").next_number()
@@ -51,7 +51,7 @@ class VersionedTable:
             return
         snapshot, changes = self._folders(version - 1)
         changes = [*changes, self._save(rows, version)]
-        if version == 0:
+        if not snapshot:
             snapshot, changes = changes, []
         elif len(changes) > MAX_CHANGE_FOLDERS and self.keys:
             snapshot, changes = [self._save(self._combine(snapshot, changes), version)], []
@@ -83,16 +83,19 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _save(self, rows: DataFrame, version: int) -> str:
-        folder = f"data/{version}-{uuid.uuid4().hex[:12]}"
+        folder = fresh_name(f"data/{version}")
         rows = rows.to(self.schema).withColumn(_VERSION, F.lit(version).cast("bigint"))
         rows.write.parquet(f"{self.path}/{folder}")
-        self._own_folders[folder] = version
+        self._commits_unused[folder] = 0
         return folder
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version}")
 
     def _folders(self, version: int) -> tuple[list[str], list[str]]:
+        if not self.has_version(version):
+            earlier = (n for n in _versions(self.spark, self.path) if n < version)
+            version = max(earlier, default=-1)
         if version < 0:
             return [], []
         commit = self._commit_file(version).read_json()
@@ -100,13 +103,29 @@ class VersionedTable:
 
     def _commit(self, version: int, snapshot: list[str], changes: list[str]) -> None:
         self._commit_file(version).publish_json({"snapshot": snapshot, "changes": changes})
-        self._expire_own_folders(version, {*snapshot, *changes})
+        self._expire_own_folders({*snapshot, *changes})
 
-    def _expire_own_folders(self, version: int, in_use: set[str]) -> None:
+    def _expire_own_folders(self, in_use: set[str]) -> None:
         """Remove folders that this object wrote and that no recent version uses."""
-        for folder, last_used in list(self._own_folders.items()):
-            if folder in in_use:
-                self._own_folders[folder] = version
-            elif version - last_used >= READABLE_VERSIONS:
+        for folder, age in list(self._commits_unused.items()):
+            self._commits_unused[folder] = 0 if folder in in_use else age + 1
+            if self._commits_unused[folder] >= READABLE_VERSIONS:
                 Location(self.spark, f"{self.path}/{folder}").remove()
-                del self._own_folders[folder]
+                del self._commits_unused[folder]
+
+
+def unused_folders(spark: SparkSession, table: str) -> list[str]:
+    """The data folders of a table that neither a recent version nor a running write can need."""
+    recent = _versions(spark, table)[-READABLE_VERSIONS:]
+    commits = (Location(spark, f"{table}/commits/{version}").read_json() for version in recent)
+    in_use = {folder for commit in commits for folder in commit["snapshot"] + commit["changes"]}
+    return [
+        f"{table}/data/{name}"
+        for name in Location(spark, f"{table}/data").names()
+        if f"data/{name}" not in in_use and int(name.partition("-")[0]) <= max(recent, default=-1)
+    ]
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    names = Location(spark, f"{table}/commits").names()
+    return sorted(int(name) for name in names if name.isdigit())

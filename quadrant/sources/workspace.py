@@ -1,4 +1,8 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+They lie in a scratch folder that the application makes for itself and removes when it ends. What a
+named query is meant to leave behind goes to an output folder apart from that.
+"""
 
 import atexit
 import shutil
@@ -6,15 +10,19 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrant.functions.sql import quoted
 from quadrant.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.quadrant.outputDir"
 
 _choosing_folder = threading.Lock()
+_scratch_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +43,31 @@ def _local_folder(master: str) -> str:
     return folder
 
 
+def fresh_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def output_path(spark: SparkSession, purpose: str) -> str:
+    """A new path that is kept: below ``OUTPUT_SETTING``, or the shared folder's ``outputs``."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/outputs"
+    return f"{root}/{fresh_name(purpose)}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that does not exist yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new path in the shared folder, for data that goes when the application ends."""
+    shared = shared_folder(spark)
+    with _choosing_folder:
+        if shared not in _scratch_folders:
+            _scratch_folders[shared] = f"{shared}/{fresh_name('scratch')}"
+            own = Location(spark, _scratch_folders[shared])
+            own.make_folder()
+            atexit.register(_remove_if_reachable, own)
+    return f"{_scratch_folders[shared]}/{fresh_name(purpose)}"
+
+
+def _remove_if_reachable(folder: Location) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
 
 
 @contextmanager
@@ -69,10 +99,10 @@ def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str]
     """Write ``rows`` as a new Parquet table and continue from that table.
 
     Unlike a checkpoint, the table lets later steps read only the columns they need. An existing
-    ``path`` is refused; without one the table goes to the shared folder.
+    ``path`` is refused; without one the table is scratch data.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    return table.select(*rows.columns) if partition_by else table
+    return table.select(*map(quoted, rows.columns)) if partition_by else table

@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from quadrant.operators.skew import HOT_ROWS_SETTING
 from quadrant.session import build_session
+from quadrant.sources.workspace import OUTPUT_SETTING
 from tests.odd_rows import ODD_ROWS, write_tables
 
 
@@ -55,3 +57,10 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 def tiny_pieces(setting: Callable[[str, str], None]) -> None:
     """Treat a few dozen rows as a large group, so that small tests take the paths for hot keys."""
     setting(HOT_ROWS_SETTING, "25")
+
+
+@pytest.fixture
+def outputs(setting: Callable[[str, str], None], tmp_path: Path) -> Path:
+    """The folder below which named queries write during one test."""
+    setting(OUTPUT_SETTING, str(tmp_path / "outputs"))
+    return tmp_path / "outputs"

@@ -8,8 +8,15 @@ from quadrant.functions.paths import file_safe, original_name
 from quadrant.queries import words
 from quadrant.sources import versioned
 from quadrant.sources.tables import small_table
-from quadrant.sources.versioned import VersionedTable
-from quadrant.sources.workspace import CHECKPOINT_SETTING, shared_folder, stored, temporary_path
+from quadrant.sources.versioned import VersionedTable, unused_folders
+from quadrant.sources.workspace import (
+    CHECKPOINT_SETTING,
+    output_path,
+    scratch_path,
+    shared_folder,
+    stored,
+    temporary_path,
+)
 from tests.compare import assert_matches_sql, assert_rows
 
 SCHEMA = "key string, n bigint"
@@ -47,6 +54,24 @@ def test_many_small_writes_are_folded_together(spark, tmp_path, monkeypatch, key
     assert len(list(tmp_path.glob("data/*"))) <= 4
 
 
+def test_folders_that_earlier_runs_left_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(versioned, "READABLE_VERSIONS", 1)
+    for version in range(0, 10, 2):
+        table = VersionedTable(spark, tmp_path, SCHEMA, ["key"])
+        table.write(small_table(spark, [("a", version)], SCHEMA), version)
+    (tmp_path / "data/9-being-written").mkdir()
+    unused = set(map(Path, unused_folders(spark, str(tmp_path))))
+    read = {Path(file.removeprefix("file:")).parent for file in table.read().inputFiles()}
+    assert set(tmp_path.glob("data/*")) - unused == {*read, tmp_path / "data/9-being-written"}
+    assert_rows(table.read(before=8), [("a", 6)])
+
+
+def test_outputs_lie_apart_from_scratch_data(spark):
+    scratch_folder = scratch_path(spark, "test").rpartition("/")[0]
+    assert not output_path(spark, "test").startswith(scratch_folder)
+
+
 def test_any_name_becomes_one_visible_path_segment_and_back(spark):
     names = ["plain-name.1", "", "~", "..", "../up", "_hidden", "a b+c%2F*", "\u00e9\U0001f600"]
     rows = small_table(spark, [(name,) for name in names], "name string")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators import health
 from quadrant.operators.health import HealthRule
-from quadrant.sources.tables import read_table, stream_table
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.tables import read_table
+from quadrant.sources.workspace import output_path
 from quadrant.streaming.health import HealthStream
 
 COMPARED_RULES = tuple(HealthRule(fall, rise) for fall in (1, 2, 3) for rise in (1, 2, 3))
@@ -50,9 +50,8 @@ HEALTH_TRANSITIONS_SQL = f"""
 
 def server_health_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each server's current state in a table while its checks stream in out of order."""
-    job = HealthStream(spark, scratch_path(spark, "health"))
-    job.catch_up(stream_table(spark, tables, "health_checks"))
-    job.close()
+    job = HealthStream(spark, output_path(spark, "health"))
+    job.replay(f"{tables}/health_checks.parquet")
     return job.read()
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators import alerts, series
 from quadrant.operators.alerts import AlertRule
-from quadrant.sources.tables import read_table, stream_table
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.tables import read_table
+from quadrant.sources.workspace import output_path
 from quadrant.streaming.alerts import AlertStream
 from quadrant.streaming.grid import GridStream
 
@@ -64,9 +64,8 @@ SAMPLE_GRID_SQL = f"""
 
 def sample_grid_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Put streaming samples on the 30-second grid, waiting ten minutes for late ones."""
-    job = GridStream(spark, scratch_path(spark, "grid"))
-    job.catch_up(stream_table(spark, tables, "up_samples"))
-    job.close()
+    job = GridStream(spark, output_path(spark, "grid"))
+    job.replay(f"{tables}/up_samples.parquet")
     return job.read()
 
 
@@ -102,9 +101,8 @@ DOWN_EPISODES_SQL = _episodes(_SERVICES)
 
 def instance_down_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Raise and resolve the five-minute alert on samples that stream in out of order."""
-    job = AlertStream(spark, scratch_path(spark, "alerts"))
-    job.catch_up(stream_table(spark, tables, "up_samples"))
-    job.close()
+    job = AlertStream(spark, output_path(spark, "alerts"))
+    job.replay(f"{tables}/up_samples.parquet")
     return job.read()
 
 

@@ -18,6 +18,14 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# State lies on disk instead of the heap, and a batch uploads only what it changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -44,16 +52,20 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def fitted_partitions(spark: SparkSession) -> Iterator[None]:
-    """For starting a stream, whose state keeps for good the number of partitions it starts with."""
-    if not _is_untuned_local(spark):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """For starting a stream, which keeps for good the state store and partitions it starts with.
+
+    Settings that the session has made itself stay as they are.
+    """
+    wanted = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _is_untuned_local(spark: SparkSession) -> bool:

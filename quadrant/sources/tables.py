@@ -8,6 +8,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quadrant.schemas import TABLE_SCHEMAS
+from quadrant.session import task_count
+
+BATCH_BYTES_SETTING = "spark.quadrant.batchBytes"
+BATCH_BYTES_PER_TASK = 64 << 20
+# By default, Spark skips a new file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "365000d"
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -35,9 +41,20 @@ def stream_files(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files of ``folder`` as they land. A limit divides a backlog, oldest files first."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(folder, file_format, schema, **options)
+    """The files of ``folder`` as they land, whatever their dates.
+
+    A backlog is divided, oldest first, into batches of ``files_per_batch`` or of ``batch_bytes``.
+    """
+    if files_per_batch:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": batch_bytes(spark)}
+    return spark.readStream.load(folder, file_format, schema, maxFileAge=_ANY_FILE_AGE, **limit)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a stream's files one batch takes."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_TASK * task_count(spark))))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.operators.alerts import AlertRule, episodes
-from quadrant.operators.series import select_series
+from quadrant.operators.series import SERIES, select_series
 from quadrant.schemas import TABLE_SCHEMAS
 from quadrant.streaming.settling import ALLOWED_LATENESS, SettlingJob
 
@@ -20,6 +20,9 @@ class AlertStream(SettlingJob):
     samples, the first and the one that fired, so these are put in front of the new samples.
     """
 
+    input_schema = TABLE_SCHEMAS["up_samples"]
+    settled_columns = (*SERIES, "ts", "up")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -27,13 +30,13 @@ class AlertStream(SettlingJob):
         rule: AlertRule = AlertRule(),
         lateness: timedelta = ALLOWED_LATENESS,
     ):
-        super().__init__(spark, folder, TABLE_SCHEMAS["up_samples"], lateness)
+        super().__init__(spark, folder, lateness)
         self.rule = rule
         self._recent = self.table("recent_episodes", f"{_ALERT_SCHEMA}, is_news boolean")
         self._alerts = self.table("alerts", _ALERT_SCHEMA, keys=["instance", "started_at"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return super().transform(select_series(stream, job=self.rule.job))
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return select_series(rows, job=self.rule.job).groupBy(*SERIES, "ts").agg(F.min("up"))
 
     def apply_settled(self, rows: DataFrame, version: int) -> None:
         still_open = self._recent.read(before=version).where("resolved_at IS NULL")
@@ -43,7 +46,7 @@ class AlertStream(SettlingJob):
             F.explode(F.array_compact(F.array("started_at", "fired_at"))).alias("ts"),
             F.lit(float("-inf")).alias("up"),
         )
-        current = episodes(remembered.unionByName(rows.drop("received_at")), self.rule)
+        current = episodes(remembered.unionByName(rows), self.rule)
         announced = still_open.selectExpr("instance", "started_at", "fired_at AS announced_at")
         is_news = F.isnotnull("fired_at") & (F.isnull("announced_at") | F.isnotnull("resolved_at"))
         current = current.join(announced, ["instance", "started_at"], "left")

@@ -5,20 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrant.functions.times import is_on_time, micros
+from quadrant.functions.times import micros
 from quadrant.operators.series import SCRAPE_INTERVAL, SERIES, select_series
-from quadrant.streaming.job import StreamJob, write_stateful
-from quadrant.streaming.settling import ALLOWED_LATENESS
+from quadrant.schemas import TABLE_SCHEMAS
+from quadrant.streaming.settling import ALLOWED_LATENESS, SettlingJob
 
 _SLOT_SCHEMA = "job string, instance string, slot_start timestamp, last_ts timestamp, up double"
 
 
-class GridStream(StreamJob):
-    """Appends each slot's last sample once, when the watermark closes the slot.
+class GridStream(SettlingJob):
+    """Appends each slot's last sample once: when the watermark passes it, or at ``close``."""
 
-    Rows arrive in order of ``received_at``; those received more than ``lateness`` after their
-    ``ts`` are ignored. ``close`` writes the slots that are still open.
-    """
+    input_schema = TABLE_SCHEMAS["up_samples"]
+    settled_columns = (*SERIES, "slot", "sample")
 
     def __init__(
         self,
@@ -27,36 +26,23 @@ class GridStream(StreamJob):
         step: timedelta = SCRAPE_INTERVAL,
         lateness: timedelta = ALLOWED_LATENESS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, lateness)
         self.step = step
-        self.lateness = lateness
         self._slots = self.table("slots", _SLOT_SCHEMA)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        delay = f"{micros(self.lateness)} microseconds"
-        samples = select_series(stream).where(is_on_time(self.lateness)).select(*SERIES, "ts", "up")
-        # Spark follows the slower of two watermarks. The second one, on the receiver's clock, keeps
-        # a sample dated in the future from closing the slots of everyone else.
-        clock = stream.select(F.col("received_at").alias("ts"))
-        rows = samples.withWatermark("ts", delay).unionByName(
-            clock.withWatermark("ts", delay), allowMissingColumns=True
-        )
+    def gather(self, rows: DataFrame) -> DataFrame:
         slot = F.window("ts", f"{micros(self.step)} microseconds")
         last_and_lowest = F.max(F.expr("struct(unix_micros(ts) AS time, -up AS minus_up)"))
-        return rows.groupBy(*SERIES, slot).agg(last_and_lowest)
+        return select_series(rows).groupBy(*SERIES, slot).agg(last_and_lowest)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        slots = batch.toDF(*SERIES, "slot", "sample").selectExpr(
+    def apply_settled(self, rows: DataFrame, version: int) -> None:
+        slots = rows.selectExpr(
             *SERIES,
             "slot.start AS slot_start",
             "timestamp_micros(sample.time) AS last_ts",
             "-sample.minus_up AS up",
         )
-        write_stateful(self._slots, slots.where("up IS NOT NULL"), batch_id)
-
-    def flush(self, version: int) -> None:
-        open_slots = self.spark.read.format("statestore").load(self.checkpoint)
-        self.write_batch(open_slots.select("key.*", "value.*"), version)
+        self._slots.write(slots, version)
 
     def read(self) -> DataFrame:
         return self._slots.read()

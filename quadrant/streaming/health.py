@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrant.operators.health import SERVER, STATE_SCHEMA, HealthRule, advance_states
 from quadrant.schemas import TABLE_SCHEMAS
@@ -12,6 +13,9 @@ from quadrant.streaming.settling import ALLOWED_LATENESS, SettlingJob
 class HealthStream(SettlingJob):
     """Upserts one row per server. The row keeps the current streak, so a stop does not break it."""
 
+    input_schema = TABLE_SCHEMAS["health_checks"]
+    settled_columns = (*SERVER, "ts", "ok")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -19,10 +23,13 @@ class HealthStream(SettlingJob):
         rule: HealthRule = HealthRule(),
         lateness: timedelta = ALLOWED_LATENESS,
     ):
-        super().__init__(spark, folder, TABLE_SCHEMAS["health_checks"], lateness)
+        super().__init__(spark, folder, lateness)
         self.rule = rule
         self._states = self.table("states", STATE_SCHEMA, keys=SERVER)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows.where("ok IS NOT NULL").groupBy(*SERVER, "ts").agg(F.min("ok"))
+
     def apply_settled(self, rows: DataFrame, version: int) -> None:
         states = self._states.read(before=version)
         self._states.write(advance_states(states, rows, self.rule), version)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrant.session import fitted_partitions
+from quadrant.session import streaming_defaults
 from quadrant.sources.storage import Location
 from quadrant.sources.versioned import VersionedTable
 
@@ -48,7 +48,7 @@ class StreamJob(ABC):
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
         )
-        with fitted_partitions(self.spark):
+        with streaming_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -1,9 +1,8 @@
 """Streams whose rows must be handled in time order although they arrive out of order.
 
-Rows wait in a table until the watermark has passed them and no row that is still on time can come
-before them. The settled rows then go through the same operators as stored history does. Compared
-with a state function per key, the rule exists only once, stays in the JVM, and a series with a
-large share of all rows is still spread over many tasks.
+Rows wait in a streaming aggregation until Spark's watermark has passed them. Its state is keyed by
+series and time, so a series with a large share of all rows is spread over many tasks. The settled
+rows then go through the same operators as stored history does, and each rule exists only once.
 """
 
 from abc import abstractmethod
@@ -12,50 +11,85 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrant.concurrency import side_by_side
 from quadrant.functions.times import is_on_time, micros
+from quadrant.sources.replay import arrivals_in_order
+from quadrant.sources.storage import Location
+from quadrant.sources.workspace import checkpointed
 from quadrant.streaming.job import StreamJob
 
 ALLOWED_LATENESS = timedelta(minutes=10)
+# A row exactly at the watermark is late for Spark, which counts in milliseconds, but on time here.
+_WATERMARK_MARGIN = timedelta(milliseconds=1)
+
+
+class OutOfOrderError(RuntimeError):
+    """Rows that were received on time came after the watermark may have passed them."""
 
 
 class SettlingJob(StreamJob):
-    """Base of jobs over rows with a ``ts`` that arrive in order of ``received_at``.
+    """Base of jobs over rows with a ``ts`` whose batches come in order of ``received_at``.
 
-    A row received more than ``lateness`` after its ``ts`` is ignored. The watermark trails the
-    newest ``received_at`` by as much, so the result does not depend on how rows are batched, and a
-    sender whose clock runs ahead cannot make other rows late.
+    A row received more than ``lateness`` after its ``ts`` is ignored, so the result does not depend
+    on how rows are batched. No other row is ever lost: if files come so far out of order that one
+    might be, the stream fails. ``replay`` puts such files in order first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, lateness: timedelta):
+    input_schema: str
+    settled_columns: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta):
         super().__init__(spark, folder)
         self.lateness = lateness
-        self._waiting = self.table("waiting", schema)
+
+    @abstractmethod
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Group on-time rows by keys that include ``ts`` or its window, with one min or max."""
 
     @abstractmethod
     def apply_settled(self, rows: DataFrame, version: int) -> None:
         """Write ``version`` of the job's tables from rows later than all rows applied before."""
 
+    def replay(self, table: str) -> None:
+        """Stream a stored Parquet table in order of receipt, in bounded batches, and close."""
+        order = "received_at"
+        for stream in arrivals_in_order(self.spark, table, self.input_schema, order, self.folder):
+            self.catch_up(stream)
+        self.close()
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_on_time(self.lateness)).select(*self._waiting.schema.names)
+        delay = f"{micros(self.lateness + _WATERMARK_MARGIN)} microseconds"
+        on_time = is_on_time(self.lateness)
+        gathered = self.gather(stream.where(on_time).withWatermark("ts", delay))
+        settled = gathered.toDF(*self.settled_columns).select(F.struct("*").alias("settled"))
+        # Spark follows the slower of two watermarks. The second one, on the receiver's clock, keeps
+        # a row dated in the future from making everyone else's late.
+        arrivals = stream.withWatermark("received_at", delay).select(
+            F.unix_micros("received_at").alias("received"),
+            F.when(on_time, F.unix_micros("ts")).alias("dated"),
+        )
+        return settled.unionByName(arrivals, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = self._waiting.read(before=batch_id).withColumn("waited", F.lit(True))
-        rows = waiting.unionByName(batch, allowMissingColumns=True)
-
-        # The newest row is always still waiting, so the watermark needs no storage of its own.
-        mark = F.unix_micros("received_at") - micros(self.lateness)
-        old_mark, new_mark = rows.agg(F.max(F.when(F.col("waited"), mark)), F.max(mark)).first()
-        time = F.unix_micros("ts")
-        rows = rows.drop("waited")
-        if old_mark is not None:
-            rows = rows.where(time >= old_mark)
-
-        side_by_side(
-            self.spark,
-            lambda: self.apply_settled(rows.where(time < F.lit(new_mark)), batch_id),
-            lambda: self._waiting.replace(rows.where(time >= F.lit(new_mark)), batch_id),
-        )
+        rows = checkpointed(batch)
+        # Spark's watermark starts at the epoch.
+        clock = self._clock(batch_id - 1).read_json() if batch_id else micros(self.lateness) + 1
+        is_behind = F.col("dated") < clock - micros(self.lateness)
+        summary = rows.agg(F.count("settled"), F.count_if(is_behind), F.max("received"))
+        n_settled, n_behind, newest = summary.first()
+        if n_behind:
+            raise OutOfOrderError(
+                f"{n_behind} rows of batch {batch_id} were received on time, but came after files "
+                "with later rows; replay the files in order into a new folder"
+            )
+        self._clock(batch_id).write_json(max(clock, newest or clock))
+        if n_settled:
+            self.apply_settled(rows.where("settled IS NOT NULL").select("settled.*"), batch_id)
 
     def flush(self, version: int) -> None:
-        self.apply_settled(self._waiting.read(before=version), version)
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        waiting = state.select("key.*", "value.*").toDF(*self.settled_columns)
+        self.apply_settled(checkpointed(waiting), version)
+
+    def _clock(self, batch_id: int) -> Location:
+        """Holds the latest receipt up to that batch."""
+        return Location(self.spark, f"{self.folder}/clock/{batch_id}")

@@ -1,5 +1,7 @@
 """Streaming jobs that are stopped between arrivals and crash in the middle of a batch."""
 
+import os
+import time
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from quadrant.queries import deliveries, evaluation, faces, health, hits, scrapes, words
 from quadrant.schemas import TABLE_SCHEMAS
 from quadrant.session import SHUFFLE_PARTITIONS
-from quadrant.sources.tables import read_table, small_table, stream_table
+from quadrant.sources.tables import BATCH_BYTES_SETTING, read_table, small_table, stream_table
 from quadrant.sources.text import stream_lines
 from quadrant.sources.versioned import VersionedTable
 from quadrant.streaming.alerts import AlertStream
@@ -20,6 +22,7 @@ from quadrant.streaming.detections import DetectionStream
 from quadrant.streaming.grid import GridStream
 from quadrant.streaming.health import HealthStream
 from quadrant.streaming.job import StreamJob
+from quadrant.streaming.settling import OutOfOrderError
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.odd_rows import HEADER, ODD_ROWS, at, csv_line
 
@@ -76,6 +79,65 @@ def test_state_on_one_machine_has_a_partition_per_core_by_default(spark, tmp_pat
     partitions = list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))
     assert len(partitions) == spark.sparkContext.defaultParallelism
     assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    assert list(partitions[0].glob("*.changelog"))
+
+
+def test_a_backlog_is_drained_in_bounded_batches_whatever_the_files_dates(spark, setting, tmp_path):
+    setting(BATCH_BYTES_SETTING, "5")
+    (tmp_path / "inbox").mkdir()
+    for ages in ([0], [9, 4000]):
+        for days in ages:
+            (tmp_path / f"inbox/{days}").write_text("word")
+            os.utime(tmp_path / f"inbox/{days}", (time.time() - days * 86_400,) * 2)
+        job = WordCounter(spark, f"{tmp_path}/job")
+        job.catch_up(stream_lines(spark, f"{tmp_path}/inbox"))
+    assert_rows(job.read(), [("word", 3)])
+    assert len(list(tmp_path.glob("job/counts/commits/[0-9]"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "sql"),
+    [
+        (scrapes.sample_grid_stream, "up_samples", scrapes.ON_TIME_GRID_SQL),
+        (scrapes.instance_down_alerts_stream, "up_samples", scrapes.ON_TIME_ALERTS_SQL),
+        (health.server_health_stream, "health_checks", health.CURRENT_STATES_SQL),
+    ],
+    ids=["grid", "alerts", "health"],
+)
+def test_a_table_split_by_series_is_replayed_in_order(
+    spark, setting, odd_tables, tmp_path, outputs, query, table, sql
+):
+    rows = read_table(spark, odd_tables, table)
+    rows.repartitionByRange(3, rows.columns[2]).write.parquet(f"{tmp_path}/{table}.parquet")
+    size = sum(path.stat().st_size for path in tmp_path.glob(f"{table}.parquet/*"))
+    setting(BATCH_BYTES_SETTING, str(size * 2 // 5))
+    assert_matches_sql(query(spark, str(tmp_path)), sql, odd_tables)
+    assert len(list(outputs.glob("*/checkpoint/sources/0/[0-9]"))) == 3
+
+
+def test_an_interrupted_replay_goes_on_where_it_stopped(spark, setting, odd_tables, tmp_path):
+    class Stopping(GridStream):
+        def apply_settled(self, rows, version):
+            raise OSError("simulated stop")
+
+    table = f"{odd_tables}/up_samples.parquet"
+    setting(BATCH_BYTES_SETTING, str(os.path.getsize(table) * 2 // 3))
+    with pytest.raises(StreamingQueryException, match="simulated"):
+        Stopping(spark, tmp_path).replay(table)
+    job = GridStream(spark, tmp_path)
+    job.replay(table)
+    assert_matches_sql(job.read(), scrapes.ON_TIME_GRID_SQL, odd_tables)
+
+
+def test_files_out_of_order_fail_instead_of_losing_rows(spark, tmp_path):
+    def arrive(ts: int, received: int) -> StreamJob:
+        sample = (at(ts), "services", "a", 0, at(received))
+        return deliver(spark, tmp_path, AlertStream, "up_samples", [sample])
+
+    arrive(5000, 5000)
+    arrive(0, 4000)
+    with pytest.raises(StreamingQueryException, match=f"{OutOfOrderError.__name__}: 1 rows"):
+        arrive(0, 0)
 
 
 def test_a_pending_alert_survives_a_stop_then_fires_and_resolves(spark, tmp_path):

@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.functions.sql import computed_once, with_expressions
+from quadrant.operators.skew import broadcast_or_salt
 from quadrant.schemas import SKY, CatalogLayout
+from quadrant.sources.workspace import checkpointed
 
 # The accepted forms of a field. Possessive quantifiers keep matching linear on very long lines.
 _ID = "[0-9]{1,18}+"
 _INTEGER = "[+-]?+[0-9]++"
 _NUMBER = "(?:NaN|[+-]?+[0-9]++(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)"
+_FORMS = {"bigint": _ID, "double": f"{_NUMBER}?+", "string": "[^,]*+"}
+_VALUES = {
+    "bigint": "bigint(_fields[{}])",
+    "double": "get(_numbers, {})",
+    "string": "nullif(_fields[{}], '')",
+}
 
 _TYPES_NARROW_TO_WIDE = ["int", "bigint", "double", "string"]
 
@@ -24,7 +32,7 @@ def parse_lines(lines: DataFrame, layout: CatalogLayout = SKY) -> DataFrame:
     The other statuses are "blank", "header", "field_count" and "bad_value".
     """
     line = F.col("line")
-    forms = [_ID] * len(layout.ids) + [f"{_NUMBER}?+"] * len(layout.measurements) + ["[^,]*+"]
+    forms = [_FORMS[kind] for kind in layout.types.values()]
     status = (
         F.when(line.rlike(_whole(",".join(forms))), "ok")
         .when(line == "", "blank")
@@ -34,11 +42,12 @@ def parse_lines(lines: DataFrame, layout: CatalogLayout = SKY) -> DataFrame:
     )
     fields = F.when(F.col("line_status") == "ok", F.split(line, ","))
     # A loop over the measurements keeps the generated code small enough to be compiled.
-    texts = F.slice("_fields", len(layout.ids) + 1, len(layout.measurements))
-    numbers = F.transform(texts, lambda text: F.when(text != "", text.cast("double")))
-    values = {name: f"bigint(_fields[{place}])" for place, name in enumerate(layout.ids)}
-    values |= {name: f"get(_numbers, {place})" for place, name in enumerate(layout.measurements)}
-    values[layout.class_column] = "nullif(element_at(_fields, -1), '')"
+    measured = [place for place, kind in enumerate(layout.types.values()) if kind == "double"]
+    numbers = F.transform(
+        "_fields", lambda text, at: F.when(at.isin(measured) & (text != ""), text.cast("double"))
+    )
+    columns = enumerate(layout.types.items())
+    values = {name: _VALUES[kind].format(place) for place, (name, kind) in columns}
     split = (
         lines.select("*", computed_once(status.alias("line_status")))
         .select("*", computed_once(fields.alias("_fields")))
@@ -58,10 +67,14 @@ def infer_types(lines: DataFrame) -> DataFrame:
     not data.
     """
     place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
-    headers = lines.withColumn("place", place).where("place = 1").select("file_name", "line")
-    # Lines meet their header by their text and not only by their file, which spreads a huge file.
-    distinct_lines = lines.groupBy("file_name", "line").agg(F.count("*").alias("copies"))
-    fields = _fields_of(distinct_lines.join(headers, ["file_name", "line"], "anti"))
+    first_lines = lines.withColumn("place", place).where("place = 1")
+    headers = checkpointed(first_lines.select("file_name", "line"))
+    # A header of any length travels to its lines as its size and digest.
+    size, digest = F.octet_length("line"), F.sha2("line", 256)
+    marks = headers.select("file_name", size.alias("size"), digest.alias("digest"))
+    marked = broadcast_or_salt(lines, marks, ["file_name"], spread_by=["line_no"])
+    data = marked.where((size != F.col("size")) | (digest != F.col("digest")))
+    fields = _fields_of(data.select("file_name", "line"))
     field = F.col("field")
     integer_rank = (
         F.when(field.try_cast("int").isNotNull(), 0)
@@ -76,8 +89,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     column = ["file_name", "width", "column_no"]
     found = fields.groupBy(*column).agg(
         F.get(F.lit(_TYPES_NARROW_TO_WIDE), F.max(type_rank)).alias("inferred_type"),
-        F.expr("sum(if(field = '', 0, copies))").alias("n_values"),
-        F.expr("sum(if(field = '', copies, 0))").alias("n_empty"),
+        F.count_if(field != "").alias("n_values"),
+        F.count_if(field == "").alias("n_empty"),
     )
     return (
         _fields_of(headers)

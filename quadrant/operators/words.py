@@ -10,7 +10,8 @@ from quadrant.functions.text import ASCII_WHITE_SPACE, TokenRule, lines_of
 from quadrant.operators.ordering import OrderedGroups
 from quadrant.operators.skew import merger
 
-# A count is a whole number short enough that sums of many stay within 64 bits.
+EXACT_SUM = "decimal(38, 0)"
+
 _COUNT = r"\A[+-]?[0-9]{1,15}\z"
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -34,10 +35,11 @@ def count_words(lines: DataFrame, rule: TokenRule, by: Sequence[str] = ()) -> Da
     return words(lines, rule, by).groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
-def sum_pairs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sum_pairs(lines: DataFrame, by: Sequence[str] = (), sum_type: str = "bigint") -> DataFrame:
     """``(*by, word, n, n_lines)``: the sum and number of each word's ``word<TAB>count`` lines.
 
     Other lines are discarded. Most pair lines are copies, so they are counted before being parsed.
+    Only a finished sum has to fit ``sum_type``, whatever cancels out on the way.
     """
     white_space = F.lit(ASCII_WHITE_SPACE)
     halves = F.split(F.btrim("line", white_space), "\t", 2).alias("halves")
@@ -49,7 +51,7 @@ def sum_pairs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .where(count.rlike(_COUNT))
         .groupBy(*by, F.get("halves", 0).alias("word"))
         .agg(
-            F.sum(count.try_cast("bigint") * F.col("copies")).alias("n"),
+            F.sum(count.try_cast("decimal(15, 0)") * F.col("copies")).cast(sum_type).alias("n"),
             F.sum("copies").alias("n_lines"),
         )
     )

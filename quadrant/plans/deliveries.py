@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrant.concurrency import side_by_side
 from quadrant.operators.deliveries import accepted, parse_lines
 from quadrant.schemas import SKY, CatalogLayout
 from quadrant.sources.versioned import VersionedTable
@@ -11,20 +10,16 @@ from quadrant.sources.workspace import stored
 
 
 def ingest(lines: DataFrame, output_folder: str, layout: CatalogLayout = SKY) -> DataFrame:
-    """Write well-formed lines to ``accepted/`` as typed rows and the rest to ``quarantine/``.
+    """Parse every line once, and store it under ``shelf=accepted`` or ``shelf=quarantine``.
 
+    Accepted lines are typed rows; quarantined ones keep their text, and ``line_status`` says why.
     Returns every line's ``file_name, line_no, line_status`` and catalog columns.
     """
     parsed = parse_lines(lines.select("file_name", "line_no", "line"), layout)
-    rejected = parsed.where("line_status != 'ok'").drop(*layout.columns)
-    rows, quarantine = side_by_side(
-        lines.sparkSession,
-        lambda: stored(accepted(parsed), f"{output_folder}/accepted"),
-        lambda: stored(rejected, f"{output_folder}/quarantine"),
-    )
-    return quarantine.drop("line").unionByName(
-        rows.withColumn("line_status", F.lit("ok")), allowMissingColumns=True
-    )
+    is_ok = F.col("line_status") == "ok"
+    shelf = F.when(is_ok, "accepted").otherwise("quarantine")
+    shelved = parsed.withColumns({"line": F.when(~is_ok, F.col("line")), "shelf": shelf})
+    return stored(shelved, output_folder, partition_by=["shelf"]).drop("line", "shelf")
 
 
 class CatalogTable:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quadrant.functions.paths import file_safe
 from quadrant.functions.text import TokenRule, tab_line, tuple_line
 from quadrant.operators.words import count_words, number_words, sum_pairs, words
+from quadrant.sources.files import concatenate_files, write_files
 from quadrant.sources.storage import Location
-from quadrant.sources.text import merge_folder, merge_lines, read_lines, write_lines
+from quadrant.sources.text import gather_chunks, merge_folder, read_lines, write_lines
 from quadrant.sources.workspace import checkpointed, temporary_path
 
 
@@ -38,14 +39,9 @@ def map_words(spark: SparkSession, input_path: str, output_folder: str) -> None:
 
 
 def reduce_pairs(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
-    """The reducer, over files of pair lines. As in a pipe, only a line feed ends a line."""
-    return reduce_lines(read_lines(spark, input_path, line_end="\n"), output_folder)
-
-
-def reduce_lines(lines: DataFrame, output_folder: str) -> DataFrame:
-    """Add up pair lines in any order; write sorted files of ``word<TAB>n`` lines."""
-    Location(lines.sparkSession, output_folder).require_absent()
-    sums = checkpointed(sum_pairs(lines))
+    """The reducer: add up files of pair lines; write sorted files of ``word<TAB>n`` lines."""
+    Location(spark, output_folder).require_absent()
+    sums = checkpointed(sum_pairs(read_lines(spark, input_path)))
     _write_counts(sums.sortWithinPartitions("word"), output_folder)
     return sums
 
@@ -69,14 +65,20 @@ def count_in_key_order(lines: DataFrame, output_folder: str) -> DataFrame:
 def merge_folders(lines: DataFrame, output_folder: str) -> DataFrame:
     """Merge ``(folder, file_name, line_no, line)`` into one file per folder.
 
+    Chunks of the part files are sorted and written in parallel, after the only shuffle of the text.
     Returns ``(folder, n_files, n_lines, n_bytes, checksum)``.
     """
+    spark = lines.sparkSession
     merged_name = F.concat(file_safe(F.col("folder")), F.lit(".txt"))
-    listing = merge_lines(lines, output_folder, merged_name, ["folder", "file_name"], "line_no")
-    folders = lines.groupBy("folder").agg(
-        F.count_distinct("file_name").alias("n_files"), F.count("*").alias("n_lines")
+    with temporary_path(spark, "chunks") as staged:
+        chunks = write_files(gather_chunks(lines, ["folder", "file_name"]), staged)
+        source = F.concat(F.lit(f"{Location(spark, staged)}/"), "file")
+        parts = chunks.withColumns({"source": source, "file": merged_name})
+        listing = concatenate_files(parts, output_folder, "file_name", "chunk_no")
+    folders = parts.groupBy("file", "folder").agg(
+        F.count_distinct("file_name").alias("n_files"), F.sum("n_rows").alias("n_lines")
     )
-    return folders.withColumn("file", merged_name).join(listing, "file").drop("file")
+    return folders.join(listing, "file").drop("file")
 
 
 def _write_counts(counts: DataFrame, folder: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.operators.skew import lookup_join
-from quadrant.operators.words import sum_pairs
+from quadrant.operators.words import EXACT_SUM, sum_pairs
 from quadrant.sources.versioned import VersionedTable
 from quadrant.sources.workspace import checkpointed
 
@@ -17,7 +17,7 @@ class WordCountTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "kind string, name string, n bigint, n_batches bigint, inserted boolean"
+        schema = f"kind string, name string, n {EXACT_SUM}, n_batches bigint, inserted boolean"
         self._table = VersionedTable(spark, path, schema, keys=["kind", "name"])
 
     def create(self, counts: DataFrame) -> None:
@@ -36,7 +36,7 @@ class WordCountTable:
         if new_batches.isEmpty():
             return
 
-        sums = sum_pairs(lines, by=[batch])
+        sums = sum_pairs(lines, by=[batch], sum_type=EXACT_SUM)
         additions = (
             lookup_join(sums, new_batches, batch, spread_by=["word"], like=lines)
             .groupBy(F.col("word").alias("name"))
@@ -55,4 +55,4 @@ class WordCountTable:
     def read(self) -> DataFrame:
         """``(word, n, n_batches, inserted)``; ``inserted`` marks words that a batch brought in."""
         words = self._table.read().where("kind = 'word'")
-        return words.select(F.col("name").alias("word"), "n", "n_batches", "inserted")
+        return words.selectExpr("name AS word", "bigint(n) AS n", "n_batches", "inserted")

@@ -7,7 +7,7 @@ from quadrant.plans.deliveries import CatalogTable, ingest
 from quadrant.schemas import SKY
 from quadrant.sources.staging import through_named_files
 from quadrant.sources.tables import read_table, stream_table
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import output_path
 from quadrant.streaming.deliveries import DeliveryClassifier, DeliveryIngest
 
 _NUMBER = "NaN|[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
@@ -15,7 +15,7 @@ _VALUES = ", ".join(
     f"if(line_status = 'ok', nullif(fields[{place}], ''), NULL)::{kind} AS {name}"
     for place, (name, kind) in enumerate(SKY.types.items(), start=1)
 )
-_PARSED = f"""
+_PARSE_LINES = f"""
     SELECT file_name, line_no, arrived_at, line_status, {_VALUES}
     FROM (SELECT *, string_split(line, ',') AS fields,
                  CASE WHEN line = '' THEN 'blank'
@@ -24,7 +24,8 @@ _PARSED = f"""
                       WHEN regexp_full_match(
                           line, '([0-9]{{1,18}},){{4}}(({_NUMBER})?,){{20}}[^,]*') THEN 'ok'
                       ELSE 'bad_value' END AS line_status
-          FROM sky_csv_lines)"""
+          FROM lines)"""
+_PARSED = f"WITH lines AS (FROM sky_csv_lines) {_PARSE_LINES}"
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,10 +34,21 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalog_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load delivery files against the declared schema and quarantine what does not fit."""
-    return ingest(through_named_files(_lines(spark, tables)), scratch_path(spark, "ingest"))
+    with through_named_files(_lines(spark, tables)) as lines:
+        return ingest(lines, output_path(spark, "ingest"))
 
 
-PARSED_LINES_SQL = f"SELECT * EXCLUDE (arrived_at) FROM ({_PARSED})"
+PARSED_LINES_SQL = rf"""
+    WITH files AS (
+        SELECT file_name, max(arrived_at) AS arrived_at,
+               regexp_split_to_array(
+                   string_agg(line || chr(10), '' ORDER BY line_no), '\r\n|\n|\r')[:-2] AS texts
+        FROM sky_csv_lines GROUP BY file_name),
+    lines AS (
+        SELECT file_name, generate_subscripts(texts, 1) AS line_no, unnest(texts) AS line,
+               arrived_at
+        FROM files)
+    SELECT * EXCLUDE (arrived_at) FROM ({_PARSE_LINES})"""
 
 
 def catalog_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,7 +83,7 @@ INFERRED_TYPES_SQL = f"""
 
 def catalog_delivery_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the deliveries into the stored catalog; an object's latest line replaces its row."""
-    table = CatalogTable(spark, scratch_path(spark, "catalog-table"))
+    table = CatalogTable(spark, output_path(spark, "catalog-table"))
     table.create(read_table(spark, tables, "sky_objects"))
     table.merge(_lines(spark, tables))
     return table.read()
@@ -92,7 +104,7 @@ MERGED_CATALOG_SQL = f"""
 
 def catalog_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest deliveries as they arrive, keeping class and missing-value counts per run."""
-    job = DeliveryIngest(spark, scratch_path(spark, "ingest"))
+    job = DeliveryIngest(spark, output_path(spark, "ingest"))
     job.catch_up(stream_table(spark, tables, "sky_csv_lines"))
     return job.read()
 
@@ -107,7 +119,7 @@ RUN_COUNTS_SQL = f"""
 
 def classify_deliveries_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save a forest on the catalog, then classify delivered objects as they arrive."""
-    job = DeliveryClassifier(spark, scratch_path(spark, "classified"))
+    job = DeliveryClassifier(spark, output_path(spark, "classified"))
     job.train_once(read_table(spark, tables, "sky_objects"))
     job.catch_up(stream_table(spark, tables, "sky_csv_lines"))
     return job.read()

@@ -6,10 +6,10 @@ from quadrant.functions.text import TokenRule
 from quadrant.operators import words
 from quadrant.plans import word_counts
 from quadrant.plans.word_table import WordCountTable
-from quadrant.sources.staging import as_text_files, through_text_files
+from quadrant.sources.staging import as_text_files
 from quadrant.sources.tables import read_table
 from quadrant.sources.text import stream_lines
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import output_path
 from quadrant.streaming.counters import WordCounter
 
 TOP_WORDS = 20
@@ -22,16 +22,21 @@ _TOKENS = r"""
 _WHITESPACE_WORDS = r"""
     SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f\v]+')) AS word FROM book_lines"""
 _PAIR_PATTERN = r"[[:space:]]*([^[:space:]][^\t]*)\t[[:space:]]*([+-]?[0-9]{1,15})[[:space:]]*"
-_PAIRS = f"""
-    SELECT folder, regexp_extract(line, '{_PAIR_PATTERN}', 1) AS word,
-           regexp_extract(line, '{_PAIR_PATTERN}', 2)::BIGINT AS n
-    FROM pair_lines WHERE regexp_full_match(line, '{_PAIR_PATTERN}')"""
+_PAIR_FILE_LINES = r"""(
+    SELECT folder, unnest(regexp_split_to_array(line, '[\r\n]')) AS line FROM pair_lines)"""
+
+
+def _pairs(lines: str) -> str:
+    return f"""
+        SELECT folder, regexp_extract(line, '{_PAIR_PATTERN}', 1) AS word,
+               regexp_extract(line, '{_PAIR_PATTERN}', 2)::BIGINT AS n
+        FROM {lines} WHERE regexp_full_match(line, '{_PAIR_PATTERN}')"""
 
 
 def word_count_single_space(spark: SparkSession, tables: str) -> DataFrame:
     """Count the pieces between single spaces, from text files to one merged result file."""
     with as_text_files(read_table(spark, tables, "book_lines")) as books:
-        return word_counts.count_single_space(spark, books, scratch_path(spark, "counts"))
+        return word_counts.count_single_space(spark, books, output_path(spark, "counts"))
 
 
 SINGLE_SPACE_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_SPACE_PIECES}) GROUP BY word"
@@ -40,12 +45,12 @@ SINGLE_SPACE_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_SPACE_PIECES}) GR
 def word_count_tokenized(spark: SparkSession, tables: str) -> DataFrame:
     """Count the words between runs of blanks, from text files to sorted count files."""
     with as_text_files(read_table(spark, tables, "book_lines")) as books:
-        return word_counts.count_tokenized(spark, books, scratch_path(spark, "counts"))
+        return word_counts.count_tokenized(spark, books, output_path(spark, "counts"))
 
 
 def word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the same counts current while text files arrive."""
-    counter = WordCounter(spark, scratch_path(spark, "word-counter"))
+    counter = WordCounter(spark, output_path(spark, "word-counter"))
     with as_text_files(read_table(spark, tables, "book_lines")) as books:
         counter.catch_up(stream_lines(spark, books))
     return counter.read()
@@ -57,7 +62,7 @@ TOKEN_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_TOKENS}) GROUP BY word"
 def word_count_map_reduce(spark: SparkSession, tables: str) -> DataFrame:
     """Count words in two stages that hand over through a folder of ``word<TAB>1`` lines."""
     with as_text_files(read_table(spark, tables, "book_lines")) as books:
-        return word_counts.count_in_two_stages(spark, books, scratch_path(spark, "counts"))
+        return word_counts.count_in_two_stages(spark, books, output_path(spark, "counts"))
 
 
 WHITESPACE_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_WHITESPACE_WORDS}) GROUP BY word"
@@ -65,18 +70,19 @@ WHITESPACE_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_WHITESPACE_WORDS})
 
 def sum_pair_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Add up the pair lines of other mappers, discarding those without a whole-number count."""
-    pairs = through_text_files(read_table(spark, tables, "pair_lines"))
-    return word_counts.reduce_lines(pairs, scratch_path(spark, "counts"))
+    with as_text_files(read_table(spark, tables, "pair_lines")) as pairs:
+        return word_counts.reduce_pairs(spark, pairs, output_path(spark, "counts"))
 
 
 PAIR_SUMS_SQL = f"""
-    SELECT word, sum(n)::BIGINT AS n, count(*) AS n_lines FROM ({_PAIRS}) GROUP BY word"""
+    SELECT word, sum(n)::BIGINT AS n, count(*) AS n_lines
+    FROM ({_pairs(_PAIR_FILE_LINES)}) GROUP BY word"""
 
 
 def merge_part_files(spark: SparkSession, tables: str) -> DataFrame:
     """Merge each folder's part files into one file and report its size and checksum."""
     lines = read_table(spark, tables, "pair_lines")
-    return word_counts.merge_folders(lines, scratch_path(spark, "merged"))
+    return word_counts.merge_folders(lines, output_path(spark, "merged"))
 
 
 MERGED_FILES_SQL = """
@@ -102,7 +108,7 @@ DOCUMENT_LINES_SQL = r"""
 def sorted_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Write the counts in one total key order, and give each word its place and running total."""
     lines = read_table(spark, tables, "book_lines")
-    return word_counts.count_in_key_order(lines, scratch_path(spark, "counts"))
+    return word_counts.count_in_key_order(lines, output_path(spark, "counts"))
 
 
 NUMBERED_COUNTS_SQL = f"""
@@ -140,7 +146,7 @@ RULE_DIFFERENCES_SQL = f"""
 
 def word_count_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Store the books' counts as a table and merge every folder of pair lines into it."""
-    table = WordCountTable(spark, scratch_path(spark, "word-table"))
+    table = WordCountTable(spark, output_path(spark, "word-table"))
     table.create(words.count_words(read_table(spark, tables, "book_lines"), TokenRule.WHITESPACE))
     table.merge(read_table(spark, tables, "pair_lines"))
     return table.read()
@@ -151,7 +157,7 @@ MERGED_COUNTS_SQL = f"""
            coalesce(n_batches, 0) AS n_batches, books.n IS NULL AS inserted
     FROM ({WHITESPACE_COUNTS_SQL}) books
     FULL JOIN (SELECT word, sum(n) AS n, count(DISTINCT folder) AS n_batches
-               FROM ({_PAIRS}) GROUP BY word) batches USING (word)"""
+               FROM ({_pairs("pair_lines")}) GROUP BY word) batches USING (word)"""
 
 
 def vocabulary_size_approx(spark: SparkSession, tables: str) -> DataFrame:

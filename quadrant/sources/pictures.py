@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrant.functions.paths import path_segment
+from quadrant.functions.paths import file_name_of
 from quadrant.sources.files import write_files
 from quadrant.sources.storage import Location
 
@@ -25,7 +25,7 @@ def scan_pictures(spark: SparkSession, folder: str, pattern: str = "*.ppm") -> D
     A file whose name is not a number gets the hash of its path as id.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    named = files.withColumn("file_name", path_segment(F.col("_metadata.file_path"), 1))
+    named = files.withColumn("file_name", file_name_of(F.col("_metadata.file_path")))
     number = F.regexp_extract("file_name", r"\A(-?[0-9]+)\.[^.]*\z", 1).try_cast("bigint")
     image_id = F.coalesce(number, F.xxhash64("path"))
     return named.select(image_id.alias("image_id"), "file_name", "content")

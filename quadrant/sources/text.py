@@ -5,28 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrant.functions.paths import path_segment
+from quadrant.functions.numbers import floor_div
+from quadrant.functions.paths import file_name_of
 from quadrant.operators.skew import broadcast_if_small
-from quadrant.sources.files import write_files
+from quadrant.sources.files import concatenate_files, write_files
 from quadrant.sources.storage import Location
 from quadrant.sources.tables import small_table, stream_files
 from quadrant.sources.workspace import checkpointed
 
-LINES_PER_CHUNK = 8192
+LINES_PER_CHUNK = 50_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROW_IDS_PER_PARTITION = 1 << 33
 _SPLIT = ("file_path", "file_block_start", "file_modification_time")
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """One row per ``line``. Lines end at LF, CR or CRLF unless ``line_end`` is given."""
-    return spark.read.text(path, lineSep=line_end).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``line``. Lines end at LF, CR or CRLF."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line, arrived_at)``, with the file's modification time as arrival."""
-    return number_lines(_with_split(read_lines(spark, path, line_end)))
+    return number_lines(_with_split(read_lines(spark, path)))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,39 +52,35 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         rows.groupBy(*_SPLIT)
         .agg(F.count("*").alias("n"), F.max("row").alias("last_row"))
         .withColumn("shift", F.sum("n").over(so_far) - F.col("last_row"))
-        .withColumn("file_name", path_segment(F.col("file_path"), 1))
+        .withColumn("file_name", file_name_of(F.col("file_path")))
     )
     return rows.join(broadcast_if_small(splits), list(_SPLIT)).selectExpr(
         "file_name", "row + shift AS line_no", "line", "file_modification_time AS arrived_at"
     )
 
 
-def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write the ``line`` column so that ``read_lines`` returns the same text."""
-    starts_file = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
-    lines.select(guarded_line(F.col("line"), starts_file)).write.mode(mode).text(folder)
-
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write the ``line`` column so that ``read_lines`` returns the same text.
 
-def guarded_line(line: Column, starts_file: Column) -> Column:
-    """Double a byte order mark at the start of a file, because readers drop the first one."""
-    guard = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    return F.concat_ws("", guard, line)
+    A byte order mark at the start of a file is doubled, because readers drop the first one.
+    """
+    starts_file = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
+    guard = F.when(starts_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines.select(F.concat_ws("", guard, "line")).write.text(folder)
 
 
-def merge_lines(
-    lines: DataFrame, folder: str, file: Column, parts: Sequence[str], line_no: str
-) -> DataFrame:
-    """Write ``line`` values into files, ordered by ``parts`` and then by ``line_no``.
+def gather_chunks(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join each group's ``line`` values, in order of ``line_no``, into texts of bounded size.
 
-    ``file`` is computed from the ``parts`` columns and names the file that a part belongs to.
-    Sorting and joining happen in parallel, in chunks of bounded size; the task that owns a file
-    only appends finished chunks. Returns the listing of ``write_files``.
+    Gives ``by``, the rising ``chunk_no``, ``n_rows``, ``content`` and a ``file`` name of fixed length.
     """
-    chunk_no = F.call_function("div", F.col(line_no), F.lit(LINES_PER_CHUNK)).alias("_chunk")
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line")))["line"]
-    chunks = lines.groupBy(*parts, chunk_no).agg(file_text(in_order).alias("content"))
-    chunks = chunks.withColumn("file", file).repartition("file")
-    return write_files(chunks.sortWithinPartitions("file", *parts, "_chunk"), folder)
+    chunk_no = floor_div(F.col("line_no"), LINES_PER_CHUNK).alias("chunk_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    chunks = lines.groupBy(*by, chunk_no).agg(
+        F.count("*").alias("n_rows"), file_text(in_order).alias("content")
+    )
+    identity = F.sha2(F.to_json(F.struct(*by, "chunk_no")), 256)
+    return chunks.withColumn("file", F.concat(identity, F.lit(".txt")))
 
 
 def file_text(lines: Column) -> Column:
@@ -92,10 +89,9 @@ def file_text(lines: Column) -> Column:
 
 
 def merge_folder(spark: SparkSession, folder: str, target: str) -> None:
-    """Join the text files of ``folder`` into the file ``target``, in name and line order."""
+    """Join the text files of ``folder`` into the file ``target``, in order of their names."""
     target_folder, _, name = str(Location(spark, target)).rpartition("/")
-    lines = _with_split(read_lines(spark, folder, line_end="\n"))
-    lines = lines.withColumn("row", F.monotonically_increasing_id())
-    if merge_lines(lines, target_folder, F.lit(name), _SPLIT, "row").isEmpty():
-        empty_file = small_table(spark, [(name, "")], "file string, content string")
-        write_files(empty_file, target_folder)
+    listed = spark.read.load(folder, "binaryFile")
+    parts = listed.select(F.lit(name).alias("file"), F.col("path").alias("source"))
+    if concatenate_files(parts, target_folder, "source").isEmpty():
+        write_files(small_table(spark, [(name, "")], "file string, content string"), target_folder)

@@ -1,8 +1,10 @@
 from quadrant.plans.deliveries import CatalogTable, ingest
-from quadrant.queries.deliveries import MERGED_CATALOG_SQL
-from quadrant.sources.tables import read_tables
+from quadrant.queries.deliveries import MERGED_CATALOG_SQL, PARSED_LINES_SQL, catalog_csv_ingest
+from quadrant.schemas import SKY
+from quadrant.sources.staging import through_named_files
+from quadrant.sources.tables import read_tables, small_table
 from quadrant.sources.text import read_numbered_lines
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.odd_rows import HEADER, NAN, csv_line
 
 
@@ -12,12 +14,12 @@ def test_delivered_files_are_split_into_typed_rows_and_quarantine(spark, tmp_pat
     (tmp_path / "night 1+2.csv").write_bytes("\r\n".join(lines).encode())
     ingest(read_numbered_lines(spark, f"{tmp_path}/*.csv"), f"{tmp_path}/out")
 
-    accepted = spark.read.parquet(f"{tmp_path}/out/accepted")
+    accepted = spark.read.parquet(f"{tmp_path}/out/shelf=accepted")
     assert_rows(
         accepted.select("line_no", "objid", "rowv", "obj_type"),
         [(2, 7, -9999.0, "star"), (6, 9, NAN, None)],
     )
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/shelf=quarantine").drop(*SKY.columns)
     reasons = {1: "header", 3: "blank", 4: "field_count", 5: "bad_value"}
     assert_rows(quarantine, [("night 1+2.csv", n, lines[n - 1], why) for n, why in reasons.items()])
 
@@ -30,6 +32,20 @@ def test_line_numbers_run_through_the_splits_of_a_large_file(spark, setting, tmp
     assert_rows(found, [(name, n, str(n)) for name in ("a", "b") for n in range(1, 3001)])
 
 
+def test_lines_are_numbered_across_the_chunks_of_a_staged_file(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("quadrant.sources.text.LINES_PER_CHUNK", 7)
+    assert_matches_sql(catalog_csv_ingest(spark, odd_tables), PARSED_LINES_SQL, odd_tables)
+
+
+def test_long_names_and_line_ends_go_through_files_too(spark):
+    name = "n" * 200
+    rows = [(name, 5, "\ufeffa\r"), (name, 9, "b\r\nc\n")]
+    values = small_table(spark, rows, "file_name string, line_no bigint, line string")
+    with through_named_files(values) as lines:
+        assert len(lines.inputFiles()) == 1 and "LocalTableScan" not in plan_of(lines)
+        assert_rows(lines, [(name, *line) for line in enumerate(["\ufeffa", "b", "c", ""], 1)])
+
+
 def test_deliveries_may_be_merged_in_any_order_and_repeatedly(spark, odd_tables, tmp_path):
     objects, lines = read_tables(spark, odd_tables, "sky_objects", "sky_csv_lines")
     for condition in ("file_name > 'c'", "file_name = 'a.csv'", "true", "file_name < 'c'"):

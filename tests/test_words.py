@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrant.functions.text import TokenRule
-from quadrant.operators.words import count_words, estimate_vocabulary, frequent_words, sum_pairs
+from quadrant.operators.words import count_words, frequent_words, sum_pairs
 from quadrant.plans import word_counts
 from quadrant.plans.word_table import WordCountTable
-from quadrant.queries.words import MERGED_COUNTS_SQL
+from quadrant.queries import words as queries
 from quadrant.sources.tables import read_table, small_table
 from quadrant.sources.text import merge_folder
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.odd_rows import ODD_ROWS, WORDS
+from tests.odd_rows import ODD_ROWS, WORDS, write_tables
 
 
 def lines_table(spark, lines):
@@ -46,6 +46,13 @@ def test_pair_lines_without_a_whole_count_are_discarded(spark):
     assert_rows(sum_pairs(lines), [("a", 3, 2), ("d", 5, 1)])
 
 
+def test_huge_counts_that_cancel_do_not_overflow(spark, tmp_path):
+    pairs = [(sign, "part", n, f"a\t{sign}{'9' * 15}") for sign in "+-" for n in range(10_000)]
+    tables = write_tables(tmp_path, pair_lines=pairs, book_lines=[(1, 1, "a")])
+    assert_rows(queries.sum_pair_lines(spark, tables), [("a", 0, 20_000)])
+    assert_rows(queries.word_count_upsert(spark, tables), [("a", 1, 2, False)])
+
+
 def test_single_space_output_is_python_tuples_merged_into_one_file(spark, tmp_path):
     words = [*WORDS, "", "tab\tinside"]
     (tmp_path / "book.txt").write_bytes(" ".join(words).encode() + b"\r\n")
@@ -84,14 +91,20 @@ def test_key_order_runs_across_the_output_files(spark, setting, tmp_path):
     assert sum(files, []) == [f"{word}\t{n}" for word, n in sorted(Counter(WORDS).items())]
 
 
-def test_merging_keeps_the_order_of_files_that_are_read_in_splits(spark, setting, tmp_path):
-    setting("spark.sql.files.maxPartitionBytes", "20000")
-    texts = {name: "".join(f"{name} {n}\r\n" for n in range(9000)) for name in ("a", "b")}
+def test_merging_keeps_order_and_bytes_and_ends_each_parts_last_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quadrant.sources.files.COPY_BYTES", 20_000)
+    texts = {name: "".join(f"{name} {n}\r\n" for n in range(9000)) for name in ("a", "c +%41")}
     (tmp_path / "parts").mkdir()
-    for name, text in texts.items():
+    for name, text in (texts | {"b": "unended", "_SUCCESS": "hidden"}).items():
         (tmp_path / "parts" / name).write_bytes(text.encode())
     merge_folder(spark, f"{tmp_path}/parts", f"{tmp_path}/all.txt")
-    assert (tmp_path / "all.txt").read_bytes().decode() == texts["a"] + texts["b"]
+    assert (tmp_path / "all.txt").read_bytes().decode() == "unended\n".join(texts.values())
+
+
+def test_a_file_of_many_chunks_is_merged_in_order(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("quadrant.sources.text.LINES_PER_CHUNK", 1000)
+    merged = queries.merge_part_files(spark, odd_tables)
+    assert_matches_sql(merged, queries.MERGED_FILES_SQL, odd_tables)
 
 
 def test_folder_names_from_the_data_stay_inside_the_output(spark, odd_tables, tmp_path):
@@ -108,7 +121,7 @@ def test_batches_count_once_in_any_order_and_after_a_restart(spark, odd_tables,
         table = WordCountTable(spark, str(tmp_path))
         table.create(books)
         table.merge(offered)
-    assert_matches_sql(table.read(), MERGED_COUNTS_SQL, odd_tables)
+    assert_matches_sql(table.read(), queries.MERGED_COUNTS_SQL, odd_tables)
 
 
 def long_tailed_books() -> dict[int, list[str]]:
@@ -120,18 +133,18 @@ def long_tailed_books() -> dict[int, list[str]]:
     }
 
 
-def books_table(spark, books):
+def write_books(folder: Path, books: dict[int, list[str]]) -> str:
     lines = [
-        (book, " \t".join(words[start : start + 500]))
+        (book, start, " \t".join(words[start : start + 500]))
         for book, words in books.items()
         for start in range(0, len(words) + 1, 500)
     ]
-    return small_table(spark, lines, "book_id bigint, line string")
+    return write_tables(folder, book_lines=lines)
 
 
-def test_vocabulary_estimates_are_within_five_percent(spark):
+def test_vocabulary_estimates_are_within_five_percent(spark, tmp_path):
     books = long_tailed_books()
-    found = estimate_vocabulary(books_table(spark, books), "book_id", TokenRule.TOKENIZED).collect()
+    found = queries.vocabulary_size_approx(spark, write_books(tmp_path, books)).collect()
     books[None] = sum(books.values(), [])
     assert Counter(row.book_id for row in found) == Counter(books.keys())
     for book, n_words, n_distinct in found:
@@ -139,10 +152,10 @@ def test_vocabulary_estimates_are_within_five_percent(spark):
         assert n_distinct == pytest.approx(len(set(books[book])), rel=0.05)
 
 
-def test_frequent_words_are_all_found_and_rare_ones_left_out(spark):
+def test_frequent_words_are_all_found_and_rare_ones_left_out(spark, tmp_path):
     books = long_tailed_books()
     counts = Counter(word for words in books.values() for word in words)
-    found = rows_of(frequent_words(books_table(spark, books), TokenRule.TOKENIZED))
+    found = rows_of(queries.frequent_words_approx(spark, write_books(tmp_path, books)))
     total = counts.total()
     assert {word for word, *_ in found} >= {word for word in counts if counts[word] >= total / 1000}
     for word, estimate, n_total in found:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrant.concurrency import concurrently
+from quadrant.functions.metrics import CELLS
 from quadrant.operators.cleaning import usable_rows, with_label
 from quadrant.operators.correlation import correlate
 from quadrant.operators.splitting import hash_split, held_out_rows, train_rows
@@ -14,12 +15,12 @@ from quadrant.operators.training import TrainingSet
 from quadrant.plans.classification import SCENARIOS, TUNED_MODELS, held_out_metrics, scenario_named
 from quadrant.plans.features import uncorrelated_features
 from quadrant.schemas import SKY, CatalogLayout
-from quadrant.sources.results import read_results, write_results
+from quadrant.sources.results import METRIC_FIELDS, METRICS_SCHEMA, scan_results, write_results
 from quadrant.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
-RESULT_SCHEMA = "n_features int, n_train bigint, n_test bigint, roc double, accuracy double"
+RESULT_SCHEMA = f"n_features int, n_train bigint, n_test bigint, {METRICS_SCHEMA}"
 
 
 def run_scenarios(
@@ -31,15 +32,16 @@ def run_scenarios(
 ) -> DataFrame:
     """Train and test every model in every scenario that suits it; return the folder's results.
 
-    Each result goes to ``<scenario>/<model>.csv`` as soon as it is known. A run skips the results
-    that are complete, so after a stop it does only what is missing. The split is by key hash, which
-    makes results from different runs comparable.
+    Each result goes to ``<scenario>/<model>.csv`` as soon as it is known, with the five metrics
+    that the leaderboard ranks. A run skips the results that are complete, so after a stop it does
+    only what is missing. The split is by key hash, which makes different runs comparable.
     """
     spark = catalog.sparkSession
     rows = hash_split(with_label(usable_rows(catalog, layout), layout), layout.key)
 
     def results() -> DataFrame:
-        found = read_results(spark, results_folder, RESULT_SCHEMA)
+        complete, _ = scan_results(spark, results_folder, RESULT_SCHEMA, needs_line_end=True)
+        found = complete.withColumnsRenamed(METRIC_FIELDS)
         return found.where(F.col("scenario").isin(*scenarios) & F.col("model").isin(*models))
 
     finished = {(row.scenario, row.model) for row in results().collect()}
@@ -68,8 +70,8 @@ def _run_scenario(
 
         def run_model(model: str) -> None:
             metrics = held_out_metrics(training.train(model), held_out_rows(scaled))
-            n_test = metrics["tn"] + metrics["fp"] + metrics["fn"] + metrics["tp"]
-            values = (len(features), training.size(), n_test, metrics["roc"], metrics["accuracy"])
+            sizes = len(features), training.size(), sum(metrics[cell] for cell in CELLS)
+            values = (*sizes, *(metrics[metric] for metric in METRIC_FIELDS.values()))
             schema = f"scenario string, model string, {RESULT_SCHEMA}"
             result = small_table(training.spark, [(name, model, *values)], schema)
             write_results(result, folder, {field: field for field in result.columns[2:]})

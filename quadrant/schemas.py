@@ -5,7 +5,11 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class CatalogLayout:
-    """Which columns of a two-class catalog identify, measure and label an object."""
+    """Which columns of a two-class catalog identify, measure and label an object.
+
+    ``header`` gives the names and types of a file's columns, if they are not just the whole-number
+    ids, the measurements and the class in that order.
+    """
 
     ids: tuple[str, ...]
     measurements: tuple[str, ...]
@@ -14,9 +18,12 @@ class CatalogLayout:
     positive_class: str = "star"
     sentinel_columns: tuple[str, ...] = ("rowv", "colv")
     sentinel: int = -9999
+    header: tuple[tuple[str, str], ...] = ()
 
     @property
     def key(self) -> str:
+        if not self.ids:
+            raise ValueError("this job needs a column that identifies an object")
         return self.ids[0]
 
     @property
@@ -25,11 +32,11 @@ class CatalogLayout:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return (*self.numeric, self.class_column)
+        return tuple(self.types)
 
     @property
     def types(self) -> dict[str, str]:
-        return (
+        return dict(self.header) or (
             dict.fromkeys(self.ids, "bigint")
             | dict.fromkeys(self.measurements, "double")
             | {self.class_column: "string"}
@@ -74,6 +81,12 @@ TABLE_SCHEMAS = {
     ),
     "cascade_windows": "image_id bigint, x int, y int, w int, h int",
     "segment_masks": f"image_id bigint, model string, mask_id bigint, area int, spans {SPANS}",
+    "picture_models": "model_id bigint, model string, content binary",
+    "cascade_stumps": (
+        "cascade_id bigint, stage int, stump_no int, "
+        "rects array<struct<x: int, y: int, w: int, h: int, weight: int>>, "
+        "threshold double, vote_below double, vote_above double"
+    ),
     "up_samples": "ts timestamp, job string, instance string, up double, received_at timestamp",
     "health_checks": (
         "ts timestamp, backend string, server_name string, ok boolean, received_at timestamp"

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.concurrency import side_by_side
+from quadrant.functions.sql import quoted
 from quadrant.operators.classifiers import Classifier
 from quadrant.operators.cleaning import has_no_sentinel, usable_rows, with_label
 from quadrant.operators.deliveries import accepted, parse_lines
 from quadrant.operators.training import TrainingSet
-from quadrant.schemas import SKY
+from quadrant.schemas import SKY, CatalogLayout
 from quadrant.sources.models import has_classifier, load_classifier, save_classifier
 from quadrant.sources.text import number_lines
 from quadrant.sources.workspace import cached
@@ -66,17 +67,20 @@ class DeliveryIngest(StreamJob):
 class DeliveryClassifier(StreamJob):
     """Appends a prediction for every usable line, always from the model saved in its folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: CatalogLayout = SKY):
         super().__init__(spark, folder)
+        self.layout = layout
         self._model_folder = f"{folder}/model"
+        key = f"{quoted(layout.key)} {layout.types[layout.key]}"
         self._predictions = self.table(
-            "predictions", f"{_LINE_KEY}, objid bigint, probability double, prediction double"
+            "predictions", f"{_LINE_KEY}, {key}, probability double, prediction double"
         )
 
     def train_once(self, catalog: DataFrame, model: str = "random_forest") -> None:
         """Train on all usable rows of ``catalog`` and save the model, unless one is saved."""
         if not has_classifier(self.spark, self._model_folder):
-            with TrainingSet(with_label(usable_rows(catalog)), SKY.measurements) as training:
+            rows = with_label(usable_rows(catalog, self.layout), self.layout)
+            with TrainingSet(rows, self.layout.measurements) as training:
                 save_classifier(self.spark, training.train(model), self._model_folder)
 
     @cached_property
@@ -84,7 +88,7 @@ class DeliveryClassifier(StreamJob):
         return load_classifier(self.spark, self._model_folder)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        objects = usable_rows(accepted(parse_lines(_numbered(batch))))
+        objects = usable_rows(accepted(parse_lines(_numbered(batch), self.layout)), self.layout)
         self._predictions.write(self._classifier.score(objects), batch_id)
 
     def read(self) -> DataFrame:

@@ -18,7 +18,7 @@ from quadrant.schemas import SKY
 from quadrant.sources.catalog import read_catalog, write_catalog
 from quadrant.sources.tables import read_table, small_table
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.odd_rows import NAN, ODD_ROWS
+from tests.odd_rows import HEADER, NAN, ODD_ROWS, csv_line
 
 
 @pytest.fixture
@@ -48,12 +48,22 @@ def test_cleaning_reports_the_sentinels_and_stores_the_table(spark, objects, tmp
     assert_rows(spark.read.parquet(f"{tmp_path}/clean"), rows_of(cleaned))
 
 
-def test_a_catalog_survives_a_round_trip_through_csv(spark, objects, tmp_path):
-    write_catalog(objects, f"{tmp_path}/csv")
-    as_csv_holds_them = [(*row[:-1], row[-1] or None) for row in ODD_ROWS["sky_objects"]]
+def test_a_catalog_survives_a_round_trip_through_csv(spark, tmp_path):
+    kinds = ["a\r\nb", "\N{SYMBOL FOR ESCAPE}n", 'back\\slash "and, quotes"']
+    rows = [*ODD_ROWS["sky_objects"], *((*ODD_ROWS["sky_objects"][0][:-1], kind) for kind in kinds)]
+    write_catalog(small_table(spark, rows, SKY.schema), f"{tmp_path}/csv")
+    as_csv_holds_them = [(*row[:-1], row[-1] or None) for row in rows]
     assert_rows(read_catalog(spark, f"{tmp_path}/csv"), as_csv_holds_them)
 
 
+def test_malformed_rows_are_marked(spark, tmp_path):
+    # The broken lines are made up for the test.
+    broken = ["1,2,3", csv_line(2, "text")]
+    (tmp_path / "catalog.csv").write_text("\n".join([HEADER, csv_line(1), *broken]))
+    marked = read_catalog(spark, f"{tmp_path}/catalog.csv", mark_malformed=True)
+    assert [row[-1] for row in rows_of(marked)] == [None, *broken]
+
+
 def test_the_training_table_carries_its_feature_names(spark, objects, tmp_path):
     features.write_training_table(objects, f"{tmp_path}/table")
     metadata = spark.read.parquet(f"{tmp_path}/table").schema["features"].metadata
@@ -86,16 +96,16 @@ def test_the_greedy_rule_drops_a_partner_that_the_cautious_rule_keeps():
     assert matrix.redundant(cautious=True) == {"a": "b"}
 
 
-def test_pruning_breaks_every_strong_pair_and_rebuilds_the_vectors(spark, sample_tables, tmp_path):
+def test_pruning_breaks_every_strong_pair_and_rebuilds_the_vectors(spark, sample_tables, outputs):
     objects = read_table(spark, sample_tables, "sky_objects")
-    verdicts = features.prune_features(objects, f"{tmp_path}/table").collect()
+    verdicts = catalog.prune_correlated_features(spark, sample_tables).collect()
     pairs = [set(row[2:4]) for row in rows_of(run_sql(catalog.STRONG_PAIRS_SQL, sample_tables))]
 
     kept = [row.feature for row in verdicts if row.kept]
     kept_cautiously = {row.feature for row in verdicts if row.kept_cautious}
     assert pairs and not any(pair <= set(kept) or pair <= kept_cautiously for pair in pairs)
     assert all({row.feature, row.dropped_with} in pairs for row in verdicts if not row.kept)
-    vectors = spark.read.parquet(f"{tmp_path}/table").select("features")
+    vectors = spark.read.parquet(f"{outputs}/*").select("features")
     assert_rows(vectors, [[row] for row in rows_of(usable_rows(objects).select(*kept))])
 
 

@@ -1,9 +1,7 @@
 import json
-import statistics
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -11,17 +9,18 @@ from quadrant.operators import naive_bayes
 from quadrant.operators.classifiers import FAMILIES, L1_SHARE, PENALTIES
 from quadrant.operators.cleaning import usable_rows, with_label
 from quadrant.operators.elastic_net import coefficient_path
-from quadrant.operators.nested_trees import with_nested_scores
 from quadrant.operators.scaling import Scaler
 from quadrant.operators.splitting import hash_split, train_rows
 from quadrant.operators.training import TrainingSet
 from quadrant.plans.classification import classify_catalog, score_held_out
+from quadrant.plans.evaluation import leaderboard
 from quadrant.plans.scenarios import run_scenarios
 from quadrant.queries import classifiers
 from quadrant.schemas import SKY
-from quadrant.sources.catalog import write_catalog
+from quadrant.sources.staging import as_csv_files
 from quadrant.sources.tables import read_table, small_table
 from tests.compare import assert_rows, roc_area, rows_of
+from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="module")
@@ -72,25 +71,21 @@ def test_leaves_fix_the_probability_and_test_labels_have_no_influence(objects):
     assert 1 < len(leaves) <= 2 ** leaves.depth.max().max()
 
 
-def test_the_top_of_a_deep_tree_scores_like_a_shallow_tree(training):
-    search = training.search("decision_tree")
-    for trial in search.trials:
-        tree = training.train("decision_tree", trial.setting, without_fold=1)
-        scored = tree.score_vectors(training.rows.where("fold = 1")).drop("features").toPandas()
-        assert trial.fold_rocs[1] == pytest.approx(roc_area(scored.label, scored.probability))
-    assert len({trial.fold_rocs for trial in search.trials}) > 1
+def test_each_searched_forest_equals_a_separate_fit_on_another_layout(train, training):
+    search = training.search("random_forest")
+    assert len({trial.fold_rocs for trial in search.trials}) == 6
+    with TrainingSet(train.repartition(5), SKY.measurements) as again:
+        for trial in search.trials:
+            forest = again.train("random_forest", trial.setting, without_fold=1)
+            scored = forest.score_vectors(again.rows.where("fold = 1")).drop("features").toPandas()
+            assert trial.fold_rocs[1] == pytest.approx(roc_area(scored.label, scored.probability))
 
 
-def test_nested_forest_scores_are_means_over_the_first_trees(training):
-    forest = training.train("random_forest", {"depth": 6, "trees": 4}).model
-    rows = training.rows
-    for number, tree in enumerate(forest.trees):
-        share = vector_to_array(F.col("probability"))[1].alias(f"p{number}")
-        rows = tree.transform(rows).select(*rows.columns, share)
-    settings = [{"depth": 6, "trees": 2}, {"depth": 6, "trees": 4}]
-    for row in with_nested_scores(rows, forest, settings).collect():
-        shares = [row.p0, row.p1, row.p2, row.p3]
-        assert row.scores == pytest.approx([statistics.mean(shares[:2]), statistics.mean(shares)])
+def test_copies_of_one_row_all_train_and_are_spread_over_the_tasks(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, id, -1) AS x", "0D AS label")
+    with TrainingSet(rows, ["x"]) as cached:
+        sizes = [n for _, n in cached.rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 30_000
 
 
 @pytest.mark.parametrize("model", ["logistic_regression", "random_forest"])
@@ -160,12 +155,20 @@ def test_the_search_table_marks_each_models_best_setting(spark, larger_tables):
         assert means.max() >= (0.65 if model == "naive_bayes" else 0.85)
 
 
-@pytest.mark.parametrize(("scenario", "n_models"), [("minmax", 4), ("decorrelated", 3)])
-def test_the_whole_job_from_csv_to_metrics(spark, larger_tables, tmp_path, scenario, n_models):
+@pytest.mark.parametrize(
+    ("query", "n_models", "drops_features"),
+    [
+        (classifiers.classify_catalog_standard, 3, False),
+        (classifiers.classify_catalog_minmax, 4, False),
+        (classifiers.classify_catalog_decorrelated, 3, True),
+    ],
+)
+def test_the_whole_job_from_csv_to_metrics(
+    spark, larger_tables, outputs, query, n_models, drops_features
+):
     catalog = read_table(spark, larger_tables, "sky_objects")
-    write_catalog(catalog, f"{tmp_path}/csv")
-    (tmp_path / "decision_tree.csv").write_text("an earlier result")
-    results = classify_catalog(spark, f"{tmp_path}/csv", str(tmp_path), scenario=scenario).collect()
+    results = query(spark, larger_tables).collect()
+    (folder,) = outputs.iterdir()
 
     n_usable = usable_rows(catalog).count()
     assert len(results) == n_models
@@ -176,17 +179,45 @@ def test_the_whole_job_from_csv_to_metrics(spark, larger_tables, tmp_path, scena
         assert row.accuracy == pytest.approx(100 * (row.tn + row.tp) / n_test, abs=0.0005)
         assert min(row.roc, row.accuracy) >= (65 if row.model == "naive_bayes" else 85)
         assert all(row[name] in values for name, values in FAMILIES[row.model].grid.items())
-        assert (tmp_path / f"{row.model}.csv").read_text().splitlines() == [
+        assert (folder / f"{row.model}.csv").read_text().splitlines() == [
             "ROC,Precision,Kappa,Recall,F-Score",
             f"{row.roc},{row.accuracy},{row.kappa},{row.recall},{row.f1}",
         ]
 
-    report = json.loads((tmp_path / "report.json").read_text())
+    report = json.loads((folder / "report.json").read_text())
     assert (report["n_rows"], report["schema"]) == (catalog.count(), SKY.types)
     assert report["sentinel_counts"]["rowv"] == catalog.where("rowv = -9999").count()
     assert all(each["search_seconds"] > 0 < each["training_seconds"] for each in report["models"])
-    has_matrix = (tmp_path / "correlation_matrix.txt").exists()
-    assert has_matrix == bool(report["removed_features"]) == (scenario == "decorrelated")
+    has_matrix = (folder / "correlation_matrix.txt").exists()
+    assert has_matrix == bool(report["removed_features"]) == drops_features
+
+
+def test_the_report_has_every_class_and_a_line_end_makes_another_class(spark, tmp_path):
+    kinds = ["galaxy", "galaxy\n", "galaxy\r", *(f"kind {n}" for n in range(67))]
+    rows = [(*row[:-1], kind) for row, kind in zip(ODD_ROWS["sky_objects"], kinds)]
+    (tmp_path / "naive_bayes.csv").write_text("an earlier result")
+    with as_csv_files(small_table(spark, rows, SKY.schema)) as path:
+        classify_catalog(spark, path, str(tmp_path), ["naive_bayes"], "minmax")
+
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert (report["n_rows"], report["n_malformed"], report["n_classes"]) == (70, 0, 70)
+    assert report["labelled_schema"]["label"] == "double"
+    balance = spark.read.parquet(f"{tmp_path}/{report['class_balance']}")
+    assert_rows(balance.select("obj_type", "label"), [(kind, kind != "galaxy") for kind in kinds])
+    assert (tmp_path / "naive_bayes.csv").read_text().startswith("ROC,")
+
+
+def test_the_study_ranks_ten_tuned_combinations_from_their_folders(spark, larger_tables, outputs):
+    study = classifiers.catalog_study_leaderboard(spark, larger_tables).toPandas()
+    n_usable = usable_rows(read_table(spark, larger_tables, "sky_objects")).count()
+    assert len(study) == len(list(outputs.glob("*/*/*.csv/part-*"))) == 10
+    assert set(study.n_rows) == {n_usable} and (study.tp + study.fn).nunique() == 1
+    assert ((study.n_features < 20) == (study.scenario == "decorrelated")).all()
+    floor = np.where(study.model == "naive_bayes", 65, 85)
+    assert (study.roc >= floor).all() and (study.accuracy >= floor).all()
+    assert list(study.recall) == pytest.approx(100 * study.tp / (study.tp + study.fn), abs=0.0005)
+    for metric in ("roc", "accuracy", "kappa", "recall", "f1"):
+        assert (study[f"{metric}_rank"] == study[metric].rank(method="min", ascending=False)).all()
 
 
 @pytest.mark.parametrize("model", ["naive_bayes", "unheard_of"])
@@ -195,16 +226,18 @@ def test_an_unsuitable_model_is_refused_before_any_reading(spark, tmp_path, mode
         classify_catalog(spark, f"{tmp_path}/absent", str(tmp_path), models=[model])
 
 
-def test_scenario_runs_redo_only_what_is_missing_or_half_written(spark, larger_tables, tmp_path):
+def test_scenario_runs_redo_only_what_is_missing_or_half_written(spark, larger_tables, outputs):
     catalog = read_table(spark, larger_tables, "sky_objects")
-    first = run_scenarios(catalog, str(tmp_path)).collect()
+    first = classifiers.scenario_runs_resumable(spark, larger_tables).collect()
+    (folder,) = outputs.iterdir()
     assert len(first) == 10
+    assert leaderboard(spark, str(folder)).where("overall_rank IS NOT NULL").count() == 50
     for row in first:
         assert min(row.roc, row.accuracy) >= (65 if row.model == "naive_bayes" else 85)
 
-    cut, lost = tmp_path / "standard/decision_tree.csv", tmp_path / "minmax/naive_bayes.csv"
+    cut, lost = folder / "standard/decision_tree.csv", folder / "minmax/naive_bayes.csv"
     cut.write_text(cut.read_text()[:-3])
     lost.unlink()
-    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/*.csv") if path != cut}
-    assert_rows(run_scenarios(catalog, str(tmp_path)), first)
+    finished = {path: path.stat().st_mtime_ns for path in folder.glob("*/*.csv") if path != cut}
+    assert_rows(run_scenarios(catalog, str(folder)).drop("kappa", "recall", "f1"), first)
     assert finished == {path: path.stat().st_mtime_ns for path in finished}

@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,9 +7,11 @@ import pytest
 from quadrant.functions import metrics
 from quadrant.operators.evaluation import approximate_roc_area, break_down, evaluate
 from quadrant.plans.evaluation import evaluate_models, leaderboard
-from quadrant.queries.evaluation import MODEL, auc_approx
+from quadrant.queries.evaluation import MODEL, auc_approx, model_leaderboard
+from quadrant.sources.results import scan_results
 from quadrant.sources.tables import read_table, small_table
 from tests.compare import assert_rows, roc_area
+from tests.odd_rows import write_tables
 
 SCHEMA = "scenario string, model string, actual double, score double, prediction double"
 WORKED_EXAMPLE = [(1, 0.9, 1), (1, 0.6, 1), (1, 0.4, 0), (0, 0.6, 1), (0, 0.1, 0), (0, 0.2, 0)]
@@ -47,6 +51,42 @@ def test_a_metrics_file_is_overwritten_and_ranked_with_older_ones(spark, tmp_pat
     assert_rows(ranks.select("metric", "overall_rank"), expected.items())
 
 
+def test_names_too_long_for_a_path_come_back_whole(spark, tmp_path):
+    names = [("plain", "ж" * 42), ("s" * 300, "tree"), ("odd.csv", "part-1")]
+    tables = write_tables(tmp_path, scored_objects=[(1, 1, *name, 1.0, 0.9, 1.0) for name in names])
+    assert_rows(model_leaderboard(spark, tables).select(*MODEL).distinct(), names)
+
+
+def test_part_folders_and_single_files_are_read_alike_and_others_reported(spark, tmp_path, caplog):
+    header, row = "ROC,Precision,Kappa,Recall,F-Score\n", "1,2,3,,5"
+    readable = {
+        "s/unended.csv": header + row,
+        "s/merged.csv": f"{header}{header}{row}\r\n",
+        "s/parts.csv/part-00000-a.csv": header,
+        "s/parts.csv/part-00007-a.csv": f"{header}{row}\n",
+        "s/notes.txt": "no result",
+    }
+    # The broken files are made up for the test.
+    broken = {
+        "s/empty 1+1.csv": ("", "no row"),
+        "s/other.csv": ("a,b\n1,2\n", "other columns"),
+        "s/twice.csv": (f"{header}{row}\n{row}\n", "several rows"),
+        "s/cut.csv": (header + "1,2", "wrong number of fields"),
+        "s/words.csv": (header + "1,2,x,4,5", "not a number"),
+        "s/parts.csv/part-00003-old.csv": (header + "9,9,9,9,9", "superseded"),
+    }
+    for name, text in (readable | {name: text for name, (text, _) in broken.items()}).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    os.utime(tmp_path / "s/parts.csv/part-00003-old.csv", (1000, 1000))
+
+    results, unread = scan_results(spark, str(tmp_path))
+    assert_rows(results, [("s", name, 1, 2, 3, None, 5) for name in ("unended", "merged", "parts")])
+    assert_rows(unread, [(f"file:{tmp_path}/{name}", why) for name, (_, why) in broken.items()])
+    leaderboard(spark, str(tmp_path))
+    assert all(name in caplog.text for name in broken)
+
+
 def test_the_approximate_roc_area_holds_for_any_spread_of_scores(spark):
     rng = np.random.default_rng(0)
     actual = (rng.random(20_000) < 0.2).astype(float)

@@ -1,15 +1,18 @@
 """For each mask of one model, the mask of another model that overlaps it best."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.concurrency import concurrently
 from quadrant.functions.boxes import box_of, shared_area
 from quadrant.functions.spans import shared_pixels, visible_parts
-from quadrant.operators.skew import lookup_join, split_crowded, spread
+from quadrant.operators.skew import lookup_join, many_to_many_join, split_crowded, spread
 from quadrant.sources.workspace import checkpointed, stored
 
 MASKS_PER_PICTURE = 500
+PROBES_PER_TILE = 500
 
 # The overlaps that the searches in a crowded picture ask for, one after another.
 _FALLING_BARS = (0.9, 0.75, 0.5, 0.2, 0.0)
@@ -85,7 +88,8 @@ def _search(shapes: DataFrame, others: DataFrame) -> DataFrame:
     probes, index = concurrently(
         shapes.sparkSession, stored, [_remaining_spans(shapes, "a"), _remaining_spans(others, "b")]
     )
-    largest = index.agg(F.max("b_size")).first()[0] or 1
+    largest, index_levels = index.agg(F.max("b_size"), F.collect_set(_level("b"))).first()
+    levels = sorted({*index_levels, *probes.agg(F.collect_set(_level("a"))).first()[0]})
 
     best = _unmatched(shapes.withColumn("mask_id", F.col("a.id")))
     unsettled = best
@@ -94,13 +98,50 @@ def _search(shapes: DataFrame, others: DataFrame) -> DataFrame:
             break
         bars = unsettled.selectExpr("image_id", "mask_id AS a_id", f"greatest(iou, {bar}D) AS bar")
         searching = spread(probes.join(bars, ["image_id", "a_id"]), "image_id", "a_id")
-        ids = _contenders(searching, index.where(F.expr("b_left / b_size") >= bar), largest)
+        reachable = index.where(F.expr("b_left / b_size") >= bar)
+        ids = _contenders(searching, reachable, largest or 1, levels)
         best = checkpointed(_best(best.union(_overlaps(_pair_up(ids, shapes, others)))))
         unsettled = best.where(F.col("iou") < bar)
     return best
 
 
-def _contenders(probes: DataFrame, index: DataFrame, largest: int) -> DataFrame:
+def nearby_spans(
+    probes: DataFrame, index: DataFrame, key: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
+    """Pairs of spans ``a_x0, a_x1`` and ``b_x0, b_x1`` of one ``key``: all that overlap, few more.
+
+    Two spans meet in the tiles that fit the longer one, of width ``2 ** level``. So a span visits
+    at most two tiles on each of the ``levels`` in use, and short ones never meet in a wide tile.
+    """
+
+    def on_tiles(spans: DataFrame, side: str, other: str) -> DataFrame:
+        wider = F.filter(F.lit(list(levels)), lambda level: level > _level(side))
+        visits = F.concat(
+            F.array(*(_visit(_level(side), longer) for longer in (side, "neither"))),
+            F.transform(wider, lambda level: _visit(level, other)),
+        )
+        ends = (f"shiftright(bigint({end}), level)" for end in (f"{side}_x0", f"{side}_x1 - 1"))
+        tile = F.expr(f"explode(sequence({', '.join(ends)}))")
+        return spans.select("*", F.inline(visits)).withColumn("tile", tile)
+
+    probes, index = on_tiles(probes, "a", "b"), on_tiles(index, "b", "a")
+    tile_key = [*key, "level", "longer", "tile"]
+    return many_to_many_join(probes, index, tile_key, ["a_id", "a_x0"], PROBES_PER_TILE)
+
+
+def _visit(level: Column, longer: str) -> Column:
+    return F.struct(level.alias("level"), F.lit(longer).alias("longer"))
+
+
+def _level(side: str) -> Column:
+    """The lowest even level whose tiles are at least as wide as a span."""
+    bits = F.length(F.bin(F.expr(f"bigint({side}_x1) - {side}_x0 - 1")))
+    return bits + bits % 2
+
+
+def _contenders(
+    probes: DataFrame, index: DataFrame, largest: int, levels: Sequence[int]
+) -> DataFrame:
     """The pairs that may reach a probe's ``bar``, by prefix filtering.
 
     Take pixels in reading order. From the first spans in which two masks meet, they can share no
@@ -116,7 +157,7 @@ def _contenders(probes: DataFrame, index: DataFrame, largest: int) -> DataFrame:
     index = index.withColumn("class", _size_class(F.col("b_size")))
 
     shared = F.least("a_left", "b_left", _shared_at_most("x"), _shared_at_most("y"))
-    return probes.join(index, ["image_id", "y", "class"]).where(
+    return nearby_spans(probes, index, ["image_id", "y", "class"], levels).where(
         F.expr("a_x0 < b_x1 AND b_x0 < a_x1") & (shared / (size + F.col("b_size") - shared) >= bar)
     )
 

@@ -99,6 +99,25 @@ def broadcast_or_salt(
     return lookup_join(rows, lookup, key, spread_by, how)
 
 
+def many_to_many_join(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], spread_by: Sequence[str], max_rows: int
+) -> DataFrame:
+    """An inner join whose work is the product of both sides, so that even a small key can be hot.
+
+    A key with more than ``max_rows`` of ``rows``, by exact count, is salted into parts that size.
+    """
+    sizes = rows.groupBy(*key).count().where(F.col("count") > max_rows)
+    hot = checkpointed(sizes.select(*key, F.ceil(F.col("count") / max_rows).alias("_salts")))
+    if hot.isEmpty():
+        return rows.join(others, list(key))
+    rows = broadcast_or_salt(rows, hot, key, spread_by, "left")
+    others = broadcast_or_salt(others, hot, key, others.columns, "left")
+    salts, salted_key = F.coalesce("_salts", F.lit(1)), [*key, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_salts")
+    repeated = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return spread(salted, *salted_key).join(repeated, salted_key).drop("_salt")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal small but costly rows over all cores; going by their size, Spark would use only one."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
@@ -135,3 +154,9 @@ def split_crowded(
         return lookup_join(rows, crowded, keys, spread_by=rows.columns, how=how)
 
     return part("anti"), part("semi")
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of each set of wide rows with an equal ``key``. Only those that recur are compared."""
+    single, repeated = split_crowded(rows, [key], 1)
+    return single if repeated is None else single.unionByName(repeated.dropDuplicates([key]))

@@ -1,7 +1,9 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from quadrant.operators.mask_matching import best_matches
+from quadrant.operators.mask_matching import best_matches, nearby_spans
 from quadrant.operators.masks import LAYER, owner_spans, visible_spans
 from quadrant.queries.masks import BEST_MATCHES_SQL, OWNER_SPANS_SQL
 from quadrant.schemas import TABLE_SCHEMAS
@@ -33,3 +35,25 @@ def test_crowded_pictures_are_matched_exactly_through_the_index(spark, tables):
     found = best_matches(read_table(spark, tables, "segment_masks"), "large", "light", max_masks=2)
     found = found.withColumnRenamed("match_id", "light_mask_id")
     assert_matches_sql(found, BEST_MATCHES_SQL, tables)
+
+
+@pytest.mark.parametrize("n_masks", [5000, 20_000])
+def test_the_pairs_compared_in_one_long_row_follow_the_real_overlaps(spark, n_masks):
+    def spans(side: str):
+        short = spark.range(n_masks).selectExpr("0", "id", "int(4 * id)", "int(4 * id + 4)")
+        wide = small_table(spark, [(0, -1, *WIDEST)], "y int, id bigint, x0 int, x1 int")
+        return short.union(wide).toDF("y", f"{side}_id", f"{side}_x0", f"{side}_x1")
+
+    n_overlaps = 3 * n_masks + 1
+    assert n_overlaps <= nearby_spans(spans("a"), spans("b"), ["y"], [2, 32]).count() < 4 * n_masks
+
+
+def test_spans_of_all_lengths_meet_in_salted_tiles(spark, monkeypatch):
+    monkeypatch.setattr("quadrant.operators.mask_matching.PROBES_PER_TILE", 5)
+    rng = random.Random(0)
+    starts = [rng.randrange(-200, 200) for _ in range(300)]
+    spans = [(0, n, x0, x0 + int(2 ** rng.uniform(0, 8))) for n, x0 in enumerate(starts)]
+    a, b = (small_table(spark, spans, f"y int, {s}_id int, {s}_x0 int, {s}_x1 int") for s in "ab")
+    met = nearby_spans(a, b, ["y"], [2, 4, 6, 8]).where("a_x0 < b_x1 AND b_x0 < a_x1")
+    expected = [(p[1], q[1]) for p in spans for q in spans if p[2] < q[3] and q[2] < p[3]]
+    assert_rows(met.select("a_id", "b_id").distinct(), expected)

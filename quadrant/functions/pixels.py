@@ -1,5 +1,7 @@
 """Per-picture numpy helpers. A picture is an array of height x width x RGB bytes."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -41,18 +43,19 @@ def _bilinear(size: int, new_size: int) -> tuple[np.ndarray, np.ndarray]:
     return read.astype(int), np.float32(1 - abs(source[:, None] - read)).clip(0)
 
 
-def sliding_windows(
-    height: int, width: int, smallest: tuple[float, float], stride: float = 0.1
-) -> np.ndarray:
-    """Rows of ``x, y, w, h`` at sizes ``SCALE_STEP`` apart, moving by ``stride`` of their width."""
-    windows, size = [np.empty((4, 0), int)], np.array(smallest, float)
-    while (size.round() <= (width, height)).all():
-        w, h = size.round().astype(int)
-        step = max(int(w * stride), 1)
-        y, x = step * np.indices(((height - h) // step + 1, (width - w) // step + 1)).reshape(2, -1)
-        windows.append([x, y, np.full_like(x, w), np.full_like(x, h)])
-        size *= SCALE_STEP
-    return np.hstack(windows).T
+def pyramid(grey: np.ndarray, smallest: int) -> Iterator[tuple[float, np.ndarray]]:
+    """A grey picture shrunk by each power of ``SCALE_STEP`` that leaves it ``smallest`` or more."""
+    scale = 1.0
+    while min(grey.shape) / scale >= smallest:
+        shrunk = _shrink_rows(_shrink_rows(grey, scale).T, scale).T
+        yield scale, np.rint(shrunk).astype(np.int64)
+        scale *= SCALE_STEP
+
+
+def _shrink_rows(values: np.ndarray, scale: float) -> np.ndarray:
+    share, above = np.modf((np.arange(int(len(values) / scale)) + 0.5) * scale - 0.5)
+    upper, lower = (values.take(above.astype(int) + step, axis=0, mode="clip") for step in (0, 1))
+    return upper + share[:, None] * (lower - upper)
 
 
 def mask_spans(mask: np.ndarray) -> list[tuple[int, int, int]]:

@@ -1,51 +1,51 @@
 """Running a detection or segmentation model over decoded pictures.
 
 Each function takes ``load``, which runs once per task and returns the model, and gives the model's
-raw output as rows. Suppression, grouping and painting then run on those rows as Spark jobs.
+raw output as rows. Scaling, grouping and painting then run on those rows as Spark jobs.
 """
 
-import posixpath
 from collections.abc import Callable, Iterable
 
 import numpy as np
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.functions.pixels import mask_spans, network_input, sliding_windows, to_grey
+from quadrant.functions.pixels import mask_spans, network_input, to_grey
 from quadrant.operators.pictures import PictureFunction, map_pictures
 from quadrant.operators.skew import spread
 from quadrant.schemas import SPANS
 
-SMALLEST_WINDOW = (15, 18)
-
 # From ``network_input`` to rows of class, confidence, and four edges as fractions of the picture.
 Network = Callable[[np.ndarray], np.ndarray]
-# From a grey picture and rows of ``x, y, w, h`` to those of the rows that show a face.
-Cascade = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# From a grey picture to rows of ``x, y, w, h`` for the windows that show a face.
+Cascade = Callable[[np.ndarray], np.ndarray]
 # From an RGB picture to one boolean array of its size per object.
 Segmenter = Callable[[np.ndarray], Iterable[np.ndarray]]
 
 
-def run_network(pictures: DataFrame, load: Callable[[], Network]) -> DataFrame:
-    """``(image_id, det_id, class_id, confidence, x0, y0, x1, y1)`` for every candidate box."""
+def run_network(
+    pictures: DataFrame, load: Callable[[], Network], min_confidence: float = 0.0
+) -> DataFrame:
+    """``(image_id, width, height, det_id, class_id, confidence, x0, y0, x1, y1)`` per box.
+
+    A network gives thousands of boxes for every picture, so the doubtful ones stay in the task.
+    """
 
     def candidates(network: Network, picture: np.ndarray) -> list[tuple]:
-        found = network(network_input(picture)).tolist()
-        return [(det_id, int(kind), *box) for det_id, (kind, *box) in enumerate(found)]
+        found = network(network_input(picture))
+        det_ids = np.flatnonzero(found[:, 1].astype(float) >= min_confidence)
+        kept = zip(det_ids.tolist(), found[det_ids].tolist())
+        return [(det_id, int(kind), *box) for det_id, (kind, *box) in kept]
 
     fields = "det_id bigint, class_id int, confidence float, x0 float, y0 float, x1 float, y1 float"
-    return _run(pictures, load, candidates, fields)
+    return _run(pictures, load, candidates, fields, "width", "height")
 
 
-def run_cascade(
-    pictures: DataFrame, load: Callable[[], Cascade], smallest: tuple[int, int] = SMALLEST_WINDOW
-) -> DataFrame:
+def run_cascade(pictures: DataFrame, load: Callable[[], Cascade]) -> DataFrame:
     """``(image_id, x, y, w, h)`` for every window, at any scale, that the cascade accepts."""
 
     def hits(cascade: Cascade, picture: np.ndarray) -> list[tuple]:
-        grey = to_grey(picture)
-        return list(map(tuple, cascade(grey, sliding_windows(*grey.shape, smallest)).tolist()))
+        return list(map(tuple, cascade(to_grey(picture)).tolist()))
 
     return _run(pictures, load, hits, "x int, y int, w int, h int")
 
@@ -61,27 +61,9 @@ def run_segmenter(pictures: DataFrame, load: Callable[[], Segmenter], model: str
     return rows.withColumn("model", F.lit(model))
 
 
-def onnx_network(spark: SparkSession, path: str) -> Callable[[], Network]:
-    """The ``load`` of a single-shot detector in an ONNX file, which is sent to each executor once.
-
-    The network's first output holds seven numbers per box: picture, class, confidence and edges.
-    Needs the ``onnxruntime`` package on the executors.
-    """
-    spark.sparkContext.addFile(path)
-
-    def load() -> Network:
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(SparkFiles.get(posixpath.basename(path)), options)
-        name = session.get_inputs()[0].name
-        return lambda blob: session.run(None, {name: blob})[0].reshape(-1, 7)[:, 1:]
-
-    return load
-
-
-def _run(pictures: DataFrame, load: Callable, apply: Callable, fields: str) -> DataFrame:
+def _run(
+    pictures: DataFrame, load: Callable, apply: Callable, fields: str, *keep: str
+) -> DataFrame:
     def load_function() -> PictureFunction:
         model = load()
         return lambda picture: {"found": apply(model, picture)}
@@ -90,4 +72,4 @@ def _run(pictures: DataFrame, load: Callable, apply: Callable, fields: str) -> D
     if len(pictures.inputFiles()) < pictures.sparkSession.sparkContext.defaultParallelism:
         pictures = spread(pictures, "image_id")
     results = map_pictures(pictures, load_function, f"found array<struct<{fields}>>")
-    return results.select("image_id", F.inline("found"))
+    return results.select("image_id", *keep, F.inline("found"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,6 @@ from quadrant.functions.sql import computed_once
 
 # A binary PPM header: the magic number, a positive width and height, and the largest value.
 _HEADER = r"\AP6\n0*([1-9][0-9]{0,8}) 0*([1-9][0-9]{0,8})\n255\n"
-_MAX_HEADER_BYTES = 256
 _IS_WHOLE = "length(content) - length(header) >= 3L * width * height"
 
 PictureFunction = Callable[..., Mapping]
@@ -34,14 +34,21 @@ def decodable(files: DataFrame) -> DataFrame:
     return _split_content(_with_header(files).where(_IS_WHOLE))
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    start = F.decode(F.substring("content", 1, _MAX_HEADER_BYTES), "ISO-8859-1")
+def with_decodable(files: DataFrame, *keep: str) -> DataFrame:
+    """``image_id``, the ``keep`` columns, and whether the content ``is_decodable``."""
+    is_decodable = F.expr(f"({_IS_WHOLE}) IS TRUE AS is_decodable")
+    return _with_header(files, *keep).select("image_id", *keep, is_decodable)
+
+
+def _with_header(files: DataFrame, *keep: str) -> DataFrame:
+    three_lines = F.octet_length(F.substring_index(F.col("content").cast("string"), "\n", 3)) + 1
+    start = F.decode(F.substring("content", 1, three_lines), "ISO-8859-1")
     header = computed_once(
         F.regexp_extract(start, _HEADER, 1).try_cast("int").alias("width"),
         F.regexp_extract(start, _HEADER, 2).try_cast("int").alias("height"),
         F.regexp_extract(start, _HEADER, 0).cast("binary").alias("header"),
     )
-    return files.select("image_id", "content", header)
+    return files.select("image_id", *keep, "content", header)
 
 
 def _split_content(files: DataFrame) -> DataFrame:
@@ -78,13 +85,13 @@ def map_pictures(
     kept = StructType([f for f in pictures.schema if f.name not in ("pixels", *arguments)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        function = load()
+        loaded = cache(load)
 
         def apply(pixels: pa.Scalar, height: int, width: int, *arrays: pa.Scalar) -> Mapping | None:
             if not pixels.is_valid:
                 return None
             picture = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(height, width, 3)
-            return function(picture, *(array.values for array in arrays))
+            return loaded()(picture, *(array.values for array in arrays))
 
         for batch in batches:
             sizes = batch["height"].to_pylist(), batch["width"].to_pylist()

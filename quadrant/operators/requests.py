@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.payloads import decode_payload
 from quadrant.operators.ordering import OrderedGroups
-from quadrant.operators.skew import lookup_join
+from quadrant.operators.pictures import with_decodable
+from quadrant.operators.skew import lookup_join, without_copies
 from quadrant.sources.workspace import checkpointed
 
 # The function behind each menu option. The stock functions answer with bytes, the rest in base64.
@@ -40,18 +41,37 @@ def route(requests: DataFrame, files: DataFrame) -> DataFrame:
     return routed.select("request_id", "handler", "image_id", outcome.alias("outcome"))
 
 
+def admit(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Whether a request can be served here: its ``outcome`` is "saved", or says why not.
+
+    Gives ``request_id, menu_option, image_id, outcome`` and, if saved, the ``file_name``.
+    """
+    found = _with_picture(
+        requests.select("request_id", "menu_option", "image_url", "output_name"),
+        with_decodable(files, "url", "fetched_at"),
+        is_decodable=F.col("is_decodable"),
+    )
+    option, name = F.col("menu_option"), F.col("output_name")
+    outcome = (
+        F.when(option.isNull() | ~option.isin(*HANDLERS), "invalid_option")
+        .when(option.isin(*RAW_ANSWER_OPTIONS), "external")
+        .when(F.isnull("image_id"), "unknown_image")
+        .when(~F.col("is_decodable"), "undecodable")
+        .when(name.isNull() | (name == ""), "bad_name")
+        .otherwise("saved")
+    )
+    file_name = F.when(outcome == "saved", _picture_name(name)).alias("file_name")
+    return found.select("request_id", option, "image_id", outcome.alias("outcome"), file_name)
+
+
 def read_answers(requests: DataFrame) -> DataFrame:
     """Each call's ``outcome``, with ``file_name`` and ``picture`` if "saved", or ``error_text``."""
     is_raw = F.col("menu_option").isin(*RAW_ANSWER_OPTIONS)
     is_ok = F.col("status_code").eqNullSafe(STATUS_OK)
     name, payload = F.col("output_name"), F.col("payload")
-    keeps_name = is_raw | name.rlike(r"(?i)\.jpe?g\z")
-    answers = (
-        _calls(requests)
-        .select("request_id", "menu_option", "output_name", "status_code", "payload")
-        .distinct()
-        .withColumn("picture", F.when(is_raw, payload).when(is_ok, decode_payload(payload)))
-    )
+    calls = _calls(requests).select("request_id", "menu_option", name, "status_code", payload)
+    picture = F.when(is_raw, payload).when(is_ok, decode_payload(payload))
+    answers = without_copies(calls, "request_id").withColumn("picture", picture)
     outcome = (
         F.when(~is_ok, "server_error")
         .when(name.isNull() | (name == ""), "bad_name")
@@ -59,7 +79,7 @@ def read_answers(requests: DataFrame) -> DataFrame:
         .otherwise("bad_payload")
     )
     is_saved = F.col("outcome") == "saved"
-    file_name = F.when(keeps_name, name).otherwise(F.concat(name, F.lit(".jpg")))
+    file_name = F.when(is_raw, name).otherwise(_picture_name(name))
     return answers.withColumn("outcome", outcome).select(
         "request_id",
         "outcome",
@@ -97,6 +117,10 @@ def outcomes_by_size(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _picture_name(name: Column) -> Column:
+    return F.when(name.rlike(r"(?i)\.jpe?g\z"), name).otherwise(F.concat(name, F.lit(".jpg")))
+
+
 def _calls(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("menu_option").isin(*HANDLERS))
 

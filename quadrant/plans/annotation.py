@@ -3,87 +3,77 @@
 Each job writes a table with a row per decodable picture, whether or not anything was found in it.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrant.functions.boxes import corners, scaled_box
 from quadrant.functions.payloads import encode_payload
-from quadrant.functions.shape_models import colour_patches, oval_cascade, oval_network
+from quadrant.functions.pixels import Colour
 from quadrant.operators import inference
 from quadrant.operators.cascade import group_windows
-from quadrant.operators.detections import confident_faces, detect_faces
+from quadrant.operators.detections import FACE_CONFIDENCE, confident_faces, detect_faces
 from quadrant.operators.masks import MODELS, paint_report, visible_spans
 from quadrant.operators.painting import GREEN, RED, frame_boxes, tint_masks
 from quadrant.operators.pictures import decodable, file_content
 from quadrant.sources.workspace import checkpointed, stored
 
-# The stand-in segmenters by name. The light one looks at a quarter of the pixels.
-SEGMENTERS = {
-    "large": lambda: partial(colour_patches, step=1),
-    "light": lambda: partial(colour_patches, step=2),
-}
+
+class Annotation(NamedTuple):
+    """One row per thing that a model found, and all the pictures with those things painted."""
+
+    found: DataFrame
+    pictures: DataFrame
+
+    def write(self, output_folder: str) -> DataFrame:
+        """Write the pictures as ``payload``, and return what was found."""
+        keys = [name for name in ("image_id", "model") if name in self.pictures.columns]
+        payload = encode_payload(file_content()).alias("payload")
+        self.pictures.select(*keys, payload).write.parquet(output_folder)
+        return self.found
 
 
 def annotate_network_faces(
     candidates: DataFrame, files: DataFrame, output_folder: str
 ) -> DataFrame:
     """Write ``(image_id, payload)`` with the network's faces framed in red; return the faces."""
-    faces = checkpointed(detect_faces(candidates, files))
-    _write_payloads(frame_boxes(decodable(files), faces.dropna(), RED), output_folder)
-    return faces
+    return _framed(decodable(files), detect_faces(candidates, files), RED).write(output_folder)
 
 
 def annotate_cascade_faces(windows: DataFrame, files: DataFrame, output_folder: str) -> DataFrame:
     """Write ``(image_id, payload)`` with the cascade's faces framed in green; return the faces."""
-    faces = checkpointed(group_windows(windows))
-    _write_payloads(frame_boxes(decodable(files), faces.dropna(), GREEN), output_folder)
-    return faces
+    return _framed(decodable(files), group_windows(windows), GREEN).write(output_folder)
 
 
 def annotate_segments(
     masks: DataFrame, files: DataFrame, output_folder: str, models: tuple[str, ...] = MODELS
 ) -> DataFrame:
     """Write ``(image_id, model, payload)`` with objects tinted; return what shows of each mask."""
-    visible = stored(visible_spans(masks))
-    _write_payloads(tint_masks(decodable(files), visible, models), output_folder, "model")
-    return paint_report(masks, visible)
-
+    return _tinted(decodable(files), masks, models).write(output_folder)
 
-def annotate_with_network(
-    files: DataFrame,
-    output_folder: str,
-    load: Callable[[], inference.Network] = lambda: oval_network,
-) -> DataFrame:
-    """Run a face network over the pictures' ``content``, then as ``annotate_network_faces``."""
-    pictures = decodable(files)
-    sized = pictures.select("image_id", "width", "height", file_content().alias("content"))
-    return annotate_network_faces(inference.run_network(pictures, load), sized, output_folder)
 
+def with_network(pictures: DataFrame, load: Callable[[], inference.Network]) -> Annotation:
+    """Frame the confident faces of a network that suppresses overlaps itself, in red."""
+    boxes = confident_faces(inference.run_network(pictures, load, FACE_CONFIDENCE))
+    faces = boxes.select("image_id", "det_id", "confidence", *corners(scaled_box()))
+    return _framed(pictures, faces, RED)
 
-def annotate_with_cascade(
-    files: DataFrame,
-    output_folder: str,
-    load: Callable[[], inference.Cascade] = lambda: oval_cascade,
-) -> DataFrame:
-    """Scan the pictures' ``content`` with a cascade, then as ``annotate_cascade_faces``."""
-    windows = checkpointed(inference.run_cascade(decodable(files), load))
-    return annotate_cascade_faces(windows, files, output_folder)
 
+def with_cascade(pictures: DataFrame, load: Callable[[], inference.Cascade]) -> Annotation:
+    """Scan decoded pictures with a cascade, group its windows, and frame the faces in green."""
+    windows = checkpointed(inference.run_cascade(pictures, load))
+    return _framed(pictures, group_windows(windows), GREEN)
 
-def annotate_with_segmenter(
-    files: DataFrame,
-    output_folder: str,
-    model: str = "large",
-    load: Callable[[], inference.Segmenter] | None = None,
-) -> DataFrame:
-    """Segment the pictures' ``content``, then as ``annotate_segments``.
 
-    ``model`` names the result and, without ``load``, chooses one of the ``SEGMENTERS``.
-    """
-    masks = stored(inference.run_segmenter(decodable(files), load or SEGMENTERS[model], model))
-    return annotate_segments(masks, files, output_folder, models=(model,))
+def with_segmenters(
+    pictures: DataFrame, loads: Mapping[str, Callable[[], inference.Segmenter]]
+) -> Annotation:
+    """Segment decoded pictures with each named model, and tint one copy per model."""
+    masks = [inference.run_segmenter(pictures, load, model) for model, load in loads.items()]
+    return _tinted(pictures, stored(reduce(DataFrame.union, masks)), tuple(loads))
 
 
 def draw_confident_boxes(candidates: DataFrame, files: DataFrame, output_folder: str) -> DataFrame:
@@ -100,6 +90,11 @@ def draw_confident_boxes(candidates: DataFrame, files: DataFrame, output_folder:
     return report.select("image_id", "n_boxes", "n_painted", "checksum")
 
 
-def _write_payloads(pictures: DataFrame, folder: str, *keys: str) -> None:
-    payload = encode_payload(file_content()).alias("payload")
-    pictures.select("image_id", *keys, payload).write.parquet(folder)
+def _framed(pictures: DataFrame, faces: DataFrame, colour: Colour) -> Annotation:
+    faces = checkpointed(faces)
+    return Annotation(faces, frame_boxes(pictures, faces.dropna(), colour))
+
+
+def _tinted(pictures: DataFrame, masks: DataFrame, models: tuple[str, ...]) -> Annotation:
+    visible = stored(visible_spans(masks))
+    return Annotation(paint_report(masks, visible), tint_masks(pictures, visible, models))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators.detections import suppress_overlaps
 from quadrant.operators.findings import compare_detectors
+from quadrant.operators.pictures import decodable
 from quadrant.plans import annotation
+from quadrant.sources.picture_models import newest_cascade, newest_model, onnx_network
 from quadrant.sources.tables import read_table, read_tables, stream_table
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import output_path
 from quadrant.streaming.detections import DetectionStream
 
 
@@ -18,37 +20,39 @@ def suppress_overlapping_boxes(spark: SparkSession, tables: str) -> DataFrame:
 def detect_faces_network(spark: SparkSession, tables: str) -> DataFrame:
     """Suppress overlaps, keep the confident faces, scale them to pixels and frame them."""
     candidates, files = read_tables(spark, tables, "face_candidates", "image_files")
-    return annotation.annotate_network_faces(candidates, files, scratch_path(spark, "annotated"))
+    return annotation.annotate_network_faces(candidates, files, output_path(spark, "annotated"))
 
 
 def detect_faces_cascade(spark: SparkSession, tables: str) -> DataFrame:
     """Group similar windows, keep the groups with enough neighbours and frame them."""
     windows, files = read_tables(spark, tables, "cascade_windows", "image_files")
-    return annotation.annotate_cascade_faces(windows, files, scratch_path(spark, "annotated"))
+    return annotation.annotate_cascade_faces(windows, files, output_path(spark, "annotated"))
 
 
 def annotate_faces_network_from_pixels(spark: SparkSession, tables: str) -> DataFrame:
-    """The network job from pixels, with the stand-in model that takes upright ovals for faces."""
-    files = read_table(spark, tables, "image_files")
-    return annotation.annotate_with_network(files, scratch_path(spark, "annotated"))
+    """Run the newest saved face network over every picture and frame its confident faces."""
+    files, models = read_tables(spark, tables, "image_files", "picture_models")
+    network = onnx_network(newest_model(models, "network"))
+    return annotation.with_network(decodable(files), network).write(output_path(spark, "annotated"))
 
 
 def annotate_faces_cascade_from_pixels(spark: SparkSession, tables: str) -> DataFrame:
-    """The cascade job from pixels, with the stand-in model that takes upright ovals for faces."""
-    files = read_table(spark, tables, "image_files")
-    return annotation.annotate_with_cascade(files, scratch_path(spark, "annotated"))
+    """Scan every picture with the newest saved cascade, group its windows and frame the faces."""
+    files, stumps = read_tables(spark, tables, "image_files", "cascade_stumps")
+    cascade = newest_cascade(stumps)
+    return annotation.with_cascade(decodable(files), cascade).write(output_path(spark, "annotated"))
 
 
 def draw_face_boxes(spark: SparkSession, tables: str) -> DataFrame:
     """Draw every confident face box onto its picture and store the annotated pictures."""
     candidates, files = read_tables(spark, tables, "face_candidates", "image_files")
-    return annotation.draw_confident_boxes(candidates, files, scratch_path(spark, "annotated"))
+    return annotation.draw_confident_boxes(candidates, files, output_path(spark, "annotated"))
 
 
 def scale_detections_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Turn streaming confident boxes into pixel boxes, delivering each once."""
     files = read_table(spark, tables, "image_files")
-    job = DetectionStream(spark, scratch_path(spark, "detections"), sizes=files)
+    job = DetectionStream(spark, output_path(spark, "detections"), sizes=files)
     job.catch_up(stream_table(spark, tables, "face_candidates"))
     return job.read()
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators.mask_matching import best_matches
-from quadrant.operators.masks import owner_spans
-from quadrant.plans.annotation import annotate_segments, annotate_with_segmenter
+from quadrant.operators.masks import MODELS, owner_spans
+from quadrant.operators.pictures import decodable
+from quadrant.plans.annotation import annotate_segments, with_segmenters
+from quadrant.sources.picture_models import newest_model, onnx_segmenter
 from quadrant.sources.tables import read_table, read_tables
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.workspace import output_path
 
 _PIXELS = """
     SELECT DISTINCT image_id, model, mask_id, area, span.y, unnest(range(span.x0, span.x1)) AS x
@@ -21,7 +23,7 @@ _OWNED_PIXELS = f"""
 def segment_overlay(spark: SparkSession, tables: str) -> DataFrame:
     """Paint the masks largest first, so small objects stay visible; report what remains of each."""
     masks, files = read_tables(spark, tables, "segment_masks", "image_files")
-    return annotate_segments(masks, files, scratch_path(spark, "annotated"))
+    return annotate_segments(masks, files, output_path(spark, "annotated"))
 
 
 VISIBLE_PIXELS_SQL = f"""
@@ -34,12 +36,11 @@ VISIBLE_PIXELS_SQL = f"""
         USING (image_id, model, mask_id)"""
 
 
-def annotate_segments_from_pixels(
-    spark: SparkSession, tables: str, model: str = "large"
-) -> DataFrame:
-    """The segmentation job from pixels, with a stand-in model that finds patches of one colour."""
-    files = read_table(spark, tables, "image_files")
-    return annotate_with_segmenter(files, scratch_path(spark, "annotated"), model)
+def annotate_segments_from_pixels(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the newest large and light segmentation models over every picture and tint it."""
+    files, models = read_tables(spark, tables, "image_files", "picture_models")
+    segmenters = {model: onnx_segmenter(newest_model(models, model)) for model in MODELS}
+    return with_segmenters(decodable(files), segmenters).write(output_path(spark, "annotated"))
 
 
 def mask_owner_spans(spark: SparkSession, tables: str) -> DataFrame:

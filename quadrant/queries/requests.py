@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrant.operators.requests import outcomes_by_size
 from quadrant.plans.requests import dispatch_requests, save_answers
-from quadrant.sources.tables import read_table, read_tables
-from quadrant.sources.workspace import scratch_path
+from quadrant.sources.tables import read_table, read_tables, stream_table
+from quadrant.sources.workspace import output_path
+from quadrant.streaming.picture_service import PictureService, newest_annotators
 
 _WITH_PICTURES = """
     (SELECT DISTINCT * FROM image_requests) LEFT JOIN (
@@ -17,7 +18,7 @@ _WITH_PICTURES = """
 def route_image_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Validate each request, find its picture and queue it for the function that it names."""
     requests, files = read_tables(spark, tables, "image_requests", "image_files")
-    return dispatch_requests(requests, files, scratch_path(spark, "queues"))
+    return dispatch_requests(requests, files, output_path(spark, "queues"))
 
 
 ROUTED_REQUESTS_SQL = f"""
@@ -34,7 +35,7 @@ ROUTED_REQUESTS_SQL = f"""
 
 def save_image_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Check each answer, decode its base64 text and store the picture under the requested name."""
-    return save_answers(read_table(spark, tables, "image_requests"), scratch_path(spark, "answers"))
+    return save_answers(read_table(spark, tables, "image_requests"), output_path(spark, "answers"))
 
 
 SAVED_ANSWERS_SQL = r"""
@@ -59,6 +60,15 @@ SAVED_ANSWERS_SQL = r"""
     FROM answers"""
 
 
+def serve_image_requests_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """As requests arrive, run the model that each asks for and store the annotated picture."""
+    annotators = newest_annotators(*read_tables(spark, tables, "picture_models", "cascade_stumps"))
+    files = read_table(spark, tables, "image_files")
+    service = PictureService(spark, output_path(spark, "service"), files, annotators)
+    service.catch_up(stream_table(spark, tables, "image_requests"))
+    return service.read()
+
+
 def function_outcomes_by_size(spark: SparkSession, tables: str) -> DataFrame:
     """How each function's failures and running time grow with the size of the picture."""
     return outcomes_by_size(*read_tables(spark, tables, "image_requests", "image_files"))

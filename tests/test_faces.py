@@ -86,6 +86,11 @@ def test_window_groups_in_lists_and_on_the_grid(spark, tables, max_list):
     assert_rows(group_windows(windows, max_list=max_list), expected)
 
 
+def test_cascade_faces_are_the_groups_of_more_than_five_windows(spark, odd_tables):
+    groups = group_by_flooding(rows_of(read_table(spark, odd_tables, "cascade_windows")))
+    assert_rows(faces.detect_faces_cascade(spark, odd_tables), [g for g in groups if g[-1] > 5])
+
+
 @pytest.mark.usefixtures("tiny_pieces")
 def test_the_grid_finds_links_that_only_one_pair_of_windows_makes(spark):
     rng = random.Random(0)

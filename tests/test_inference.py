@@ -1,35 +1,65 @@
-"""Annotation from pixels. The pictures and the ONNX network are made up for the tests."""
+"""Annotation from pixels. The cascade and the ONNX network built here are made up for the tests."""
+
+import base64
+from collections import Counter
 
 import numpy as np
+import onnxruntime
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from quadrant.functions.pixels import mask_spans, network_input, sliding_windows
-from quadrant.operators.detections import confident_faces, to_pixels
-from quadrant.operators.inference import onnx_network, run_network
+from quadrant.functions.pixels import mask_spans, network_input, pyramid, to_grey
+from quadrant.functions.stumps import Stump, scan_with_stumps
+from quadrant.operators.inference import run_cascade, run_network
 from quadrant.operators.pictures import decodable
-from quadrant.plans import annotation
-from quadrant.queries import faces
-from quadrant.sources.tables import read_tables, small_table
-from tests.compare import assert_rows, overlap
-from tests.odd_rows import ppm
+from quadrant.queries import faces, masks, requests
+from quadrant.sources.picture_models import model_file, newest_cascade, onnx_network
+from quadrant.sources.tables import read_table, read_tables, small_table
+from quadrant.streaming.picture_service import PictureService, newest_annotators
+from tests.compare import assert_rows, rows_of, run_sql
+from tests.odd_rows import at, ppm
+from tests.test_faces import group_by_flooding
+from tests.test_pictures import CONTENTS, read_ppm
+from tests.test_streaming import deliver
+
+
+def pictures_in(tables: str) -> dict[int, np.ndarray]:
+    files = rows_of(run_sql("SELECT image_id, content FROM image_files", tables))
+    return {n: picture for n, content in files if (picture := read_ppm(content)) is not None}
+
 
-OVAL = (20, 10, 50, 46)
+def newest_session(tables: str, model: str) -> onnxruntime.InferenceSession:
+    newest = f"SELECT arg_max(content, model_id) FROM picture_models WHERE model = '{model}'"
+    return onnxruntime.InferenceSession(rows_of(run_sql(newest, tables))[0][0])
 
 
-@pytest.fixture
-def files(spark):
-    """A picture of an oval and a bar on a gradient, one of the gradient alone, and a broken one."""
-    y, x = np.indices((60, 80)) + 0.5
-    background = np.dstack([y, 2 * y, 200 - y]).astype(np.uint8)
-    picture = background.copy()
-    picture[((x - 35) / 15) ** 2 + ((y - 28) / 18) ** 2 <= 1] = (250, 200, 160)
-    picture[52:56, 10:70] = (255, 255, 0)
-    contents = [ppm(80, 60, picture.tobytes()), ppm(80, 60, background.tobytes()), b"P6\n"]
-    return small_table(spark, enumerate(contents), "image_id bigint, content binary")
+def network_faces(tables: str) -> list[tuple]:
+    session, found = newest_session(tables, "network"), []
+    for image_id, picture in pictures_in(tables).items():
+        boxes = session.run(None, {"image": network_input(picture)})[0][0, 0].astype(float)
+        for det_id in np.flatnonzero(boxes[:, 2] >= 0.85):
+            corners = (boxes[det_id, 3:] * (picture.shape[1::-1] * 2)).astype(int)
+            found.append((image_id, det_id, boxes[det_id, 2], *corners))
+    return found
 
 
-def corners(face) -> tuple:
-    return face.px0, face.py0, face.px1, face.py1
+def cascade_faces(spark, tables: str) -> list[tuple]:
+    cascade = newest_cascade(read_table(spark, tables, "cascade_stumps"))()
+    pictures = pictures_in(tables).items()
+    windows = [(n, *hit) for n, picture in pictures for hit in cascade(to_grey(picture)).tolist()]
+    return [group for group in group_by_flooding(windows) if group[-1] > 5]
+
+
+def painted_masks(tables: str, model: str) -> list[tuple]:
+    session, found = newest_session(tables, model), []
+    for image_id, picture in pictures_in(tables).items():
+        (stack,) = session.run(None, {"image": np.float32(picture.transpose(2, 0, 1)[None])})
+        order = sorted(range(len(stack)), key=lambda mask_id: -stack[mask_id].sum())
+        owner = np.full(picture.shape[:2], -1)
+        for mask_id in order:
+            owner[stack[mask_id]] = mask_id
+        found += [(image_id, model, n, k, (owner == n).sum()) for k, n in enumerate(order, 1)]
+    return found
 
 
 def test_the_network_input_is_resized_reordered_and_centred():
@@ -40,11 +70,34 @@ def test_the_network_input_is_resized_reordered_and_centred():
     assert (blob.shape, blob.dtype) == ((1, 3, 600, 600), np.float32)
 
 
-def test_windows_grow_by_a_tenth_and_stay_inside_the_picture():
-    x, y, w, h = sliding_windows(30, 40, smallest=(20, 20)).T
-    assert sorted(set(w)) == [20, 22, 24, 27, 29]
-    assert (x.min(), y.min(), (x + w).max(), (y + h).max()) == (0, 0, 40, 30)
-    assert sliding_windows(5, 5, smallest=(20, 20)).shape == (0, 4)
+def test_the_pyramid_shrinks_by_a_tenth_down_to_the_window():
+    ramp = np.tile(np.arange(40) * 6, (30, 1))
+    levels = list(pyramid(ramp, 24))
+    assert [shrunk.shape for _, shrunk in levels] == [(30, 40), (27, 36), (24, 33)]
+    for scale, shrunk in levels:
+        centres = (np.arange(shrunk.shape[1]) + 0.5) * scale - 0.5
+        assert np.abs(shrunk - 6 * centres).max() <= 0.5 + 1e-9
+    assert not list(pyramid(ramp[:23], 24))
+
+
+def test_the_cascade_accepts_what_passes_window_by_window():
+    grey = np.random.default_rng(0).integers(0, 256, (31, 38))
+    stages = [
+        [Stump([(0, 0, 12, 24, 1), (12, 0, 12, 24, -1)], 5.0, 1.0, -1.0)],
+        [Stump([(3, 5, 2, 4, 2)], 28.0, -0.5, 0.25), Stump([(23, 23, 1, 1, 1)], 1.5, 0.5, -0.5)],
+    ]
+
+    def vote(window: np.ndarray, stump: Stump) -> float:
+        value = sum(k * window[y : y + h, x : x + w].sum() for x, y, w, h, k in stump.rects)
+        return stump.vote_below if value < stump.threshold * window.std() else stump.vote_above
+
+    expected = [
+        [round(value * scale) for value in (x, y, 24, 24)]
+        for scale, level in pyramid(grey, 24)
+        for y, x in np.ndindex(level.shape[0] - 23, level.shape[1] - 23)
+        if all(sum(vote(level[y : y + 24, x : x + 24], s) for s in stage) >= 0 for stage in stages)
+    ]
+    assert len(expected) > 20 and scan_with_stumps(grey, stages).tolist() == expected
 
 
 def test_a_mask_becomes_its_runs():
@@ -52,38 +105,79 @@ def test_a_mask_becomes_its_runs():
     assert mask_spans(mask) == [(0, 0, 2), (0, 3, 4), (2, 1, 4)]
 
 
-@pytest.mark.parametrize(
-    "job", [annotation.annotate_with_network, annotation.annotate_with_cascade]
-)
-def test_the_oval_is_found_and_every_decodable_picture_written(spark, files, tmp_path, job):
-    (face,) = job(files, f"{tmp_path}/out").collect()
-    assert face.image_id == 0 and overlap(corners(face), OVAL) > 0.6
-    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("image_id"), [[0], [1]])
-
-
-@pytest.mark.parametrize("model", annotation.SEGMENTERS)
-def test_background_oval_and_bar_are_segmented(files, tmp_path, model):
-    found = annotation.annotate_with_segmenter(files, f"{tmp_path}/out", model)
-    oval, bar = np.pi * 15 * 18, 4 * 60
-    sizes = [row.visible_pixels for row in found.orderBy("image_id", "paint_order").collect()]
-    assert sizes == pytest.approx([4800 - oval - bar, oval, bar, 4800], rel=0.02)
-
-
-@pytest.mark.parametrize(
-    ("query", "min_share"),
-    [
-        (faces.annotate_faces_cascade_from_pixels, 0.5),
-        (faces.annotate_faces_network_from_pixels, 0.35),
-    ],
-)
-def test_stand_in_models_find_faces_detected_before(spark, larger_tables, query, min_share):
-    candidates, pictures = read_tables(spark, larger_tables, "face_candidates", "image_files")
-    known = to_pixels(confident_faces(candidates), pictures).dropna().collect()
-    confirmed = [
-        any(overlap(corners(box), corners(face)) >= 0.5 for box in known if box[0] == face[0])
-        for face in query(spark, larger_tables).collect()
+def test_the_newest_network_frames_its_confident_faces(spark, sample_tables, outputs):
+    expected = network_faces(sample_tables)
+    assert_rows(faces.annotate_faces_network_from_pixels(spark, sample_tables), expected)
+    pictures = pictures_in(sample_tables)
+    written = dict(rows_of(spark.read.parquet(f"{outputs}/*")))
+    changed = {n for n in pictures if (read_ppm(base64.b64decode(written[n])) != pictures[n]).any()}
+    assert changed and changed == {face[0] for face in expected}
+
+
+def test_the_newest_cascade_finds_its_groups_of_windows(spark, sample_tables):
+    expected = cascade_faces(spark, sample_tables)
+    assert expected
+    assert_rows(faces.annotate_faces_cascade_from_pixels(spark, sample_tables), expected)
+
+
+def test_the_newest_segmenters_paint_their_masks_largest_first(spark, sample_tables):
+    expected = painted_masks(sample_tables, "large") + painted_masks(sample_tables, "light")
+    assert_rows(masks.annotate_segments_from_pixels(spark, sample_tables), expected)
+
+
+def test_a_missing_model_is_an_error(spark, sample_tables):
+    files, stumps = read_tables(spark, sample_tables, "image_files", "cascade_stumps")
+    with pytest.raises(Exception, match="no cascade has been saved"):
+        run_cascade(decodable(files), newest_cascade(stumps.limit(0))).collect()
+
+
+def test_served_requests_count_what_the_models_find(spark, sample_tables):
+    found = {
+        3: cascade_faces(spark, sample_tables),
+        4: network_faces(sample_tables),
+        5: painted_masks(sample_tables, "large"),
+        6: painted_masks(sample_tables, "light"),
+    }
+    counts = Counter((option, row[0]) for option, rows in found.items() for row in rows)
+    asked = run_sql("SELECT request_id, menu_option FROM image_requests", sample_tables)
+    options = dict(rows_of(asked))
+    served = requests.serve_image_requests_stream(spark, sample_tables).toArrow()
+    routed = run_sql(requests.ROUTED_REQUESTS_SQL, sample_tables)
+    assert_rows(served.select([0, 1]), rows_of(routed.select(["request_id", "image_id"])))
+    saved = [row for row in rows_of(served) if row[2] == "saved"]
+    assert {options[row[0]] for row in saved} == set(found)
+    assert all(n_found == counts[options[request], image] for request, image, *_, n_found in saved)
+
+
+def test_the_service_answers_each_request_once_across_a_crash(
+    spark, sample_tables, odd_tables, tmp_path
+):
+    cases = [
+        ((None, "a.ppm", "x"), (2, "invalid_option", None)),
+        ((2, "absent", "x"), (None, "external", None)),
+        ((3, None, "x"), (None, "unknown_image", None)),
+        ((3, "0.ppm", ""), (6, "undecodable", None)),
+        ((3, "a.ppm", None), (2, "bad_name", None)),
+        ((3, "d.ppm?x", "../same"), (5, "saved", "../same.jpg")),
+        ((6, "d.ppm?x", "x.JPEG"), (5, "saved", "x.JPEG")),
+        ((3, "d.ppm?x", "../same"), (5, "saved", "../same.jpg")),
     ]
-    assert len(confirmed) > 40 and np.mean(confirmed) >= min_share
+    rows = [(n, at(n), *asked, None, None, None) for n, (asked, _) in enumerate(cases)]
+    files = read_table(spark, odd_tables, "image_files")
+    models = read_tables(spark, sample_tables, "picture_models", "cascade_stumps")
+
+    def arrive(annotators: dict, some: list[tuple]) -> PictureService:
+        def start(spark, folder: str) -> PictureService:
+            return PictureService(spark, folder, files, annotators)
+
+        return deliver(spark, tmp_path, start, "image_requests", some)
+
+    with pytest.raises(StreamingQueryException, match="cascade"):
+        arrive({}, rows[:6])
+    service = arrive(newest_annotators(*models), rows[3:] * 2)
+    assert_rows(service.read().drop("n_found"), [(n, *end) for n, (_, end) in enumerate(cases)])
+    pictures = dict(rows_of(service.saved.read().select("request_id", "picture")))
+    assert pictures[5] == pictures[7] == CONTENTS[5] != pictures[6]
 
 
 def message(*fields: tuple[int, int | bytes]) -> bytes:
@@ -115,10 +209,9 @@ def onnx_model(boxes: np.ndarray) -> bytes:
 
 
 def test_a_network_is_loaded_from_an_onnx_file(spark, tmp_path):
-    pytest.importorskip("onnxruntime")
     path = tmp_path / "network.onnx"
     path.write_bytes(onnx_model(np.float32([[0, 1, 0.5, 0.25, 0.25, 0.75, 1]]) / 4))
     one_pixel = [(5, ppm(1, 1, bytes([127, 177, 104])))]
     pictures = decodable(small_table(spark, one_pixel, "image_id bigint, content binary"))
-    found = run_network(pictures, onnx_network(spark, str(path)))
-    assert_rows(found, [(5, 0, 1, 0.5, 0.25, 0.25, 0.75, 1)])
+    found = run_network(pictures, onnx_network(model_file(spark, str(path))))
+    assert_rows(found, [(5, 1, 1, 0, 1, 0.5, 0.25, 0.25, 0.75, 1)])

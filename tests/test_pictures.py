@@ -16,8 +16,9 @@ from quadrant.operators.painting import GREEN, RED, frame_boxes, tint_masks
 from quadrant.operators.pictures import Scorer, decodable, score_pictures
 from quadrant.plans import annotation
 from quadrant.plans.requests import dispatch_requests, save_answers
+from quadrant.queries.faces import draw_face_boxes
 from quadrant.queries.pictures import score_images_batch
-from quadrant.sources.tables import read_table
+from quadrant.sources.tables import read_table, small_table
 from tests.compare import assert_rows, rows_of
 from tests.odd_rows import ODD_ROWS
 
@@ -59,6 +60,12 @@ def test_pixel_statistics(spark, odd_tables):
     assert_rows(score_images_batch(spark, odd_tables), expected)
 
 
+def test_a_header_of_any_length_is_read(spark):
+    content = b"P6\n" + b"0" * 300 + b"1 1\n255\n\xff\n\x00"
+    padded = small_table(spark, [(1, content)], "image_id bigint, content binary")
+    assert_rows(decodable(padded).select("width", "pixels"), [(1, b"\xff\n\x00")])
+
+
 def test_a_scorer_is_chosen_by_name_and_loaded_once_per_task(files):
     def load():
         calls = itertools.count(1)
@@ -71,15 +78,15 @@ def test_a_scorer_is_chosen_by_name_and_loaded_once_per_task(files):
 
 
 @pytest.mark.usefixtures("tiny_pieces")
-def test_confident_boxes_are_drawn_at_the_decoded_size(spark, odd_tables, files, tmp_path):
+def test_confident_boxes_are_drawn_at_the_decoded_size(spark, odd_tables, outputs):
     candidates = read_table(spark, odd_tables, "face_candidates")
     confident = {
         row
         for row in rows_of(candidates)
         if row[2] == 1 and 0.85 <= row[3] < math.inf and all(abs(edge) <= 10 for edge in row[4:])
     }
-    report = annotation.draw_confident_boxes(candidates, files, f"{tmp_path}/out")
-    written = dict(rows_of(spark.read.parquet(f"{tmp_path}/out").select("image_id", "content")))
+    report = draw_face_boxes(spark, odd_tables)
+    written = dict(rows_of(spark.read.parquet(f"{outputs}/*").select("image_id", "content")))
 
     expected = []
     for image_id, picture in PICTURES.items():

@@ -10,26 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrant.operators.alerts import AlertRule
 from quadrant.operators.classifiers import FAMILIES
 from quadrant.operators.health import HealthRule
-from quadrant.operators.inference import onnx_network
+from quadrant.operators.masks import MODELS
+from quadrant.operators.pictures import decodable
 from quadrant.plans import annotation, monitoring, word_counts
 from quadrant.plans.classification import SCENARIOS, TUNED_MODELS, classify_catalog
 from quadrant.plans.deliveries import CatalogTable, ingest
 from quadrant.plans.evaluation import evaluate_models, leaderboard
 from quadrant.plans.requests import dispatch_requests, save_answers
 from quadrant.plans.scenarios import run_scenarios
+from quadrant.plans.study import study_catalog
 from quadrant.queries import named_queries
-from quadrant.schemas import TABLE_SCHEMAS
+from quadrant.schemas import SKY, TABLE_SCHEMAS
 from quadrant.session import build_session
-from quadrant.sources.catalog import read_catalog
+from quadrant.sources import picture_models
+from quadrant.sources.catalog import catalog_layout, read_catalog
 from quadrant.sources.pictures import scan_pictures
 from quadrant.sources.tables import stream_files
 from quadrant.sources.text import merge_folder, read_numbered_lines, stream_lines
+from quadrant.sources.versioned import unused_folders
 from quadrant.sources.workspace import stored
 from quadrant.streaming.alerts import AlertStream
 from quadrant.streaming.counters import ConfusionCounter, HitCounter, WordCounter
 from quadrant.streaming.deliveries import DeliveryClassifier, DeliveryIngest
 from quadrant.streaming.grid import GridStream
 from quadrant.streaming.health import HealthStream
+from quadrant.streaming.picture_service import PictureService, newest_annotators
 
 SHOWN_ROWS = 20
 
@@ -66,9 +71,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS, truncate=60)
 
 
-def compare_scenarios(spark: SparkSession, catalog: str, results: str, **chosen: list) -> DataFrame:
+def compare_scenarios(
+    spark: SparkSession, catalog: str, results: str, scenarios: list, models: list, **columns
+) -> DataFrame:
     """Train every model under every scaler at default settings; skips finished results."""
-    return run_scenarios(stored(read_catalog(spark, catalog)), results, **chosen)
+    layout = catalog_layout(spark, catalog, **columns)
+    rows = stored(read_catalog(spark, catalog, layout))
+    return run_scenarios(rows, results, scenarios, models, layout)
 
 
 def evaluate(spark: SparkSession, predictions: str, results: str) -> DataFrame:
@@ -76,31 +85,52 @@ def evaluate(spark: SparkSession, predictions: str, results: str) -> DataFrame:
     return evaluate_models(spark.read.parquet(predictions), results)
 
 
-def ingest_deliveries(spark: SparkSession, deliveries: str, output: str) -> DataFrame:
+def ingest_deliveries(spark: SparkSession, deliveries: str, output: str, **columns) -> DataFrame:
     """Load CSV deliveries into a typed table and quarantine the lines that do not fit."""
-    return ingest(read_numbered_lines(spark, deliveries), output).groupBy("line_status").count()
+    layout = catalog_layout(spark, deliveries, infer_types=False, **columns)
+    lines = ingest(read_numbered_lines(spark, deliveries), output, layout)
+    return lines.groupBy("line_status").count()
 
 
-def merge_deliveries(spark: SparkSession, catalog: str, deliveries: str, table: str) -> DataFrame:
+def merge_deliveries(
+    spark: SparkSession, catalog: str, deliveries: str, table: str, **columns
+) -> DataFrame:
     """Merge CSV deliveries into a stored table, which starts out as the CSV catalog."""
-    stored_catalog = CatalogTable(spark, table)
-    stored_catalog.create(read_catalog(spark, catalog))
+    layout = catalog_layout(spark, catalog, **columns)
+    stored_catalog = CatalogTable(spark, table, layout)
+    stored_catalog.create(read_catalog(spark, catalog, layout))
     stored_catalog.merge(read_numbered_lines(spark, deliveries))
     return stored_catalog.read().groupBy("origin").count()
 
 
 def annotate(
-    spark: SparkSession, pictures: str, output: str, model: str, onnx: str | None
+    spark: SparkSession, pictures: str, output: str, model: str, weights: str
 ) -> DataFrame:
     """Frame the faces, or tint the objects, in a folder of PPM pictures."""
-    files = scan_pictures(spark, pictures)
-    if onnx:
-        return annotation.annotate_with_network(files, output, onnx_network(spark, onnx))
-    if model == "network":
-        return annotation.annotate_with_network(files, output)
+    decoded = decodable(scan_pictures(spark, pictures))
     if model == "cascade":
-        return annotation.annotate_with_cascade(files, output)
-    return annotation.annotate_with_segmenter(files, output, model)
+        cascade = picture_models.newest_cascade(spark.read.parquet(weights))
+        return annotation.with_cascade(decoded, cascade).write(output)
+    if weights.endswith(".onnx"):
+        saved = picture_models.model_file(spark, weights)
+    else:
+        saved = picture_models.newest_model(spark.read.parquet(weights), model)
+    if model == "network":
+        return annotation.with_network(decoded, picture_models.onnx_network(saved)).write(output)
+    segmenters = {model: picture_models.onnx_segmenter(saved)}
+    return annotation.with_segmenters(decoded, segmenters).write(output)
+
+
+def serve(
+    spark: SparkSession, inbox: str, folder: str, every: str | None, **tables: str
+) -> DataFrame:
+    """Answer the picture requests that land in an inbox, with the newest saved models."""
+    read = {name: spark.read.parquet(path) for name, path in tables.items()}
+    annotators = newest_annotators(read["models"], read["stumps"])
+    service = PictureService(spark, folder, read["pictures"], annotators)
+    requests = stream_files(spark, inbox, TABLE_SCHEMAS["image_requests"])
+    service.start(requests, every).awaitTermination()
+    return service.read().groupBy("outcome").count()
 
 
 def paint(spark: SparkSession, found: str, pictures: str, output: str, kind: str) -> DataFrame:
@@ -152,12 +182,26 @@ def watch(
     return job.read()
 
 
+def replay(spark: SparkSession, table: str, folder: str, kind: str) -> DataFrame:
+    """Stream stored rows of any layout through a job in order of receipt; resumes after a stop."""
+    job = STREAMS[kind][0](spark, folder)
+    job.replay(table)
+    return job.read()
+
+
+def list_unused(spark: SparkSession, table: str) -> None:
+    """Print the folders that earlier runs left in a stored table and that may be deleted."""
+    for folder in unused_folders(spark, table):
+        print(folder)
+
+
 def classify_deliveries(
-    spark: SparkSession, catalog: str, inbox: str, folder: str, every: str | None
+    spark: SparkSession, catalog: str, inbox: str, folder: str, every: str | None, **columns
 ) -> DataFrame:
     """Train a forest on a CSV catalog once, then classify the deliveries that land in an inbox."""
-    job = DeliveryClassifier(spark, folder)
-    job.train_once(read_catalog(spark, catalog))
+    layout = catalog_layout(spark, catalog, **columns)
+    job = DeliveryClassifier(spark, folder, layout)
+    job.train_once(read_catalog(spark, catalog, layout))
     job.start(stream_lines(spark, inbox), every).awaitTermination()
     return job.read()
 
@@ -181,19 +225,28 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added.add_argument
 
-    option = command("classify", classify_catalog, "catalog_path", "output_folder")
+    def catalog_command(name: str, job: Callable, *paths: str) -> Callable:
+        option = command(name, job, *paths)
+        option("--class-column", help="the class column of a catalog with its own column names")
+        option("--negative-class", default=SKY.negative_class, help="the class with label 0")
+        option("--ids", nargs="+", default=(), help="columns that are no features, the key first")
+        return option
+
+    option = catalog_command("classify", classify_catalog, "catalog_path", "output_folder")
     option("--models", nargs="+", choices=FAMILIES)
     option("--scenario", choices=SCENARIOS, default="standard")
-    option("--class-column", help="the class column of a catalog with another layout")
 
-    option = command("compare", compare_scenarios, "catalog", "results")
+    option = catalog_command("compare", compare_scenarios, "catalog", "results")
     option("--scenarios", nargs="+", choices=SCENARIOS, default=list(SCENARIOS))
     option("--models", nargs="+", choices=FAMILIES, default=TUNED_MODELS)
 
+    option = catalog_command("study", study_catalog, "catalog_path", "results_folder")
+    option("--models", nargs="+", choices=FAMILIES, default=TUNED_MODELS)
+
     command("evaluate", evaluate, "predictions", "results")
     command("leaderboard", leaderboard, "results_folder")
-    command("ingest", ingest_deliveries, "deliveries", "output")
-    command("merge-deliveries", merge_deliveries, "catalog", "deliveries", "table")
+    catalog_command("ingest", ingest_deliveries, "deliveries", "output")
+    catalog_command("merge-deliveries", merge_deliveries, "catalog", "deliveries", "table")
 
     for rule, job in WORD_COUNTS.items():
         command(f"count-{rule}", job, "input_path", "output_folder")
@@ -202,8 +255,11 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-parts", merge_folder, "folder", "target")
 
     option = command("annotate", annotate, "pictures", "output")
-    option("--model", choices=["network", "cascade", *annotation.SEGMENTERS], default="network")
-    option("--onnx", help="a trained face network to run instead of a built-in model")
+    option("--model", choices=["network", "cascade", *MODELS], required=True)
+    option("--weights", required=True, help="an .onnx file, or a Parquet table of saved versions")
+
+    option = command("serve", serve, "inbox", "pictures", "models", "stumps", "folder")
+    option("--every", help='keep running at this interval, such as "1 minute"')
 
     option = command("paint", paint, "found", "pictures", "output")
     option("--kind", choices=STORED_OUTPUTS, required=True)
@@ -227,7 +283,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--files", type=int, help="the most files to take into one batch")
     option("--close", action="store_true", help="the input has ended: wait for no more late rows")
 
-    option = command("classify-deliveries", classify_deliveries, "catalog", "inbox", "folder")
+    option = command("replay", replay, "table", "folder")
+    option("--kind", choices=["grid", "alerts", "health"], required=True)
+    command("list-unused", list_unused, "table")
+
+    paths = ("catalog", "inbox", "folder")
+    option = catalog_command("classify-deliveries", classify_deliveries, *paths)
     option("--every", help='keep running at this interval, such as "1 minute"')
 
     option = command("query", query, "tables")

@@ -43,6 +43,27 @@ def test_classifying_a_catalog_with_other_columns(run, tmp_path):
     assert (n_rows, fp, fn, roc) == ("49", "0", "0", "100.0")
 
 
+def test_every_catalog_command_takes_another_layout(run, tmp_path):
+    def write(name: str, numbers: range) -> None:
+        lines = [f"{('dust', 'star')[n % 2]},{n % 2 + n / 999},{n}" for n in numbers]
+        (tmp_path / name).write_text("\n".join(["type,size,objID", *lines]))
+
+    write("catalog.csv", range(60))
+    write("late.csv", range(59, 61))
+    own = "--class-column type --negative-class dust --ids objID"
+    assert run(f"ingest ~/late.csv ~/out {own}") == [["header", "1"], ["ok", "2"]]
+    origins = run(f"merge-deliveries ~/catalog.csv ~/late.csv ~/table {own}")
+    assert origins == [["catalog", "59"], ["inserted", "1"], ["updated", "1"]]
+    predictions = run(f"classify-deliveries ~/catalog.csv ~/late*.csv ~/classified {own}")
+    assert [(row[2], row[4]) for row in predictions] == [("59", "1.0"), ("60", "0.0")]
+
+    chosen = "--scenarios minmax --models decision_tree naive_bayes"
+    run(f"compare ~/catalog.csv ~/results {chosen} {own}")
+    assert len(run("leaderboard ~/results")) == 10
+    tree, bayes = run(f"study ~/catalog.csv ~/results --models naive_bayes {own}")
+    assert (tree[2], tree[8], tree[13], bayes[2:4]) == ("NULL", "100.0", "1", ["60", "1"])
+
+
 def test_deliveries_and_scenarios(run, tmp_path):
     catalog = [csv_line(n, str(n % 2), ("galaxy", "star")[n % 2]) for n in range(40)]
     (tmp_path / "catalog.csv").write_text("\n".join([HEADER, *catalog]))
@@ -82,10 +103,13 @@ def test_requests_and_stored_model_output(run, spark, tmp_path):
     assert run("paint @/cascade_windows.parquet @/image_files.parquet ~/framed --kind windows")
 
 
-def test_annotating_a_folder_of_pictures(run, tmp_path):
+def test_annotating_a_folder_of_pictures_needs_a_model(run, sample_tables, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/12.ppm").write_bytes(ppm(8, 8, bytes(192)))
-    assert run("annotate ~/in ~/out --model light") == [["12", "light", "0", "1", "64"]]
+    weights = f"--weights {sample_tables}/picture_models.parquet"
+    assert run(f"annotate ~/in ~/out --model light {weights}") == [["12", "light", "0", "1", "64"]]
+    with pytest.raises(SystemExit):
+        run("annotate ~/in ~/other --model light")
 
 
 def test_a_named_query_is_stored_and_an_unknown_one_refused(run, spark, tmp_path):

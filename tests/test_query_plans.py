@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from quadrant.operators.deliveries import infer_types
+from quadrant.operators.requests import read_answers
 from quadrant.queries import catalog, evaluation, faces, health, hits, pictures, scrapes, words
+from quadrant.queries.deliveries import catalog_csv_ingest
+from quadrant.sources import files
+from quadrant.sources.tables import read_table
+from quadrant.sources.workspace import checkpointed, stored
 from tests.compare import plan_of
 
 
@@ -47,3 +53,37 @@ def test_a_limit_per_group_applies_before_the_shuffle(spark, sample_tables, quer
 )
 def test_row_wise_jobs_do_not_shuffle(spark, sample_tables, query):
     assert "Exchange" not in plan_of(query(spark, sample_tables))
+
+
+def shuffles_of(plan: str, column: str) -> int:
+    """How many shuffles of a plan carry a column that matches the pattern."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return sum(bool(re.search(rf"\b({column})#", columns)) for columns in inputs)
+
+
+def test_payloads_are_not_shuffled_unless_their_request_is_repeated(spark, sample_tables):
+    requests = stored(read_table(spark, sample_tables, "image_requests").distinct())
+    assert shuffles_of(plan_of(read_answers(requests)), "payload") == 0
+
+
+def test_only_each_tasks_first_lines_are_shuffled_to_infer_types(spark, sample_tables):
+    types = infer_types(read_table(spark, sample_tables, "sky_csv_lines"))
+    assert shuffles_of(plan_of(types), "file_name") > shuffles_of(plan_of(types), "line|field") == 0
+
+
+@pytest.mark.parametrize(
+    ("query", "n_text_shuffles"),
+    [(words.merge_part_files, 1), (words.word_count_single_space, 0), (catalog_csv_ingest, 1)],
+)
+def test_text_is_shuffled_at_most_once_on_its_way_into_files(
+    spark, sample_tables, monkeypatch, query, n_text_shuffles
+):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(files, "checkpointed", note_plan)
+    query(spark, sample_tables)
+    assert plans and shuffles_of("\n".join(plans), "line|content|buf") == n_text_shuffles

@@ -64,7 +64,7 @@ def mask_spans(mask: np.ndarray) -> list[tuple[int, int, int]]:
     return list(zip(y[::2].tolist(), x[::2].tolist(), x[1::2].tolist()))
 
 
-def draw_frames(picture: np.ndarray, boxes: pa.Array | None, colour: Colour) -> dict:
+def draw_frames(picture: np.ndarray, boxes: pa.Array, colour: Colour) -> dict:
     """Frame boxes that are given as a flat array of inclusive ``x0, y0, x1, y1``."""
     covered = np.zeros(picture.shape[:2], bool)
 
@@ -72,7 +72,7 @@ def draw_frames(picture: np.ndarray, boxes: pa.Array | None, colour: Colour) ->
         covered[max(y0, 0) : max(y1 + 1, 0), max(x0, 0) : max(x1 + 1, 0)] = True
 
     inset = FRAME_WIDTH - 1
-    for x0, y0, x1, y1 in boxes.to_numpy().reshape(-1, 4).tolist() if boxes else []:
+    for x0, y0, x1, y1 in boxes.to_numpy().reshape(-1, 4).tolist():
         cover(x0, y0, x1, min(y0 + inset, y1))
         cover(x0, max(y1 - inset, y0), x1, y1)
         cover(x0, y0, min(x0 + inset, x1), y1)
@@ -82,17 +82,16 @@ def draw_frames(picture: np.ndarray, boxes: pa.Array | None, colour: Colour) ->
     return {"pixels": painted.tobytes(), "n_painted": np.count_nonzero(covered)}
 
 
-def tint_spans(picture: np.ndarray, tints: pa.StructArray | None, opacity: float) -> dict:
+def tint_spans(picture: np.ndarray, tints: pa.StructArray, opacity: float) -> dict:
     """Blend each tint's ``colour``, given as 0xRRGGBB, into its ``spans``. No spans overlap."""
     height, width, _ = picture.shape
     tinted = picture.reshape(-1, 3).copy()
-    if tints:
-        spans = tints.field("spans")
-        y, x0, x1 = (field.to_numpy() for field in spans.flatten().flatten())
-        length = np.where((y >= 0) & (y < height), x1.clip(0, width) - x0.clip(0, width), 0)
-        first = y.clip(0, height) * width + x0.clip(0, width)
-        places = np.repeat(first - (length.cumsum() - length), length) + np.arange(length.sum())
-        colour = np.repeat(tints.field("colour").to_numpy(), spans.value_lengths())
-        paint = np.repeat((colour[:, None] >> (16, 8, 0) & 255) * opacity, length, axis=0)
-        tinted[places] = np.rint(tinted.take(places, axis=0) * (1 - opacity) + paint)
+    spans = tints.field("spans")
+    y, x0, x1 = (field.to_numpy() for field in spans.flatten().flatten())
+    length = np.where((y >= 0) & (y < height), x1.clip(0, width) - x0.clip(0, width), 0)
+    first = y.clip(0, height) * width + x0.clip(0, width)
+    places = np.repeat(first - (length.cumsum() - length), length) + np.arange(length.sum())
+    colour = np.repeat(tints.field("colour").to_numpy(), spans.value_lengths())
+    paint = np.repeat((colour[:, None] >> (16, 8, 0) & 255) * opacity, length, axis=0)
+    tinted[places] = np.rint(tinted.take(places, axis=0) * (1 - opacity) + paint)
     return {"pixels": tinted.tobytes()}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrant.functions.pixels import mask_spans, network_input, to_grey
-from quadrant.operators.pictures import PictureFunction, map_pictures
+from quadrant.operators.pictures import PictureFunction, per_picture
 from quadrant.operators.skew import spread
 from quadrant.schemas import SPANS
 
@@ -71,5 +71,5 @@ def _run(
     pictures = pictures.select("image_id", "width", "height", "pixels")
     if len(pictures.inputFiles()) < pictures.sparkSession.sparkContext.defaultParallelism:
         pictures = spread(pictures, "image_id")
-    results = map_pictures(pictures, load_function, f"found array<struct<{fields}>>")
-    return results.select("image_id", *keep, F.inline("found"))
+    results = per_picture(load_function, f"found array<struct<{fields}>>", F.col("pixels"))
+    return pictures.select("image_id", *keep, F.inline(results["found"]))

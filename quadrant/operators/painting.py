@@ -1,18 +1,19 @@
 """Frames and tints on decoded pictures.
 
 A picture is painted in one task, from a list of what belongs on it. For a crowded picture Spark
-first clips and merges that list, which bounds it by the picture's size however long it was.
+first clips and merges that list, which bounds it by the picture's size however long it was. A
+picture with nothing on its list does not leave the JVM.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrant.functions.boxes import EDGES, box_of
 from quadrant.functions.pixels import FRAME_WIDTH, Colour, draw_frames, tint_spans
-from quadrant.operators.pictures import map_pictures
+from quadrant.operators.pictures import PictureFunction, per_picture
 from quadrant.operators.skew import lookup_join, split_crowded, spread
 
 RED = (255, 0, 0)
@@ -41,14 +42,19 @@ def frame_boxes(
 
     lists = listed.groupBy("image_id").agg(F.collect_list("b").alias("boxes"))
     in_pixels = F.expr(f"flatten(transform(boxes, b -> array({', '.join(_pixel_edges())})))")
-    return map_pictures(
-        _with_lists(pictures, lists).withColumn("boxes", in_pixels),
-        lambda: partial(draw_frames, colour=colour),
-        "pixels binary, n_painted bigint",
-        arguments=["boxes"],
+    draw = partial(draw_frames, colour=colour)
+    painted = _paint(draw, "pixels binary, n_painted bigint", in_pixels, F.isnotnull("boxes"))
+    return _with_lists(pictures, lists).select(
+        *pictures.drop("pixels").columns,
+        F.coalesce(painted["pixels"], "pixels").alias("pixels"),
+        F.coalesce(painted["n_painted"], F.lit(0)).alias("n_painted"),
     )
 
 
+def _paint(function: PictureFunction, schema: str, shapes: Column, has_shapes: Column) -> Column:
+    return per_picture(lambda: function, schema, F.when(has_shapes, F.col("pixels")), shapes)
+
+
 def _pixel_edges() -> list[str]:
     sizes = ("width", "height") * 2
     return [f"bigint(b.{edge} * if(b.relative, {size}, 1))" for edge, size in zip(EDGES, sizes)]
@@ -108,7 +114,8 @@ def tint_masks(
         .withColumn("tints", F.expr("filter(tints, tint -> tint.model = model)"))
     )
     tint = partial(tint_spans, opacity=TINT_OPACITY)
-    return map_pictures(layers, lambda: tint, "pixels binary", arguments=["tints"])
+    painted = _paint(tint, "pixels binary", F.col("tints"), F.size("tints") > 0)
+    return layers.withColumn("pixels", F.coalesce(painted["pixels"], "pixels")).drop("tints")
 
 
 def _with_lists(pictures: DataFrame, lists: DataFrame) -> DataFrame:

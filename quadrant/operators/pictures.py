@@ -1,6 +1,6 @@
 """Decoding stored pictures and applying a function to each."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 
@@ -68,38 +68,31 @@ def file_content() -> Column:
     return F.concat("header", "pixels", "trailer")
 
 
-def map_pictures(
-    pictures: DataFrame,
-    load: Callable[[], PictureFunction],
-    schema: str,
-    arguments: Sequence[str] = (),
-) -> DataFrame:
-    """Replace ``pixels`` with the fields that a function returns for each decoded picture.
+def per_picture(
+    load: Callable[[], PictureFunction], schema: str, pixels: Column, *arguments: Column
+) -> Column:
+    """The struct that a function returns for each decoded picture; null where ``pixels`` is.
 
     ``load`` runs once per task and returns the function, so a model is not loaded per picture. The
-    function gets the RGB array and the Arrow values of the array columns named in ``arguments``.
-    Without pixels, the fields are null.
+    function gets the RGB array and the Arrow values of the array columns in ``arguments``.
     """
     fields = StructType.fromDDL(schema)
     result_type = to_arrow_type(fields)
-    kept = StructType([f for f in pictures.schema if f.name not in ("pixels", *arguments)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         loaded = cache(load)
 
-        def apply(pixels: pa.Scalar, height: int, width: int, *arrays: pa.Scalar) -> Mapping | None:
-            if not pixels.is_valid:
+        def apply(height: int, width: int, data: pa.Scalar, *arrays: pa.Scalar) -> Mapping | None:
+            if not data.is_valid:
                 return None
-            picture = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(height, width, 3)
+            picture = np.frombuffer(data.as_buffer(), np.uint8).reshape(height, width, 3)
             return loaded()(picture, *(array.values for array in arrays))
 
-        for batch in batches:
-            sizes = batch["height"].to_pylist(), batch["width"].to_pylist()
-            results = list(map(apply, batch["pixels"], *sizes, *batch.select(arguments).columns))
-            columns = [*batch.select(kept.names).columns, *pa.array(results, result_type).flatten()]
-            yield pa.RecordBatch.from_arrays(columns, kept.names + fields.names)
+        for heights, widths, *others in batches:
+            results = map(apply, heights.to_pylist(), widths.to_pylist(), *others)
+            yield pa.array(list(results), result_type)
 
-    return pictures.mapInArrow(run, StructType([*kept, *fields]))
+    return F.arrow_udf(run, fields)("height", "width", pixels, *arguments)
 
 
 @dataclass(frozen=True)
@@ -123,7 +116,6 @@ def score_pictures(
     """``image_id``, whether the picture was ``decoded``, and the named scorer's fields."""
     if name not in scorers:
         raise ValueError(f"unknown scorer {name!r}; choose from {', '.join(scorers)}")
-    pictures = decode(files).selectExpr(
-        "image_id", "pixels IS NOT NULL AS decoded", "width", "height", "pixels"
-    )
-    return map_pictures(pictures, scorers[name].load, scorers[name].schema).drop("width", "height")
+    scores = per_picture(scorers[name].load, scorers[name].schema, F.col("pixels")).alias("scores")
+    scored = decode(files).select("image_id", F.isnotnull("pixels").alias("decoded"), scores)
+    return scored.select("image_id", "decoded", "scores.*")

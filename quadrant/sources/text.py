@@ -72,7 +72,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 def gather_chunks(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join each group's ``line`` values, in order of ``line_no``, into texts of bounded size.
 
-    Gives ``by``, the rising ``chunk_no``, ``n_rows``, ``content`` and a ``file`` name of fixed length.
+    Gives ``by``, the rising ``chunk_no``, ``n_rows``, ``content`` and a hash as ``file`` name.
     """
     chunk_no = floor_div(F.col("line_no"), LINES_PER_CHUNK).alias("chunk_no")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]

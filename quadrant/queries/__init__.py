@@ -1,23 +1,33 @@
 """Named queries over a folder of Parquet tables, each a function of ``(spark, tables)``.
 
 Where SQL can state a result, the DuckDB statement stands beside the query and the tests compare
-the two. Files that a query has to write go to a fresh scratch folder.
+the two. Files that a query has to write go to a fresh output folder.
 """
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of this package's modules that take ``(spark, tables)``."""
+
+def named_queries() -> dict[str, Query]:
+    """The queries of all modules of this package."""
     found = {}
     for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
-        for name, member in vars(importlib.import_module(entry.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == entry.name
-            if is_own and name[0] != "_" and "tables" in inspect.signature(member).parameters:
-                found[name] = member
+        found |= queries_of(importlib.import_module(entry.name))
     return found
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """A module's own public functions that take ``(spark, tables)``."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if name[0] != "_" and "tables" in inspect.signature(member).parameters
+    }

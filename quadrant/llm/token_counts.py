@@ -79,11 +79,11 @@ def _counter(ranks: MergeRanks, specials: list[str]) -> TextKernel:
                 total += len(word) - count_merges(word, ranks)
         return total
 
-    counts_of = ChunkCache(lambda chunks: map(count_chunk, chunks))
+    counts_of = ChunkCache(lambda chunks: pa.array(map(count_chunk, chunks), pa.int64()))
 
     def count_texts(texts: list[bytes]) -> pa.Array:
         chunks = cut_into_chunks(texts)
-        counts = np.array(counts_of(chunks.distinct), np.int64)
+        counts = counts_of(chunks.distinct).to_numpy()
         return pa.array(np.diff(offsets_of(counts[chunks.sequence])[chunks.bounds]))
 
     return count_texts

@@ -2,10 +2,10 @@
 
 import json
 from collections.abc import Iterator
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +15,6 @@ from quadrant.llm.vocabulary import CHUNK_PORTION_BYTES, ChunkCache, cut_into_ch
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 TOKEN_ID = np.dtype("<u4")
-CHUNKS_PER_CALL = 2048
 
 
 def token_pieces(
@@ -54,20 +53,25 @@ def token_pieces(
     return docs.select(doc_id, utf8(text_column).alias("text")).mapInArrow(tokenize, PIECE_SCHEMA)
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[bytes]:
-    for start in range(0, len(chunks), CHUNKS_PER_CALL):
-        some = chunks[start : start + CHUNKS_PER_CALL]
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield pack(f"<{len(encoding)}I", *encoding.ids)
+def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> pa.Array:
+    """Each chunk's ids. As the words of one text, they need no threads beside the task's own."""
+    encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
+    return _divided(np.array(encoding.ids, TOKEN_ID), lengths)
+
+
+def _divided(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * TOKEN_ID.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
 
 
 def _encode_texts(texts: list[bytes], ids_of: ChunkCache) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and the offsets that divide them by text."""
     chunks = cut_into_chunks(texts)
     encoded = ids_of(chunks.distinct)
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
+    lengths = pc.binary_length(encoded).to_numpy() // TOKEN_ID.itemsize
     bounds = offsets_of(lengths[chunks.sequence])[chunks.bounds]
-    in_order = pa.array(encoded, pa.large_binary()).take(chunks.sequence)
+    in_order = encoded.take(chunks.sequence)
     return np.frombuffer(in_order.buffers()[2], TOKEN_ID, bounds[-1]), bounds
 
 
@@ -77,13 +81,12 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     piece = ranges(0, n_pieces)
     end = sizes[doc] - (n_pieces[doc] - 1 - piece) * capacity
     start = np.maximum(end - capacity, 0)
-    buffers = [None, pa.py_buffer(offsets_of(end - start) * TOKEN_ID.itemsize), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary()),
+            "ids": _divided(ids, end - start).cast(pa.binary()),
         }
     )

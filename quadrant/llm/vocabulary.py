@@ -5,25 +5,26 @@ Most chunks are single words and recur all the time, so a task tokenizes each on
 
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quadrant.llm.batches import offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CHUNK_PORTION_BYTES = 2 << 20
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 140
+CHUNKS_PER_CALL = 2048
+CACHE_BYTES = 24 << 20
 
 
 class Chunks(NamedTuple):
     """Text ``i`` is made of ``distinct[j] for j in sequence[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     sequence: np.ndarray
     bounds: np.ndarray
 
@@ -51,26 +52,37 @@ def cut_into_chunks(texts: list[bytes]) -> Chunks:
 
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
     coded = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Chunks(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
+    return Chunks(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
 
 
 class ChunkCache:
-    """Remembers what ``compute`` gave for each chunk, in about ``CACHE_BYTES`` at most."""
+    """Remembers what ``compute`` gave for each chunk, in about ``CACHE_BYTES`` at most.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]]):
+    Entries lie in two Arrow arrays, which take a fifth of the memory of a dictionary's objects.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array]):
         self._compute = compute
-        self._known: dict[str, Any] = {}
-        self._bytes = 0
-
-    def __call__(self, chunks: list[str]) -> list[Any]:
-        if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        new = [chunk for chunk in chunks if chunk not in known]
-        known.update(zip(new, self._compute(new), strict=True))
-        self._bytes += CACHE_ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return [known[chunk] for chunk in chunks]
+        self._forget()
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        if self._chunks.nbytes + self._values.nbytes > CACHE_BYTES:
+            self._forget()
+        asked = pc.index_in(self._chunks, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._chunks) + np.arange(len(new))
+
+        added = distinct.take(new)
+        calls = (added.slice(at, CHUNKS_PER_CALL) for at in range(0, len(added), CHUNKS_PER_CALL))
+        computed = [self._compute(chunks.to_pylist()) for chunks in calls]
+        self._chunks = pa.concat_arrays([self._chunks, added])
+        self._values = pa.concat_arrays([self._values, *computed])
+        return self._values.take(entries)
+
+    def _forget(self) -> None:
+        self._chunks, self._values = pa.array([], pa.large_string()), self._compute([])
 
 
 def read_tokenizer(path: str | None = None) -> dict:

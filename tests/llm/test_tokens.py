@@ -3,6 +3,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from quadrant.llm import queries
 from quadrant.llm.token_counts import count_merges, count_tokens
 from quadrant.llm.token_pieces import token_pieces
-from quadrant.llm.vocabulary import DEFAULT_TOKENIZER, cut_into_chunks, read_tokenizer
+from quadrant.llm.vocabulary import DEFAULT_TOKENIZER, ChunkCache, cut_into_chunks, read_tokenizer
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.llm.texts import AWKWARD_DOCUMENTS, documents
 
@@ -38,10 +39,19 @@ def library_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
 def test_chunks_tokenize_like_the_whole_text(texts):
     chunks = cut_into_chunks([text.encode() for text in texts])
     for text, start, end in zip(texts, chunks.bounds, chunks.bounds[1:]):
-        own = [chunks.distinct[index] for index in chunks.sequence[start:end]]
+        own = chunks.distinct.take(chunks.sequence[start:end]).to_pylist()
         assert [token for chunk in own for token in library_ids(chunk)] == library_ids(text)
 
 
+def test_the_cache_computes_a_chunk_again_only_after_it_was_full(monkeypatch):
+    computed = []
+    cache = ChunkCache(lambda chunks: computed.extend(chunks) or pa.array(chunks, pa.string()))
+    for limit, chunks in ((1000, "ab"), (1000, "cba"), (1000, ""), (1, "ad")):
+        monkeypatch.setattr("quadrant.llm.vocabulary.CACHE_BYTES", limit)
+        assert cache(pa.array(list(chunks), pa.large_string())).to_pylist() == list(chunks)
+    assert computed == list("abcad")
+
+
 def test_merges_go_by_rank_and_then_from_the_left():
     assert count_merges("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges("aaa", {("a", "a"): 0, ("aa", "a"): 1}) == 2
@@ -49,14 +59,14 @@ def test_merges_go_by_rank_and_then_from_the_left():
     assert count_merges("", {}) == 0
 
 
-@pytest.mark.parametrize("rows", [AWKWARD_DOCUMENTS, []])
+@pytest.mark.parametrize("rows", [AWKWARD_DOCUMENTS, [(1, None)], []])
 def test_counts_equal_the_librarys(spark, rows):
     counted = count_tokens(documents(spark, rows, "n_tokens", "other"))
     expected = [(doc_id, len(library_ids(text)), "extra") for doc_id, text in rows]
     assert_rows(counted.drop("text"), expected)
 
 
-@pytest.mark.parametrize("rows", [AWKWARD_DOCUMENTS, []])
+@pytest.mark.parametrize("rows", [AWKWARD_DOCUMENTS, [(1, None)], []])
 def test_pieces_hold_the_librarys_ids(spark, rows):
     pieces = token_pieces(documents(spark, rows, "ids", "length"), capacity=351, end_id=2)
     assert_rows(pieces, library_pieces(rows, 351))

@@ -6,17 +6,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PORTION_BYTES = 1 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4_000_000
 
 TextKernel = Callable[[list[bytes]], pa.Array]
+BatchKernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 RowKernel = Callable[[dict], Iterable[dict]]
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session chose a size itself.
+
+    Spark's batches of 10,000 documents are copied several times, all outside the executor's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes. Null is the empty text, and an invalid sequence becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
@@ -36,22 +48,39 @@ def map_texts(
             for portion in portions(texts, portion_bytes):
                 yield kernel(texts[portion].to_pylist())
 
+    bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(utf8(text))
 
 
-def map_documents(rows: DataFrame, prepare: Callable[[], RowKernel], returns: str) -> DataFrame:
-    """Any number of rows for each row with a ``text``. ``prepare`` runs once per task."""
-    fields = StructType.fromDDL(returns)
-    schema = to_arrow_schema(fields)
+def map_portions(
+    rows: DataFrame,
+    prepare: Callable[[], BatchKernel],
+    returns: str,
+    portion_bytes: int = PORTION_BYTES,
+) -> DataFrame:
+    """A batch for each portion of rows with a ``text``. ``prepare`` runs once per task."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = prepare()
         for batch in batches:
-            for portion in portions(batch["text"]):
-                made = [new for row in batch[portion].to_pylist() for new in kernel(row)]
-                yield pa.RecordBatch.from_pylist(made, schema)
+            for portion in portions(batch["text"], portion_bytes):
+                yield kernel(batch[portion])
+
+    bound_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, returns)
+
+
+def map_documents(rows: DataFrame, prepare: Callable[[], RowKernel], returns: str) -> DataFrame:
+    """Like ``map_portions``, for a kernel that gives any number of rows for one row."""
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def prepare_for_batches() -> BatchKernel:
+        kernel = prepare()
+        return lambda batch: pa.RecordBatch.from_pylist(
+            [made for row in batch.to_pylist() for made in kernel(row)], schema
+        )
 
-    return rows.mapInArrow(apply, fields)
+    return map_portions(rows, prepare_for_batches, returns)
 
 
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> list[slice]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrant.llm.batches import map_documents, portions, utf8, whole_groups
+from quadrant.llm.batches import BatchKernel, map_documents, map_portions, utf8, whole_groups
 from quadrant.llm.corpus import ROW_KEY, row_key
 from quadrant.llm.super_kmers import (
     SLOT_BITS,
@@ -86,15 +86,15 @@ def _find_runs(rows: DataFrame, window_words: int, phrase_words: int) -> DataFra
     flags[_common_phrase_slots(rows, phrase_words)] = True
     shared_flags = rows.sparkSession.sparkContext.broadcast(np.packbits(flags))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_common = np.unpackbits(shared_flags.value)
-        for batch in batches:
-            for part in (batch[portion] for portion in portions(batch["text"])):
-                texts = part["text"].to_pylist()
-                text, columns = minimiser_runs(texts, window_words, phrase_words, is_common)
-                yield pa.record_batch({key: part[key].take(text) for key in ROW_KEY} | columns)
+    def find(is_common: np.ndarray, part: pa.RecordBatch) -> pa.RecordBatch:
+        texts = part["text"].to_pylist()
+        text, columns = minimiser_runs(texts, window_words, phrase_words, is_common)
+        return pa.record_batch({key: part[key].take(text) for key in ROW_KEY} | columns)
 
-    return rows.drop("doc_id").mapInArrow(find, RUN_SCHEMA)
+    def prepare() -> BatchKernel:
+        return partial(find, np.unpackbits(shared_flags.value))
+
+    return map_portions(rows.drop("doc_id"), prepare, RUN_SCHEMA)
 
 
 def _common_phrase_slots(rows: DataFrame, phrase_words: int) -> np.ndarray:
@@ -104,16 +104,15 @@ def _common_phrase_slots(rows: DataFrame, phrase_words: int) -> np.ndarray:
     The sample decides how evenly the work is spread, but never the result.
     """
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"] for batch in batches):
-            for portion in portions(texts):
-                hashes, offsets = phrase_hashes(texts[portion].to_pylist(), phrase_words)
-                own = np.concatenate([np.unique(part) for part in np.split(hashes, offsets[1:-1])])
-                yield pa.record_batch({"phrase": own.view(np.int64), "slot": slots_of(own)})
+    def list_phrases(part: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, offsets = phrase_hashes(part["text"].to_pylist(), phrase_words)
+        own = np.concatenate([np.unique(text) for text in np.split(hashes, offsets[1:-1])])
+        return pa.record_batch({"phrase": own.view(np.int64), "slot": slots_of(own)})
 
     every = max(1, rows.count() // SAMPLED_DOCUMENTS)
     sample = rows.where(F.xxhash64(*ROW_KEY) % every == 0).select("text")
-    counts = sample.mapInArrow(slots, "phrase bigint, slot int").groupBy("phrase", "slot").count()
+    phrases = map_portions(sample, lambda: list_phrases, "phrase bigint, slot int")
+    counts = phrases.groupBy("phrase", "slot").count()
     common = counts.where(F.col("count") >= COMMON_FROM_DOCUMENTS).select("slot").distinct()
     return common.toArrow()["slot"].to_numpy()
 

@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
 import json
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quadrant.llm.batches import offsets_of, portions, ranges, utf8
+from quadrant.llm.batches import BatchKernel, map_portions, offsets_of, ranges, utf8
 from quadrant.llm.vocabulary import CHUNK_PORTION_BYTES, ChunkCache, cut_into_chunks, read_tokenizer
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -40,17 +40,17 @@ def token_pieces(
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(json.dumps(read_tokenizer(tokenizer_path)))
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(ids_of: ChunkCache, part: pa.RecordBatch) -> pa.RecordBatch:
+        ids, bounds = _encode_texts(part["text"].to_pylist(), ids_of)
+        ended = np.insert(ids, bounds[1:], end_id)
+        return _cut(part["doc_id"], ended, np.diff(bounds) + 1, capacity)
+
+    def prepare() -> BatchKernel:
         tokenizer = Tokenizer.from_str(definition.value)
-        ids_of = ChunkCache(lambda chunks: _encode_chunks(tokenizer, chunks))
-        for batch in batches:
-            for portion in portions(batch["text"], CHUNK_PORTION_BYTES):
-                ids, bounds = _encode_texts(batch["text"][portion].to_pylist(), ids_of)
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _cut(batch["doc_id"][portion], ended, np.diff(bounds) + 1, capacity)
-
-    doc_id = F.col(id_column).cast("bigint").alias("doc_id")
-    return docs.select(doc_id, utf8(text_column).alias("text")).mapInArrow(tokenize, PIECE_SCHEMA)
+        return partial(tokenize, ChunkCache(partial(_encode_chunks, tokenizer)))
+
+    texts = docs.select(F.col(id_column).cast("bigint"), utf8(text_column)).toDF("doc_id", "text")
+    return map_portions(texts, prepare, PIECE_SCHEMA, CHUNK_PORTION_BYTES)
 
 
 def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> pa.Array:

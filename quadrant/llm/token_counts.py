@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quadrant.llm.batches import TextKernel, map_texts, offsets_of
-from quadrant.llm.vocabulary import CHUNK_PORTION_BYTES, ChunkCache, cut_into_chunks, read_tokenizer
+from quadrant.llm.vocabulary import (
+    CHUNK_PORTION_BYTES,
+    ChunkCache,
+    cut_into_chunks,
+    plain_word_symbols,
+    read_tokenizer,
+)
 
 MergeRanks = dict[tuple[str, str], int]
 
@@ -72,6 +78,8 @@ def _counter(ranks: MergeRanks, specials: list[str]) -> TextKernel:
     split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
     def count_chunk(chunk: str) -> int:
+        if word := plain_word_symbols(chunk):
+            return len(word) - count_merges(word, ranks)
         parts = between_specials(chunk)
         total = len(parts) - 1
         for part in parts:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quadrant.llm.batches import BatchKernel, map_portions, offsets_of, ranges, utf8
-from quadrant.llm.vocabulary import CHUNK_PORTION_BYTES, ChunkCache, cut_into_chunks, read_tokenizer
+from quadrant.llm.vocabulary import (
+    CHUNK_PORTION_BYTES,
+    ChunkCache,
+    cut_into_chunks,
+    plain_word_symbols,
+    read_tokenizer,
+)
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 TOKEN_ID = np.dtype("<u4")
@@ -54,10 +60,15 @@ def token_pieces(
 
 
 def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> pa.Array:
-    """Each chunk's ids. As the words of one text, they need no threads beside the task's own."""
-    encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-    return _divided(np.array(encoding.ids, TOKEN_ID), lengths)
+    merge = tokenizer.model.tokenize
+    ids, ends = [], [0]
+    for chunk in chunks:
+        if word := plain_word_symbols(chunk):
+            ids += [token.id for token in merge(word)]
+        else:
+            ids += tokenizer.encode(chunk, add_special_tokens=False).ids
+        ends.append(len(ids))
+    return _divided(np.array(ids, TOKEN_ID), np.diff(ends))
 
 
 def _divided(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:

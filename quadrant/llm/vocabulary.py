@@ -5,6 +5,7 @@ Most chunks are single words and recur all the time, so a task tokenizes each on
 
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quadrant.llm.batches import offsets_of
 
@@ -20,6 +22,12 @@ CHUNK_PORTION_BYTES = 2 << 20
 CHUNKS_PER_CALL = 2048
 CACHE_BYTES = 24 << 20
 
+# Latin and Cyrillic letters, which every Unicode version agrees on, and their byte-level symbols.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]*")
+_SYMBOLS = [
+    ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(code))[0][0] for code in range(0x500)
+]
+
 
 class Chunks(NamedTuple):
     """Text ``i`` is made of ``distinct[j] for j in sequence[bounds[i]:bounds[i + 1]]``."""
@@ -32,8 +40,8 @@ class Chunks(NamedTuple):
 def cut_into_chunks(texts: list[bytes]) -> Chunks:
     """Cut at places where the byte-level split pattern ends a word whatever the context.
 
-    Those are before a space or line feed that follows a visible character, and before a full stop
-    or comma that follows a letter.
+    Those are before a space or line feed that follows a visible character, after a line feed
+    between two visible ones, and before a full stop or comma that follows a letter.
     """
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
@@ -48,6 +56,7 @@ def cut_into_chunks(texts: list[bytes]) -> Chunks:
     is_cut[1:-1] = visible[:-1] & blank[1:] | letter[:-1] & stop[1:]
     is_cut[2:-1] |= opens_visible_pair[:-2] & blank[2:]
     is_cut[text_offsets] = True
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & (visible | opens_visible_pair)[1:]
     cuts = np.flatnonzero(is_cut)
 
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
@@ -55,6 +64,11 @@ def cut_into_chunks(texts: list[bytes]) -> Chunks:
     return Chunks(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
 
 
+def plain_word_symbols(chunk: str) -> str | None:
+    """The byte-level symbols of a chunk that is certainly one word, without the cost of a split."""
+    return chunk.translate(_SYMBOLS) if _PLAIN_WORD.fullmatch(chunk) else None
+
+
 class ChunkCache:
     """Remembers what ``compute`` gave for each chunk, in about ``CACHE_BYTES`` at most.
 
@@ -111,4 +125,5 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and len(added_chunks.sequence) == len(added)
+        and not any(plain_word_symbols(token["content"]) for token in added)
     )

@@ -17,7 +17,7 @@ from tests.compare import assert_rows, rows_of, run_sql
 from tests.llm.texts import AWKWARD_DOCUMENTS, documents
 
 TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-TRICKY = [*" \n\t\r.,'sta1é×\u00a0\u0085\u2003😀", "<|endoftext|>", "'ll", "the"]
+TRICKY = [*" \n\t\r.,'sta1éЖ×\u00a0\u0085\u2003😀", "<|endoftext|>", "'ll", "the"]
 
 
 def library_ids(text: str | None) -> list[int]:

@@ -21,6 +21,8 @@ from quadrant.sources.workspace import stored
 ROWS_PER_SHARD = 16_384
 QUERIES_PER_BLOCK = 16_384
 ROWS_PER_PRODUCT = 1024
+# Footrule distances closer than this share of their range say little about which row is nearer.
+FOOTRULE_RESOLUTION = 0.05
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ def build_index(
     vectors: DataFrame,
     *,
     n_pivots: int = 512,
-    prefix_length: int = 64,
+    prefix_length: int = 96,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -99,10 +101,9 @@ def nearest_neighbours(
         if entries and block:
             shard = _Shard(*_unpack(entries, dimension, prefix_length), n_pivots)
             for query_id, vector, permutation in zip(*_unpack(block, dimension, prefix_length)):
-                candidates = shard.by_footrule(permutation)
-                if exclude_own_id:
-                    candidates = candidates[shard.ids[candidates] != query_id]
-                rows, distances = shard.rerank(candidates, vector, k, max(first_wave, k))
+                candidates = np.flatnonzero((shard.ids != query_id) | (not exclude_own_id))
+                waves = shard.waves(candidates, permutation, max(first_wave, k))
+                rows, distances = shard.rerank(waves, vector, k)
                 found["query_id"] += [query_id] * len(rows)
                 found["vec_id"] += shard.ids[rows].tolist()
                 found["score"] += distances.tolist()
@@ -134,25 +135,39 @@ class _Shard:
         cuts = offsets_of(np.bincount(posted, minlength=n_pivots))[1:-1]
         self.files = list(zip(np.split(rows, cuts), np.split(places.astype(np.int32), cuts)))
 
-    def by_footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """All rows by Spearman's footrule, with absent pivots placed just behind the prefix.
+    def footrule(self, permutation: np.ndarray) -> np.ndarray:
+        """Every row's Spearman footrule, from 0 to 1, with absent pivots just behind the prefix.
 
         The distance starts at that of two prefixes with nothing in common. Each shared pivot
         lowers it by twice the number of places from its later appearance to the prefix's end.
         """
         length = self.prefix_length
-        distances = np.full(len(self.ids), length * (length + 1), np.int32)
+        lowered = np.zeros(len(self.ids), np.int32)
         for place, pivot in enumerate(permutation.tolist()):
             rows, places = self.files[pivot]
-            distances[rows] -= 2 * (length - np.maximum(places, place))
-        return np.argsort(distances, kind="stable")
+            lowered[rows] += 2 * (length - np.maximum(places, place))
+        return 1 - lowered / (length * (length + 1))
+
+    def waves(
+        self, candidates: np.ndarray, permutation: np.ndarray, first_wave: int
+    ) -> Iterator[np.ndarray]:
+        """The candidates by footrule, in waves that double and take in a tight cluster whole."""
+        footrule = self.footrule(permutation)[candidates]
+        order = np.argsort(footrule, kind="stable")
+        candidates, footrule = candidates[order], footrule[order]
+        start = 0
+        while start < len(candidates):
+            clearly_further = np.searchsorted(footrule, footrule[start] + FOOTRULE_RESOLUTION)
+            end = max(first_wave, 2 * start, clearly_further)
+            yield candidates[start:end]
+            start = end
 
     def rerank(
-        self, candidates: np.ndarray, vector: np.ndarray, k: int, first_wave: int
+        self, waves: Iterator[np.ndarray], vector: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest rows and their distances, once a wave has brought no nearer one."""
         rows, distances = np.empty(0, np.int64), np.empty(0)
-        start, end = 0, first_wave
-        while len(wave := candidates[start:end]):
+        for wave in waves:
             known = len(rows)
             rows = np.append(rows, wave)
             distances = np.append(distances, np.linalg.norm(self.vectors[wave] - vector, axis=1))
@@ -160,7 +175,6 @@ class _Shard:
             rows, distances = rows[nearest], distances[nearest]
             if (nearest < known).all():
                 break
-            start, end = end, 2 * end
         return rows, distances
 
 

@@ -36,6 +36,15 @@ def test_recall_on_vectors_without_any_structure(spark, layout):
     assert recall(rows_of(found), vectors, list(range(0, 8000, 100))) >= 0.9
 
 
+def test_recall_inside_a_cluster_too_tight_for_the_pivots_to_tell_apart(spark):
+    values = np.random.default_rng(0).normal(size=(6000, 32))
+    values[::3] = values[0] + values[::3] / 10_000
+    vectors = dict(enumerate(values.astype(np.float32).tolist()))
+    table = small_table(spark, vectors.items(), SCHEMA)
+    found = nearest_neighbours(build_index(table), table.where("vec_id % 300 = 0"))
+    assert recall(rows_of(found), vectors, list(range(0, 6000, 300))) == 1
+
+
 def test_copies_tie_by_id_across_shards(spark):
     vectors = {n: [1.0, 2.0] if n % 3 == 0 else [n, -n] for n in range(900)}
     table = small_table(spark, vectors.items(), SCHEMA)

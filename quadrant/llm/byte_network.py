@@ -74,10 +74,11 @@ class ByteNetwork(NamedTuple):
 
 
 def cut_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of all texts as padded windows, and how many each text has: at least one."""
+    """All texts, with A-Z in lower case, as padded windows; and how many each has, at least 1."""
     counts = [max(1, -(-len(text) // WINDOW_BYTES)) for text in texts]
     padded = (text.ljust(n * WINDOW_BYTES, bytes([PADDING])) for text, n in zip(texts, counts))
-    return np.frombuffer(b"".join(padded), np.uint8).reshape(-1, WINDOW_BYTES), np.array(counts)
+    data = np.frombuffer(b"".join(padded).lower(), np.uint8)
+    return data.reshape(-1, WINDOW_BYTES), np.array(counts)
 
 
 def train_network(

@@ -26,7 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     # The credential is made up for the test.
     leaky = (70, prose(70, 40) + " password=madeup123 kalo", None, None, 5)
     long = (71, prose(71, 30_000), "aa", "src9", None)
-    rejected = [(80, None, "aa", "src0", None), (81, "", "aa", "src0", 0), (82, "1 2", "aa", None, 3)]
+    rejected = [(n, text, "aa", "src0", None) for n, text in enumerate([None, "", "1 2"], 80)]
     copies = [clean[0], (90, clean[1][1].replace(" ", "\n"), "aa", "src0", None)]
     nameless = (None, prose(72, 50), "aa", "src1", None)
     rows = [*clean, leaky, long, nameless, *rejected, *copies]

@@ -27,7 +27,8 @@ def test_the_body_holds_each_buckets_quartile(spark):
 
 
 def test_equal_texts_and_only_they_share_a_digest(spark):
-    found = rows_of(documents(spark, AWKWARD_DOCUMENTS).repartition(3).select("text", digest("text")))
+    docs = documents(spark, AWKWARD_DOCUMENTS, "digest").repartition(3)
+    found = rows_of(docs.select("text", digest("text")))
     pairs = {(text or "", value) for text, value in found}
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
     assert documents(spark, []).select(digest("text")).isEmpty()

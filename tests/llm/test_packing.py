@@ -18,7 +18,8 @@ def bins_used(lengths: list[int], capacity: int) -> int:
 
 def checked_sequences(packed, capacity: int) -> int:
     filled: dict[int, int] = {}
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    places = rows_of(packed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(places):
         assert offset == filled.get(sequence, 0)
         filled[sequence] = offset + length
     assert max(filled.values()) <= capacity

@@ -12,14 +12,16 @@ from quadrant.llm.secret_scan import BASE_RULES, find_secrets, redact_secrets
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.llm.texts import AWKWARD_DOCUMENTS, documents
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (ASSIGNMENT, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
 SHAPES = [rb"ab*c", rb"(a|bc)+d?", rb"[^a]{2,3}d", rb"(?:a?b){2}", rb"c.{3,}?a", rb"d(|a)\x62"]
 PATTERNS = [re.compile(shape) for shape in SHAPES]
 AUTOMATON = compile_patterns(PATTERNS)
+RUNS = st.tuples(st.sampled_from("abcd\né"), st.sampled_from([1, 1, 2, 300]))
 
 
 def plain_spans(text: str | None) -> list[tuple]:
@@ -37,7 +39,7 @@ def spans_by_row(found) -> list[list[tuple]]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.sampled_from("abcd\né"), st.sampled_from([1, 1, 2, 300])), max_size=12))
+@given(st.lists(RUNS, max_size=12))
 def test_the_automaton_marks_exactly_the_starts_of_matches(runs):
     data = "".join(character * n for character, n in runs).encode()
     bits = (

@@ -7,7 +7,7 @@ import pytest
 from quadrant.llm import queries
 from quadrant.llm.substrings import remove_repeated_passages
 from quadrant.llm.super_kmers import SLOT_BITS, minimiser_runs
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.llm.texts import AWKWARD_DOCUMENTS, documents, prose
 
 
@@ -33,7 +33,7 @@ def test_passages_go_from_every_document_but_the_first(spark):
     passage = prose(9, 50).split()
     rows = [
         *AWKWARD_DOCUMENTS,
-        *((60 + n, f"{prose(n + 20, 30)} {' '.join(passage)} {prose(n + 40, n)}") for n in range(9)),
+        *((60 + n, " ".join([prose(n + 20, 30), *passage, prose(n + 40, n)])) for n in range(9)),
         (70, " ".join(passage[:49]) + " almost"),
         (71, "\n\t".join(passage * 2)),
         (72, "again " * 60 + prose(1, 200_000)[-900:]),

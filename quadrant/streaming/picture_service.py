@@ -10,7 +10,7 @@ from quadrant.concurrency import concurrently, side_by_side
 from quadrant.operators.masks import MODELS
 from quadrant.operators.pictures import decodable, file_content
 from quadrant.operators.requests import HANDLERS, admit
-from quadrant.operators.skew import broadcast_if_small, lookup_join
+from quadrant.operators.skew import broadcast_if_small, many_to_many_join
 from quadrant.plans.annotation import Annotation, with_cascade, with_network, with_segmenters
 from quadrant.sources import picture_models
 from quadrant.sources.workspace import checkpointed, stored, temporary_path
@@ -18,6 +18,9 @@ from quadrant.streaming.job import StreamJob
 
 Annotator = Callable[[DataFrame], Annotation]
 
+# Each request gets its own copy of the picture, so a popular one is shared among tasks early.
+COPIES_PER_TASK = 1000
+
 _REQUEST = "request_id bigint, image_id bigint, outcome string"
 
 
@@ -102,5 +105,6 @@ class PictureService(StreamJob):
         options = [row.menu_option for row in requests.select("menu_option").distinct().collect()]
         if options:
             answers = reduce(DataFrame.union, concurrently(self.spark, annotate, options))
-            served = lookup_join(requests, answers, ["image_id", "menu_option"], ["request_id"])
+            key = ["image_id", "menu_option"]
+            served = many_to_many_join(requests, answers, key, ["request_id"], COPIES_PER_TASK)
             self.saved.write(served, batch_id)

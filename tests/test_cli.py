@@ -5,7 +5,7 @@ from quadrant.queries.health import CURRENT_STATES_SQL, HEALTH_TRANSITIONS_SQL
 from quadrant.queries.scrapes import DOWN_EPISODES_SQL
 from quadrant.streaming.health import HealthStream
 from tests.compare import assert_matches_sql, assert_rows
-from tests.odd_rows import HEADER, ODD_ROWS, csv_line, ppm
+from tests.odd_rows import HEADER, ODD_ROWS, at, csv_line, ppm, write_tables
 
 
 @pytest.fixture
@@ -90,8 +90,9 @@ def test_monitoring(run, spark, odd_tables, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/health"), HEALTH_TRANSITIONS_SQL, odd_tables)
 
 
-def test_closing_a_stream_settles_its_last_rows(run, spark, odd_tables, tmp_path):
-    run("watch @/health_checks* ~/job --kind health --close")
+@pytest.mark.parametrize("how", ["watch --close @/health*", "replay @/health_checks.parquet"])
+def test_closing_a_stream_settles_its_last_rows(run, spark, odd_tables, tmp_path, how):
+    run(f"{how} ~/job --kind health")
     assert_matches_sql(HealthStream(spark, tmp_path / "job").read(), CURRENT_STATES_SQL, odd_tables)
 
 
@@ -103,6 +104,17 @@ def test_requests_and_stored_model_output(run, spark, tmp_path):
     assert run("paint @/cascade_windows.parquet @/image_files.parquet ~/framed --kind windows")
 
 
+def test_serving_an_inbox_and_listing_what_a_stopped_run_left(run, sample_tables, tmp_path, capsys):
+    asked = [(option, at(0), option, "a.ppm", "out", None, None, None) for option in (1, 4)]
+    write_tables(tmp_path, image_requests=asked)
+    models = f"{sample_tables}/picture_models.parquet {sample_tables}/cascade_stumps.parquet"
+    outcomes = run(f"serve ~/image_requests* @/image_files.parquet {models} ~/service")
+    assert outcomes == [["external", "1"], ["saved", "1"]]
+    (tmp_path / "service/saved/data/0-abandoned").mkdir()
+    main(["list-unused", f"{tmp_path}/service/saved"])
+    assert capsys.readouterr().out == f"{tmp_path}/service/saved/data/0-abandoned\n"
+
+
 def test_annotating_a_folder_of_pictures_needs_a_model(run, sample_tables, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/12.ppm").write_bytes(ppm(8, 8, bytes(192)))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrant.functions.sql import quoted
 from quadrant.operators.skew import broadcast_or_salt
 from quadrant.session import task_count
 from quadrant.sources.workspace import checkpointed
@@ -52,11 +53,13 @@ def mix_sources(
         task_count(docs.sparkSession), math.ceil((output_size or 0) / SIZE_PER_PARTITION)
     )
 
-    carried = [f"carried_{place}" for place in range(len(docs.columns))]
+    added = ["copy", "shuffle_key"] if numbered else []
+    names = [name for name in docs.columns if name.lower() not in added]
+    carried = [f"carried_{place}" for place in range(len(names))]
     rows = docs.select(
         F.xxhash64(source_column).alias("source_hash"),
         F.xxhash64(F.lit(seed), id_column, text_column).alias("draw"),
-        *(docs[place].alias(name) for place, name in enumerate(carried)),
+        *(F.col(quoted(name)).alias(alias) for name, alias in zip(names, carried)),
     )
     rate = F.col("rate")
     lookup = rates.select(
@@ -78,9 +81,7 @@ def mix_sources(
     # The keys are uniform, so their ranges are known without the sampling scan of a global sort.
     key_range = F.floor(F.col("shuffle_key") * partitions).cast("int")
     shuffled = copies.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
-    added = {name: name for name in ("copy", "shuffle_key") if numbered}
-    columns = dict(zip(docs.columns, carried)) | added
-    return shuffled.select(*columns.values()).toDF(*columns)
+    return shuffled.select(*carried, *added).toDF(*names, *added)
 
 
 def repetition_rates(

@@ -23,7 +23,7 @@ from quadrant.llm.super_kmers import (
     phrase_hashes,
     slots_of,
 )
-from quadrant.operators.skew import lookup_join, spread
+from quadrant.operators.skew import broadcast_or_salt, spread
 from quadrant.sources.workspace import stored
 
 RUNS_PER_BUCKET = 2000
@@ -122,12 +122,17 @@ def _shared_runs(runs: DataFrame, runs_per_bucket: int) -> DataFrame:
 
     The runs of a minimiser that has too many for one bucket are ``divided`` among several.
     """
-    recurring = runs.groupBy("minimiser").count().where("count > 1")
-    n_buckets = F.ceil(F.col("count") / runs_per_bucket)
-    bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64(*ROW_KEY, "start"), n_buckets))
-    run = F.struct("start", "n_windows", bucket.alias("bucket"), (n_buckets > 1).alias("divided"))
-    joined = lookup_join(runs, recurring, "minimiser", spread_by=[*ROW_KEY, "start"])
-    return joined.groupBy(*ROW_KEY).agg(F.collect_set(run).alias("runs"))
+    recurring = stored(runs.groupBy("minimiser").count().where("count > 1"))
+    crowded = recurring.where(F.col("count") > runs_per_bucket)
+    sized = broadcast_or_salt(runs, crowded, ["minimiser"], [*ROW_KEY, "start"], "left")
+    divided = F.isnotnull("count")
+    shared = sized.where(divided).unionByName(
+        sized.where(~divided).join(recurring.drop("count"), "minimiser", "semi")
+    )
+    part = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.ceil(F.col("count") / runs_per_bucket))
+    bucket = F.xxhash64("minimiser", part)
+    run = F.struct("start", "n_windows", bucket.alias("bucket"), divided.alias("divided"))
+    return shared.groupBy(*ROW_KEY).agg(F.collect_set(run).alias("runs"))
 
 
 class _RunPacker:

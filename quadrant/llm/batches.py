@@ -47,6 +47,8 @@ def map_texts(
         for texts in batches:
             for portion in portions(texts, portion_bytes):
                 yield kernel(texts[portion].to_pylist())
+        del kernel
+        _release_memory()
 
     bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(utf8(text))
@@ -65,6 +67,8 @@ def map_portions(
         for batch in batches:
             for portion in portions(batch["text"], portion_bytes):
                 yield kernel(batch[portion])
+        del kernel
+        _release_memory()
 
     bound_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(apply, returns)
@@ -83,6 +87,12 @@ def map_documents(rows: DataFrame, prepare: Callable[[], RowKernel], returns: st
     return map_portions(rows, prepare_for_batches, returns)
 
 
+def _release_memory() -> None:
+    """Spark reuses its workers, which would otherwise stay as large as their largest task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> list[slice]:
     """Consecutive texts of about ``limit`` bytes together. A longer text stays whole."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -68,8 +68,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one unchanged row of each of the ``near_duplicate_groups``.
 
-    It is the row with the smallest id. Of several that repeat this id, or that all have none, any
-    one stays. All columns are kept, whatever their names.
+    It is the row with the smallest id. Of several that repeat this id, or that all have none, the
+    one whose values have the lowest hash stays, so that reruns and retried tasks agree. All columns
+    are kept, whatever their names.
     """
     members = _grouped_rows(docs, radius, shingle_words, id_column, text_column)
     members = members.where("component IS NOT NULL")
@@ -84,7 +85,8 @@ def drop_near_duplicates(
     kept = rows.join(broadcast_if_small(dropped), list(ROW_KEY), "anti").select("row")
     if not tied.isEmpty():
         rivals = rows.join(broadcast_if_small(tied), list(ROW_KEY))
-        kept = kept.union(rivals.dropDuplicates(["component"]).select("row"))
+        winner = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        kept = kept.union(rivals.groupBy("component").agg(winner).select("row"))
     return kept.select("row.*")
 
 

@@ -85,6 +85,14 @@ def test_one_row_of_each_group_stays(spark, copies):
     assert_rows(kept, [(*row, "extra", "extra") for row in firsts])
 
 
+def test_the_same_row_wins_a_tie_whatever_the_order_of_the_table(spark):
+    rivals = [(doc_id, prose(doc_id or 0, 30), f"src{n}") for doc_id in (5, None) for n in range(9)]
+    schema = "doc_id bigint, text string, source string"
+    kept = rows_of(drop_near_duplicates(small_table(spark, rivals, schema)))
+    assert len(kept) == 2 and set(kept) < set(rivals)
+    assert_rows(drop_near_duplicates(small_table(spark, rivals[::-1], schema)), kept)
+
+
 def test_the_query_groups_the_sample_documents(spark, sample_tables):
     rows = rows_of(run_sql("SELECT doc_id, text FROM documents", sample_tables))
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in plain_groups(rows)]

@@ -2,23 +2,31 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before kept. All but
 the last return the columns they were given, extra ones included, and an empty table stays empty.
+
+``spark-submit corpus_pipeline.py TABLES OUTPUT`` stores the finished sequences as Parquet.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.llm.corpus import read_corpus
 from quadrant.llm.language import keep_languages, train_language_model
 from quadrant.llm.mixing import mix_sources
+from quadrant.llm.packing import assemble_sequences, pack_pieces
 from quadrant.llm.queries import (
     OTHER_SOURCE_WEIGHT,
+    SEQUENCE_TOKENS,
     SHINGLE_WORDS,
     SIMHASH_RADIUS,
     SOURCE_WEIGHTS,
-    packing_manifest,
+    document_pieces,
 )
 from quadrant.llm.secret_scan import redact_secrets
 from quadrant.llm.simhash import drop_near_duplicates
+from quadrant.session import build_session
 from quadrant.sources.workspace import stored
 
 
@@ -46,8 +54,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, and so of every copy, in training sequences."""
-    return packing_manifest(docs)
+    """Place the pieces of every row, and so of every copy, in training sequences.
+
+    Each piece carries its token ``ids``, as the redacted texts do not outlive the application.
+    A null or empty text is one piece of just the end-of-document id.
+    """
+    packed = pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -65,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="a folder with documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -33,15 +33,15 @@ SITE_RULES = (
 )
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that each fit a training sequence, with their ids' CRC-32."""
     pieces = token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """Pack all documents into as few training sequences as possible."""
-    return packing_manifest(read_corpus(spark, tables))
+    """Where each piece lies when all documents are packed into as few sequences as possible."""
+    return pack_pieces(document_pieces(read_corpus(spark, tables)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:

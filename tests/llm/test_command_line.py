@@ -8,4 +8,4 @@ def test_a_query_is_stored_and_an_unknown_one_refused(spark, sample_tables, tmp_
     n_pages = spark.read.parquet(f"{sample_tables}/pages.parquet").count()
     assert spark.read.parquet(f"{tmp_path}/out").count() == n_pages
     with pytest.raises(SystemExit):
-        main([sample_tables, "packing_manifest", f"{tmp_path}/other"])
+        main([sample_tables, "document_pieces", f"{tmp_path}/other"])

@@ -1,8 +1,14 @@
+import json
+import zlib
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quadrant.llm.vocabulary import read_tokenizer
 from quadrant.sources.tables import small_table
 from quadrant.sources.workspace import stored
 from tests.llm.texts import prose
@@ -43,6 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     copies_by_id = Counter(row["doc_id"] for row in mixed)
     assert max(copies_by_id.values()) > 1
     assert Counter(row["doc_id"] for row in packed if row["piece"] == 0) == copies_by_id
+    assert all(zlib.crc32(row["ids"]) == row["ids_crc32"] for row in packed)
 
 
 def test_an_empty_table_passes_every_stage(spark):
@@ -53,3 +60,20 @@ def test_sample_documents_fill_their_sequences(spark, sample_tables):
     filled = corpus_pipeline.run(spark, sample_tables).groupBy("sequence_id").sum("length")
     lengths = [length for _, length in filled.collect()]
     assert max(lengths) <= 1024 and sum(lengths) / len(lengths) == pytest.approx(1024, rel=0.05)
+
+
+def test_the_stored_sequences_decode_to_the_redacted_texts(spark, tmp_path):
+    # The credential is made up for the test.
+    rows = [(n, prose(n, 60) + " password=madeup123", "aa", "src0", None) for n in range(40)]
+    small_table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+
+    tokenizer = Tokenizer.from_str(json.dumps(read_tokenizer()))
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert len(sequences) > 1
+    for sequence in sequences:
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sequence.length <= 1024
+        for doc_id, (start, end) in zip(sequence.doc_ids, pairwise([*sequence.offsets, len(ids)])):
+            assert tokenizer.decode(ids[start : end - 1]) == prose(doc_id, 60) + " [REDACTED]"
+            assert ids[end - 1] == 2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.numbers import floor_div
 from quadrant.functions.times import micros, micros_between
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.ordering import OrderedGroups, following, latest, previous
 from quadrant.operators.series import samples_in_order, select_series
 
 
@@ -32,9 +32,9 @@ def episodes(rows: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     samples = (
         samples_in_order(rows, ["instance"], job=rule.job)
         .assign(down=F.col("up") < rule.threshold)
-        .previous(was_down=down)
+        .scan(was_down=previous(down))
         .where(down | was_down)
-        .latest(started_at=F.when(~was_down, ts))
+        .scan(started_at=latest(F.when(~was_down, ts)))
         .rows()
     )
     fired_at = F.min(F.when(down & (micros_between("started_at", ts) >= micros(rule.duration)), ts))
@@ -74,10 +74,13 @@ def backfill(
     continues = F.expr("(was_down AND previous_stale_tick >= first_tick) <=> true")
     active = (
         OrderedGroups.of(readings, ["instance"], ["first_tick"], like=rows)
-        .previous(was_down=F.col("down"), previous_stale_tick=F.col("stale_tick"))
-        .following(next_tick=F.col("first_tick"))
+        .scan(
+            was_down=previous(F.col("down")),
+            previous_stale_tick=previous(F.col("stale_tick")),
+            next_tick=following(F.col("first_tick")),
+        )
         .where(F.expr("down AND stale_tick > first_tick"))
-        .latest(since_tick=F.when(~continues, F.col("first_tick")))
+        .scan(since_tick=latest(F.when(~continues, F.col("first_tick"))))
         .rows()
         .selectExpr("*", "explode(sequence(first_tick, least(stale_tick, next_tick) - 1)) AS tick")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrant.functions import metrics
 from quadrant.functions.numbers import is_finite
-from quadrant.operators.ordering import OrderedGroups, with_cuts_passed
+from quadrant.operators.ordering import OrderedGroups, WindowFunction, running_sum, total, with_cuts_passed
 from quadrant.operators.quantiles import bin_edges
 from quadrant.operators.skew import broadcast_or_salt
 
@@ -55,10 +55,10 @@ def break_down(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roc_curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """``threshold, tp, fp, tpr, fpr`` at every distinct score."""
-    ranked = _ranked(predictions, by).total(
-        n_positive=F.col("positives"), n_negative=F.col("negatives")
+    ranked = _ranked(
+        predictions, by, n_positive=total(F.col("positives")), n_negative=total(F.col("negatives"))
     )
-    return ranked.rows().selectExpr(
+    return ranked.selectExpr(
         *by,
         "score AS threshold",
         "positives_reached AS tp",
@@ -70,7 +70,7 @@ def roc_curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def best_threshold(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The highest threshold with the best F1, beside the F1 of the present predictions."""
-    ranked = _ranked(predictions, by).total(n_positive=F.col("positives")).rows()
+    ranked = _ranked(predictions, by, n_positive=total(F.col("positives")))
     candidate = F.expr(
         """struct(2 * positives_reached / (positives_reached + negatives_reached + n_positive)
                       AS f1,
@@ -161,17 +161,16 @@ def rank_models(results: DataFrame, metric_names: Sequence[str]) -> DataFrame:
     )
 
 
-def _ranked(predictions: DataFrame, by: Sequence[str]) -> OrderedGroups:
+def _ranked(predictions: DataFrame, by: Sequence[str], **others: WindowFunction) -> DataFrame:
     """Tallies per score, with how many positives and negatives have that score or a higher one."""
     tallies = usable(predictions).groupBy(*by, "score").agg(*metrics.confusion_counts())
     ordered = OrderedGroups.of(tallies, by, order=[-F.col("score")], like=predictions)
-    return ordered.assign(**_class_counts()).running_sum(
-        positives_reached=F.col("positives"), negatives_reached=F.col("negatives")
-    )
+    reached = {f"{name}_reached": running_sum(F.col(name)) for name in ("positives", "negatives")}
+    return ordered.assign(**_class_counts()).scan(**reached, **others).rows()
 
 
 def _totals(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _add_up(_ranked(predictions, by).rows(), by)
+    return _add_up(_ranked(predictions, by), by)
 
 
 def _add_up(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quadrant.functions.times import MICROS_PER_SECOND, micros_between
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.ordering import OrderedGroups, latest, previous, running_sum
 from quadrant.sources.workspace import checkpointed
 
 SERVER = ("backend", "server_name")
@@ -39,7 +39,7 @@ class HealthRule:
 
 def transitions(rows: DataFrame, rule: HealthRule = HealthRule()) -> DataFrame:
     """One row per change of state, with the seconds that the state before it had lasted."""
-    changes = _first_checks_and_changes(rows, rule).previous(since=F.col("ts")).rows()
+    changes = _first_checks_and_changes(rows, rule).scan(since=previous(F.col("ts"))).rows()
     lasted = micros_between(F.coalesce("since", "ts"), "ts") / MICROS_PER_SECOND
     return changes.where("down != was_down").select(
         *SERVER, "ts", _state_name(F.col("down")).alias("new_state"), lasted.alias("seconds_before")
@@ -59,10 +59,10 @@ def outages(rows: DataFrame, rule: HealthRule = HealthRule()) -> DataFrame:
     )
     edges = (
         OrderedGroups.of(steps, ["backend"], ["ts"])
-        .running_sum(n_servers=F.col("joined"), n_up=F.col("came_up"))
+        .scan(n_servers=running_sum(F.col("joined")), n_up=running_sum(F.col("came_up")))
         .assign(is_out=F.expr("n_up = 0"), was_out=F.expr("n_up = came_up AND n_servers > joined"))
         .where(F.expr("is_out != was_out"))
-        .latest(started_at=F.expr("if(is_out, ts, NULL)"))
+        .scan(started_at=latest(F.expr("if(is_out, ts, NULL)")))
         .rows()
     )
     return edges.groupBy("backend", "started_at").agg(
@@ -77,9 +77,10 @@ def compare_rules(rows: DataFrame, rules: Sequence[HealthRule]) -> DataFrame:
     All rules are columns of one pass over the checks; no check is repeated per rule.
     """
     was_down = {f"was_down_{place}": rule for place, rule in enumerate(rules)}
+    verdicts = {name: previous(rule.verdict()) for name, rule in was_down.items()}
     checks = (
         _with_streaks(_distinct_checks(rows), rules, like=rows)
-        .previous(previous_ts=F.col("ts"), **{name: r.verdict() for name, r in was_down.items()})
+        .scan(previous_ts=previous(F.col("ts")), **verdicts)
         .rows()
         .withColumn("elapsed", micros_between("previous_ts", "ts"))
     )
@@ -156,10 +157,10 @@ def _with_streaks(
     return (
         OrderedGroups.of(checks, SERVER, ["ts"], like=like)
         .thin(is_near_a_change)
-        .running_sum(check_no=F.lit(weight))
-        .latest(
-            last_pass=F.expr("if(ok, check_no, NULL)"),
-            last_failure=F.expr("if(ok, NULL, check_no)"),
+        .scan(check_no=running_sum(F.lit(weight)))
+        .scan(
+            last_pass=latest(F.expr("if(ok, check_no, NULL)")),
+            last_failure=latest(F.expr("if(ok, NULL, check_no)")),
         )
         .assign(streak=F.expr("check_no - coalesce(if(ok, last_failure, last_pass), 0)"))
     )
@@ -171,14 +172,14 @@ def _with_states(
     """Add the state before and after each check, as ``was_down`` and ``down``."""
     verdict = F.coalesce(F.lit(known_down), rule.verdict())
     was_down = F.coalesce("earlier_verdict", F.lit(known_down), F.lit(False))
-    return checks.previous(earlier_verdict=verdict).assign(
+    return checks.scan(earlier_verdict=previous(verdict)).assign(
         was_down=was_down, down=F.coalesce(verdict, was_down)
     )
 
 
 def _first_checks_and_changes(rows: DataFrame, rule: HealthRule) -> OrderedGroups:
     checks = _with_states(_with_streaks(_distinct_checks(rows), [rule], like=rows), rule)
-    return checks.where(F.expr("check_no = 1 OR down != was_down"))
+    return checks.keep_few(F.expr("check_no = 1 OR down != was_down"))
 
 
 def _state_name(down: Column) -> Column:

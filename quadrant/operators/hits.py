@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.ordering import OrderedGroups, running_sum
 
 
 def number_hits(hits: DataFrame, copy_id: str | None = None) -> DataFrame:
@@ -15,9 +15,9 @@ def number_hits(hits: DataFrame, copy_id: str | None = None) -> DataFrame:
     order = [F.isnull("ts"), "ts", "event_id", F.isnull("event_type"), "event_type"]
     return (
         OrderedGroups.of(hits, by=[], order=[*order, copy_id] if copy_id else order)
-        .running_sum(hit_number=F.lit(1))
+        .scan(hit_number=running_sum(F.lit(1)))
         .subgroups(by=["event_type"], order=["hit_number"])
-        .running_sum(type_hit_number=F.lit(1))
+        .scan(type_hit_number=running_sum(F.lit(1)))
         .rows()
         .select("hit_number", "event_id", "event_type", "type_hit_number")
     )

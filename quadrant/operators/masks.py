@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.functions.spans import visible_parts
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.ordering import OrderedGroups, running_sum
 from quadrant.operators.skew import split_crowded
 from quadrant.sources.workspace import checkpointed
 
@@ -45,7 +45,7 @@ def paint_report(masks: DataFrame, visible: DataFrame) -> DataFrame:
     totals = parts.groupBy(*key).agg(F.sum("n_pixels").alias("visible_pixels"))
     ordered = OrderedGroups.of(totals, LAYER, list(map(F.expr, _PAINT_ORDER)), like=masks)
     return (
-        ordered.running_sum(paint_order=F.lit(1))
+        ordered.scan(paint_order=running_sum(F.lit(1)))
         .rows()
         .select(*LAYER, "mask_id", F.col("paint_order").cast("int"), "visible_pixels")
     )

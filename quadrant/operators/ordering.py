@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +27,58 @@ _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-_Windowed = Callable[[Column, WindowSpec], Column]
+
+class WindowFunction(NamedTuple):
+    """A window function in the parts that let it run piece by piece.
+
+    ``inside`` is its value within a piece. ``summary`` aggregates a piece, given the order key.
+    ``across`` turns the pieces' summaries into each one's carry, which ``combine`` adds to a row.
+    """
+
+    inside: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    across: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column) -> WindowFunction:
+    """The sum of non-null values up to and including each row."""
+    return WindowFunction(
+        inside=lambda rows: F.sum(value).over(rows.rowsBetween(*_UP_TO_HERE)),
+        summary=lambda _: F.sum(value),
+        across=lambda own, pieces: F.sum(own).over(pieces.rowsBetween(*_BEFORE)),
+        combine=_add_carry,
+    )
+
+
+def total(value: Column) -> WindowFunction:
+    """The sum of non-null values over the whole group."""
+    return WindowFunction(
+        inside=lambda rows: F.sum(value).over(rows.rowsBetween(*_ALL)),
+        summary=lambda _: F.sum(value),
+        across=lambda own, pieces: F.sum(own).over(pieces.rowsBetween(*_ALL)),
+        combine=lambda inside, carry: F.coalesce(carry, inside),
+    )
+
+
+def previous(value: Column) -> WindowFunction:
+    """The nearest non-null value on an earlier row."""
+    return _last(value, _BEFORE)
+
+
+def latest(value: Column) -> WindowFunction:
+    """The nearest non-null value on this row or an earlier one."""
+    return _last(value, _UP_TO_HERE)
+
+
+def following(value: Column) -> WindowFunction:
+    """The next row's value, which must not be null; null on a group's last row."""
+    return WindowFunction(
+        inside=lambda rows: F.lead(value).over(rows),
+        summary=lambda key: F.min_by(value, key),
+        across=lambda own, pieces: F.lead(own).over(pieces),
+        combine=F.coalesce,
+    )
 
 
 @dataclass(frozen=True)
@@ -83,11 +135,15 @@ class OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def thin(self, is_needed: Callable[[WindowSpec], Column]) -> OrderedGroups:
-        """Drop the rows that their neighbours make redundant. The window ends with the piece.
+        """Drop the rows that their neighbours make redundant. The window ends with the piece."""
+        return self.keep_few(is_needed(self._window))
+
+    def keep_few(self, condition: Column) -> OrderedGroups:
+        """Like ``where``, for a condition that most rows fail.
 
         What is left of large groups is stored and cut anew, so later steps do not repeat the work.
         """
-        needed = self._rows.withColumn("_needed", is_needed(self._window)).where("_needed")
+        needed = self._rows.withColumn("_needed", condition).where("_needed")
         thinned = replace(self, _rows=needed.drop("_needed"))
         if not self._has_cuts:
             return thinned
@@ -97,96 +153,39 @@ class OrderedGroups:
         """Divide the groups without a shuffle. ``order`` may only refine the present one."""
         return replace(self, _by=(*self._by, *by), _order=tuple(order), _has_subgroups=True)
 
-    def running_sum(self, **values: Column) -> OrderedGroups:
-        """The sum of non-null ``values`` up to and including each row."""
-        return self._scan(
-            values,
-            inside=lambda value, rows: F.sum(value).over(rows.rowsBetween(*_UP_TO_HERE)),
-            summary=F.sum,
-            across=lambda value, pieces: F.sum(value).over(pieces.rowsBetween(*_BEFORE)),
-            combine=_add_carry,
-        )
-
-    def total(self, **values: Column) -> OrderedGroups:
-        """The sum of non-null ``values`` over the whole group."""
-        return self._scan(
-            values,
-            inside=lambda value, rows: F.sum(value).over(rows.rowsBetween(*_ALL)),
-            summary=F.sum,
-            across=lambda value, pieces: F.sum(value).over(pieces.rowsBetween(*_ALL)) - value,
-            combine=_add_carry,
-        )
-
-    def previous(self, **values: Column) -> OrderedGroups:
-        """The nearest non-null value on an earlier row."""
-        return self._last(values, _BEFORE)
-
-    def latest(self, **values: Column) -> OrderedGroups:
-        """The nearest non-null value on this row or an earlier one."""
-        return self._last(values, _UP_TO_HERE)
-
-    def following(self, **values: Column) -> OrderedGroups:
-        """The non-null ``values`` of the next row; null on a group's last row."""
-
-        def next_value(value: Column, window: WindowSpec) -> Column:
-            return F.lead(value).over(window)
-
-        return self._scan(
-            values,
-            inside=next_value,
-            summary=lambda value: F.min_by(value, _order_key(self._order)),
-            across=next_value,
-            combine=F.coalesce,
-        )
+    def scan(self, **functions: WindowFunction) -> OrderedGroups:
+        """Apply window functions that do not depend on each other.
 
-    @property
-    def _piece(self) -> tuple[str, ...]:
-        return (*self._by, _PIECE, _IS_CUT) if self._has_cuts else self._by
-
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._piece).orderBy(*self._order)
-
-    def _last(self, values: dict[str, Column], frame: tuple[int, int]) -> OrderedGroups:
-        key = _order_key(self._order)
-        return self._scan(
-            values,
-            inside=lambda value, rows: F.last(value, True).over(rows.rowsBetween(*frame)),
-            summary=lambda value: F.max_by(value, F.when(value.isNotNull(), key)),
-            across=lambda value, pieces: F.last(value, True).over(pieces.rowsBetween(*_BEFORE)),
-            combine=F.coalesce,
-        )
-
-    def _scan(
-        self,
-        values: dict[str, Column],
-        inside: _Windowed,
-        summary: Callable[[Column], Column],
-        across: _Windowed,
-        combine: Callable[[Column, Column], Column],
-    ) -> OrderedGroups:
-        """Apply ``inside`` per piece and ``across`` to the pieces' summaries, then combine both."""
+        They share one carry row per piece, whereas each further ``scan`` reads large groups again.
+        """
         piece, window = self._piece, self._window
-        rows = self._rows.withColumns({name: inside(v, window) for name, v in values.items()})
+        rows = self._rows.withColumns({name: f.inside(window) for name, f in functions.items()})
         if not self._has_cuts:
             return replace(self, _rows=rows)
 
-        pieces = Window.partitionBy(*self._by).orderBy(_PIECE)
-        carry = F.struct(*(across(F.col(name), pieces).alias(name) for name in values))
+        key, pieces = _order_key(self._order), Window.partitionBy(*self._by).orderBy(_PIECE)
+        carry = [f.across(F.col(name), pieces).alias(name) for name, f in functions.items()]
         carries = (
             self._rows.where(_IS_CUT)
             .groupBy(*piece)
-            .agg(*(summary(value).alias(name) for name, value in values.items()))
-            .select(F.struct(*piece).alias("_target"), carry.alias("_carry"))
+            .agg(*(f.summary(key).alias(name) for name, f in functions.items()))
+            .select(F.struct(*piece).alias("_target"), F.struct(*carry).alias("_carry"))
         )
         # Each cut point borders two pieces, so only subgroups can make the carries many.
         carries = broadcast_if_small(carries) if self._has_subgroups else F.broadcast(carries)
-        rows = (
-            rows.join(carries, F.struct(*piece) == F.col("_target"), "left")
-            .withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in values})
-            .drop("_target", "_carry")
-        )
-        return replace(self, _rows=rows)
+        combined = {
+            name: f.combine(F.col(name), F.col("_carry")[name]) for name, f in functions.items()
+        }
+        rows = rows.join(carries, F.struct(*piece) == F.col("_target"), "left")
+        return replace(self, _rows=rows.withColumns(combined).drop("_target", "_carry"))
+
+    @property
+    def _piece(self) -> tuple[str, ...]:
+        return (*self._by, _PIECE, _IS_CUT) if self._has_cuts else self._by
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._piece).orderBy(*self._order)
 
 
 def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
@@ -203,8 +202,17 @@ def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, max_cuts
     return rows
 
 
-def _add_carry(own: Column, carry: Column) -> Column:
-    return own + F.coalesce(carry, F.lit(0))
+def _last(value: Column, frame: tuple[int, int]) -> WindowFunction:
+    return WindowFunction(
+        inside=lambda rows: F.last(value, True).over(rows.rowsBetween(*frame)),
+        summary=lambda key: F.max_by(value, F.when(value.isNotNull(), key)),
+        across=lambda own, pieces: F.last(own, True).over(pieces.rowsBetween(*_BEFORE)),
+        combine=F.coalesce,
+    )
+
+
+def _add_carry(inside: Column, carry: Column) -> Column:
+    return F.coalesce(inside + carry, inside, carry)
 
 
 def _order_key(order: Sequence[Column | str]) -> Column:

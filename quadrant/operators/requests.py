@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrant.functions.payloads import decode_payload
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.ordering import OrderedGroups, running_sum, total
 from quadrant.operators.pictures import with_decodable
 from quadrant.operators.skew import lookup_join, without_copies
 from quadrant.sources.workspace import checkpointed
@@ -109,7 +109,7 @@ def outcomes_by_size(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
     timed = F.expr("if(ms IS NULL, 0, n_ok)")
     ranked = OrderedGroups.of(checkpointed(tallies), group, ["ms"])
-    ranked = ranked.running_sum(n_reached=timed).total(n_timed=timed).rows()
+    ranked = ranked.scan(n_reached=running_sum(timed), n_timed=total(timed)).rows()
     return ranked.groupBy(*group).agg(
         *(F.sum(name).alias(name) for name in ("n_requests", "n_ok", "n_timeouts")),
         F.expr("min(if(2 * n_reached >= n_timed, ms, NULL))").alias("median_ms"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.numbers import floor_div
 from quadrant.functions.times import floor_time, micros
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.ordering import OrderedGroups, previous
 
 SERIES = ("job", "instance")
 SCRAPE_INTERVAL = timedelta(seconds=30)
@@ -51,7 +51,7 @@ def sample_grid(rows: DataFrame, step: timedelta = SCRAPE_INTERVAL) -> DataFrame
     samples = (
         samples_in_order(rows, SERIES)
         .assign(slot=floor_div(F.unix_micros("ts"), micros(step)))
-        .previous(previous_slot=F.col("slot"))
+        .scan(previous_slot=previous(F.col("slot")))
         .rows()
     )
     return samples.groupBy(*SERIES, floor_time("ts", step).alias("slot_start")).agg(
@@ -66,7 +66,7 @@ def hourly_availability(rows: DataFrame) -> DataFrame:
     samples = (
         samples_in_order(rows, SERIES)
         .assign(down=F.col("up") < 1)
-        .previous(was_down=F.col("down"))
+        .scan(was_down=previous(F.col("down")))
         .rows()
     )
     return samples.groupBy(*SERIES, floor_time("ts", timedelta(hours=1)).alias("hour_start")).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.ordering import OrderedGroups, running_sum
 
 SEED = 1701
 TRAIN_SHARE = 0.8
@@ -36,7 +36,7 @@ def stratified_split(rows: DataFrame, key: str, seed: int = SEED, test_every: in
     """Deal each label's distinct keys in hash order: every fifth to test, the rest to the folds."""
     keys = rows.select(key, "label", F.unhex(_digest(key, seed)).alias("_digest"))
     ordered = OrderedGroups.of(keys.distinct(), ["label"], ["_digest", key], like=keys)
-    numbered = ordered.running_sum(place=F.lit(1)).rows()
+    numbered = ordered.scan(place=running_sum(F.lit(1))).rows()
     fold = F.expr(f"(place - place div {test_every:d} - 1) % {FOLDS}")
     return _with_sides(numbered, F.col("place") % test_every != 0, fold).drop("_digest", "place")
 

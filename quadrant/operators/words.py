@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrant.functions.sql import computed_once
 from quadrant.functions.text import ASCII_WHITE_SPACE, TokenRule, lines_of
-from quadrant.operators.ordering import OrderedGroups
+from quadrant.operators.ordering import OrderedGroups, running_sum
 from quadrant.operators.skew import merger
 
 EXACT_SUM = "decimal(38, 0)"
@@ -60,7 +60,7 @@ def sum_pairs(lines: DataFrame, by: Sequence[str] = (), sum_type: str = "bigint"
 def number_words(counts: DataFrame) -> DataFrame:
     """Add each word's place in byte order, ``word_no``, and the total up to it, ``running_n``."""
     ordered = OrderedGroups.of(counts, by=[], order=["word"])
-    return ordered.running_sum(word_no=F.lit(1), running_n=F.col("n")).rows()
+    return ordered.scan(word_no=running_sum(F.lit(1)), running_n=running_sum(F.col("n"))).rows()
 
 
 def top_words(lines: DataFrame, by: str, limit: int, rule: TokenRule) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from quadrant.operators import ordering
 from quadrant.operators.components import connected_components
 from quadrant.operators.ordering import OrderedGroups, with_cuts_passed
 from quadrant.operators.skew import broadcast_if_small, broadcast_or_salt, split_crowded
@@ -39,21 +40,37 @@ def test_windows_over_pieces_equal_a_sequential_pass(spark, by):
         marks = (earlier_marks[-1], row[3] or earlier_marks[-1])
         expected.append((*row, running, total, *marks, following))
 
-    found = (
-        OrderedGroups.of(small_table(spark, rows, SCHEMA), by, ["position"])
-        .running_sum(running=F.col("amount"))
-        .total(total=F.col("amount"))
-        .previous(earlier_mark=F.col("mark"))
-        .latest(latest_mark=F.col("mark"))
-        .following(next_position=F.col("position"))
+    found = OrderedGroups.of(small_table(spark, rows, SCHEMA), by, ["position"]).scan(
+        running=ordering.running_sum(F.col("amount")),
+        total=ordering.total(F.col("amount")),
+        earlier_mark=ordering.previous(F.col("mark")),
+        latest_mark=ordering.latest(F.col("mark")),
+        next_position=ordering.following(F.col("position")),
     )
     assert_rows(found.rows(), expected)
 
 
+def test_sums_carry_across_pieces_that_hold_only_nulls(spark):
+    rows, mark = small_table(spark, skewed_rows(), SCHEMA), F.col("mark")
+    ordered = OrderedGroups.of(rows, ["key"], ["position"])
+    found = ordered.scan(running=ordering.running_sum(mark), total=ordering.total(mark)).rows()
+    plain = [f"sum(mark) OVER (PARTITION BY key {order})" for order in ("ORDER BY position", "")]
+    assert_rows(found, rows_of(rows.selectExpr("*", *plain)))
+
+
+def test_the_functions_of_one_scan_share_their_shuffles(spark):
+    ordered = OrderedGroups.of(small_table(spark, skewed_rows(), SCHEMA), ["key"], ["position"])
+    amount = F.col("amount")
+    one = {"before": ordering.previous(amount)}
+    three = one | {"after": ordering.following(amount), "total": ordering.total(amount)}
+    plans = [plan_of(ordered.scan(**functions).rows()) for functions in (one, three)]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange")
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ordered = OrderedGroups.of(small_table(spark, skewed_rows(), SCHEMA), ["key"], ["position"])
-    numbered = ordered.running_sum(place=F.lit(1)).rows()
+    numbered = ordered.scan(place=ordering.running_sum(F.lit(1))).rows()
     tasks = Counter(
         row.task
         for row in numbered.withColumn("task", F.spark_partition_id()).collect()

@@ -130,23 +130,26 @@ class _Shard:
     ):
         self.ids, self.vectors = ids, vectors
         self.prefix_length = permutations.shape[1]
-        posted = permutations.ravel()
+        self.max_footrule = self.prefix_length * (self.prefix_length + 1)
+        # Numbers are kept in their narrowest type, which numpy sorts by radix up to 16 bits.
+        self.footrule_type = np.min_scalar_type(self.max_footrule)
+        posted = permutations.ravel().astype(np.min_scalar_type(n_pivots))
         rows, places = np.divmod(np.argsort(posted, kind="stable"), self.prefix_length)
+        savings = (2 * (self.prefix_length - places)).astype(self.footrule_type)
         cuts = offsets_of(np.bincount(posted, minlength=n_pivots))[1:-1]
-        self.files = list(zip(np.split(rows, cuts), np.split(places.astype(np.int32), cuts)))
+        self.files = list(zip(np.split(rows, cuts), np.split(savings, cuts)))
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Every row's Spearman footrule, from 0 to 1, with absent pivots just behind the prefix.
+        """Every row's Spearman footrule, with absent pivots just behind the prefix.
 
         The distance starts at that of two prefixes with nothing in common. Each shared pivot
         lowers it by twice the number of places from its later appearance to the prefix's end.
         """
-        length = self.prefix_length
-        lowered = np.zeros(len(self.ids), np.int32)
+        footrule = np.full(len(self.ids), self.max_footrule, self.footrule_type)
         for place, pivot in enumerate(permutation.tolist()):
-            rows, places = self.files[pivot]
-            lowered[rows] += 2 * (length - np.maximum(places, place))
-        return 1 - lowered / (length * (length + 1))
+            rows, savings = self.files[pivot]
+            np.subtract.at(footrule, rows, np.minimum(savings, 2 * (self.prefix_length - place)))
+        return footrule
 
     def waves(
         self, candidates: np.ndarray, permutation: np.ndarray, first_wave: int
@@ -155,9 +158,9 @@ class _Shard:
         footrule = self.footrule(permutation)[candidates]
         order = np.argsort(footrule, kind="stable")
         candidates, footrule = candidates[order], footrule[order]
-        start = 0
+        start, resolution = 0, FOOTRULE_RESOLUTION * self.max_footrule
         while start < len(candidates):
-            clearly_further = np.searchsorted(footrule, footrule[start] + FOOTRULE_RESOLUTION)
+            clearly_further = np.searchsorted(footrule, footrule[start] + resolution)
             end = max(first_wave, 2 * start, clearly_further)
             yield candidates[start:end]
             start = end
@@ -170,13 +173,25 @@ class _Shard:
         for wave in waves:
             known = len(rows)
             rows = np.append(rows, wave)
-            distances = np.append(distances, np.linalg.norm(self.vectors[wave] - vector, axis=1))
-            nearest = np.lexsort((rows, distances))[:k]
+            distances = np.append(distances, self.distances(wave, vector))
+            last = min(k, len(rows)) - 1
+            close = np.flatnonzero(distances <= np.partition(distances, last)[last])
+            nearest = close[np.lexsort((rows[close], distances[close]))[:k]]
             rows, distances = rows[nearest], distances[nearest]
             if (nearest < known).all():
                 break
         return rows, distances
 
+    def distances(self, rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """Exact Euclidean distances, for as many rows at a time as the processor's cache holds."""
+        squares = np.empty(len(rows))
+        for start in range(0, len(rows), ROWS_PER_PRODUCT):
+            some = slice(start, start + ROWS_PER_PRODUCT)
+            apart = self.vectors.take(rows[some], axis=0)
+            apart -= vector
+            np.einsum("ij,ij->i", apart, apart, out=squares[some])
+        return np.sqrt(squares)
+
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(

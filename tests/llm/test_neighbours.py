@@ -52,6 +52,16 @@ def test_copies_tie_by_id_across_shards(spark):
     assert_rows(found, brute_force(vectors, [600]))
 
 
+@pytest.mark.parametrize("prefix_length", [3, 96, 300])
+def test_copies_of_an_odd_length_tie_with_any_prefix_length(spark, prefix_length):
+    values = np.random.default_rng(0).normal(size=(4500, 37)).astype(np.float32)
+    values[::3] = values[1] + 0.01
+    vectors = dict(enumerate(values.tolist()))
+    table = small_table(spark, vectors.items(), SCHEMA)
+    index = build_index(table, prefix_length=prefix_length)
+    assert_rows(nearest_neighbours(index, table.where("vec_id = 1")), brute_force(vectors, [1]))
+
+
 def test_unusable_and_repeated_rows_and_clashing_columns(spark):
     usable = {1: [1.0, 0.0], 2: [0.0, 2.0], -3: [4.0, 4.0]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]

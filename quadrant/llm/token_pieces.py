@@ -15,6 +15,7 @@ from quadrant.llm.vocabulary import (
     CHUNK_PORTION_BYTES,
     ChunkCache,
     cut_into_chunks,
+    load_tokenizer,
     plain_word_symbols,
     read_tokenizer,
 )
@@ -52,7 +53,7 @@ def token_pieces(
         return _cut(part["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
     def prepare() -> BatchKernel:
-        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer = load_tokenizer(definition.value)
         return partial(tokenize, ChunkCache(partial(_encode_chunks, tokenizer)))
 
     texts = docs.select(F.col(id_column).cast("bigint"), utf8(text_column)).toDF("doc_id", "text")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quadrant.llm.batches import offsets_of
@@ -111,6 +112,17 @@ def read_tokenizer(path: str | None = None) -> dict:
     return definition | {"truncation": None, "padding": None}
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer for one task, without the library's own cache of words.
+
+    That cache belongs to the thread and outlives its tokenizer, so a worker that Spark reuses would
+    grow by some megabytes with every task. ``ChunkCache`` takes its place.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     added = definition["added_tokens"]

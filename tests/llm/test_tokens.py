@@ -1,6 +1,11 @@
 import json
 import os
+import resource
 import zlib
+from concurrent.futures import ProcessPoolExecutor
+from itertools import product
+from multiprocessing import get_context
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +17,18 @@ from tokenizers import Tokenizer
 from quadrant.llm import queries
 from quadrant.llm.token_counts import count_merges, count_tokens
 from quadrant.llm.token_pieces import token_pieces
-from quadrant.llm.vocabulary import DEFAULT_TOKENIZER, ChunkCache, cut_into_chunks, read_tokenizer
+from quadrant.llm.vocabulary import (
+    DEFAULT_TOKENIZER,
+    ChunkCache,
+    cut_into_chunks,
+    load_tokenizer,
+    read_tokenizer,
+)
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.llm.texts import AWKWARD_DOCUMENTS, documents
 
 TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+MEMORY_STATUS = Path("/proc/self/statm")
 TRICKY = [*" \n\t\r.,'sta1éЖ×\u00a0\u0085\u2003😀", "<|endoftext|>", "'ll", "the"]
 
 
@@ -52,6 +64,22 @@ def test_the_cache_computes_a_chunk_again_only_after_it_was_full(monkeypatch):
     assert computed == list("abcad")
 
 
+def resident_bytes_after_tasks(n_tasks: int) -> int:
+    definition = json.dumps(read_tokenizer())
+    for _ in range(n_tasks):
+        model = load_tokenizer(definition).model
+        for letters in product("bcdfgkqxz", repeat=4):
+            model.tokenize("".join(letters) * 3)
+    return int(MEMORY_STATUS.read_text().split()[1]) * resource.getpagesize()
+
+
+@pytest.mark.skipif(not MEMORY_STATUS.exists(), reason="needs Linux")
+def test_a_reused_worker_does_not_grow_with_every_tokenizer_it_loads():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        warm, later = worker.map(resident_bytes_after_tasks, [4, 20])
+    assert later - warm < 30 << 20
+
+
 def test_merges_go_by_rank_and_then_from_the_left():
     assert count_merges("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges("aaa", {("a", "a"): 0, ("aa", "a"): 1}) == 2

@@ -1,10 +1,13 @@
 import json
+import time
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from quadrant.concurrency import concurrently
 from quadrant.operators import naive_bayes
 from quadrant.operators.classifiers import FAMILIES, L1_SHARE, PENALTIES
 from quadrant.operators.cleaning import usable_rows, with_label
@@ -17,6 +20,7 @@ from quadrant.plans.evaluation import leaderboard
 from quadrant.plans.scenarios import run_scenarios
 from quadrant.queries import classifiers
 from quadrant.schemas import SKY
+from quadrant.session import cache_bytes
 from quadrant.sources.staging import as_csv_files
 from quadrant.sources.tables import read_table, small_table
 from tests.compare import assert_rows, roc_area, rows_of
@@ -88,6 +92,30 @@ def test_copies_of_one_row_all_train_and_are_spread_over_the_tasks(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 30_000
 
 
+@pytest.mark.parametrize(("cache", "at_once"), [(200_000, 1), (10**9, 4)])
+def test_only_as_many_fits_run_as_the_memory_holds(spark, monkeypatch, cache, at_once):
+    running, seen = set(), []
+
+    def fit(estimator, _):
+        running.add(estimator.uid)
+        time.sleep(1)
+        seen.append(len(running))
+        running.remove(estimator.uid)
+
+    monkeypatch.setattr("quadrant.operators.training.cache_bytes", lambda _: cache)
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+    rows = spark.range(1000).selectExpr("id AS x", "-id AS y", "double(id % 2) AS label")
+    with TrainingSet(rows, ["x"]) as one, TrainingSet(rows, ["y"]) as other:
+        concurrently(spark, lambda each: each.train("random_forest"), [one, other] * 2)
+        assert one.rows.storageLevel.useMemory == (at_once > 1)
+        assert one.rows.count() == 1000
+    assert (len(seen), max(seen)) == (4, at_once)
+
+
+def test_the_cache_is_a_share_of_the_heap(spark):
+    assert 1 << 30 < cache_bytes(spark) < 4 << 30
+
+
 @pytest.mark.parametrize("model", ["logistic_regression", "random_forest"])
 def test_models_score_in_a_session_that_has_used_an_observation(spark, training, model):
     spark.range(3).observe(Observation(), F.count("*")).collect()

@@ -3,21 +3,29 @@
 Spans are never expanded to pixels, so the work does not depend on how wide they are.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from quadrant.functions.portions import bound_arrow_batches, portions_by_size, release_memory
 from quadrant.schemas import SPANS
 
+# While it is resolved, a span takes some twenty times its own size.
+SPANS_PER_PORTION = 50_000
+
 
 def visible_parts(stack: Column) -> Column:
     """For an array of masks from bottom to top, the ``(spans, n_pixels)`` of each that shows.
 
     The resulting spans are maximal and sorted. Spans that are empty or hold a null cover nothing.
     """
-    return F.arrow_udf(_visible_parts, f"array<struct<spans: {SPANS}, n_pixels: bigint>>")(stack)
+    bound_arrow_batches(SparkSession.active())
+    parts = f"array<struct<spans: {SPANS}, n_pixels: bigint>>"
+    return F.arrow_udf(_visible_in_portions, parts)(stack)
 
 
 def shared_pixels(a: Column, b: Column) -> Column:
@@ -48,6 +56,16 @@ def _shared_pixels(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.add.reduceat(closes - opens, sizes.cumsum() - sizes))
 
 
+def _visible_in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for stacks in batches:
+        n_spans = np.zeros(len(stacks), np.int64)
+        per_mask = stacks.flatten().value_lengths().fill_null(0)
+        np.add.at(n_spans, pc.list_parent_indices(stacks).to_numpy(), per_mask.to_numpy())
+        for portion in portions_by_size(n_spans, SPANS_PER_PORTION):
+            yield _visible_parts(stacks[portion])
+    release_memory()
+
+
 def _visible_parts(stacks: pa.Array) -> pa.Array:
     masks = stacks.flatten()
     y, x0, x1 = masks.flatten().flatten()

@@ -1,7 +1,6 @@
 """Handing texts and sorted groups to Python in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quadrant.functions.portions import bound_arrow_batches, portions_by_size, release_memory
+
 PORTION_BYTES = 1 << 20
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 4_000_000
 
 TextKernel = Callable[[list[bytes]], pa.Array]
 BatchKernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 RowKernel = Callable[[dict], Iterable[dict]]
 
 
-def bound_arrow_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python a few megabytes at a time, unless the session chose a size itself.
-
-    Spark's batches of 10,000 documents are copied several times, all outside the executor's heap.
-    """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-
-
 def utf8(text: Column | str) -> Column:
     """A text's bytes. Null is the empty text, and an invalid sequence becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
@@ -48,7 +38,7 @@ def map_texts(
             for portion in portions(texts, portion_bytes):
                 yield kernel(texts[portion].to_pylist())
         del kernel
-        _release_memory()
+        release_memory()
 
     bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(utf8(text))
@@ -68,7 +58,7 @@ def map_portions(
             for portion in portions(batch["text"], portion_bytes):
                 yield kernel(batch[portion])
         del kernel
-        _release_memory()
+        release_memory()
 
     bound_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(apply, returns)
@@ -87,17 +77,9 @@ def map_documents(rows: DataFrame, prepare: Callable[[], RowKernel], returns: st
     return map_portions(rows, prepare_for_batches, returns)
 
 
-def _release_memory() -> None:
-    """Spark reuses its workers, which would otherwise stay as large as their largest task."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> list[slice]:
     """Consecutive texts of about ``limit`` bytes together. A longer text stays whole."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // limit, prepend=-1)).tolist()
-    return [slice(*bounds) for bounds in pairwise([*cuts, len(texts)])]
+    return portions_by_size(pc.binary_length(texts).to_numpy(), limit)
 
 
 def whole_groups(

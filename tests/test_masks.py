@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from quadrant.functions.portions import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from quadrant.operators.mask_matching import best_matches, nearby_spans
 from quadrant.operators.masks import LAYER, owner_spans, visible_spans
 from quadrant.queries.masks import BEST_MATCHES_SQL, OWNER_SPANS_SQL
@@ -24,6 +25,22 @@ def test_the_smallest_and_then_the_latest_mask_owns_a_pixel_of_any_span(spark):
     assert_rows(found.select("x0", "x1", "mask_id"), expected)
 
 
+def test_the_label_map_of_many_pictures_is_whole_although_batches_are_bounded(spark, setting):
+    setting("spark.sql.shuffle.partitions", "1")
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    span = "struct(y, 0 AS x0, int(9 - 5 * (id % 2)) AS x1)"
+    masks = spark.range(1000).selectExpr(
+        "id div 2 AS image_id",
+        "'large' AS model",
+        "id % 2 AS mask_id",
+        "1 AS area",
+        f"transform(sequence(1, 500), y -> {span}) AS spans",
+    )
+    found = owner_spans(masks).groupBy("image_id", "x0", "x1", "mask_id").count()
+    assert_rows(found, [(n, *run, 500) for n in range(500) for run in ((0, 4, 1), (4, 9, 0))])
+    assert spark.conf.get(ARROW_BATCH_SETTING, None) == str(ARROW_BATCH_BYTES)
+
+
 def test_crowded_pictures_are_resolved_exactly_row_by_row(spark, odd_tables):
     visible = visible_spans(read_table(spark, odd_tables, "segment_masks"), max_stack=2)
     found = visible.select(*LAYER, F.inline("spans"), "mask_id")

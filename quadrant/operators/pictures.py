@@ -6,18 +6,23 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quadrant.functions.pixels import measure
+from quadrant.functions.portions import bound_arrow_batches, portions_by_size, release_memory
 from quadrant.functions.sql import computed_once
 
 # A binary PPM header: the magic number, a positive width and height, and the largest value.
 _HEADER = r"\AP6\n0*([1-9][0-9]{0,8}) 0*([1-9][0-9]{0,8})\n255\n"
 _IS_WHOLE = "length(content) - length(header) >= 3L * width * height"
 
+# What is found in a picture is held as Python objects, which can take far more than its pixels.
+PIXEL_BYTES_PER_PORTION = 256 << 10
+
 PictureFunction = Callable[..., Mapping]
 
 
@@ -88,10 +93,16 @@ def per_picture(
             picture = np.frombuffer(data.as_buffer(), np.uint8).reshape(height, width, 3)
             return loaded()(picture, *(array.values for array in arrays))
 
-        for heights, widths, *others in batches:
-            results = map(apply, heights.to_pylist(), widths.to_pylist(), *others)
-            yield pa.array(list(results), result_type)
+        for batch in batches:
+            n_bytes = pc.binary_length(batch[2]).fill_null(0).to_numpy()
+            for portion in portions_by_size(n_bytes, PIXEL_BYTES_PER_PORTION):
+                heights, widths, *others = (column[portion] for column in batch)
+                results = map(apply, heights.to_pylist(), widths.to_pylist(), *others)
+                yield pa.array(list(results), result_type)
+        loaded.cache_clear()
+        release_memory()
 
+    bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(run, fields)("height", "width", pixels, *arguments)
 
 

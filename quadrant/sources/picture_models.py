@@ -88,6 +88,8 @@ def _onnx_session(model: DataFrame) -> Callable[[], Callable[[np.ndarray], np.nd
             raise LookupError("no version of the model has been saved")
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
+        # Otherwise the runtime keeps working memory for every picture size that it has seen.
+        options.enable_mem_pattern = options.enable_cpu_mem_arena = False
         session = onnxruntime.InferenceSession(weights.value, options)
         name = session.get_inputs()[0].name
         return lambda values: session.run(None, {name: values})[0]

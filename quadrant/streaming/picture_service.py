@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.concurrency import concurrently, side_by_side
+from quadrant.functions.portions import bound_arrow_batches
 from quadrant.operators.masks import MODELS
 from quadrant.operators.pictures import decodable, file_content
 from quadrant.operators.requests import HANDLERS, admit
@@ -68,6 +69,8 @@ class PictureService(StreamJob):
         self.set_aside = self.table("set_aside", _REQUEST)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        # Batches run in a copy of the session, which misses settings made after the start.
+        bound_arrow_batches(stream.sparkSession)
         asked = stream.select("request_id", "menu_option", "image_url", "output_name")
         return asked.dropDuplicates(["request_id"])
 

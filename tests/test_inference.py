@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quadrant.functions.pixels import mask_spans, network_input, pyramid, to_grey
+from quadrant.functions.portions import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from quadrant.functions.stumps import Stump, scan_with_stumps
 from quadrant.operators.inference import run_cascade, run_network
 from quadrant.operators.pictures import decodable
@@ -180,6 +181,23 @@ def test_the_service_answers_each_request_once_across_a_crash(
     assert pictures[5] == pictures[7] == CONTENTS[5] != pictures[6]
 
 
+@pytest.mark.usefixtures("setting")
+def test_the_service_sends_pictures_to_python_in_bounded_batches(spark, odd_tables, tmp_path):
+    limits = []
+
+    class Service(PictureService):
+        def write_batch(self, batch, batch_id: int) -> None:
+            limits.append(batch.sparkSession.conf.get(ARROW_BATCH_SETTING, None))
+            super().write_batch(batch, batch_id)
+
+    def start(spark, folder: str) -> PictureService:
+        return Service(spark, folder, read_table(spark, odd_tables, "image_files"), {})
+
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    deliver(spark, tmp_path, start, "image_requests", [(1, at(1), 1, "url", "a", None, None, None)])
+    assert limits == [str(ARROW_BATCH_BYTES)]
+
+
 def message(*fields: tuple[int, int | bytes]) -> bytes:
     """A protocol buffer message of small numbers and byte strings."""
 

@@ -85,6 +85,18 @@ def test_each_searched_forest_equals_a_separate_fit_on_another_layout(train, tra
             assert trial.fold_rocs[1] == pytest.approx(roc_area(scored.label, scored.probability))
 
 
+def test_rows_for_many_fits_leave_their_plan_behind_and_give_the_same_forest(
+    train, training, capsys
+):
+    with TrainingSet(train, SKY.measurements, many_fits=True) as detached:
+        detached.rows.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        found = detached.train("random_forest", without_fold=1).score(train)
+    expected = training.train("random_forest", without_fold=1).score(train)
+    columns = ["objid", "probability"]
+    assert sorted(found.select(*columns).collect()) == sorted(expected.select(*columns).collect())
+
+
 def test_copies_of_one_row_all_train_and_are_spread_over_the_tasks(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, id, -1) AS x", "0D AS label")
     with TrainingSet(rows, ["x"]) as cached:

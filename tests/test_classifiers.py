@@ -3,7 +3,7 @@ import time
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -144,6 +144,33 @@ def test_closed_form_naive_bayes_equals_spark_ml(train):
     assert_rows(found.select(*columns), rows_of(expected.select(*columns)))
 
 
+@pytest.mark.parametrize("without_fold", [None, 1])
+def test_naive_bayes_learns_from_class_means_what_it_would_from_all_rows(
+    train, monkeypatch, without_fold
+):
+    sizes, plain_fit = [], NaiveBayes.fit
+
+    def fit(estimator, rows):
+        sizes.append(rows.count())
+        return plain_fit(estimator, rows)
+
+    monkeypatch.setattr(NaiveBayes, "fit", fit)
+    scaled = Scaler.min_max(train, SKY.measurements).apply(train)
+    with TrainingSet(scaled, SKY.measurements) as cached:
+        found = cached.train("naive_bayes", {"smoothing": 2.0}, without_fold).model
+        kept = cached.rows.where(~F.col("fold").eqNullSafe(without_fold))
+        expected = plain_fit(NaiveBayes(smoothing=2.0), kept)
+    assert sizes == [8 if without_fold else 12]
+    assert found.pi.toArray() == pytest.approx(expected.pi.toArray(), abs=1e-12)
+    assert found.theta.toArray() == pytest.approx(expected.theta.toArray(), abs=1e-12)
+
+
+def test_naive_bayes_refuses_a_single_negative_value(spark):
+    rows = spark.range(100).selectExpr("id - 1 AS x", "double(id % 2) AS label")
+    with TrainingSet(rows, ["x"]) as cached, pytest.raises(Exception, match="(?i)not be negative"):
+        cached.train("naive_bayes")
+
+
 def test_one_class_gives_that_class_and_no_path(objects):
     stars = objects.where("obj_type = 'star'")
     assert_rows(score_held_out(stars, "random_forest").select("prediction").distinct(), [[1]])

@@ -23,6 +23,7 @@ from quadrant.schemas import SKY
 from quadrant.session import cache_bytes
 from quadrant.sources.staging import as_csv_files
 from quadrant.sources.tables import read_table, small_table
+from quadrant.sources.workspace import checkpointed
 from tests.compare import assert_rows, roc_area, rows_of
 from tests.odd_rows import ODD_ROWS
 
@@ -124,6 +125,19 @@ def test_only_as_many_fits_run_as_the_memory_holds(spark, monkeypatch, cache, at
     assert (len(seen), max(seen)) == (4, at_once)
 
 
+def test_a_search_scores_each_fold_in_a_job_of_its_own(training, monkeypatch):
+    jobs = []
+
+    def store(rows):
+        scores = checkpointed(rows)
+        jobs.append(sorted(map(tuple, scores.groupBy("fold").count().collect())))
+        return scores
+
+    monkeypatch.setattr("quadrant.operators.training.checkpointed", store)
+    training.search("decision_tree")
+    assert sorted(jobs) == [[(fold, training.size(fold))] for fold in range(3)]
+
+
 def test_the_cache_is_a_share_of_the_heap(spark):
     assert 1 << 30 < cache_bytes(spark) < 4 << 30
 

@@ -138,6 +138,24 @@ def test_a_search_scores_each_fold_in_a_job_of_its_own(training, monkeypatch):
     assert sorted(jobs) == [[(fold, training.size(fold))] for fold in range(3)]
 
 
+@pytest.mark.parametrize("model", ["decision_tree", "random_forest"])
+def test_many_tasks_merge_a_level_in_one_task_per_core_and_grow_the_same_trees(
+    spark, monkeypatch, model
+):
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    monkeypatch.setattr("quadrant.operators.training.ROWS_FOR_ONE_TASK", 2000 / (3 * cores) ** 1.5)
+    rows = spark.range(2000).selectExpr("id AS x", "id % 7 AS y", "double(id % 21 < 9) AS label")
+    with TrainingSet(rows, ["x", "y"]) as cached:
+        assert cached.rows.rdd.getNumPartitions() >= 3 * cores
+        earlier = set(tracker.getJobIdsForGroup())
+        found = cached.train(model).model
+        jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+        last_stages = [tracker.getStageInfo(max(job.stageIds)) for job in jobs]
+        expected = FAMILIES[model].configured(2, {}).fit(cached.rows)
+    assert max(stage.numTasks for stage in last_stages if "collectAsMap" in stage.name) == cores
+    assert found.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+
+
 def test_the_cache_is_a_share_of_the_heap(spark):
     assert 1 << 30 < cache_bytes(spark) < 4 << 30
 
